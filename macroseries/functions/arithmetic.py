@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from macroseries.functions.columns import ColumnOrName, as_column
 
 _GUARD_SCALE = 1e6
-# Multiplying by the double just above 1 moves an exact half away from zero, past the tie.
+# These factors change only the last bit, which is just enough to move a half off its tie. That
+# also works for values so large that a double has no room for the extra decimals.
 _AWAY_FROM_ZERO = 1.0 + sys.float_info.epsilon
+_TOWARDS_ZERO = 1.0 - sys.float_info.epsilon
 
 
 def round_half_away(value: ColumnOrName, decimals: int) -> Column:
@@ -25,7 +27,9 @@ def round_half_away(value: ColumnOrName, decimals: int) -> Column:
 
 def round_half_even(value: ColumnOrName, decimals: int) -> Column:
     """Round to `decimals` places, halves to the even neighbour."""
-    return _from_units(_to_units(value, decimals), decimals)
+    units = _to_units(value, decimals)
+    whole_or_half = (F.rint(units * _AWAY_FROM_ZERO) + F.rint(units * _TOWARDS_ZERO)) / 2
+    return _from_units(whole_or_half, decimals)
 
 
 def _to_units(value: ColumnOrName, decimals: int) -> Column:

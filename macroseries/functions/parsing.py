@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.columns import ColumnOrName, as_column
 
-_DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# Matches every text, but fills the three groups only for day/month/year.
+_DAY_MONTH_YEAR = r"(?s)\A(?:([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})|.*)\z"
 # Spark's cast also accepts "1d", "0x1p3", "NaN" and tabs. Among texts made of these characters it
 # accepts exactly the decimal numbers, with or without an exponent and surrounding spaces.
 _NUMBER_CHARACTERS = r"\A[0-9.eE+\- ]++\z"
@@ -15,11 +16,7 @@ _NUMBER_CHARACTERS = r"\A[0-9.eE+\- ]++\z"
 
 def parse_date(text: ColumnOrName) -> Column:
     """The day named by day/month/year text, padded or not; null for any other text."""
-    text = as_column(text)
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(text, "/", -1)
-    return F.when(text.rlike(_DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
+    return F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date")
 
 
 def parse_number(text: ColumnOrName) -> Column:

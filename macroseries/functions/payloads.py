@@ -59,43 +59,56 @@ def raw_records(payload: ColumnOrName) -> Column:
     return bind(_parse_framed(payload, RECORDS_SCHEMA, f'[{{"{DATE_FIELD}":"{_END}"}}]'), checked)
 
 
-def typed_record(raw_record: Column) -> Column:
-    """One raw record as a struct of `raw_date`, `obs_date` and `value`."""
+def typed_columns(raw: Column) -> Column:
+    """Raw records as a struct of three parallel arrays: `raw_dates`, `dates` and `values`.
+
+    Spark interprets the body of an array function, where a struct per record would cost as much as
+    the parsing.
+    """
     return F.struct(
-        raw_record[DATE_FIELD].alias("raw_date"),
-        parse_date(raw_record[DATE_FIELD]).alias("obs_date"),
-        parse_number(raw_record[VALUE_FIELD]).alias("value"),
+        raw[DATE_FIELD].alias("raw_dates"),
+        F.transform(raw[DATE_FIELD], parse_date).alias("dates"),
+        F.transform(raw[VALUE_FIELD], parse_number).alias("values"),
     )
 
 
-def is_valid(record: Column) -> Column:
-    """Whether a typed record has both a date and a number."""
-    return record["obs_date"].isNotNull() & record["value"].isNotNull()
+def has_malformed_date(raw_dates: ColumnOrName, dates: ColumnOrName) -> Column:
+    """Whether any record has date text that names no day."""
+    return F.array_contains(F.zip_with(raw_dates, dates, is_malformed), True)
 
 
-def has_malformed_date(record: Column) -> Column:
-    """Whether a typed record has date text that names no day."""
-    return is_malformed(record["raw_date"], record["obs_date"])
+def has_valid_record(dates: ColumnOrName, values: ColumnOrName) -> Column:
+    """Whether any record has both a date and a number."""
+    return F.exists(
+        zip_records(obs_date=dates, value=values),
+        lambda record: record["obs_date"].isNotNull() & record["value"].isNotNull(),
+    )
 
 
-def first_valid_per_date(records: ColumnOrName) -> Column:
-    """Each date's first valid record in payload order, as (`obs_date`, `value`) in date order."""
+def zip_records(**fields: ColumnOrName) -> Column:
+    """Parallel arrays as one array of structs with the given field names."""
+    return F.arrays_zip(*[as_column(array).alias(name) for name, array in fields.items()])
 
-    def numbered(record: Column, ordinal: Column) -> Column:
-        return F.struct(
-            record["obs_date"].alias("obs_date"),
-            ordinal.alias("ordinal"),
-            record["value"].alias("value"),
-        )
+
+def first_valid_per_date(dates: ColumnOrName, values: ColumnOrName) -> Column:
+    """Each date's first valid record as (`obs_date`, `ordinal`, `value`), in date order."""
 
     def leading(ordered: Column) -> Column:
+        # Invalid records sort first with a null date, like the element before the array's start.
         return F.filter(
             ordered,
             lambda record, i: ~record["obs_date"].eqNullSafe(F.get(ordered, i - 1)["obs_date"]),
         )
 
-    ordered = F.sort_array(F.transform(F.filter(records, is_valid), numbered))
-    return F.transform(bind(ordered, leading), lambda record: record.dropFields("ordinal"))
+    valid_dates = F.zip_with(dates, values, lambda day, value: F.when(value.isNotNull(), day))
+    numbered = zip_records(obs_date=valid_dates, ordinal=ordinals(dates), value=values)
+    return bind(F.sort_array(numbered), leading)
+
+
+def ordinals(items: ColumnOrName) -> Column:
+    """The position of each element of an array, from 0."""
+    count = F.array_size(items)
+    return F.slice(F.sequence(F.lit(0), count.cast("long")), 1, count)
 
 
 def count_where(items: ColumnOrName, condition: Callable[..., Column]) -> Column:

@@ -22,13 +22,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has too few splits; a large one is left as it is.
+    """Share a scan among all cores if it has under two splits each; a large one is left as it is.
 
     JSON compresses twentyfold, so a file that Spark sees as one small split can hold minutes of
     parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -20,10 +20,11 @@ def with_full_frame_averages(quotes: DataFrame) -> DataFrame:
     """Add `ma_7` and `ma_30`, each null until its frame is full and rounded half to even."""
     window = in_date_order(MARKET)
     averages = {
-        f"ma_{rows}": round_half_even(moving_average("value", window, rows, full_only=True), 4)
+        f"ma_{rows}": moving_average("value", window, rows, full_only=True)
         for rows in (SHORT_FRAME, LONG_FRAME)
     }
-    return quotes.withColumns(averages)
+    rounded = {name: round_half_even(name, 4) for name in averages}
+    return quotes.withColumns(averages).withColumns(rounded)
 
 
 def follow_trend(quotes: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from macroseries.functions.dates import WEEKEND_GAP_DAYS, days_between, month_st
 from macroseries.functions.payloads import count_gaps, count_repeated, count_where
 from macroseries.functions.statistics import array_mean, median_of_sorted
 from macroseries.kinds import ACTIVITY, FX, INFLATION, RATE, SeriesKind
-from macroseries.operators.evaluation import evaluate_once
 from macroseries.operators.windows import moving_sum
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode_registered, unnest
 from macroseries.sources.inputs import of_kind, read_table
@@ -88,10 +87,8 @@ def _audit(
 ) -> Audit:
     """Take `measures` of each snapshot's `dates` and `values`; it passes if all `faults` are 0."""
     readable = F.col("status").isin(USABLE_STATES)
-    decoded = evaluate_once(
-        decode_registered(of_kind(registry, kind), lake.bronze.read()),
-        dates=F.when(readable, F.col("typed.obs_date")),
-        values=F.when(readable, F.col("typed.value")),
+    decoded = decode_registered(of_kind(registry, kind), lake.bronze.read()).withColumns(
+        {name: F.when(readable, F.col(name)) for name in ("dates", "values")}
     )
     verdict = (
         F.when(F.col("status") == "missing", "missing")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions import payloads
+from macroseries.functions.columns import ColumnOrName, bind
 from macroseries.operators.evaluation import evaluate_once, spread
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -36,29 +37,27 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
 def decode(snapshots: DataFrame) -> DataFrame:
     """Replace each row's `payload` by what it holds, still one row per snapshot.
 
-    `typed`: all records (`raw_date`, `obs_date`, `value`) in payload order.
+    `raw_dates`, `dates`, `values`: all records in payload order, null where text cannot be read.
     `observations`: each date's first valid record, in date order.
     `records`: the length of the JSON array.
     `status`: 'missing', 'empty', 'unreadable', 'bad_date', 'no_valid_record' or 'ok'.
 
-    The two arrays are null unless the payload is a JSON array of objects.
+    The arrays are null unless the payload is a JSON array of objects.
     """
-    typed = F.col("typed")
     status = (
         F.when(F.col("payload").isNull(), "missing")
         .when(payloads.is_empty_document("payload"), "empty")
-        .when(typed.isNull(), "unreadable")
-        .when(F.exists(typed, payloads.has_malformed_date), "bad_date")
-        .when(~F.exists(typed, payloads.is_valid), "no_valid_record")
+        .when(F.col("dates").isNull(), "unreadable")
+        .when(payloads.has_malformed_date("raw_dates", "dates"), "bad_date")
+        .when(~payloads.has_valid_record("dates", "values"), "no_valid_record")
         .otherwise("ok")
     )
-    parsed = evaluate_once(
-        snapshots, typed=F.transform(payloads.raw_records("payload"), payloads.typed_record)
-    )
+    typed = bind(payloads.raw_records("payload"), payloads.typed_columns)
+    parsed = evaluate_once(snapshots, typed=typed).select(*snapshots.columns, "typed.*")
     return parsed.withColumns(
         {
-            "observations": payloads.first_valid_per_date(typed),
-            "records": F.coalesce(F.array_size(typed), payloads.array_length("payload")),
+            "observations": payloads.first_valid_per_date("dates", "values"),
+            "records": F.coalesce(F.array_size("dates"), payloads.array_length("payload")),
             "status": status,
         }
     ).drop("payload")
@@ -73,12 +72,17 @@ def decode_registered(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
     return decode(present.unionByName(absent, allowMissingColumns=True))
 
 
-def unnest(decoded: DataFrame, array: str, *columns: str) -> DataFrame:
-    """One row per element of a decoded `array`: `columns`, its `ordinal` from 0, and its fields."""
+def unnest(decoded: DataFrame, records: ColumnOrName, *columns: str) -> DataFrame:
+    """One row per struct in the array `records`, with `columns` and the struct's fields."""
     # A plain explode makes Catalyst add a filter that builds the array twice more.
-    elements = decoded.select(*columns, F.posexplode_outer(array).alias("ordinal", "element"))
-    ordinal = F.col("ordinal")
-    return elements.where(ordinal.isNotNull()).select(*columns, ordinal.cast("long"), "element.*")
+    elements = decoded.select(*columns, F.explode_outer(records).alias("record"))
+    return elements.where(F.col("record").isNotNull()).select(*columns, "record.*")
+
+
+def _all_records() -> Column:
+    return payloads.zip_records(
+        ordinal=payloads.ordinals("dates"), raw_date="raw_dates", obs_date="dates", value="values"
+    )
 
 
 def report_status(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -100,13 +104,12 @@ def report_status(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
 def preview(snapshots: DataFrame, count: int = 5) -> DataFrame:
     """The first `count` records of each series' newest snapshot, valid or not."""
     parsed = evaluate_once(newest_snapshots(snapshots), raw=payloads.raw_records("payload"))
-    heads = parsed.withColumns(
-        {
-            "records": F.array_size("raw").cast("long"),
-            "head": F.transform(F.slice("raw", 1, count), payloads.typed_record),
-        }
+    heads = parsed.select(
+        *SNAPSHOT,
+        F.array_size("raw").cast("long").alias("records"),
+        payloads.typed_columns(F.slice("raw", 1, count)).alias("head"),
     )
-    return unnest(heads, "head", *SNAPSHOT, "records").select(
+    return unnest(heads.select("*", "head.*"), _all_records(), *SNAPSHOT, "records").select(
         "series_id", "ordinal", "snapshot_date", "records", "raw_date", "value"
     )
 
@@ -117,11 +120,11 @@ def import_files(lake: Lake, root: str) -> DataFrame:
     Each file is opened once. Those that hold no array of records go to the report
     `unreadable_files`.
     """
-    decoded = decode(read_snapshot_files(lake.spark, root)).select(*SNAPSHOT, "status", "typed")
+    decoded = decode(read_snapshot_files(lake.spark, root)).drop("observations", "records")
     stored = save(decoded, f"{lake.root}/bronze/imported")
-    unreadable = stored.where(F.col("typed").isNull()).select(*SNAPSHOT, "status")
+    unreadable = stored.where(F.col("dates").isNull()).select(*SNAPSHOT, "status")
     lake.write_report("unreadable_files", unreadable)
-    return unnest(stored, "typed", *SNAPSHOT)
+    return unnest(stored, _all_records(), *SNAPSHOT)
 
 
 def snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +142,5 @@ def read_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bronze store as a tree of JSON files and read that tree into typed records."""
     lake = Lake.for_run(spark, "read_bronze_files")
     root = f"{lake.root}/bronze/files"
-    write_snapshot_files(read_table(spark, data_dir, "bronze_snapshots"), root)
+    write_snapshot_files(spread(read_table(spark, data_dir, "bronze_snapshots")), root)
     return import_files(lake, root)

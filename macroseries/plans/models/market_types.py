@@ -46,8 +46,9 @@ def cluster_markets(silver: DataFrame, clusters: int = 4, starts: int = 3) -> Da
         for name, mean, spread in zip(_TRAITS, means, spreads)
     ]
     points = markets.withColumn("features", array_to_vector(F.array(*standardised)))
+    # The default block solver fails when there are fewer distinct points than clusters.
     fits = [
-        partial(KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100).fit, points)
+        partial(KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, solver="row").fit, points)
         for seed in range(starts)
     ]
     models = side_by_side(silver.sparkSession, *fits)

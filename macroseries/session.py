@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing and sliding frames cost far more per byte than Spark's defaults assume, so even a
+    # small input or shuffle is worth sharing among all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     # A stream checkpoints in every batch; Spark drops the files of those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column takes longer than planning the query.

@@ -86,6 +86,8 @@ class Lake:
             partition_by=["snapshot_date"],
             sort_by=["series_id"],
             initial=initial,
+            # Finding one series then reads a megabyte, and a scan holds few payloads at a time.
+            row_group_bytes=1 << 20,
         )
 
     @cached_property

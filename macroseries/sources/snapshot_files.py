@@ -1,23 +1,66 @@
-"""Snapshots as a tree of JSON files, `series_id=<id>/snapshot_date=<day>/`, one document each.
+"""Snapshots as a tree of JSON files, `<root>/<day>/<series id>.json`, one document each.
 
 This is the form in which snapshots are exchanged with other tools. The lake itself packs them
 into Parquet, because listing a file per snapshot is what limits this layout.
 """
 
+import re
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macroseries.sources import files
+
+_LOCATION = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(-?[0-9]+)\.json\z"
+# An object store shows an object only once it is whole. These show a file while it is written.
+_NEEDS_RENAME = ("local", "hdfs")
 
-_LOCATION = ["series_id", "snapshot_date"]
 
+def write_snapshot_files(snapshots: DataFrame, root: str) -> int:
+    """Write each payload to its file, leaving all other files alone, and return how many.
 
-def write_snapshot_files(snapshots: DataFrame, root: str) -> None:
-    """Write each payload as a UTF-8 file, in place of that series' file of the same day only."""
-    tasks = snapshots.sparkSession.sparkContext.defaultParallelism
-    payloads = snapshots.select(*_LOCATION, "payload").repartition(tasks, *_LOCATION)
-    writer = payloads.write.partitionBy(*_LOCATION).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(root)
+    Spark's own writers cannot name a file, so the tasks write through Arrow's file systems: local
+    or mounted folders, HDFS, S3, GCS and Azure. A repeated task writes the same bytes again.
+    """
+    spark = snapshots.sparkSession
+    name = F.format_string("%s/%s.json", F.col("snapshot_date").cast("string"), "series_id")
+    documents = snapshots.select(name.alias("name"), F.col("payload").cast("binary"))
+    written = documents.mapInArrow(partial(_write, files.qualified(spark, root)), "files bigint")
+    (total,) = written.agg(F.zeroifnull(F.sum("files"))).first()
+    files.write_marker(spark, f"{root}/_SUCCESS")
+    return total
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file: `series_id` and `snapshot_date` from its location, and its `payload`."""
-    reader = spark.read.schema("payload string, series_id bigint, snapshot_date date")
-    return reader.text(root, wholetext=True).select(*_LOCATION, "payload")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter="*.json"
+    )
+    return reader.load(root).select(
+        F.regexp_extract("path", _LOCATION, 2).try_cast("long").alias("series_id"),
+        F.regexp_extract("path", _LOCATION, 1).try_cast("date").alias("snapshot_date"),
+        F.col("content").cast("string").alias("payload"),
+    )
+
+
+def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@"))
+    needs_rename = file_system.type_name in _NEEDS_RENAME
+    for batch in batches:
+        for name, payload in zip(*batch.columns):
+            path = draft = f"{base}/{name.as_py()}"
+            if needs_rename:
+                folder = path.rpartition("/")[0]
+                file_system.create_dir(folder)
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(payload.as_buffer())
+            if needs_rename:
+                file_system.move(draft, path)
+        yield pa.record_batch({"files": [len(batch)]})

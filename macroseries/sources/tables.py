@@ -33,6 +33,7 @@ class ParquetTable:
         cluster_by: further columns whose equal values are kept together.
         sort_by: the order of the rows that agree in all of the above.
         initial: what the table holds until it is first written; nothing by default.
+        row_group_bytes: the size of Parquet's row groups, if not the default.
     """
 
     spark: SparkSession
@@ -42,6 +43,7 @@ class ParquetTable:
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     initial: DataFrame | None = None
+    row_group_bytes: int | None = None
 
     def is_written(self) -> bool:
         """Whether a write of the whole table has finished. Files of any other are never read."""
@@ -149,7 +151,8 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by, *self.sort_by)
-        return ordered.write.partitionBy(*self.partition_by)
+        options = {"parquet.block.size": self.row_group_bytes} if self.row_group_bytes else {}
+        return ordered.write.partitionBy(*self.partition_by).options(**options)
 
     def _present(self, root: str, partitions: Sequence[str]) -> list[str]:
         return [name for name in partitions if files.exists(self.spark, f"{root}/{name}")]

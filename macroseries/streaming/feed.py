@@ -1,5 +1,7 @@
 """Streams over the raw feed: current observations, monthly totals and the feed's health."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ class CleanFeed(StreamJob):
 
     name = "clean_feed"
     source = "observation_feed"
+    arrival = "record_id"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -89,6 +92,7 @@ class FeedHealth(StreamJob):
 
     name = "feed_health"
     source = "observation_feed"
+    arrival = "record_id"
 
     _KEY = ["hour_start", "series_kind"]
     _COUNTS = [
@@ -112,6 +116,10 @@ class FeedHealth(StreamJob):
         )
         self.hours = self.table("hours", schema, "month_start", *self._KEY)
 
+    @classmethod
+    def from_inputs(cls, lake: Lake, data_dir: str) -> Self:
+        return cls(lake, read_table(lake.spark, data_dir, "series_registry"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         added = self._count(self._seen.mark_new(records, batch_id))
@@ -151,17 +159,14 @@ class FeedHealth(StreamJob):
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current observations after the whole feed has been streamed into it."""
-    return replay(CleanFeed(Lake.for_run(spark, "stream_clean_feed")), data_dir, "record_id")
+    return replay(spark, data_dir, CleanFeed)
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' monthly mean, sum and day count after the whole feed has been streamed."""
-    job = MonthlyTotals(Lake.for_run(spark, "stream_monthly_totals"))
-    return replay(job, data_dir, "record_id")
+    return replay(spark, data_dir, MonthlyTotals)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed feed's volume, copies, bad dates and bad values per hour and kind of series."""
-    registry = read_table(spark, data_dir, "series_registry")
-    job = FeedHealth(Lake.for_run(spark, "stream_feed_health"), registry)
-    return replay(job, data_dir, "record_id")
+    return replay(spark, data_dir, FeedHealth)

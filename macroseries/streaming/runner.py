@@ -1,28 +1,39 @@
 """Running a streaming job on a folder that files arrive in, or on a recorded log."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macroseries.functions.columns import ColumnOrName, as_column
 from macroseries.sources.inputs import SCHEMAS, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
 
 
 class StreamJob(ABC):
-    """Keeps tables in a lake current from a stream of rows of one input table."""
+    """Keeps tables in a lake current from a stream of rows.
+
+    Attributes:
+        name: the job's folder in the lake.
+        source: the input table whose columns the stream has.
+        arrival: an integer SQL expression that puts a recorded log in its order of arrival.
+    """
 
     name: ClassVar[str]
     source: ClassVar[str]
+    arrival: ClassVar[str]
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.folder = f"{lake.root}/streams/{self.name}"
 
+    @classmethod
+    def from_inputs(cls, lake: Lake, data_dir: str) -> Self:
+        """The job, with any static table that it needs taken from a folder of input tables."""
+        return cls(lake)
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. Applying the latest batch again must change nothing."""
@@ -52,19 +63,23 @@ def follow(
     return timed.option("checkpointLocation", f"{job.folder}/checkpoint").start()
 
 
-def replay(job: StreamJob, data_dir: str, arrival: ColumnOrName, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from its whole recorded input table, and return its result.
+def replay(
+    spark: SparkSession, data_dir: str, job_type: type[StreamJob], deliveries: int = 3
+) -> DataFrame:
+    """Stream a whole recorded input table through a job in a new lake, and return its result.
 
-    The log is delivered in stretches of the integer `arrival`. The stream stops after each one and
+    The log is delivered in parts, in its order of arrival. The stream stops after each one and
     resumes from its checkpoint, as it does when a scheduler starts it.
     """
-    log, inbox = read_table(job.lake.spark, data_dir, job.source), f"{job.folder}/inbox"
+    job = job_type.from_inputs(Lake.for_run(spark, job_type.name, start_from=data_dir), data_dir)
+    log, inbox = read_table(spark, data_dir, job.source), f"{job.folder}/inbox"
+    arrival = F.expr(job.arrival)
     first, last = log.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return job.result()
     stretch = (last - first) // deliveries + 1
     for start in range(first, last + 1, stretch):
-        delivery = log.where(as_column(arrival).between(start, min(start + stretch - 1, last)))
+        delivery = log.where(arrival.between(start, min(start + stretch - 1, last)))
         delivery.write.mode("append").parquet(inbox)
         follow(job, inbox).awaitTermination()
     return job.result()

@@ -1,5 +1,7 @@
 """Refreshing silver and the facts as snapshots arrive, instead of on a schedule."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ class SnapshotRefresh(StreamJob):
 
     name = "snapshot_refresh"
     source = "bronze_snapshots"
+    arrival = "unix_date(snapshot_date)"
 
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
@@ -34,6 +37,10 @@ class SnapshotRefresh(StreamJob):
         )
         self.applied = self.table("applied", schema, "series_kind", "series_id")
 
+    @classmethod
+    def from_inputs(cls, lake: Lake, data_dir: str) -> Self:
+        return cls(lake, read_table(lake.spark, data_dir, "series_registry"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         standing = self.applied.read().groupBy("series_id").agg(F.max(recency()).alias("standing"))
         newer = (
@@ -61,6 +68,4 @@ class SnapshotRefresh(StreamJob):
 
 def refresh_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the bronze snapshots have been streamed into it and into both facts."""
-    lake = Lake.for_run(spark, "refresh_on_new_snapshot", start_from=data_dir)
-    job = SnapshotRefresh(lake, read_table(spark, data_dir, "series_registry"))
-    return replay(job, data_dir, F.unix_date("snapshot_date"))
+    return replay(spark, data_dir, SnapshotRefresh)

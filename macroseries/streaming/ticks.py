@@ -1,6 +1,7 @@
 """Streams over live ticks: the day's regime, stress alerts and spells of quoting."""
 
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ class DailyRegime(StreamJob):
 
     name = "daily_regime"
     source = "fx_ticks"
+    arrival = "tick_id"
 
     _KEY = [*MARKET, "obs_date"]
 
@@ -85,6 +87,7 @@ class StressAlerts(StreamJob):
 
     name = "stress_alerts"
     source = "fx_ticks"
+    arrival = "tick_id"
 
     _DAY = [*MARKET, "alert_date"]
 
@@ -97,6 +100,10 @@ class StressAlerts(StreamJob):
         )
         self.alerts = self.table("alerts", schema, "alert_date", *MARKET, "regime")
 
+    @classmethod
+    def from_inputs(cls, lake: Lake, data_dir: str) -> Self:
+        return cls(lake, read_series(lake.spark, data_dir, FX))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = usable_ticks(batch).withColumn("alert_date", calendar_date("quoted_at"))
         bases = checkpoint(self._base_quotes(ticks.select(*self._DAY).distinct()))
@@ -132,6 +139,7 @@ class QuoteSessions(StreamJob):
 
     name = "quote_sessions"
     source = "fx_ticks"
+    arrival = "tick_id"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -193,16 +201,14 @@ def _combine(pieces: DataFrame, session: Column) -> DataFrame:
 
 def stream_daily_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's daily close, change and regime after all ticks have been streamed."""
-    return replay(DailyRegime(Lake.for_run(spark, "stream_daily_regime")), data_dir, "tick_id")
+    return replay(spark, data_dir, DailyRegime)
 
 
 def stream_stress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per market, day and regime in which streamed ticks left the last official close."""
-    quotes = read_series(spark, data_dir, FX)
-    job = StressAlerts(Lake.for_run(spark, "stream_stress_alerts"), quotes)
-    return replay(job, data_dir, "tick_id")
+    return replay(spark, data_dir, StressAlerts)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's unbroken spells of quoting after all ticks have been streamed."""
-    return replay(QuoteSessions(Lake.for_run(spark, "stream_quote_sessions")), data_dir, "tick_id")
+    return replay(spark, data_dir, QuoteSessions)
