@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from macroseries.session import build_session
 from macroseries.sources.lake import Lake
+from tests import awkward
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,16 @@ def sample_dir(samples: Path) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake."""

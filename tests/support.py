@@ -1,7 +1,8 @@
 """Building small input tables and comparing results with their SQL."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroseries import catalog
 from macroseries.sources.inputs import SCHEMAS
+from macroseries.sources.lake import BRONZE_SCHEMA, Lake
 
 SERIES_SCHEMA = "market_id bigint, obs_date date, value double"
 LONG_SCHEMA = "market_id bigint, series_kind string, obs_date date, value double"
@@ -26,6 +28,14 @@ _ARROW_TYPES = {
 }
 
 
+class Interrupted(BaseException):
+    """Stands for the end of the process in the middle of a job."""
+
+
+def interrupt(*_: object) -> None:
+    raise Interrupted
+
+
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     types = pa.schema([(name, _ARROW_TYPES[type_name]) for name, type_name in fields])
@@ -46,6 +56,19 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def registry_of(spark: SparkSession, kind: str, ids: Iterable[int]) -> DataFrame:
+    """Series of one kind with a lookback of a year, each in the market of the same id."""
+    rows = [(n, n, kind, f"{kind}_{n}", 1, None, None) for n in ids]
+    return frame(spark, rows, "series_registry")
+
+
+def store_snapshots(lake: Lake, payloads: Mapping[int, str]) -> None:
+    """Fill a lake's bronze store with one snapshot per series."""
+    modified = datetime(2025, 1, 10, 19)
+    rows = [(f"key/{n}", n, modified.date(), modified, text, "kept") for n, text in payloads.items()]
+    lake.bronze.overwrite(frame(lake.spark, rows, BRONZE_SCHEMA))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order."""
     chosen = rows.select(*columns) if columns else rows
@@ -86,9 +109,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def data_files(table_path: str) -> set[str]:
     """The Parquet files of a table, relative to it. A rewritten file has a new name."""
-    root = Path(table_path.removeprefix("file:"))
+    root = local_path(table_path)
     return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 

@@ -3,11 +3,36 @@
 import pytest
 
 from macroseries import catalog
-from tests.support import assert_matches_sql
+from macroseries.operators.skew import BROADCAST_ROWS_SETTING, HEAVY_KEY_ROWS_SETTING
+from tests.support import assert_matches_sql, settings
 
 STATED = sorted(filter(catalog.has_sql, catalog.jobs()))
 
+# Takes the plans that huge inputs would take, in a time zone that has a gap in its clock.
+UNUSUAL_SESSION = {
+    HEAVY_KEY_ROWS_SETTING: 70,
+    BROADCAST_ROWS_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(catalog.jobs()[name](spark, sample_dir), name, sample_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, name):
+    with settings(spark, UNUSUAL_SESSION):
+        assert_matches_sql(catalog.jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", sorted(catalog.jobs()))
+def test_on_empty_tables(spark, empty_dir, name):
+    result = catalog.jobs()[name](spark, empty_dir)
+    if catalog.has_sql(name):
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert result.collect() == []
