@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroseries.operators.skew import heavy_key_rows, heavy_keys, split_by_keys
-from macroseries.operators.windows import so_far
+from macroseries.operators.windows import so_far, whole
 from macroseries.sources.workspace import checkpoint
 
 # Several blocks to a task even out the luck of hashing.
@@ -66,11 +66,10 @@ def whole_series_windows(
 ) -> DataFrame:
     """`Windows` with each series in one task, where the reach of the measures does not matter."""
     window = Window.partitionBy(*keys).orderBy(*order)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {
             "position": F.row_number().over(window).cast("long") - 1,
-            "series_rows": F.count("*").over(whole),
+            "series_rows": F.count("*").over(whole(window)),
             **measures(window),
         }
     )
@@ -84,7 +83,7 @@ def blockwise_windows(
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """`Windows` over blocks of equal size. Rows near an edge are lent to the blocks that see them."""
+    """`Windows` over blocks of equal size. Rows near an edge are lent to the next block over."""
     block_rows = max(heavy_key_rows(rows.sparkSession) // _BLOCKS_PER_TASK, before + after, 1)
 
     def block_at(offset: int) -> Column:

@@ -25,7 +25,7 @@ def has_value(rows: DataFrame, column: str) -> Column:
 
 
 def violates(rows: DataFrame, check: Check) -> Column:
-    """Whether a row breaks a rule that can be judged row by row. A missing value breaks them all."""
+    """Whether a row breaks a rule that is judged row by row. A missing value breaks them all."""
     present, value = has_value(rows, check.column), F.col(check.column)
     match check.name:
         case "not_null":

@@ -22,7 +22,7 @@ def if_kind(kind: SeriesKind, column: str = "value") -> Column:
 def monthly_panel(silver: DataFrame) -> DataFrame:
     """Align the long form by month: one row per market and month in which any series has data.
 
-    `fx_avg` and `rate_avg` are means at the published four decimals. `fx_days` counts the quotes,
+    `fx_avg` and `rate_avg` are means at the published four decimals. `rate_mean` is unrounded,
     `rate_sum` adds the daily rates and `rate_factor` compounds them. `inflation` and `activity`
     are the month's earliest-dated values. Each is null where its series has no data.
 
@@ -32,8 +32,8 @@ def monthly_panel(silver: DataFrame) -> DataFrame:
     by_month = silver.groupBy(*MARKET, month_start("obs_date").alias("month_start"))
     return by_month.agg(
         round_half_away(F.avg(if_kind(FX)), 4).alias("fx_avg"),
-        F.nullifzero(F.count(if_kind(FX))).alias("fx_days"),
         round_half_away(F.avg(if_kind(RATE)), 4).alias("rate_avg"),
+        F.avg(if_kind(RATE)).alias("rate_mean"),
         F.sum(if_kind(RATE)).alias("rate_sum"),
         F.product(growth_factor(if_kind(RATE))).alias("rate_factor"),
         F.min_by("value", if_kind(INFLATION, "obs_date")).alias("inflation"),

@@ -1,4 +1,4 @@
-"""Separate treatment for keys that hold more rows than one task should handle."""
+"""Choosing a plan by measured size: heavy keys, and tables that are small enough to broadcast."""
 
 from collections.abc import Sequence
 
@@ -34,8 +34,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     heavy = sizes.where(F.col("count") > limit * fraction)
-    heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
-    return spark.createDataFrame(heaviest, sizes.schema).drop("count") if heaviest else None
+    heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).toArrow()
+    return spark.createDataFrame(heaviest, sizes.schema).drop("count") if len(heaviest) else None
 
 
 def split_by_keys(rows: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,6 +44,21 @@ def split_by_keys(rows: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFra
     return rows.join(listed, heavy.columns, "left_anti"), rows.join(listed, heavy.columns, "semi")
 
 
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a count shows that a table of a few short columns is small enough to broadcast."""
+    limit = narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
+    return narrow.count() <= int(limit)
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """The table marked for broadcast if it fits; otherwise as it is, to be joined by a shuffle.
+
+    Left to itself, Spark learns the size of a computed table only after it has already shuffled
+    the other, large side of the join.
+    """
+    return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
+
+
 def lookup_join(
     log: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -53,8 +68,7 @@ def lookup_join(
     heavy keys are, and all other keys are joined by a shuffle. `how` is "inner", "left" or "semi".
     """
     keys = list(keys)
-    limit = int(log.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    if fits_broadcast(lookup):
         return log.join(F.broadcast(lookup), keys, how)
     heavy = heavy_keys(log, keys)
     if heavy is None:

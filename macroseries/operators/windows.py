@@ -42,6 +42,11 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of the series. Keeping the order lets the frame share a sort with the others."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def moving_average(
     value: ColumnOrName, window: WindowSpec, rows: int, full_only: bool = False
 ) -> Column:
@@ -96,7 +101,7 @@ def with_previous(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def returns(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`return_pct`: the unrounded percent change between successive prices that are both positive."""
+    """`return_pct`: the unrounded percent change between successive prices, both positive."""
     paired = prices.withColumn("previous_value", F.lag("value").over(in_date_order(keys)))
     return paired.where((F.col("value") > 0) & (F.col("previous_value") > 0)).select(
         *keys, "obs_date", percent_change("value", "previous_value").alias("return_pct")

@@ -23,7 +23,7 @@ def _tiled_returns(quotes: DataFrame, markets: DataFrame, tile_size: int) -> Dat
 def find_peers(
     quotes: DataFrame, markets: DataFrame, count: int = 3, tile_size: int = TILE_SERIES
 ) -> DataFrame:
-    """For each market, the `count` markets of its bloc whose returns correlate best with its own."""
+    """For each market, the `count` of its bloc whose returns correlate best with its own."""
     peers = best_partners(_tiled_returns(quotes, markets, tile_size), count, MIN_COMMON_DAYS)
     return peers.select(
         F.col("id").alias("market_id"),
@@ -57,7 +57,7 @@ def find_groups(
 
 
 def fx_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each market, the three markets of its bloc whose exchange rate moves most like its own."""
+    """For each market, the three of its bloc whose exchange rate moves most like its own."""
     return find_peers(read_series(spark, data_dir, FX), read_table(spark, data_dir, "markets"))
 
 

@@ -1,11 +1,17 @@
-"""The policy rate: its direction and cycles, its real return, and its effect on activity."""
+"""The policy rate: its direction and cycles, its real return, and what follows its moves."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.functions.arithmetic import growth_factor, round_half_away, rounded_percent_change
+from macroseries.functions.arithmetic import (
+    growth_factor,
+    percent_change,
+    round_half_away,
+    rounded_percent_change,
+)
 from macroseries.functions.statistics import correlation
-from macroseries.kinds import ACTIVITY, INFLATION, MARKET, RATE
+from macroseries.kinds import ACTIVITY, FX, INFLATION, MARKET, RATE
+from macroseries.operators.asof import attach_best_known
 from macroseries.operators.ranking import latest_rows
 from macroseries.operators.resample import (
     calendar_months,
@@ -16,6 +22,9 @@ from macroseries.operators.resample import (
 from macroseries.operators.windows import in_date_order, with_previous, with_run_number
 from macroseries.sources.inputs import of_kind, read_series, read_silver
 
+# The trading days over which a daily rate is customarily compounded to an annual one.
+TRADING_DAYS_PER_YEAR = 252
+
 
 def judge_trajectory(silver: DataFrame, months: int = 6, tolerance: float = 0.0005) -> DataFrame:
     """Whether the monthly mean rate rose or fell by `tolerance` over a market's last `months`."""
@@ -40,25 +49,26 @@ def judge_trajectory(silver: DataFrame, months: int = 6, tolerance: float = 0.00
     )
 
 
+def _moves(rates: DataFrame) -> DataFrame:
+    """The rows whose rate differs from the one before, with the `direction` of the move."""
+    rate, before = F.col("value"), F.col("previous_value")
+    direction = F.when(rate > before, "tightening").otherwise("easing")
+    return with_previous(rates, MARKET).where(rate != before).withColumn("direction", direction)
+
+
 def find_cycles(rates: DataFrame) -> DataFrame:
     """The longest runs of rate moves in one direction. A pause does not end a cycle."""
     window, direction = in_date_order(MARKET), F.col("direction")
-    rate, before = F.col("value"), F.col("previous_value")
-    moves = (
-        with_previous(rates, MARKET)
-        .where(rate != before)
-        .withColumn("direction", F.when(rate > before, "tightening").otherwise("easing"))
-    )
     return (
-        with_run_number(moves, window, direction != F.lag(direction).over(window))
+        with_run_number(_moves(rates), window, direction != F.lag(direction).over(window))
         .groupBy(*MARKET, "run")
         .agg(
             F.min("obs_date").alias("start_date"),
             F.max("obs_date").alias("end_date"),
             F.any_value(direction).alias("direction"),
             F.count("*").alias("moves"),
-            F.min_by(before, "obs_date").alias("rate_before"),
-            F.max_by(rate, "obs_date").alias("rate_after"),
+            F.min_by("previous_value", "obs_date").alias("rate_before"),
+            F.max_by("value", "obs_date").alias("rate_after"),
         )
         .drop("run")
     )
@@ -89,6 +99,30 @@ def annual_real_rates(silver: DataFrame) -> DataFrame:
     )
 
 
+def annualise_rates(silver: DataFrame) -> DataFrame:
+    """Each month's mean daily rate as a rate per year, before and after inflation, in percent.
+
+    Inflation is compounded over the twelve months to then and is null unless all are published.
+    The real rate is the ratio of the two growth factors, which unlike their difference also holds
+    when inflation is high.
+    """
+    year = calendar_months(-11, 0)
+    prices = F.product(growth_factor("inflation")).over(year)
+    factors = monthly_panel(of_kind(silver, RATE, INFLATION)).withColumns(
+        {
+            "wealth": F.pow(growth_factor("rate_mean"), TRADING_DAYS_PER_YEAR),
+            "prices": F.when(F.count("inflation").over(year) == 12, prices),
+        }
+    )
+    return factors.where(F.col("wealth").isNotNull()).select(
+        *MARKET,
+        "month_start",
+        percent_change("wealth", F.lit(1.0)).alias("annual_rate"),
+        percent_change("prices", F.lit(1.0)).alias("annual_inflation"),
+        percent_change("wealth", "prices").alias("annual_real_rate"),
+    )
+
+
 def chain_indexes(silver: DataFrame) -> DataFrame:
     """Wealth at the policy rate, prices, and their ratio, each chained from 100 month by month.
 
@@ -126,6 +160,29 @@ def correlate_with_activity(silver: DataFrame, max_lag: int = 12) -> DataFrame:
     )
 
 
+def study_rate_moves(rates: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each move of the rate with the percent change of the quote 1, 5 and 20 quotes on.
+
+    The changes start from the last quote before the day of the move, and are null where the quotes
+    end too soon. A move with no quote before it gives no row.
+    """
+    window = in_date_order(MARKET)
+    responses = [
+        rounded_percent_change(F.lead("value", n).over(window), "value").alias(f"fx_change_{n}")
+        for n in (1, 5, 20)
+    ]
+    paths = quotes.withColumn("path", F.struct(F.col("obs_date").alias("base_date"), *responses))
+    moves = _moves(rates).select(
+        *MARKET,
+        F.col("obs_date").alias("move_date"),
+        "direction",
+        round_half_away(F.col("value") - F.col("previous_value"), 6).alias("rate_change"),
+    )
+    known_from = F.date_add("obs_date", 1)
+    matched = attach_best_known(moves, "move_date", paths, MARKET, known_from, F.col("path"))
+    return matched.where(F.col("known").isNotNull()).select(*moves.columns, "known.*")
+
+
 def rate_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market's policy rate has been tightening, stable or easing for six months."""
     return judge_trajectory(read_silver(spark, data_dir, RATE))
@@ -149,3 +206,13 @@ def real_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How changes in the policy rate correlate with activity growth up to twelve months later."""
     return correlate_with_activity(read_silver(spark, data_dir, RATE, ACTIVITY))
+
+
+def annualised_real_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's policy rate as a rate per year, and what is left of it after inflation."""
+    return annualise_rates(read_silver(spark, data_dir, RATE, INFLATION))
+
+
+def rate_move_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the exchange rate moved in the day, week and month after each change of policy rate."""
+    return study_rate_moves(read_series(spark, data_dir, RATE), read_series(spark, data_dir, FX))

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import round_half_away
@@ -15,12 +15,15 @@ from macroseries.operators.resample import with_periods
 from macroseries.operators.sequences import map_sequences
 from macroseries.operators.windows import returns, with_exponential_mean, with_previous
 from macroseries.sources.inputs import read_series
-from macroseries.sources.tables import save
-from macroseries.sources.workspace import new_run_folder
+from macroseries.sources.lake import Lake
 
 # The customary decay of an exponentially weighted variance of daily returns.
 DAILY_DECAY = 0.94
 
+VAR_CONFIDENCE = 0.99
+
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+_CHI_SQUARED_95 = 3.841459
 _POOLED_TAILS = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A KLL sketch of this size keeps ranks within about 0.15% in some 50 KB.
 _SKETCH_SIZE = 2048
@@ -55,7 +58,7 @@ def back_test_value_at_risk(quotes: DataFrame, history_rows: int = 250) -> DataF
     Spark's percentile would rebuild a hash table for every frame, so NumPy sorts the frames.
     """
     changes = with_previous(quotes, MARKET).where(F.col("change_pct").isNotNull())
-    limit = partial(preceding_percentile, rows=history_rows, fraction=0.99)
+    limit = partial(preceding_percentile, rows=history_rows, fraction=VAR_CONFIDENCE)
     return (
         map_sequences(changes, MARKET, "obs_date", "change_pct", limit, ["var_99"])
         .where(F.col("var_99").isNotNull())
@@ -64,6 +67,33 @@ def back_test_value_at_risk(quotes: DataFrame, history_rows: int = 250) -> DataF
     )
 
 
+def judge_value_at_risk(back_test: DataFrame) -> DataFrame:
+    """Per market, whether its limit was breached about as often as a 99% limit should be.
+
+    This is Kupiec's proportion-of-failures test at the 5% level. The `verdict` is 'sound', or says
+    that the limit is 'too_low' or 'too_high'.
+    """
+    days, breaches, ratio = F.col("days"), F.col("breaches"), F.col("likelihood_ratio")
+
+    def surprise(seen: Column, chance: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.ln(seen / (days * chance))).otherwise(0.0)
+
+    chance = 1 - VAR_CONFIDENCE
+    verdict = (
+        F.when(ratio <= _CHI_SQUARED_95, "sound")
+        .when(breaches > days * chance, "too_low")
+        .otherwise("too_high")
+    )
+    return (
+        back_test.groupBy(*MARKET)
+        .agg(F.count("*").alias("days"), F.count_if("breach").alias("breaches"))
+        .withColumn(
+            "likelihood_ratio", surprise(breaches, chance) + surprise(days - breaches, 1 - chance)
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def monthly_return_summaries(quotes: DataFrame) -> DataFrame:
     """Per month, the number of all markets' returns and a mergeable quantile sketch of them."""
     return (
@@ -97,8 +127,13 @@ def fx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return back_test_value_at_risk(read_series(spark, data_dir, FX))
 
 
+def value_at_risk_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market's 99% limit was breached as often as it should be, or too often."""
+    return judge_value_at_risk(fx_value_at_risk(spark, data_dir))
+
+
 def approx_change_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tails of all markets' daily returns by month and year, from stored sketches."""
     summaries = monthly_return_summaries(read_series(spark, data_dir, FX))
-    folder = new_run_folder(spark, "approx_change_tails")
-    return return_tails_by_period(save(summaries, f"{folder}/monthly_summaries"))
+    lake = Lake.for_run(spark, "approx_change_tails")
+    return return_tails_by_period(lake.save("summaries/monthly_returns", summaries))

@@ -4,23 +4,22 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import round_half_away
 from macroseries.functions.regimes import REGIMES, SHOCK_PCT, classify_regime, stress_flag
 from macroseries.kinds import FX, MARKET
-from macroseries.operators.windows import in_date_order, with_previous, with_run_number
+from macroseries.operators.windows import (
+    in_date_order,
+    so_far,
+    whole,
+    with_previous,
+    with_run_number,
+)
 from macroseries.sources.inputs import read_series, read_table
 
 
-def _shock_counts() -> list[Column]:
-    return [
-        F.count_if(F.col("change_pct") >= SHOCK_PCT).alias("shocks_up"),
-        F.count_if(F.col("change_pct") <= -SHOCK_PCT).alias("shocks_down"),
-    ]
-
-
 def find_sharp_rises(quotes: DataFrame, above_pct: float = SHOCK_PCT) -> DataFrame:
     """The days a quote rose by strictly more than `above_pct`, which is narrower than a shock."""
     return with_previous(quotes, MARKET).where(F.col("change_pct") > above_pct).drop("gap_days")
@@ -40,7 +39,8 @@ def find_episodes(quotes: DataFrame, max_calm_rows: int = 4) -> DataFrame:
             F.min("obs_date").alias("start_date"),
             F.max("obs_date").alias("end_date"),
             (F.max(row) - F.min(row) + 1).cast("long").alias("trading_days"),
-            *_shock_counts(),
+            F.count_if(F.col("change_pct") > 0).alias("shocks_up"),
+            F.count_if(F.col("change_pct") < 0).alias("shocks_down"),
             peak["obs_date"].alias("peak_date"),
             peak["change_pct"].alias("peak_change_pct"),
         )
@@ -51,19 +51,30 @@ def find_episodes(quotes: DataFrame, max_calm_rows: int = 4) -> DataFrame:
 def measure_breadth(quotes: DataFrame, markets: DataFrame) -> DataFrame:
     """Per bloc and day, the share of quoted markets in shock and their median change.
 
-    The median combines on the map side into one counter per distinct change. Changes have two
-    decimals, so that stays small however many markets a bloc has.
+    Markets with the same change are counted together first. Changes have two decimals, so a day
+    of even the largest bloc comes down to a short tally, from which the median is read off.
     """
+    day, change, tally = ["bloc_id", "obs_date"], F.col("change_pct"), F.col("count")
     members = markets.where(F.col("bloc_id").isNotNull()).select(*MARKET, "bloc_id")
-    changes = with_previous(quotes.join(members, MARKET), MARKET)
+    changes = with_previous(quotes.join(members, MARKET), MARKET).where(change.isNotNull())
+    window = Window.partitionBy(*day).orderBy(change)
+    past_middle = F.sum(tally).over(so_far(window)) - F.sum(tally).over(whole(window)) / 2
+
+    def markets_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, tally).otherwise(0))
+
     return (
-        changes.where(F.col("change_pct").isNotNull())
-        .groupBy("bloc_id", "obs_date")
+        changes.groupBy(*day, change)
+        .count()
+        .withColumn("past_middle", past_middle)
+        .withColumn("middle", F.when(F.col("past_middle").between(0, tally), change))
+        .groupBy(*day)
         .agg(
-            F.count("*").alias("markets_quoted"),
-            *_shock_counts(),
-            F.avg(stress_flag("change_pct")).alias("stress_share"),
-            round_half_away(F.median("change_pct"), 3).alias("median_change_pct"),
+            F.sum(tally).alias("markets_quoted"),
+            markets_where(change >= SHOCK_PCT).alias("shocks_up"),
+            markets_where(change <= -SHOCK_PCT).alias("shocks_down"),
+            (markets_where(stress_flag(change) == 1) / F.sum(tally)).alias("stress_share"),
+            round_half_away(F.avg("middle"), 3).alias("median_change_pct"),
         )
     )
 

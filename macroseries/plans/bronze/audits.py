@@ -20,7 +20,6 @@ from macroseries.operators.windows import moving_sum
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode_registered, unnest
 from macroseries.sources.inputs import of_kind, read_table
 from macroseries.sources.lake import Lake
-from macroseries.sources.tables import save
 from macroseries.sources.workspace import cached
 
 
@@ -106,7 +105,7 @@ def _audit(
     with cached(judged):
         findings = lake.write_report(f"{kind.name}_audit", judged.drop("observations"))
         rows = unnest(judged.where(F.col("status") == "passed"), "observations", "series_id")
-        exported = save(shape_export(rows), f"{lake.root}/audited/{kind.name}")
+        exported = lake.save(f"audited/{kind.name}", shape_export(rows))
     return Audit(findings, exported)
 
 

@@ -21,7 +21,6 @@ from macroseries.sources.remote import (
     Source,
     attempt_outcome,
 )
-from macroseries.sources.tables import save
 
 DEFAULT_RUN_DAY = date(2025, 1, 13)
 
@@ -61,7 +60,7 @@ def settle_attempts(attempts: DataFrame) -> DataFrame:
 
 def fetch(lake: Lake, requests: DataFrame, source: Source) -> DataFrame:
     """Put `requests` to a source once, and store and return how each ended, bodies included."""
-    return save(settle_attempts(source(requests)), f"{lake.root}/bronze/fetched")
+    return lake.save("bronze/fetched", settle_attempts(source(requests)))
 
 
 def recorded_source(spark: SparkSession, data_dir: str) -> RecordedSource:

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from macroseries.operators.evaluation import evaluate_once, spread
 from macroseries.plans.bronze.snapshots import SNAPSHOT, decode, recency, unnest
 from macroseries.sources.inputs import read_table
-from macroseries.sources.tables import save
-from macroseries.sources.workspace import checkpoint, new_run_folder
+from macroseries.sources.lake import Lake
+from macroseries.sources.workspace import checkpoint
 
 
 def longest_history(snapshots: DataFrame) -> DataFrame:
     """Every date that any snapshot has a value for, with the value of the newest such snapshot.
 
     `snapshots` counts those that have the date, and `versions` the distinct numbers they give.
+    A series' snapshots lie in different files, so there is nothing to combine on the map side; one
+    shuffle by series and date, which holds at most a row per day of fetching, serves both steps.
     """
     values = (
         unnest(decode(spread(snapshots)), "observations", *SNAPSHOT, "modified_at")
+        .repartition("series_id", "obs_date")
         .groupBy("series_id", "obs_date", "value")
         .agg(F.count("*").alias("snapshots"), F.max(recency()).alias("newest"))
     )
@@ -35,8 +38,9 @@ def changes_between_snapshots(snapshots: DataFrame) -> DataFrame:
     and then compared pair by pair, so a series with many snapshots is spread over the cluster and
     only the differences ever become rows.
     """
-    by_date = evaluate_once(decode(spread(snapshots)), values=F.map_from_entries("observations"))
-    contents = checkpoint(by_date.where(F.size("values") > 0).select(*SNAPSHOT, "values"))
+    decoded = evaluate_once(decode(spread(snapshots)), valid=F.col("observations"))
+    by_date = F.map_from_arrays("valid.obs_date", "valid.value")
+    contents = checkpoint(decoded.where(F.size("valid") > 0).select(*SNAPSHOT, by_date))
     previous = F.lag("snapshot_date").over(Window.partitionBy("series_id").orderBy("snapshot_date"))
     predecessor = ["series_id", "previous_snapshot"]
     changes = (
@@ -65,7 +69,7 @@ def _differences(old: str, new: str) -> Column:
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each series' longest known history, so that dates outside the lookback survive."""
     history = longest_history(read_table(spark, data_dir, "bronze_snapshots"))
-    return save(history, f"{new_run_folder(spark, 'backfill_history')}/history")
+    return Lake.for_run(spark, "backfill_history").save("silver/history", history)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

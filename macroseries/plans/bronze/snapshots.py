@@ -9,7 +9,6 @@ from macroseries.operators.evaluation import evaluate_once, spread
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.snapshot_files import read_snapshot_files, write_snapshot_files
-from macroseries.sources.tables import save
 
 SNAPSHOT = ["series_id", "snapshot_date"]
 # A snapshot in one of these states replaces its series in silver, in the second case by nothing.
@@ -121,7 +120,7 @@ def import_files(lake: Lake, root: str) -> DataFrame:
     `unreadable_files`.
     """
     decoded = decode(read_snapshot_files(lake.spark, root)).drop("observations", "records")
-    stored = save(decoded, f"{lake.root}/bronze/imported")
+    stored = lake.save("bronze/imported", decoded)
     unreadable = stored.where(F.col("dates").isNull()).select(*SNAPSHOT, "status")
     lake.write_report("unreadable_files", unreadable)
     return unnest(stored, _all_records(), *SNAPSHOT)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.dates import calendar_date
 from macroseries.plans.feed.records import OBSERVATION, valid_records
 from macroseries.sources.inputs import read_table
-from macroseries.sources.tables import save
-from macroseries.sources.workspace import new_run_folder
+from macroseries.sources.lake import Lake
 
 # HyperLogLog with 2^14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -44,5 +43,5 @@ def coverage_by_period(summaries: DataFrame) -> DataFrame:
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct series and observations per day, month and overall, from sketches."""
     summaries = daily_coverage_summaries(read_table(spark, data_dir, "observation_feed"))
-    folder = new_run_folder(spark, "approx_feed_coverage")
-    return coverage_by_period(save(summaries, f"{folder}/daily_summaries"))
+    lake = Lake.for_run(spark, "approx_feed_coverage")
+    return coverage_by_period(lake.save("summaries/daily_coverage", summaries))

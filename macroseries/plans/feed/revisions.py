@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from macroseries.operators.long_series import Windows, per_series
 from macroseries.plans.feed.records import OBSERVATION, precedence, valid_records
 from macroseries.sources.inputs import read_table
-from macroseries.sources.tables import save
-from macroseries.sources.workspace import new_run_folder
+from macroseries.sources.lake import Lake
 
 
 def versions(feed: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def summarise_revisions(feed: DataFrame) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every observation with the period in which it was the known value."""
     history = versions(read_table(spark, data_dir, "observation_feed"))
-    return save(history, f"{new_run_folder(spark, 'revision_history')}/versions")
+    return Lake.for_run(spark, "revision_history").save("feed/versions", history)
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from macroseries.kinds import FX, MARKET
 from macroseries.operators.evaluation import side_by_side
-from macroseries.operators.ranking import latest_rows
-from macroseries.operators.windows import LONG_FRAME, in_date_order, trailing
+from macroseries.operators.skew import broadcast_if_small
+from macroseries.operators.windows import LONG_FRAME, in_date_order, so_far, whole
 from macroseries.plans.gold.daily import publish_daily_fact, with_daily_measures
 from macroseries.plans.gold.monthly import build_monthly_fact
 from macroseries.plans.silver.upsert import latest_by_market
@@ -26,22 +26,32 @@ def update_daily_fact(lake: Lake, quotes: DataFrame) -> None:
     """Add or revise `quotes` in the daily fact, with the same result as a full rebuild.
 
     A quote reaches its own row and the rows whose long frame holds it. Only those are replaced,
-    and only their years are rewritten. The history they need comes from the fact itself: one long
-    frame of rows before each market's first change.
+    and only their years are rewritten. The history they need comes from the fact itself, and no
+    measure is computed for more than one long frame before a market's first change.
     """
-    stored = lake.daily_fact.read().select(*_QUOTE)
-    changed = checkpoint(quotes.select(*_QUOTE).join(stored, _QUOTE, "left_anti"))
-    first_changes = changed.groupBy(*MARKET).agg(F.min("obs_date").alias("first_change"))
-    history = stored.join(first_changes, MARKET)
-    before = F.col("obs_date") < F.col("first_change")
-    lead_in = latest_rows(history.where(before), MARKET, LONG_FRAME - 1).select(*_QUOTE)
-    rest = history.where(~before).select(*_QUOTE).join(changed, _KEY, "left_anti")
-    merged = lead_in.unionByName(rest).unionByName(
-        changed.withColumn("changed", F.lit(True)), allowMissingColumns=True
+    arrived = checkpoint(quotes.select(*_QUOTE))
+    markets = broadcast_if_small(arrived.select(*MARKET).distinct())
+    stored = lake.daily_fact.read().select(*_KEY, F.col("value").alias("stored"))
+    row, window = F.col("row"), in_date_order(MARKET)
+    changed_row = F.when(~F.col("value").eqNullSafe(F.col("stored")), row)
+    needed = (
+        stored.join(markets, MARKET, "semi")
+        .unionByName(arrived, allowMissingColumns=True)
+        .repartition(*MARKET)
+        .groupBy(*_KEY)
+        .agg(F.coalesce(F.max("value"), F.max("stored")), F.max("stored"))
+        .toDF(*_QUOTE, "stored")
+        .withColumn("row", F.row_number().over(window))
+        .withColumns(
+            {
+                "first_change": F.min(changed_row).over(whole(window)),
+                "latest_change": F.max(changed_row).over(so_far(window)),
+            }
+        )
+        .where(row > F.col("first_change") - LONG_FRAME)
     )
-    reached = F.count("changed").over(trailing(in_date_order(MARKET), LONG_FRAME)) > 0
-    rows = with_daily_measures(merged.withColumn("reached", reached)).where("reached")
-    lake.daily_fact.upsert(checkpoint(rows), _KEY)
+    reached = with_daily_measures(needed).where(row < F.col("latest_change") + LONG_FRAME)
+    lake.daily_fact.upsert(checkpoint(reached), _KEY)
 
 
 def rebuild_markets(lake: Lake, series: DataFrame) -> None:
@@ -67,7 +77,7 @@ def _rebuild(
     if not fact.is_written():
         fact.overwrite(build(silver))
         return
-    markets = series.select(*MARKET)
+    markets = broadcast_if_small(series.select(*MARKET))
     inputs = silver.join(markets, MARKET, "semi")
     old_years = fact.read().join(markets, MARKET, "semi").select("year")
     years = old_years.unionByName(inputs.select(F.year("obs_date").alias("year")))

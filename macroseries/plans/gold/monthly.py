@@ -77,8 +77,8 @@ def build_monthly_fact(silver: DataFrame) -> DataFrame:
 
     The measures read the rounded columns and count rows, not calendar months. `inflation_12m`
     shrinks while the newest months are unpublished. `real_rate_annual_est` subtracts it from the
-    mean daily rate and is kept for existing reports; the job `real_rate_12m` gives the real return
-    over a year in matching units.
+    mean daily rate and is kept for existing reports; the jobs `annualised_real_rate` and
+    `real_rate_12m` give real rates in matching units.
     """
     window = Window.partitionBy(*MARKET).orderBy("month_start", "seq")
 

@@ -10,6 +10,7 @@ from macroseries.operators.evaluation import side_by_side
 from macroseries.operators.quality import Check, run_checks
 from macroseries.plans.gold.daily import publish_daily_fact
 from macroseries.plans.gold.monthly import publish_monthly_fact
+from macroseries.sources import files
 from macroseries.sources.inputs import of_kind, read_silver
 from macroseries.sources.lake import Lake
 
@@ -40,22 +41,29 @@ def publish_facts(lake: Lake, silver: DataFrame) -> None:
 def check_facts(lake: Lake) -> DataFrame:
     """Run every test on the facts as written, and store and return the report.
 
-    A failure neither stops the other tests nor withdraws a fact; see `failed_checks`.
+    A failure neither stops the other tests nor withdraws a fact. It is logged, and listed in a
+    file `_FAILED` beside the report, which marks the run as failed; see `failed_checks`.
     """
     daily = run_checks("daily_fx_fact", lake.daily_fact.read(), MARKET, DAILY_CHECKS)
     monthly = run_checks("monthly_macro_fact", lake.monthly_fact.read(), MARKET, MONTHLY_CHECKS)
-    return lake.write_report(QUALITY_REPORT, daily.unionByName(monthly))
-
-
-def failed_checks(report: DataFrame) -> list[str]:
-    """A line for each failed test, which is also logged. The run has failed if there is any."""
-    lines = [
+    report = lake.write_report(QUALITY_REPORT, daily.unionByName(monthly))
+    failures = "\n".join(
         f"{row.table_name}.{row.column_name} fails '{row.check_name}' {row.failures} time(s)"
         for row in report.where(~F.col("passed")).collect()
-    ]
-    for line in lines:
-        _log.warning(line)
-    return lines
+    )
+    if failures:
+        _log.warning(failures)
+        files.write_marker(lake.spark, _failure_marker(lake), failures)
+    return report
+
+
+def failed_checks(lake: Lake) -> list[str]:
+    """A line for each test that failed when the facts were last checked."""
+    return (files.read_marker(lake.spark, _failure_marker(lake)) or "").splitlines()
+
+
+def _failure_marker(lake: Lake) -> str:
+    return f"{lake.report_path(QUALITY_REPORT)}/_FAILED"
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -66,7 +74,6 @@ def gold_quality_report(spark: SparkSession, data_dir: str, strict: bool = False
     lake = Lake.for_run(spark, "gold_quality_report")
     publish_facts(lake, read_silver(spark, data_dir))
     report = check_facts(lake)
-    failures = failed_checks(report)
-    if strict and failures:
+    if strict and (failures := failed_checks(lake)):
         raise DataTestsFailed("; ".join(failures))
     return report

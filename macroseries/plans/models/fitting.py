@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.sources.workspace import checkpoint
+
 # Models learn from the data before this day and are tested on the rest.
 DEFAULT_TEST_START = date(2024, 1, 1)
 
@@ -31,19 +33,25 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) ->
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], flag: Column, prior: float
+    examples: DataFrame, features: Sequence[str], flag: str, prior: float, step: float = 0.1
 ) -> Column:
-    """The predicted chance that `flag` is 1; `prior` if there are no examples."""
-    if examples.isEmpty():
+    """The predicted chance that `flag` is 1; `prior` if there are no examples.
+
+    The solver passes over its input dozens of times. The examples are therefore first counted on
+    a grid of the features, `step` wide, whose size does not grow with the data.
+    """
+    cell = [(F.rint(F.col(name) / step) * step).alias(name) for name in features]
+    grid = checkpoint(examples.groupBy(*cell, flag).count())
+    if grid.isEmpty():
         return F.lit(prior)
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-    score = _score(estimator.fit(_labelled(examples, features, flag)), features)
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4, weightCol="count")
+    score = _score(estimator.fit(_labelled(grid, features, F.col(flag))), features)
     return 1.0 / (1.0 + F.exp(-score))
 
 
 def _labelled(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
     vector = array_to_vector(F.array(*features))
-    return examples.select(vector.alias("features"), label.cast("double").alias("label"))
+    return examples.withColumns({"features": vector, "label": label.cast("double")})
 
 
 def _score(model: Model, features: Sequence[str]) -> Column:

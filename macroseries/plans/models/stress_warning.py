@@ -11,7 +11,6 @@ from macroseries.kinds import FX, MARKET
 from macroseries.operators.windows import earlier, in_date_order, with_previous
 from macroseries.plans.models.fitting import DEFAULT_TEST_START, fit_logistic
 from macroseries.sources.inputs import read_series
-from macroseries.sources.workspace import checkpoint
 
 # What is assumed of a market without a past: its share of stress days and its daily move.
 _PRIOR_STRESS_SHARE = 0.02
@@ -32,15 +31,19 @@ def forecast_stress(quotes: DataFrame, test_start: date = DEFAULT_TEST_START) ->
         "month": _log_mean_move(window.rowsBetween(-21, -1)),
         "past": _log_mean_move(earlier(window)),
     }
-    days = checkpoint(
-        with_previous(quotes, MARKET)
-        .withColumn("move", F.abs(clip("change_pct", _MOVE_LIMIT_PCT)))
-        .withColumns({**features, "stress_flag": stress_flag("change_pct")})
-        .select(*MARKET, "obs_date", "stress_flag", *features)
-    )
-    in_test, flag = F.col("obs_date") >= test_start, F.col("stress_flag")
-    chance = fit_logistic(days.where(~in_test), list(features), flag, _PRIOR_STRESS_SHARE)
-    return days.where(in_test).select(*MARKET, "obs_date", flag, chance.alias("probability"))
+
+    def describe_days(history: DataFrame) -> DataFrame:
+        return (
+            with_previous(history, MARKET)
+            .withColumn("move", F.abs(clip("change_pct", _MOVE_LIMIT_PCT)))
+            .withColumns({**features, "stress_flag": stress_flag("change_pct")})
+        )
+
+    in_test = F.col("obs_date") >= test_start
+    examples = describe_days(quotes.where(~in_test))
+    chance = fit_logistic(examples, list(features), "stress_flag", _PRIOR_STRESS_SHARE)
+    tested = describe_days(quotes).where(in_test)
+    return tested.select(*MARKET, "obs_date", "stress_flag", chance.alias("probability"))
 
 
 def _log_mean_move(frame: WindowSpec) -> Column:

@@ -5,6 +5,7 @@ would, so everything it knows of the earlier starts comes from storage.
 """
 
 from contextlib import suppress
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,8 @@ def rehearse_restarts(spark: SparkSession, data_dir: str, root: str) -> Lake:
         return recorded_refresh(Lake(spark, root, start_from=data_dir), data_dir, run_id="drill")
 
     first = start()
-    first.lake.silver = StoppingTable(**vars(first.lake.silver))
+    silver = first.lake.silver
+    first.lake.silver = StoppingTable(*(getattr(silver, field.name) for field in fields(silver)))
     with suppress(Stopped):
         first.run()
     start().run_through("staging")

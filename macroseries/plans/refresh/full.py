@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY, plan_requests, recorded_source
 from macroseries.plans.bronze.landing import land
-from macroseries.plans.gold.quality import QUALITY_REPORT, check_facts, failed_checks, publish_facts
+from macroseries.plans.gold.quality import check_facts, failed_checks, publish_facts
 from macroseries.plans.silver.cleaning import clean
 from macroseries.plans.silver.loading import reload_staging
 from macroseries.sources import files
@@ -72,7 +72,7 @@ class Refresh:
     def run(self) -> list[str]:
         """Run all unfinished stages, and return a line for each data test that failed."""
         self.run_through("tests")
-        return failed_checks(self.lake.read_report(QUALITY_REPORT))
+        return failed_checks(self.lake)
 
     def _attempt(self, name: str, stage: Callable[[], object]) -> None:
         _log.info("Run %s: starting stage %s", self.run_id, name)

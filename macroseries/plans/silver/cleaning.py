@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.kinds import SERIES
+from macroseries.operators.skew import broadcast_if_small
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode_registered, unnest
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -15,13 +16,14 @@ def replace_series(lake: Lake, decoded: DataFrame) -> None:
 
     Only the buckets of those series are rewritten.
     """
-    replaced = lake.with_bucket(decoded.select(*SERIES))
+    replaced = decoded.select(*SERIES)
     rows = lake.with_bucket(unnest(decoded, "observations", *SERIES, "snapshot_date"))
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(replaced, SERIES, "left_anti").unionByName(rows.drop("ordinal"))
+        kept = stored.join(broadcast_if_small(replaced), SERIES, "left_anti")
+        return kept.unionByName(rows.drop("ordinal"))
 
-    lake.silver.rewrite(replaced, swap)
+    lake.silver.rewrite(lake.with_bucket(replaced), swap)
 
 
 def clean(lake: Lake, registry: DataFrame) -> None:

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.functions.arithmetic import rounded_percent_change
 from macroseries.functions.dates import calendar_date
 from macroseries.kinds import FX, MARKET
-from macroseries.sources.inputs import read_table
-from macroseries.sources.tables import save
-from macroseries.sources.workspace import new_run_folder
+from macroseries.sources.inputs import read_series, read_table
+from macroseries.sources.lake import Lake
 
 TICK_ORDER = ["quoted_at", "tick_id"]
 
@@ -45,15 +45,44 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def store_closes(ticks: DataFrame, folder: str) -> DataFrame:
-    """Store the daily bars under `folder`, and their closes as an input table `silver_fx` there."""
-    bars = save(daily_bars(ticks), f"{folder}/daily_bars")
+def store_closes(lake: Lake, ticks: DataFrame) -> DataFrame:
+    """Store and return the daily bars. Their closes are also stored in the form of `silver_fx`."""
+    bars = lake.save("ticks/daily_bars", daily_bars(ticks))
     closes = bars.select(*MARKET, "obs_date", F.col("close_price").alias(FX.value_column))
-    save(closes, f"{folder}/silver_fx.parquet")
+    lake.save("ticks/silver_fx.parquet", closes)
     return bars
 
 
+def find_unsupported_closes(
+    quotes: DataFrame, ticks: DataFrame, tolerance_pct: float = 0.5
+) -> DataFrame:
+    """Official closes that lie `tolerance_pct` or more outside the range of their day's ticks.
+
+    `distance_pct` is measured from the nearer end of that range. Extremes ignore copies, so the
+    ticks are reduced on the map side without being deduplicated.
+    """
+    day = [*MARKET, "obs_date"]
+    ranges = (
+        usable_ticks(ticks)
+        .groupBy(*MARKET, calendar_date("quoted_at").alias("obs_date"))
+        .agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"))
+    )
+    nearest = F.greatest("low_price", F.least("high_price", "value"))
+    return (
+        quotes.select(*day, "value")
+        .join(ranges, day)
+        .withColumn("distance_pct", rounded_percent_change("value", nearest))
+        .where(F.abs("distance_pct") >= tolerance_pct)
+    )
+
+
 def daily_close_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the ticks to one row per market and day, and store the closes in silver's form."""
-    folder = new_run_folder(spark, "daily_close_from_ticks")
-    return store_closes(read_table(spark, data_dir, "fx_ticks"), folder)
+    lake = Lake.for_run(spark, "daily_close_from_ticks")
+    return store_closes(lake, read_table(spark, data_dir, "fx_ticks"))
+
+
+def unsupported_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official closes that no tick of the same day comes near."""
+    ticks = read_table(spark, data_dir, "fx_ticks")
+    return find_unsupported_closes(read_series(spark, data_dir, FX), ticks)

@@ -1,15 +1,16 @@
-"""Rolling measures and estimated tails of each market's tick prices."""
+"""Rolling measures, volatility and estimated tails of each market's tick prices."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macroseries.functions.dates import calendar_date
 from macroseries.kinds import MARKET
 from macroseries.operators.distributions import TAILS
 from macroseries.operators.long_series import Windows, per_series
 from macroseries.operators.windows import LONG_FRAME, rolling_measures
-from macroseries.plans.ticks.closes import TICK_ORDER, usable_ticks
+from macroseries.plans.ticks.closes import TICK_ORDER, tick_in_order, usable_ticks
 from macroseries.sources.inputs import read_table
 
 
@@ -43,6 +44,31 @@ def estimate_price_tails(ticks: DataFrame, rank_error: float = 0.001) -> DataFra
     )
 
 
+def measure_intraday_volatility(ticks: DataFrame, bar_minutes: int = 5) -> DataFrame:
+    """Per market and day, the root of the summed squared log returns between bars, in percent.
+
+    A bar's price is its last tick. Sampling by the clock keeps the bounce between successive ticks
+    out of the measure, and bounds the rows per day of even the busiest market. The night between
+    two days is left out, so a day needs two bars.
+    """
+    day = [*MARKET, "obs_date"]
+    bar = F.floor((F.hour("quoted_at") * 60 + F.minute("quoted_at")) / bar_minutes)
+    previous = F.lag("price").over(Window.partitionBy(*day).orderBy("bar"))
+    return (
+        usable_ticks(ticks)
+        .groupBy(*MARKET, calendar_date("quoted_at").alias("obs_date"), bar.alias("bar"))
+        .agg(F.max(tick_in_order())["price"].alias("price"))
+        .withColumn("move", 100 * F.ln(F.col("price") / previous))
+        .where(F.col("move").isNotNull())
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("returns"),
+            F.sqrt(F.sum(F.pow("move", 2))).alias("volatility"),
+            F.max(F.abs("move")).alias("largest_move"),
+        )
+    )
+
+
 def tick_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact's rolling measures tick by tick, exact for markets of any length."""
     return with_tick_measures(read_table(spark, data_dir, "fx_ticks"))
@@ -51,3 +77,8 @@ def tick_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tick_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tail percentiles of each market's tick prices."""
     return estimate_price_tails(read_table(spark, data_dir, "fx_ticks"))
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's own volatility, measured from five-minute returns within that day."""
+    return measure_intraday_volatility(read_table(spark, data_dir, "fx_ticks"))

@@ -1 +1 @@
-"""Reading and writing: input tables, the lake's Parquet tables, JSON files and the remote source."""
+"""Reading and writing: input tables, the lake's tables, JSON files and the remote source."""

@@ -12,7 +12,7 @@ from macroseries.kinds import KINDS
 from macroseries.sources import files
 from macroseries.sources.inputs import SCHEMAS, read_silver, read_table
 from macroseries.sources.staging import Staging
-from macroseries.sources.tables import ParquetTable, save
+from macroseries.sources.tables import ParquetTable
 from macroseries.sources.workspace import new_run_folder
 
 BRONZE_SCHEMA = f"{SCHEMAS['bronze_snapshots']}, origin string"
@@ -147,9 +147,19 @@ class Lake:
         """Add the silver `bucket` of each row's market."""
         return rows.withColumn("bucket", F.pmod(F.xxhash64("market_id"), self.buckets).cast("int"))
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
+        path = f"{self.root}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def report_path(self, name: str) -> str:
+        """The folder of a report."""
+        return f"{self.root}/reports/{name}"
+
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's report in place of its previous one, and return it as stored."""
-        return save(rows, f"{self.root}/reports/{name}")
+        return self.save(f"reports/{name}", rows)
 
     def write_counts(self, name: str, counts: Mapping[str, int]) -> None:
         """Log a job's totals and store them as a report of one row."""
@@ -159,4 +169,4 @@ class Lake:
 
     def read_report(self, name: str) -> DataFrame:
         """The latest report of that name."""
-        return self.spark.read.parquet(f"{self.root}/reports/{name}")
+        return self.spark.read.parquet(self.report_path(name))

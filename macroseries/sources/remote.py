@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from macroseries.functions.payloads import is_valid_json
+from macroseries.operators.skew import lookup_join
 
 TIMEOUT_MS = 15_000
 # One attempt and two retries.
@@ -64,7 +65,7 @@ class RecordedSource:
     responses: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return self.responses.join(requests.select("series_id"), "series_id", "semi")
+        return lookup_join(self.responses, requests.select("series_id"), ["series_id"], "semi")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:

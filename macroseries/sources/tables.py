@@ -6,22 +6,18 @@ A table has one writer at a time. Any Parquet reader can read its folder.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macroseries.operators.skew import broadcast_if_small
 from macroseries.sources import files
 
 _PUBLISHING, _PUBLISHED = "publishing", "published"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` as an unpartitioned Parquet table, in place of any earlier one, and read it."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a declared schema and layout.
@@ -112,12 +108,20 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows` in place of stored rows with the same `keys`, which fix a row's partition."""
-        self.rewrite(
-            rows,
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(
-                rows.select(stored.columns)
-            ),
-        )
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = stored.join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
+            return kept.unionByName(rows.select(self._columns))
+
+        self.rewrite(rows, merge)
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def _columns(self) -> list[str]:
+        return self._struct.names
 
     @property
     def _pending(self) -> str:
@@ -146,8 +150,7 @@ class ParquetTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, a rebalance splits a large partition over many tasks and files.
-        declared = rows.select(StructType.fromDDL(self.schema).names)
-        return declared.hint("rebalance", *self.partition_by, *self.cluster_by)
+        return rows.select(self._columns).hint("rebalance", *self.partition_by, *self.cluster_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by, *self.sort_by)
@@ -165,9 +168,8 @@ class ParquetTable:
         if not folders:
             return self._no_rows()
         rows = self.spark.read.schema(self.schema).option("basePath", root).parquet(*folders)
-        return rows.select(StructType.fromDDL(self.schema).names)
+        return rows.select(self._columns)
 
     def _no_rows(self) -> DataFrame:
-        fields = StructType.fromDDL(self.schema).fields
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._struct]
         return self.spark.range(1).select(nulls).limit(0)

@@ -122,7 +122,8 @@ class FeedHealth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        added = self._count(self._seen.mark_new(records, batch_id))
+        known = self._seen.before(batch, batch_id).withColumn("known", F.lit(True))
+        added = self._count(records.join(known, "record_id", "left"))
         touched = batch.select(self._month.alias("month_start"))
         self.hours.rewrite(touched, lambda stored: self._add_once(stored, added, batch_id))
         self._seen.remember(batch, batch_id)
@@ -131,7 +132,7 @@ class FeedHealth(StreamJob):
         return self.hours.read().select(*self._KEY, *self._COUNTS)
 
     def _count(self, records: DataFrame) -> DataFrame:
-        new, has_value = F.col("is_new"), F.col("value").isNotNull()
+        new, has_value = F.col("known").isNull(), F.col("value").isNotNull()
         return (
             lookup_join(typed_records(records), self._kinds, ["series_id"], "left")
             .groupBy(

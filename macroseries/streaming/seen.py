@@ -19,14 +19,22 @@ class SeenIds:
         schema = f"{id_column} bigint, batch_id bigint, period date"
         self._table = job.table("seen_ids", schema, "period", id_column)
 
-    def mark_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add `is_new` to rows with distinct ids: whether no earlier batch has brought the id."""
-        if not self._table.is_written():
-            return rows.withColumn("is_new", F.lit(True))
-        entries = self._table.read(self._table.partitions_of(rows.select(self._period)))
-        known = entries.where(F.col("batch_id") < batch_id).select(self._id).distinct()
-        marked = rows.join(known.withColumn("is_new", F.lit(False)), self._id, "left")
-        return marked.fillna(True, ["is_new"])
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct ids of earlier batches, as far as they could recur in this `batch`.
+
+        Ids rise with arrival, so the batch's range of ids also skips most files of its periods.
+        """
+        entries = self._table.read().where(F.col("batch_id") < batch_id)
+        if self._table.is_written():
+            extent = batch.select(self._id, self._period)
+            first_id, last_id, first_period, last_period = extent.agg(
+                F.min(self._id), F.max(self._id), F.min("period"), F.max("period")
+            ).first()
+            entries = entries.where(
+                F.col(self._id).between(first_id, last_id)
+                & F.col("period").between(first_period, last_period)
+            )
+        return entries.select(self._id).distinct()
 
     def remember(self, rows: DataFrame, batch_id: int) -> None:
         """Record the ids of a batch."""

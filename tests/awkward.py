@@ -58,7 +58,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 def _markets() -> list[tuple]:
     members = [(market, "Twin ", 1, "north") for market in (-7, 0, 1, 2, 3, 2**40)]
-    return [*members, (4, None, None, None), (5, "Ünknown", 2, "NORTH"), (50, "No data", 1, "south")]
+    return [*members, (4, None, None, None), (5, "Ünknown", 2, "NORTH"), (50, "Empty", 1, "south")]
 
 
 def _holidays() -> list[tuple]:
@@ -187,4 +187,5 @@ def _ticks(random: Random) -> list[tuple]:
             price = random.choice([None, math.nan, math.inf, 0.0, -5.0])
         market = random.choice([7, 7, 7, 0, 2, 5, 60])
         rows.append((tick, market, None if random.random() < 0.03 else quoted_at, price))
-    return [*rows, (700, 61, datetime(2024, 3, 8), 1.0), *random.choices(rows, k=50), *rows[:3] * 80]
+    copies = random.choices(rows, k=50) + rows[:3] * 80
+    return [*rows, (700, 61, datetime(2024, 3, 8), 1.0), *copies]

@@ -65,7 +65,7 @@ def registry_of(spark: SparkSession, kind: str, ids: Iterable[int]) -> DataFrame
 def store_snapshots(lake: Lake, payloads: Mapping[int, str]) -> None:
     """Fill a lake's bronze store with one snapshot per series."""
     modified = datetime(2025, 1, 10, 19)
-    rows = [(f"key/{n}", n, modified.date(), modified, text, "kept") for n, text in payloads.items()]
+    rows = [(str(n), n, modified.date(), modified, text, "kept") for n, text in payloads.items()]
     lake.bronze.overwrite(frame(lake.spark, rows, BRONZE_SCHEMA))
 
 

@@ -46,7 +46,8 @@ def test_the_live_source_retries_twice_and_stops_at_success(spark, lake):
             raise answer
         return answer
 
-    requests = frame(spark, list(enumerate([*scripts, None])), "series_id bigint, request_url string")
+    addresses = list(enumerate([*scripts, None]))
+    requests = frame(spark, addresses, "series_id bigint, request_url string")
     fetched = fetch(lake, requests, LiveSource(RUN_AT, transport, retry_pause=0.001))
     assert tuples(fetched, "series_id", "attempts", "outcome", "body") == [
         (0, 1, "ok", "[1]"),
@@ -62,7 +63,7 @@ def test_the_live_source_uses_no_more_tasks_than_connections(spark, sample_dir):
         return 200, "[]" + " " * TaskContext.get().partitionId()
 
     report = fetch_live_source(spark, sample_dir, transport=transport, connections=3)
-    assert tuples(report.where("outcome = 'ok'").select("body_bytes").distinct()) == [(2,), (3,), (4,)]
+    assert set(tuples(report.where("outcome = 'ok'"), "body_bytes")) == {(2,), (3,), (4,)}
 
 
 def test_http_get_reports_statuses_and_decodes_bodies(monkeypatch):

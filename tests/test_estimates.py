@@ -59,7 +59,8 @@ def test_change_tails(spark, data_dir):
 def test_feed_coverage(spark, data_dir):
     counts = exact(
         data_dir,
-        f"""SELECT period, count(*), count(DISTINCT series_id), count(DISTINCT (series_id, obs_date))
+        f"""SELECT period, count(*), count(DISTINCT series_id),
+            count(DISTINCT (series_id, obs_date))
         FROM (
             SELECT *, unnest([fetched_at.strftime('%Y-%m-%d'), fetched_at.strftime('%Y-%m'), 'all'])
                 AS period

@@ -85,9 +85,12 @@ def test_growth_over_a_year_counts_rows(spark):
 def test_a_second_date_in_a_month_fails_a_test_but_stays_published(spark, lake):
     rows = [*ECONOMY, (1, "inflation", date(2024, 1, 15), 0.7)]
     publish_facts(lake, frame(spark, rows, LONG_SCHEMA))
-    failures = failed_checks(check_facts(lake))
-    assert failures == ["monthly_macro_fact.month_start fails 'unique' 1 time(s)"]
+    check_facts(lake)
+    assert failed_checks(lake) == ["monthly_macro_fact.month_start fails 'unique' 1 time(s)"]
     assert lake.monthly_fact.read().count() == 15
+    publish_facts(lake, frame(spark, ECONOMY, LONG_SCHEMA))
+    check_facts(lake)
+    assert failed_checks(lake) == []
 
 
 def test_a_strict_quality_report_raises(spark, awkward_dir):

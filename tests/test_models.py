@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from macroseries import catalog
 from macroseries.kinds import ACTIVITY, FX
 from macroseries.plans.analysis.activity import MONTHLY_SMOOTHING, separate_trend
 from macroseries.plans.models.hidden_states import learn_volatility_states
@@ -29,7 +28,8 @@ def distorted(series, where):
 
 
 def test_the_inflation_forecast_beats_last_month(spark, sample_dir):
-    errors = back_test_errors(forecast_inflation(read_silver(spark, sample_dir)), "forecast").first()
+    forecasts = forecast_inflation(read_silver(spark, sample_dir))
+    errors = back_test_errors(forecasts, "forecast").first()
     assert errors.months >= 300
     assert errors.model_error <= 0.85 * errors.baseline_error
 
@@ -45,13 +45,17 @@ def test_the_activity_nowcast_beats_last_month(spark, sample_dir):
     ("predict", "table"),
     [
         (forecast_inflation, "SELECT *, inflation_pct AS value FROM silver_inflation"),
-        (nowcast_activity, "SELECT *, activity_index AS value FROM silver_activity WHERE value > 0"),
+        (
+            nowcast_activity,
+            "SELECT *, activity_index AS value FROM silver_activity WHERE value > 0",
+        ),
     ],
 )
 def test_every_month_after_a_published_one_is_predicted(spark, awkward_dir, predict, table):
     expected = f"""
         WITH months AS (
-            SELECT market_id, date_trunc('month', obs_date) AS month, arg_min(value, obs_date) AS value
+            SELECT market_id, date_trunc('month', obs_date) AS month,
+                arg_min(value, obs_date) AS value
             FROM ({table}) GROUP BY ALL
         )
         SELECT p.market_id, (p.month + INTERVAL 1 MONTH)::DATE AS month_start, p.value AS baseline,
@@ -147,12 +151,14 @@ def test_the_smooth_trend_solves_its_normal_equations(spark):
     for n in lengths:
         curvature = np.diff(np.eye(n), 2, axis=0)
         system = np.eye(n) + MONTHLY_SMOOTHING * curvature.T @ curvature
-        np.testing.assert_allclose(trends.get_group(n), np.linalg.solve(system, levels[n]), rtol=1e-9)
+        expected = np.linalg.solve(system, levels[n])
+        np.testing.assert_allclose(trends.get_group(n), expected, rtol=1e-9)
 
 
 def test_hidden_states_recover_the_spells_that_made_the_quotes(spark):
     turbulent = np.arange(900) % 150 >= 100
-    levels = 5 * np.cumprod(1 + np.random.default_rng(6).normal(0, np.where(turbulent, 0.015, 0.004)))
+    moves = np.random.default_rng(6).normal(0, np.where(turbulent, 0.015, 0.004))
+    levels = 5 * np.cumprod(1 + moves)
     levels[420] *= 10
     days = weekdays(date(2021, 1, 4), 900)
     rows = [(1, day, float(level)) for day, level in zip(days, levels)]

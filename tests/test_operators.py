@@ -79,7 +79,8 @@ def test_percentiles_of_heavy_groups_are_exact(spark, log):
     for row in described:
         values = groups.get_group(row.key)
         assert row.n == len(values)
-        assert [row[name] for name in TAILS] == pytest.approx(np.quantile(values, [*TAILS.values()]))
+        expected = np.quantile(values, list(TAILS.values()))
+        assert [row[name] for name in TAILS] == pytest.approx(expected)
 
 
 def test_describe_interpolates_quartiles(spark):
@@ -144,7 +145,11 @@ def gappy_series():
     random = Random(11)
     shared = [random.gauss(0, 1) for _ in range(30)]
     series = {
-        n: {i: x + random.gauss(0, 0.2 + n / 15) for i, x in enumerate(shared) if random.random() < 0.8}
+        n: {
+            i: x + random.gauss(0, 0.2 + n / 15)
+            for i, x in enumerate(shared)
+            if random.random() < 0.8
+        }
         for n in range(20)
     }
     series[20] = series[22] = series[0]

@@ -18,13 +18,16 @@ SHUFFLES = {
         *["describe_series", "ewma_volatility", "fill_calendar", "fx_stress_days", "long_gaps"],
         *["moving_average_strict", "moving_average_trend", "rate_cycles", "regime_outlook"],
         *["stress_episodes", "tick_rolling_metrics", "top_gaps", "missing_trading_days"],
+        *["frozen_quotes", "series_freshness", "unsupported_closes"],
     ],
     2: [
-        *["bloc_stress_breadth", "fx_pass_through", "inflation_peaks", "last_fx_months"],
+        *["fx_pass_through", "inflation_peaks", "last_fx_months"],
         *["pass_through_regression", "period_rollup", "rate_activity_correlation"],
         *["rate_trajectory", "real_rate_12m", "real_return_index", "recent_inflation"],
         *["revision_summary", "seasonal_adjustment", "seasonal_profile", "silver_quality_checks"],
+        *["annualised_real_rate", "realized_volatility"],
     ],
+    3: ["bloc_stress_breadth"],
 }
 
 
