@@ -1,5 +1,7 @@
 """Market regimes, judged from a quote's rounded percent change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,15 +15,19 @@ SHOCK_UP, SHOCK_DOWN, ELEVATED, NORMAL = REGIMES = ("shock_up", "shock_down", "e
 
 
 def classify_regime(
-    change_pct: ColumnOrName, shock: float = SHOCK_PCT, elevated: float = ELEVATED_PCT
+    change_pct: ColumnOrName,
+    shock: float = SHOCK_PCT,
+    elevated: float = ELEVATED_PCT,
+    labels: Sequence[str] = REGIMES,
 ) -> Column:
-    """The regime of a change. An unknown change is normal."""
+    """The regime of a change, under `labels` in the order of `REGIMES`. Null is normal."""
+    sharp_rise, sharp_fall, unsettled, calm = labels
     change = as_column(change_pct)
     return (
-        F.when(change >= shock, SHOCK_UP)
-        .when(change <= -shock, SHOCK_DOWN)
-        .when(F.abs(change) >= elevated, ELEVATED)
-        .otherwise(NORMAL)
+        F.when(change >= shock, sharp_rise)
+        .when(change <= -shock, sharp_fall)
+        .when(F.abs(change) >= elevated, unsettled)
+        .otherwise(calm)
     )
 
 

@@ -1,10 +1,12 @@
 """As-of joins: attach to each dated row what was known on that date."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroseries.operators.ranking import first_row
 from macroseries.operators.windows import so_far
 
 
@@ -27,3 +29,13 @@ def attach_best_known(
     is_row = F.col("_fact").isNull()
     window = so_far(Window.partitionBy(*keys).orderBy(date, is_row))
     return timeline.withColumn("known", F.max("_fact").over(window)).where(is_row).drop("_fact")
+
+
+def in_force_since(series: DataFrame, keys: Sequence[str], day: datetime.date) -> DataFrame:
+    """Each series' rows from `day` on, and its last row before that day.
+
+    That is all an as-of join of later dates can meet, so the older history need not be shuffled.
+    """
+    older = F.col("obs_date") < day
+    last_before = first_row(series.where(older), keys, [F.desc("obs_date")])
+    return series.where(~older).unionByName(last_before)

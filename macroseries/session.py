@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     # small input or shuffle is worth sharing among all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Every sort and aggregation clears a whole page of memory first, by default up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # A refresh or a streaming batch generates several times the 100 classes that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream checkpoints in every batch; Spark drops the files of those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column takes longer than planning the query.

@@ -9,8 +9,10 @@ import json
 import math
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -33,6 +35,9 @@ Source = Callable[[DataFrame], DataFrame]
 # Takes a URL and a timeout in seconds; returns the status and the body, or raises.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
+_CONNECTIONS_PER_TASK = 4
+# The most answers that a task holds in memory.
+_REQUESTS_PER_BATCH = 256
 _CHUNK_BYTES = 1 << 16
 _ATTEMPT_SCHEMA = pa.schema(
     [
@@ -93,8 +98,8 @@ class LiveSource:
 
     Attributes:
         run_at: the start of the run, in UTC.
-        connections: the most requests in flight at once over the whole cluster. The requests are
-            dealt out to this many tasks, each of which sends one at a time.
+        connections: the most requests in flight at once over the whole cluster. Each task
+            keeps several open, so that waiting for the network occupies few cores.
         retry_pause: seconds to wait before the first retry; the second waits twice as long.
     """
 
@@ -104,9 +109,11 @@ class LiveSource:
     retry_pause: float = 1.0
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        tasks = math.ceil(self.connections / _CONNECTIONS_PER_TASK)
         addressed = requests.select("series_id", "request_url")
-        attempts = addressed.repartition(self.connections, "series_id").mapInArrow(
-            self._send_all, from_arrow_schema(_ATTEMPT_SCHEMA, prefer_timestamp_ntz=True)
+        attempts = addressed.repartition(tasks, "series_id").mapInArrow(
+            partial(self._send_all, self.connections // tasks),
+            from_arrow_schema(_ATTEMPT_SCHEMA, prefer_timestamp_ntz=True),
         )
         run_at = F.lit(self.run_at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         return attempts.select(
@@ -119,10 +126,16 @@ class LiveSource:
             "body",
         )
 
-    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._attempts(**request)), _ATTEMPT_SCHEMA)
+    def _send_all(
+        self, connections: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(connections) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
+                    requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
+                    logs = pool.map(lambda request: list(self._attempts(**request)), requests)
+                    attempts = [attempt for log in logs for attempt in log]
+                    yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
 
     def _attempts(self, series_id: int, request_url: str | None) -> Iterator[dict]:
         status = None

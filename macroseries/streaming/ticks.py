@@ -1,6 +1,6 @@
 """Streams over live ticks: the day's regime, stress alerts and spells of quoting."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from macroseries.functions.arithmetic import rounded_percent_change
 from macroseries.functions.dates import calendar_date, hour_start, month_start
 from macroseries.functions.regimes import NORMAL, classify_regime, stress_flag
 from macroseries.kinds import FX, MARKET
-from macroseries.operators.asof import attach_best_known
+from macroseries.operators.asof import attach_best_known, in_force_since
 from macroseries.operators.ranking import first_row
 from macroseries.operators.skew import lookup_join
 from macroseries.operators.windows import earlier, in_date_order, trailing, with_run_number
@@ -48,15 +48,16 @@ class DailyRegime(StreamJob):
         self.days = self.table("days", schema, "month_start", *self._KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        ticks = usable_ticks(batch)
+        if (first_day := _first_day(ticks)) is None:
+            return
         window, close = in_date_order(MARKET), F.col("last_tick.price")
-        arrived = (
-            usable_ticks(batch)
-            .groupBy(*MARKET, calendar_date("quoted_at").alias("obs_date"))
-            .agg(F.max(tick_in_order()).alias("last_tick"), F.lit(True).alias("touched"))
+        arrived = ticks.groupBy(*MARKET, calendar_date("quoted_at").alias("obs_date")).agg(
+            F.max(tick_in_order()).alias("last_tick"), F.lit(True).alias("touched")
         )
         stored = self.days.read().select(*self._KEY, "last_tick", F.lit(False).alias("touched"))
         corrected = (
-            arrived.unionByName(stored.join(arrived, MARKET, "semi"))
+            arrived.unionByName(in_force_since(stored, MARKET, first_day))
             .repartition(*MARKET)
             .groupBy(*self._KEY)
             .agg(F.max("last_tick").alias("last_tick"), F.max("touched").alias("touched"))
@@ -106,7 +107,9 @@ class StressAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = usable_ticks(batch).withColumn("alert_date", calendar_date("quoted_at"))
-        bases = checkpoint(self._base_quotes(ticks.select(*self._DAY).distinct()))
+        if (first_day := _first_day(ticks)) is None:
+            return
+        bases = checkpoint(self._base_quotes(ticks.select(*self._DAY).distinct(), first_day))
         moves = (
             lookup_join(ticks, bases, self._DAY)
             .withColumn("change_pct", rounded_percent_change("price", "base_quote"))
@@ -118,9 +121,10 @@ class StressAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _base_quotes(self, days: DataFrame) -> DataFrame:
+    def _base_quotes(self, days: DataFrame, first_day: date) -> DataFrame:
+        quotes = in_force_since(self._quotes, MARKET, first_day)
         close, known_from = F.struct("obs_date", "value"), F.date_add("obs_date", 1)
-        based = attach_best_known(days, "alert_date", self._quotes, MARKET, known_from, close)
+        based = attach_best_known(days, "alert_date", quotes, MARKET, known_from, close)
         base = F.col("known.value")
         return based.where(base > 0).select(*self._DAY, base.alias("base_quote"))
 
@@ -152,8 +156,7 @@ class QuoteSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = usable_ticks(batch)
-        (reach,) = ticks.agg(calendar_date(F.min("quoted_at") - SESSION_GAP)).first()
-        if reach is None:
+        if (reach := _first_day(ticks, less=SESSION_GAP)) is None:
             return
         nearby = self.sessions.read().where(F.col("end_date") >= reach)
         if nearby.where(F.col("batch_id") == batch_id).isEmpty():
@@ -167,6 +170,11 @@ class QuoteSessions(StreamJob):
         return self.sessions.read().drop("batch_id", "end_date")
 
 
+def _first_day(ticks: DataFrame, less: timedelta = timedelta()) -> date | None:
+    """The date of the instant `less` before the earliest tick; None without ticks."""
+    return ticks.agg(calendar_date(F.min("quoted_at") - less)).first()[0]
+
+
 def _hourly_pieces(ticks: DataFrame, batch_id: int) -> DataFrame:
     single = ticks.withColumns(
         {

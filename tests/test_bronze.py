@@ -1,19 +1,22 @@
 """Fetching, landing and auditing. All answers and payloads here are made up for the tests."""
 
 import io
+import json
+import time
 from datetime import date, datetime
 from email.message import Message
+from itertools import accumulate
 from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
 
 from macroseries.plans.bronze.audits import audit_inflation, audit_quotes
 from macroseries.plans.bronze.fetching import fetch, fetch_live_source, plan_requests
 from macroseries.plans.bronze.landing import land
 from macroseries.plans.bronze.snapshots import import_files
 from macroseries.sources import remote
+from macroseries.sources.inputs import read_table
 from macroseries.sources.remote import LiveSource, http_get
 from macroseries.sources.snapshot_files import write_snapshot_files
 from tests.awkward import payload
@@ -58,12 +61,26 @@ def test_the_live_source_retries_twice_and_stops_at_success(spark, lake):
     ]
 
 
-def test_the_live_source_uses_no_more_tasks_than_connections(spark, sample_dir):
+def test_the_live_source_keeps_within_its_connections(spark, lake):
     def transport(url, timeout):
-        return 200, "[]" + " " * TaskContext.get().partitionId()
-
-    report = fetch_live_source(spark, sample_dir, transport=transport, connections=3)
-    assert set(tuples(report.where("outcome = 'ok'"), "body_bytes")) == {(2,), (3,), (4,)}
+        opened = time.time()
+        time.sleep(0.02)
+        return 200, json.dumps([[opened, 1], [time.time(), -1]])
+
+    requests = spark.range(600).selectExpr("id AS series_id", "'anywhere' AS request_url")
+    bodies = tuples(fetch(lake, requests, LiveSource(RUN_AT, transport, connections=7)), "body")
+    events = sorted(event for (body,) in bodies for event in json.loads(body))
+    assert len(bodies) == 600
+    assert 2 < max(accumulate(step for _, step in events)) <= 7
+
+
+def test_a_live_download_reports_every_registered_series(spark, awkward_dir):
+    report = fetch_live_source(spark, awkward_dir, transport=lambda url, timeout: (200, "[]"))
+    registry = read_table(spark, awkward_dir, "series_registry")
+    assert tuples(report) == [
+        (series, 1, "ok", 2) if url else (series, 1, "no_answer", None)
+        for series, url in tuples(registry, "series_id", "source_url")
+    ]
 
 
 def test_http_get_reports_statuses_and_decodes_bodies(monkeypatch):

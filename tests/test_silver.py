@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from macroseries.plans.feed.records import sort_feed
 from macroseries.plans.silver.cleaning import clean
+from macroseries.plans.silver.loading import reload_staging
 from macroseries.plans.silver.retention import trim_to_lookback
 from macroseries.plans.silver.upsert import merge_observations
 from macroseries.sources.inputs import read_table
@@ -93,3 +94,8 @@ def test_valid_and_quarantined_records_hold_each_id_once(spark, lake, awkward_di
     valid, quarantine = (tuples(half, "record_id") for half in sort_feed(lake, feed))
     assert sorted(valid + quarantine) == tuples(feed.select("record_id").distinct())
     assert tuples(lake.read_report("feed_counts")) == [(len(valid), len(quarantine))]
+
+
+def test_a_lake_without_silver_loads_empty_staging_tables(lake):
+    assert set(reload_staging(lake).values()) == {0}
+    assert lake.staging.read_long().isEmpty()
