@@ -42,7 +42,10 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    return reader.load(root).select(
+    listed = reader.load(root)
+    # Spark would give a task only a few dozen of these small files.
+    tasks = max(spark.sparkContext.defaultParallelism, listed.rdd.getNumPartitions() // 32)
+    return listed.coalesce(tasks).select(
         F.regexp_extract("path", _LOCATION, 2).try_cast("long").alias("series_id"),
         F.regexp_extract("path", _LOCATION, 1).try_cast("date").alias("snapshot_date"),
         F.col("content").cast("string").alias("payload"),

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import round_half_away
@@ -37,7 +37,7 @@ class CleanFeed(StreamJob):
 
     def merge(self, batch: DataFrame) -> list[str]:
         """Let a batch's records compete with the stored ones, and return the months touched."""
-        with cached(_with_month(latest_records(valid_records(batch)))) as arrived:
+        with cached(_with_month(valid_records(batch))) as arrived:
             months = self.observations.partitions_of(arrived)
             self.observations.rewrite(
                 months, lambda stored: _with_month(latest_records(stored.unionByName(arrived)))
@@ -95,21 +95,15 @@ class FeedHealth(StreamJob):
     arrival = "record_id"
 
     _KEY = ["hour_start", "series_kind"]
-    _COUNTS = [
-        "received",
-        "records",
-        "missing_dates",
-        "malformed_dates",
-        "bad_values",
-        "valid_records",
-    ]
 
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
         self._kinds = registry.select("series_id", "series_kind")
+        self._traits = _record_traits()
+        self._counts = ["received", *self._traits]
         self._month = month_start(calendar_date("fetched_at"))
         self._seen = SeenIds(self, "record_id", self._month)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in self._counts)
         schema = (
             f"hour_start timestamp_ntz, series_kind string, {counts}, batch_id bigint,"
             " month_start date"
@@ -121,20 +115,29 @@ class FeedHealth(StreamJob):
         return cls(lake, read_table(lake.spark, data_dir, "series_registry"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        known = self._seen.before(batch, batch_id).withColumn("known", F.lit(True))
-        added = self._count(records.join(known, "record_id", "left"))
+        added = self._count(batch, known=self._seen.before(batch, batch_id))
         touched = batch.select(self._month.alias("month_start"))
         self.hours.rewrite(touched, lambda stored: self._add_once(stored, added, batch_id))
         self._seen.remember(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read().select(*self._KEY, *self._COUNTS)
+        return self.hours.read().select(*self._KEY, *self._counts)
 
-    def _count(self, records: DataFrame) -> DataFrame:
-        new, has_value = F.col("known").isNull(), F.col("value").isNotNull()
+    def _count(self, batch: DataFrame, known: DataFrame) -> DataFrame:
+        """The batch's own counts, in which records with a `known` id add to `received` alone."""
+        records = (
+            typed_records(batch)
+            .groupBy("record_id")
+            .agg(
+                F.count("*").alias("copies"),
+                *[F.max(name).alias(name) for name in ("series_id", "fetched_at")],
+                *[F.max(trait).alias(name) for name, trait in self._traits.items()],
+            )
+            .join(known.withColumn("known", F.lit(True)), "record_id", "left")
+        )
+        new = F.col("known").isNull()
         return (
-            lookup_join(typed_records(records), self._kinds, ["series_id"], "left")
+            lookup_join(records, self._kinds, ["series_id"], "left")
             .groupBy(
                 hour_start("fetched_at").alias("hour_start"),
                 F.coalesce("series_kind", F.lit("unregistered")).alias("series_kind"),
@@ -142,22 +145,30 @@ class FeedHealth(StreamJob):
             )
             .agg(
                 F.sum("copies").alias("received"),
-                F.count_if(new).alias("records"),
-                F.count_if(new & is_missing("raw_date")).alias("missing_dates"),
-                F.count_if(new & is_malformed("raw_date", "obs_date")).alias("malformed_dates"),
-                F.count_if(new & ~has_value).alias("bad_values"),
-                F.count_if(new & has_value & F.col("obs_date").isNotNull()).alias("valid_records"),
+                *[F.count_if(new & F.col(name)).alias(name) for name in self._traits],
             )
         )
 
     def _add_once(self, stored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
         done = stored.where(F.col("batch_id") == batch_id)
         pending = added.join(done, self._KEY, "left_anti").withColumn("batch_id", F.lit(batch_id))
-        totals = [F.sum(name).alias(name) for name in self._COUNTS]
+        totals = [F.sum(name).alias(name) for name in self._counts]
         by_hour = stored.unionByName(pending).groupBy(*self._KEY, "month_start")
         return by_hour.agg(*totals, F.max("batch_id").alias("batch_id"))
 
 
+def _record_traits() -> dict[str, Column]:
+    """What makes a typed record count towards each column."""
+    has_value = F.col("value").isNotNull()
+    return {
+        "records": F.lit(True),
+        "missing_dates": is_missing("raw_date"),
+        "malformed_dates": is_malformed("raw_date", "obs_date"),
+        "bad_values": ~has_value,
+        "valid_records": has_value & F.col("obs_date").isNotNull(),
+    }
+
+
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current observations after the whole feed has been streamed into it."""
     return replay(spark, data_dir, CleanFeed)

@@ -161,7 +161,8 @@ class QuoteSessions(StreamJob):
         nearby = self.sessions.read().where(F.col("end_date") >= reach)
         if nearby.where(F.col("batch_id") == batch_id).isEmpty():
             known = self._seen.before(ticks, batch_id)
-            pieces = _hourly_pieces(ticks.distinct().join(known, "tick_id", "left_anti"), batch_id)
+            fresh = ticks.dropDuplicates(["tick_id"]).join(known, "tick_id", "left_anti")
+            pieces = _hourly_pieces(fresh, batch_id)
             touched = nearby.select("end_date").union(ticks.select(calendar_date("quoted_at")))
             self.sessions.rewrite(touched, lambda stored: _join_pieces(stored.unionByName(pieces)))
         self._seen.remember(ticks, batch_id)

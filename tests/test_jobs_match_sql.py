@@ -1,38 +1,56 @@
 """Every job whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from macroseries import catalog
 from macroseries.operators.skew import BROADCAST_ROWS_SETTING, HEAVY_KEY_ROWS_SETTING
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 STATED = sorted(filter(catalog.has_sql, catalog.jobs()))
+CASES = [
+    *[("sample", name) for name in STATED],
+    *[("awkward", name) for name in STATED],
+    *[("empty", name) for name in sorted(catalog.jobs())],
+]
 
 # Takes the plans that huge inputs would take, in a time zone that has a gap in its clock.
 UNUSUAL_SESSION = {
-    HEAVY_KEY_ROWS_SETTING: 70,
-    BROADCAST_ROWS_SETTING: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    HEAVY_KEY_ROWS_SETTING: "70",
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(catalog.jobs()[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, name):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(catalog.jobs()[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", sorted(catalog.jobs()))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = catalog.jobs()[name](spark, empty_dir)
+def compare(spark, data_dir, name):
+    result = catalog.jobs()[name](spark, data_dir)
     if catalog.has_sql(name):
-        assert_matches_sql(result, name, empty_dir)
+        assert_matches_sql(result, name, data_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, run a few at a time since one job on small tables idles most cores."""
+    unusual = spark.newSession()
+    for key, value in UNUSUAL_SESSION.items():
+        unusual.conf.set(key, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (unusual, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(compare, *inputs[tables], name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_job_returns_what_its_sql_states(comparisons, case):
+    comparisons[case].result()
