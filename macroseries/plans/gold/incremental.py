@@ -29,9 +29,9 @@ def update_daily_fact(lake: Lake, quotes: DataFrame) -> None:
     and only their years are rewritten. The history they need comes from the fact itself, and no
     measure is computed for more than one long frame before a market's first change.
     """
+    stored = lake.daily_fact.read_written().select(*_KEY, F.col("value").alias("stored"))
     arrived = checkpoint(quotes.select(*_QUOTE))
     markets = broadcast_if_small(arrived.select(*MARKET).distinct())
-    stored = lake.daily_fact.read().select(*_KEY, F.col("value").alias("stored"))
     row, window = F.col("row"), in_date_order(MARKET)
     changed_row = F.when(~F.col("value").eqNullSafe(F.col("stored")), row)
     needed = (

@@ -44,8 +44,9 @@ def check_facts(lake: Lake) -> DataFrame:
     A failure neither stops the other tests nor withdraws a fact. It is logged, and listed in a
     file `_FAILED` beside the report, which marks the run as failed; see `failed_checks`.
     """
-    daily = run_checks("daily_fx_fact", lake.daily_fact.read(), MARKET, DAILY_CHECKS)
-    monthly = run_checks("monthly_macro_fact", lake.monthly_fact.read(), MARKET, MONTHLY_CHECKS)
+    days, months = lake.daily_fact.read_written(), lake.monthly_fact.read_written()
+    daily = run_checks("daily_fx_fact", days, MARKET, DAILY_CHECKS)
+    monthly = run_checks("monthly_macro_fact", months, MARKET, MONTHLY_CHECKS)
     report = lake.write_report(QUALITY_REPORT, daily.unionByName(monthly))
     failures = "\n".join(
         f"{row.table_name}.{row.column_name} fails '{row.check_name}' {row.failures} time(s)"

@@ -52,6 +52,17 @@ class ParquetTable:
         self._finish_interrupted_rewrite()
         return self._scan(self.path, partitions)
 
+    def read_written(self) -> DataFrame:
+        """The table's rows, for jobs that must not mistake an unfinished table for an empty one."""
+        if not self.is_written():
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return self.read()
+
+    def store_initial(self) -> None:
+        """Write the `initial` rows, unless the table has been written already."""
+        if not self.is_written():
+            self.overwrite(self.read())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition folders in which `rows` belong."""
         return sorted(
@@ -88,7 +99,8 @@ class ParquetTable:
         """Replace some partitions by `change` of their stored rows.
 
         `touched` gives the partitions, as folders or as rows that fall in them. `change` must put
-        no row elsewhere, and must pass on any row of another partition as it is.
+        no new row elsewhere. On the first write it gets all `initial` rows, and must pass on
+        those that do not concern it.
 
         Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
         else. The new rows are therefore first written beside the table and then copied in, and

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroseries.plans.gold.daily import publish_daily_fact, report_period, with_daily_measures
@@ -98,6 +99,24 @@ def test_a_strict_quality_report_raises(spark, awkward_dir):
         gold_quality_report(spark, awkward_dir, strict=True)
 
 
+def test_an_unpublished_fact_is_neither_tested_nor_updated(spark, lake):
+    with pytest.raises(FileNotFoundError):
+        check_facts(lake)
+    with pytest.raises(FileNotFoundError):
+        update_daily_fact(lake, quotes_frame(spark, {(1, DAYS[0]): 5.0}))
+
+
+def test_the_rows_of_a_month_lie_together_in_order(spark, lake, quotes):
+    update_daily_fact(lake, quotes_frame(spark, {(2, date(2022, 6, 1)): 9.0}))
+    months = []
+    for name in data_files(lake.daily_fact.path):
+        stored = pq.ParquetFile(local_path(lake.daily_fact.path) / name).read().to_pylist()
+        order = [(row["month"], row["market_id"], row["obs_date"]) for row in stored]
+        assert order == sorted(order)
+        months += {day.replace(day=1) for *_, day in order}
+    assert len(months) == len(set(months))
+
+
 def test_a_rebuild_drops_vanished_years(spark, lake, quotes):
     recent = {key: value for key, value in quotes.items() if key[1].year > 2022}
     publish_daily_fact(lake, quotes_frame(spark, recent))
