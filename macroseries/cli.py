@@ -1,4 +1,4 @@
-"""The command line: `python -m macroseries list | run | refresh | follow`."""
+"""The command line: `python -m macroseries list | run | refresh | merge | trim | follow`."""
 
 import argparse
 import inspect
@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from macroseries import catalog
 from macroseries.plans.bronze.fetching import recorded_source
+from macroseries.plans.gold.incremental import absorb_feed
 from macroseries.plans.refresh.full import Refresh
+from macroseries.plans.silver.retention import trim_to_lookback
 from macroseries.session import build_session
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -32,6 +34,7 @@ STREAMS = {
         QuoteSessions,
     )
 }
+DAY_OPTIONS = ["run_day", "as_of", "first_day", "last_day"]
 # The exit status of a refresh that published its facts but failed a data test.
 TESTS_FAILED = 3
 
@@ -60,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[inputs], help="run one job")
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("--output", help="a new folder for the result; otherwise its top is shown")
+    for name in DAY_OPTIONS:
+        flag = f"--{name.replace('_', '-')}"
+        run.add_argument(flag, type=date.fromisoformat, help="for the jobs that take this day")
     run.set_defaults(command=_run)
 
     refresh = commands.add_parser("refresh", parents=[lake], help="refresh every layer of a lake")
@@ -70,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retry-pause", type=float, default=180, help="seconds between tries")
     refresh.set_defaults(command=_refresh)
 
+    merge = commands.add_parser("merge", parents=[lake], help="merge the feed into a lake")
+    merge.set_defaults(command=_merge)
+
+    trim = commands.add_parser("trim", parents=[lake], help="trim silver to the lookbacks")
+    trim.add_argument("--as-of", type=date.fromisoformat, required=True)
+    trim.set_defaults(command=_trim)
+
     stream = commands.add_parser("follow", parents=[lake], help="run a streaming job")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
@@ -94,7 +107,11 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    result = catalog.jobs()[options.job](_session(), options.inputs)
+    job = catalog.jobs()[options.job]
+    days = {name: day for name in DAY_OPTIONS if (day := getattr(options, name))}
+    if unwanted := days.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unwanted))}")
+    result = job(_session(), options.inputs, **days)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -115,6 +132,20 @@ def _refresh(options: argparse.Namespace) -> int:
     return TESTS_FAILED if failures else 0
 
 
+def _merge(options: argparse.Namespace) -> int:
+    lake = _open_lake(options)
+    registry = read_table(lake.spark, options.inputs, "series_registry")
+    absorb_feed(lake, read_table(lake.spark, options.inputs, "observation_feed"), registry)
+    return 0
+
+
+def _trim(options: argparse.Namespace) -> int:
+    lake = _open_lake(options)
+    registry = read_table(lake.spark, options.inputs, "series_registry")
+    lake.write_report("retention", trim_to_lookback(lake, registry, options.as_of))
+    return 0
+
+
 def _follow(options: argparse.Namespace) -> int:
     job = STREAMS[options.stream].from_inputs(_open_lake(options), options.inputs)
     follow(job, options.inbox, options.every, options.files_per_batch).awaitTermination()

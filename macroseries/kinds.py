@@ -12,6 +12,16 @@ class SeriesKind:
     monthly: bool
     sign_rule: str | None
 
+    @property
+    def silver_table(self) -> str:
+        """The name of the kind's input table."""
+        return f"silver_{self.name}"
+
+    @property
+    def staging_table(self) -> str:
+        """The name of the kind's staging table."""
+        return f"stg_{self.name}"
+
 
 FX = SeriesKind("fx", "fx_quote", monthly=False, sign_rule="positive")
 RATE = SeriesKind("rate", "daily_rate", monthly=False, sign_rule="non_negative")

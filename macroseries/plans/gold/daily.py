@@ -13,8 +13,6 @@ from macroseries.operators.windows import in_date_order, rolling_measures
 from macroseries.sources.inputs import read_series
 from macroseries.sources.lake import Lake
 
-DEFAULT_REPORT_PERIOD = (date(2023, 10, 15), date(2024, 3, 15))
-
 
 def with_daily_measures(quotes: DataFrame) -> DataFrame:
     """Add the fact's columns to quotes: changes, rolling measures, regime and stress flag.
@@ -64,7 +62,10 @@ def daily_fx_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_period_report(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = DEFAULT_REPORT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2023, 10, 15),
+    last_day: date = date(2024, 3, 15),
 ) -> DataFrame:
     """Publish the daily fact and answer a report over a range of days from it."""
-    return report_period(daily_fx_fact(spark, data_dir), *period)
+    return report_period(daily_fx_fact(spark, data_dir), first_day, last_day)

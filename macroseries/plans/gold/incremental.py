@@ -11,8 +11,9 @@ from macroseries.operators.evaluation import side_by_side
 from macroseries.operators.skew import broadcast_if_small
 from macroseries.operators.windows import LONG_FRAME, in_date_order, so_far, whole
 from macroseries.plans.gold.daily import publish_daily_fact, with_daily_measures
-from macroseries.plans.gold.monthly import build_monthly_fact
-from macroseries.plans.silver.upsert import latest_by_market
+from macroseries.plans.gold.monthly import build_monthly_fact, publish_monthly_fact
+from macroseries.plans.silver.loading import reload_staging
+from macroseries.plans.silver.upsert import latest_by_market, merge_observations
 from macroseries.sources.inputs import of_kind, read_series, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
@@ -54,6 +55,15 @@ def update_daily_fact(lake: Lake, quotes: DataFrame) -> None:
     lake.daily_fact.upsert(checkpoint(reached), _KEY)
 
 
+def absorb_feed(lake: Lake, feed: DataFrame, registry: DataFrame) -> None:
+    """Carry the feed's current values through silver, staging and both facts of a built lake."""
+    merged = merge_observations(lake, latest_by_market(feed, registry))
+    reload_staging(lake)
+    # All of the feed's quotes are offered, since an earlier try may have stopped after silver.
+    update_daily_fact(lake, of_kind(merged, FX))
+    publish_monthly_fact(lake, lake.silver.read())
+
+
 def rebuild_markets(lake: Lake, series: DataFrame) -> None:
     """Recompute both facts from silver for the markets of `series` (`market_id`, `series_kind`).
 

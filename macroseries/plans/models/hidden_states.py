@@ -7,6 +7,7 @@ backward passes each come down to one ratio per day, which needs no rescaling.
 The NumPy functions work on matrices with a row per day and a column per market.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,7 @@ _GUESSED_SPELL_DAYS = 20.0
 _OUTLIER_CAP = 9.0
 _MIN_VARIANCE = 1e-10
 _MAX_LOG_RATIO = 50.0
+_MARKETS_FOR_A_PLAIN_LOOP = 256
 
 
 def fit_states(changes: np.ndarray, iterations: int) -> list[np.ndarray]:
@@ -60,21 +62,40 @@ def _evidence(squares: np.ndarray, observed: np.ndarray, variances: np.ndarray)
 def _infer(evidence: np.ndarray, leaving: np.ndarray) -> tuple[np.ndarray, ...]:
     """The chances of turbulence given all days and given the days so far, and of each switch."""
     (rise, fall), (stay_calm, stay_turbulent) = leaving, 1 - leaving
-    odds, future = np.empty_like(evidence), np.ones_like(evidence)
-    expected = rise / fall
-    for day, likelier in enumerate(evidence):
-        odds[day] = now = expected * likelier
-        expected = (rise + stay_turbulent * now) / (stay_calm + fall * now)
-    for day in range(len(evidence) - 1, 0, -1):
-        ahead = evidence[day] * future[day]
-        future[day - 1] = (fall + stay_turbulent * ahead) / (stay_calm + rise * ahead)
-    turbulent = 1 - 1 / (1 + odds * future)
-    ahead = (evidence * future)[1:]
-    rises = (1 - turbulent[:-1]) * rise * ahead / (stay_calm + rise * ahead)
-    falls = turbulent[:-1] * fall / (fall + stay_turbulent * ahead)
+
+    def steps(days: np.ndarray, into: np.ndarray, out_of: np.ndarray) -> Sequence[np.ndarray]:
+        return np.broadcast_arrays(days * stay_turbulent, days * into, out_of, stay_calm)
+
+    odds = _iterate(steps(evidence, rise, fall), start=rise / fall)
+    ahead = _iterate(steps(evidence[::-1], fall, rise), start=np.ones_like(rise))[::-1]
+    turbulent = 1 - evidence / (evidence + odds * ahead)
+    rises = (1 - turbulent[:-1]) * rise * ahead[1:] / (stay_calm + rise * ahead[1:])
+    falls = turbulent[:-1] * fall / (fall + stay_turbulent * ahead[1:])
     return turbulent, 1 - 1 / (1 + odds), np.stack([rises, falls])
 
 
+def _iterate(steps: Sequence[np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Each day's x under x = (a * x + b) / (c * x + d), given the four coefficients by day.
+
+    Two such steps make one of the same form. While there are too few markets to keep NumPy busy,
+    the days are therefore taken in pairs, which halves the loop each time.
+    """
+    days, markets = steps[0].shape
+    result = np.empty((days + 1, markets))
+    result[0] = start
+    if days < 2 or markets >= _MARKETS_FOR_A_PLAIN_LOOP:
+        for day, (a, b, c, d) in enumerate(zip(*steps)):
+            result[day + 1] = (a * result[day] + b) / (c * result[day] + d)
+        return result[1:]
+    (a, b, c, d), (p, q, r, s) = (x[:-1:2] for x in steps), (x[1::2] for x in steps)
+    scale = r * b + s * d
+    pairs = [(p * a + q * c) / scale, (p * b + q * d) / scale, (r * a + s * c) / scale]
+    result[2::2] = _iterate(np.broadcast_arrays(*pairs, 1.0), start)
+    a, b, c, d = (x[::2] for x in steps)
+    result[1::2] = (a * result[:-1:2] + b) / (c * result[:-1:2] + d)
+    return result[1:]
+
+
 def learn_volatility_states(quotes: DataFrame, iterations: int = 25) -> DataFrame:
     """Each return with the chances of the two states and the likelier `state`.
 

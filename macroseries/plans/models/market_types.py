@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ def cluster_markets(silver: DataFrame, clusters: int = 4, starts: int = 3) -> Da
     """Each market's typical values and its `cluster`, by k-means on the standardised values.
 
     K-means finds a local optimum, so it runs to convergence from several `starts` and the
-    tightest result is kept.
+    tightest result is kept. Clusters are numbered from the lowest values to the highest.
     """
-    markets = checkpoint(typical_values(silver))
+    markets = checkpoint(typical_values(silver).sortWithinPartitions(*MARKET))
     count, means, spreads = markets.agg(
         F.count("*"),
         F.array(*[F.avg(name) for name in _TRAITS]),
@@ -53,7 +54,8 @@ def cluster_markets(silver: DataFrame, clusters: int = 4, starts: int = 3) -> Da
     ]
     models = side_by_side(silver.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    cluster = F.col("prediction").cast("long").alias("cluster")
+    numbers = np.sum(tightest.clusterCenters(), axis=1).argsort().argsort().tolist()
+    cluster = F.lit(numbers)[F.col("prediction")].cast("long").alias("cluster")
     return tightest.transform(points).select(*markets.columns, cluster)
 
 

@@ -11,7 +11,7 @@ from macroseries.operators.quality import profile
 from macroseries.plans.ticks.closes import usable_ticks
 from macroseries.sources.inputs import read_series, read_silver, read_table
 
-PROFILED_TABLES = ["observation_feed", "fx_ticks", *(f"silver_{kind.name}" for kind in KINDS)]
+PROFILED_TABLES = ["observation_feed", "fx_ticks", *(kind.silver_table for kind in KINDS)]
 
 
 def describe_quotes(quotes: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def reload_staging(lake: Lake) -> dict[str, int]:
     """
     silver = lake.silver.read()
     loads = [partial(lake.staging.load, kind, of_kind(silver, kind)) for kind in KINDS]
-    counts = dict(zip(map(Staging.table_name, KINDS), side_by_side(lake.spark, *loads)))
+    counts = dict(zip([kind.staging_table for kind in KINDS], side_by_side(lake.spark, *loads)))
     lake.write_counts("staging_counts", counts)
     return counts
 
@@ -29,7 +29,7 @@ def summarise_staging(staging: Staging) -> DataFrame:
 
     def summary(kind: SeriesKind) -> DataFrame:
         by_market = staging.read(kind).groupBy(
-            F.lit(staging.table_name(kind)).alias("table_name"),
+            F.lit(kind.staging_table).alias("table_name"),
             *MARKET,
             F.lit(kind.value_column).alias("value_column"),
         )

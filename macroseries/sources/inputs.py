@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.kinds import KINDS, SeriesKind
+from macroseries.sources import files
 
 SCHEMAS = {
     "markets": "market_id bigint, market_name string, bloc_id bigint, calendar_code string",
@@ -28,7 +29,7 @@ SCHEMAS = {
     ),
     "fx_ticks": "tick_id bigint, market_id bigint, quoted_at timestamp_ntz, price double",
     **{
-        f"silver_{kind.name}": f"market_id bigint, obs_date date, {kind.value_column} double"
+        kind.silver_table: f"market_id bigint, obs_date date, {kind.value_column} double"
         for kind in KINDS
     },
 }
@@ -40,8 +41,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_series(spark: SparkSession, data_dir: str, kind: SeriesKind) -> DataFrame:
-    """The silver series of one kind as `market_id`, `obs_date`, `value`."""
-    table = read_table(spark, data_dir, f"silver_{kind.name}")
+    """The silver series of one kind as `market_id`, `obs_date`, `value`.
+
+    A lake's staging folder serves as `data_dir` too, so analyses can run on a refreshed lake.
+    """
+    name, staged = kind.silver_table, f"{data_dir}/{kind.staging_table}"
+    path = staged if files.exists(spark, staged) else f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
     return table.withColumnRenamed(kind.value_column, "value")
 
 

@@ -17,11 +17,6 @@ class Staging:
     path: str
     database: str
 
-    @staticmethod
-    def table_name(kind: SeriesKind) -> str:
-        """The name of a kind's table within the database."""
-        return f"stg_{kind.name}"
-
     def load(self, kind: SeriesKind, series: DataFrame) -> int:
         """Replace all rows of a kind's table by `series`, and return how many were loaded."""
         loaded = Observation()
@@ -41,17 +36,16 @@ class Staging:
         )
 
     def _declare(self, kind: SeriesKind) -> str:
-        """Enter the table in the catalog if it is absent, as it is after a restart without a
-        metastore, and return its qualified name."""
-        name = f"{self.database}.{self.table_name(kind)}"
+        """The table's qualified name. A catalog that lacks the table is first told about it."""
+        name = f"{self.database}.{kind.staging_table}"
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
                 {"name": self.database, "path": self.path},
             )
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SCHEMAS[f'silver_{kind.name}']})"
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SCHEMAS[kind.silver_table]})"
                 " USING parquet LOCATION :path",
-                {"name": name, "path": f"{self.path}/{self.table_name(kind)}"},
+                {"name": name, "path": f"{self.path}/{kind.staging_table}"},
             )
         return name

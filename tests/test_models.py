@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macroseries.kinds import ACTIVITY, FX
 from macroseries.plans.analysis.activity import MONTHLY_SMOOTHING, separate_trend
-from macroseries.plans.models.hidden_states import learn_volatility_states
+from macroseries.plans.models.hidden_states import fit_states, learn_volatility_states
 from macroseries.plans.models.market_types import cluster_markets, market_clusters
 from macroseries.plans.models.monthly_forecasts import (
     back_test_errors,
@@ -174,3 +174,9 @@ def test_hidden_states_recover_the_spells_that_made_the_quotes(spark):
     assert set(states[states.market_id == 2].state) == {"calm"}
     assert states.filter(like="p_").stack(future_stack=True).between(0, 1).all()
     np.testing.assert_allclose(learnt.p_turbulent, alone.p_turbulent, atol=1e-9)
+
+
+def test_a_market_gets_the_same_states_alone_as_among_hundreds():
+    changes = np.random.default_rng(8).standard_t(3, (101, 400))
+    for among_many, alone in zip(fit_states(changes, 5), fit_states(changes[:, :1], 5)):
+        np.testing.assert_allclose(among_many[:, :1], alone, atol=1e-12)

@@ -5,9 +5,10 @@ from dataclasses import dataclass, field
 import pytest
 
 from macroseries import cli
-from macroseries.plans.gold.quality import QUALITY_REPORT
+from macroseries.plans.gold.quality import QUALITY_REPORT, publish_facts
 from macroseries.plans.refresh.drill import rehearse_restarts
 from macroseries.plans.refresh.full import Refresh, recorded_refresh
+from macroseries.sources.inputs import read_silver
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
 from tests.support import Interrupted, assert_matches_sql, interrupt, tuples
@@ -80,3 +81,26 @@ def test_the_run_command_writes_a_listed_job(spark, awkward_dir, tmp_path, capsy
     output = str(tmp_path / "result")
     assert cli.main(["run", "current_fx", "--inputs", awkward_dir, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), "current_fx", awkward_dir)
+
+
+def test_the_merge_and_trim_commands_work_on_a_stored_lake(spark, awkward_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path), start_from=awkward_dir)
+    lake.silver.store_initial()
+    publish_facts(lake, lake.silver.read())
+    places = ["--inputs", awkward_dir, "--lake", lake.root]
+    assert cli.main(["trim", "--as-of", "2025-01-13", *places]) == 0
+    assert_matches_sql(lake.read_report("retention"), "lookback_retention", awkward_dir)
+    assert cli.main(["merge", *places]) == 0
+    assert_matches_sql(lake.daily_fact.read(), "incremental_daily_fact", awkward_dir)
+
+
+def test_analyses_read_a_refreshed_lake(spark, unbroken):
+    staged = read_silver(spark, unbroken.staging.path)
+    assert tuples(staged) == tuples(unbroken.silver.read(), *staged.columns)
+
+
+def test_the_run_command_passes_on_days(spark, awkward_dir, capsys):
+    cli.main(["run", "request_plan", "--inputs", awkward_dir, "--run-day", "2030-02-01"])
+    assert "01/02/2030" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no as_of"):
+        cli.main(["run", "current_fx", "--inputs", awkward_dir, "--as-of", "2030-02-01"])
