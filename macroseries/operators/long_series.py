@@ -83,7 +83,7 @@ def blockwise_windows(
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """`Windows` over blocks of equal size. Rows near an edge are lent to the next block over."""
+    """`Windows` over blocks of equal size. Rows near an edge are lent to the block beyond it."""
     block_rows = max(heavy_key_rows(rows.sparkSession) // _BLOCKS_PER_TASK, before + after, 1)
 
     def block_at(offset: int) -> Column:

@@ -47,7 +47,7 @@ def merge_observations(lake: Lake, observations: DataFrame) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's new and revised values into stored silver and say what befell each row."""
+    """Merge the feed's new and revised values into stored silver, with each row's action."""
     lake = Lake.for_run(spark, "silver_upsert", start_from=data_dir)
     lake.silver.store_initial()
     feed = read_table(spark, data_dir, "observation_feed")

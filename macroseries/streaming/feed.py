@@ -1,5 +1,6 @@
 """Streams over the raw feed: current observations, monthly totals and the feed's health."""
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.arithmetic import round_half_away
 from macroseries.functions.dates import calendar_date, hour_start, month_start
 from macroseries.functions.parsing import is_malformed, is_missing
+from macroseries.operators.evaluation import side_by_side
 from macroseries.operators.skew import lookup_join
 from macroseries.plans.feed.records import OBSERVATION, latest_records, typed_records, valid_records
 from macroseries.sources.inputs import read_table
@@ -117,8 +119,11 @@ class FeedHealth(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self._count(batch, known=self._seen.before(batch, batch_id))
         touched = batch.select(self._month.alias("month_start"))
-        self.hours.rewrite(touched, lambda stored: self._add_once(stored, added, batch_id))
-        self._seen.remember(batch, batch_id)
+        side_by_side(
+            self.lake.spark,
+            partial(self.hours.rewrite, touched, partial(self._add_once, added, batch_id)),
+            partial(self._seen.remember, batch, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.hours.read().select(*self._KEY, *self._counts)
@@ -149,7 +154,7 @@ class FeedHealth(StreamJob):
             )
         )
 
-    def _add_once(self, stored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    def _add_once(self, added: DataFrame, batch_id: int, stored: DataFrame) -> DataFrame:
         done = stored.where(F.col("batch_id") == batch_id)
         pending = added.join(done, self._KEY, "left_anti").withColumn("batch_id", F.lit(batch_id))
         totals = [F.sum(name).alias(name) for name in self._counts]

@@ -10,6 +10,7 @@ from macroseries.operators.evaluation import spread
 from macroseries.operators.ranking import first_row
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode, recency
 from macroseries.plans.gold.incremental import rebuild_markets
+from macroseries.plans.gold.quality import publish_facts
 from macroseries.plans.silver.cleaning import replace_series
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -55,10 +56,14 @@ class SnapshotRefresh(StreamJob):
                 "series_id", *SERIES, "snapshot_date", "modified_at", "observations"
             )
         )
-        if winners.isEmpty():
+        if not (replaced := winners.count()):
             return
         replace_series(self.lake, winners)
-        rebuild_markets(self.lake, winners.select(*SERIES))
+        if 2 * replaced > self._series.count():
+            # With most series new, building the facts afresh costs less than merging into them.
+            publish_facts(self.lake, self.lake.silver.read())
+        else:
+            rebuild_markets(self.lake, winners.select(*SERIES))
         # Recorded last: after a stop before this line, the same snapshots win again.
         self.applied.append(winners.drop("market_id", "observations"))
 

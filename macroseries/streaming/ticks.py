@@ -1,6 +1,7 @@
 """Streams over live ticks: the day's regime, stress alerts and spells of quoting."""
 
 from datetime import date, timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from macroseries.functions.dates import calendar_date, hour_start, month_start
 from macroseries.functions.regimes import NORMAL, classify_regime, stress_flag
 from macroseries.kinds import FX, MARKET
 from macroseries.operators.asof import attach_best_known, in_force_since
+from macroseries.operators.evaluation import side_by_side
 from macroseries.operators.ranking import first_row
 from macroseries.operators.skew import lookup_join
 from macroseries.operators.windows import earlier, in_date_order, trailing, with_run_number
@@ -158,18 +160,25 @@ class QuoteSessions(StreamJob):
         ticks = usable_ticks(batch)
         if (reach := _first_day(ticks, less=SESSION_GAP)) is None:
             return
-        nearby = self.sessions.read().where(F.col("end_date") >= reach)
-        if nearby.where(F.col("batch_id") == batch_id).isEmpty():
-            known = self._seen.before(ticks, batch_id)
-            fresh = ticks.dropDuplicates(["tick_id"]).join(known, "tick_id", "left_anti")
-            pieces = _hourly_pieces(fresh, batch_id)
-            touched = nearby.select("end_date").union(ticks.select(calendar_date("quoted_at")))
-            self.sessions.rewrite(touched, lambda stored: _join_pieces(stored.unionByName(pieces)))
-        self._seen.remember(ticks, batch_id)
+        known = self._seen.before(ticks, batch_id)
+        side_by_side(
+            self.lake.spark,
+            partial(self._add_once, ticks, known, reach, batch_id),
+            partial(self._seen.remember, ticks, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("batch_id", "end_date")
 
+    def _add_once(self, ticks: DataFrame, known: DataFrame, reach: date, batch_id: int) -> None:
+        nearby = self.sessions.read().where(F.col("end_date") >= reach)
+        if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        fresh = ticks.dropDuplicates(["tick_id"]).join(known, "tick_id", "left_anti")
+        pieces = _hourly_pieces(fresh, batch_id)
+        touched = nearby.select("end_date").union(ticks.select(calendar_date("quoted_at")))
+        self.sessions.rewrite(touched, lambda stored: _join_pieces(stored.unionByName(pieces)))
+
 
 def _first_day(ticks: DataFrame, less: timedelta = timedelta()) -> date | None:
     """The date of the instant `less` before the earliest tick; None without ticks."""

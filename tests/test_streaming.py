@@ -18,7 +18,15 @@ from macroseries.streaming.runner import follow
 from macroseries.streaming.snapshots import SnapshotRefresh
 from macroseries.streaming.ticks import DailyRegime, QuoteSessions, StressAlerts
 from tests import awkward
-from tests.support import Interrupted, assert_matches_sql, data_files, frame, interrupt, tuples
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    data_files,
+    frame,
+    interrupt,
+    registry_of,
+    tuples,
+)
 
 STREAMS = {
     "stream_clean_feed": CleanFeed,
@@ -90,6 +98,24 @@ def test_the_facts_follow_silver_and_an_idle_run_writes_nothing(spark, awkward_d
     assert data_files(lake.root) == before
 
 
+def test_a_snapshot_touches_only_its_series_and_can_empty_it(spark, lake):
+    def snapshots(day, bodies):
+        modified = datetime(2025, 1, day)
+        rows = [(f"{n}/{day}", n, modified.date(), modified, body) for n, body in bodies.items()]
+        return frame(spark, rows, "bronze_snapshots")
+
+    job = SnapshotRefresh(lake, registry_of(spark, "fx", range(8)))
+    job.apply(snapshots(6, {n: awkward.payload((f"1/6/201{n}", "5")) for n in range(8)}), 0)
+    silver_before, fact_before = data_files(lake.silver.path), data_files(lake.daily_fact.path)
+    # A made-up snapshot whose only value is unreadable.
+    job.apply(snapshots(7, {3: awkward.payload(("1/6/2013", "5,0"))}), 1)
+    remaining = [(n,) for n in range(8) if n != 3]
+    for table in (lake.silver, lake.daily_fact, lake.monthly_fact):
+        assert tuples(table.read(), "market_id") == remaining
+    assert len(silver_before - data_files(lake.silver.path)) == 1
+    assert len(fact_before - data_files(lake.daily_fact.path)) == 1
+
+
 def test_a_late_tick_corrects_its_day_and_the_next_one_with_ticks(spark, lake):
     job, much_later = DailyRegime(lake), 60 * 24 * 60
     job.apply(ticks(spark, (600, 5.0), (much_later, 5.0)), 0)
