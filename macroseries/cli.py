@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -101,8 +102,8 @@ def _open_lake(options: argparse.Namespace) -> Lake:
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, job in sorted(catalog.jobs().items()):
-        print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
+    jobs = sorted(catalog.jobs().items())
+    sys.stdout.write("".join(f"{name:27} {job.__doc__.splitlines()[0]}\n" for name, job in jobs))
     return 0
 
 
