@@ -109,6 +109,12 @@ def test_the_regime_reads_the_rounded_change(spark):
     assert list(map(tuple, judged.collect())) == list(cases.values())
 
 
+def test_regimes_take_other_thresholds_and_labels(spark):
+    regime = classify_regime("x", shock=5, elevated=3, labels=["up", "down", "busy", "quiet"])
+    changes = [5.0, -5.0, -3.0, 2.0, None]
+    assert evaluate(spark, regime, changes, "double") == ["up", "down", "busy", "quiet", "quiet"]
+
+
 def test_a_constant_has_no_spread_however_it_is_partitioned(spark):
     rows = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("held"), "id")
     measures = rows.agg(sample_stddev("held"), correlation("held", "id"), slope("held", "id"))

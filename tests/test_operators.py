@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroseries.kinds import MARKET
-from macroseries.operators.asof import attach_best_known
+from macroseries.operators.asof import attach_best_known, in_force_since
 from macroseries.operators.components import connected_components
 from macroseries.operators.correlations import best_partners, local_links, tile_series
 from macroseries.operators.distributions import QUARTILES, TAILS, describe, describe_log
-from macroseries.operators.long_series import blockwise_windows, whole_series_windows
+from macroseries.operators.long_series import blockwise_windows, whole_series_windows, with_position
 from macroseries.operators.quality import Check, run_checks
 from macroseries.operators.skew import (
     BROADCAST_ROWS_SETTING,
@@ -56,6 +56,17 @@ def test_blockwise_windows_equal_whole_ones(spark, log, keys):
     assert_same_rows(blockwise, whole_series_windows(*arguments).toArrow())
 
 
+def test_positions_outlive_everything_that_executors_hold(spark, log):
+    with settings(spark, MANY_PARTITIONS):
+        positioned = with_position(log, [], ["id"])
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(context.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+    assert tuples(positioned, "id", "position") == [(n, n) for n in range(2000)]
+
+
 def test_only_keys_over_the_limit_are_heavy(spark):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
     with settings(spark, {HEAVY_KEY_ROWS_SETTING: 100_000}):
@@ -113,6 +124,13 @@ def test_an_as_of_join_never_sees_later_facts(spark):
     assert found == [None, 7.0, 7.0, 8.0, None, None, None, None]
 
 
+def test_old_history_shrinks_to_its_last_row(spark):
+    days = {1: (0, 3, 5, 8), 2: (1, 2), 3: (9,)}
+    rows = frame(spark, [(m, day(i), float(i)) for m in days for i in days[m]], SERIES_SCHEMA)
+    kept = tuples(in_force_since(rows, MARKET, day(5)), "market_id", "value")
+    assert kept == [(1, 3.0), (1, 5.0), (1, 8.0), (2, 2.0), (3, 9.0)]
+
+
 def test_checks_count_their_failures(spark):
     values = [(day(1), 5.0), (day(1), 0.0), (day(2), None), (None, -1.0), (None, 5.0)]
     rows = [(1, *pair) for pair in values] + [(2, day(1), math.nan)]

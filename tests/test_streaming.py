@@ -116,6 +116,19 @@ def test_a_snapshot_touches_only_its_series_and_can_empty_it(spark, lake):
     assert len(fact_before - data_files(lake.daily_fact.path)) == 1
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, lake, tmp_path):
+    job, inbox = DailyRegime(lake), str(tmp_path / "inbox")
+    ticks(spark, (600, 5.0)).write.parquet(inbox)
+    running = follow(job, inbox, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        ticks(spark, (700, 5.5)).coalesce(1).write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.result(), "close_price") == [(5.5,)]
+
+
 def test_a_late_tick_corrects_its_day_and_the_next_one_with_ticks(spark, lake):
     job, much_later = DailyRegime(lake), 60 * 24 * 60
     job.apply(ticks(spark, (600, 5.0), (much_later, 5.0)), 0)
