@@ -44,10 +44,14 @@ def split_by_keys(rows: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFra
     return rows.join(listed, heavy.columns, "left_anti"), rows.join(listed, heavy.columns, "semi")
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a few short columns that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def fits_broadcast(narrow: DataFrame) -> bool:
     """Whether a count shows that a table of a few short columns is small enough to broadcast."""
-    limit = narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    return narrow.count() <= int(limit)
+    return narrow.count() <= broadcast_rows(narrow.sparkSession)
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:

@@ -40,3 +40,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself named and wrote in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
