@@ -7,13 +7,16 @@ every value and is ten times slower.
 """
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macroseries.functions.columns import ColumnOrName, as_column
+from macroseries.functions.columns import ColumnOrName, as_column, bind
 
 _GUARD_SCALE = 1e6
+# From this many units of the last decimal on, a double cannot tell a half from its neighbours.
+_MAX_UNITS = 2.0**47
 # These factors change only the last bit, which is just enough to move a half off its tie. That
 # also works for values so large that a double has no room for the extra decimals.
 _AWAY_FROM_ZERO = 1.0 + sys.float_info.epsilon
@@ -22,23 +25,30 @@ _TOWARDS_ZERO = 1.0 - sys.float_info.epsilon
 
 def round_half_away(value: ColumnOrName, decimals: int) -> Column:
     """Round to `decimals` places, halves away from zero."""
-    return _from_units(_to_units(value, decimals) * _AWAY_FROM_ZERO, decimals)
+    return _round(value, decimals, lambda units: units * _AWAY_FROM_ZERO)
 
 
 def round_half_even(value: ColumnOrName, decimals: int) -> Column:
     """Round to `decimals` places, halves to the even neighbour."""
-    units = _to_units(value, decimals)
-    whole_or_half = (F.rint(units * _AWAY_FROM_ZERO) + F.rint(units * _TOWARDS_ZERO)) / 2
-    return _from_units(whole_or_half, decimals)
 
+    def whole_or_half(units: Column) -> Column:
+        return (F.rint(units * _AWAY_FROM_ZERO) + F.rint(units * _TOWARDS_ZERO)) / 2
 
-def _to_units(value: ColumnOrName, decimals: int) -> Column:
-    return F.rint(as_column(value) * 10.0**decimals * _GUARD_SCALE) / _GUARD_SCALE
+    return _round(value, decimals, whole_or_half)
 
 
-def _from_units(units: Column, decimals: int) -> Column:
-    # Adding zero turns -0.0 into 0.0.
-    return F.rint(units) / 10.0**decimals + 0.0
+def _round(value: ColumnOrName, decimals: int, settle_tie: Callable[[Column], Column]) -> Column:
+    """A value too large for a double to hold that many decimals is returned as it is."""
+    scale = 10.0**decimals
+
+    def rounded(number: Column) -> Column:
+        units = F.rint(number * scale * _GUARD_SCALE) / _GUARD_SCALE
+        # Adding zero turns -0.0 into 0.0.
+        nearest = F.rint(settle_tie(units)) / scale + 0.0
+        return F.when(F.abs(number) < _MAX_UNITS / scale, nearest).otherwise(number)
+
+    # Spark would compute a window function anew for each mention of it.
+    return rounded(F.col(value)) if isinstance(value, str) else bind(value, rounded)
 
 
 def percent_change(value: ColumnOrName, base: ColumnOrName) -> Column:

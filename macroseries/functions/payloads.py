@@ -4,6 +4,7 @@ A payload holds one series over its lookback and already sits in one row. Typing
 deduplicating its records with array functions therefore needs no shuffle.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,7 +20,11 @@ RECORDS_SCHEMA = f"array<struct<{DATE_FIELD}: string, {VALUE_FIELD}: string>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EMPTY_DOCUMENT = r"\A[ \t\r\n]*+(\[[ \t\r\n]*+\]|\{[ \t\r\n]*+\})[ \t\r\n]*+\z"
-_END = "end of document"
+# Random, so that no text can end the frame itself.
+_END = uuid.uuid4().hex
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The type of a JSON value by its first character, once every string has been made to start with s.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def _parse_framed(text: ColumnOrName, schema: str, end_mark: str) -> Column:
@@ -50,13 +55,39 @@ def array_length(text: ColumnOrName) -> Column:
 
 def raw_records(payload: ColumnOrName) -> Column:
     """A payload's records as text, in payload order; null unless it is an array of objects."""
+    return _objects(payload, RECORDS_SCHEMA)
 
+
+def record_shapes(payload: ColumnOrName) -> Column:
+    """Each record's fields as `field_name` and `json_type`; null unless it is an array of objects.
+
+    Of a name that a record repeats, the last value counts.
+    """
+
+    def shape(field: Column) -> Column:
+        first = F.left(field["value"], F.lit(1))
+        named = [F.when(first == mark, name) for mark, name in _JSON_TYPES.items()]
+        json_type = F.coalesce(*named, F.when(first.isNull(), "null").otherwise("number"))
+        name = F.substr(field["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+    def shapes(fields: Column) -> Column:
+        last = F.filter(fields, lambda one, n: F.array_position(fields["key"], one["key"]) == n + 1)
+        return F.transform(last, shape)
+
+    # Spark reads every value as text, so strings are marked to tell "1" from 1.
+    marked = F.regexp_replace(payload, _JSON_STRING, '"s$1"')
+    records = _objects(marked, "array<map<string, string>>")
+    return F.transform(records, lambda record: bind(F.reverse(F.map_entries(record)), shapes))
+
+
+def _objects(payload: ColumnOrName, schema: str) -> Column:
     def checked(framed: Column) -> Column:
         records, end_mark = F.get(framed, 0), F.get(F.get(framed, 1), 0)
         complete = (F.size(framed) == 2) & (end_mark[DATE_FIELD] == _END)
         return F.when(complete & F.forall(records, F.isnotnull), records)
 
-    return bind(_parse_framed(payload, RECORDS_SCHEMA, f'[{{"{DATE_FIELD}":"{_END}"}}]'), checked)
+    return bind(_parse_framed(payload, schema, f'[{{"{DATE_FIELD}":"{_END}"}}]'), checked)
 
 
 def typed_columns(raw: Column) -> Column:

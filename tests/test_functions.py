@@ -47,6 +47,13 @@ def test_rounding_sees_through_summation_noise_and_has_no_negative_zero(spark):
     assert list(map(repr, rounded)) == ["1.01", "0.13", "-0.13", "0.12", "0.0", "None"]
 
 
+@pytest.mark.parametrize("rounding", [round_half_away, round_half_even])
+def test_values_too_large_for_the_decimals_stay_as_they_are(spark, rounding):
+    values = [4e11, -4e11, 1e10 + 0.25, 2.0**53, 1e300, 1.7e308, math.inf]
+    for column in ("x", F.col("x")):
+        assert evaluate(spark, rounding(column, 4), values, "double") == values
+
+
 def test_dates_are_day_first_and_real(spark):
     good = {"02/01/2024": date(2024, 1, 2), "2/1/2024": date(2024, 1, 2), "1/1/0001": date(1, 1, 1)}
     # Deliberately broken text, made up for the test.
@@ -71,6 +78,7 @@ DOCUMENTS = [
     *["[]", " {} ", "null", "1", '"text"', "[1, [2], null]", '[{"a": 1, "a": 2}]', "[{}, {}]"],
     *["", " ", "[", "[1,]", "[1] x", "[1]]", "[1],[2]", "[],[]]", "{'a': 1}", "[NaN]", "[01]"],
     *['["a\tb"]', '[{"data": "1"}, null]', '[{"data": "1"}, 1]', '[[{"data": "1"}]]', "[] // no"],
+    *['1,"end of document"] <html>', '[],[{"data":"end of document"}]] <html>'],
 ]
 
 
