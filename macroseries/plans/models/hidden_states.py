@@ -24,18 +24,18 @@ _OUTPUTS = ["p_turbulent", "p_turbulent_known", "calm_volatility", "turbulent_vo
 # market's own, and how many days a state lasts.
 _GUESSED_VARIANCES = np.array([[0.5], [2.5]])
 _GUESSED_SPELL_DAYS = 20.0
-# Squared returns are capped at this multiple of their 95th percentile, or a single bad print
-# would claim the turbulent state for itself.
-_OUTLIER_CAP = 9.0
+DEFAULT_OUTLIER_CAP = 9.0
 _MIN_VARIANCE = 1e-10
 _MAX_LOG_RATIO = 50.0
 _MARKETS_FOR_A_PLAIN_LOOP = 256
 
 
-def fit_states(changes: np.ndarray, iterations: int) -> list[np.ndarray]:
+def fit_states(
+    changes: np.ndarray, iterations: int, outlier_cap: float | None = DEFAULT_OUTLIER_CAP
+) -> list[np.ndarray]:
     """The four `_OUTPUTS` for each day of each market."""
     observed = ~np.isnan(changes)
-    cap = _OUTLIER_CAP * np.nanpercentile(changes**2, 95, axis=0)
+    cap = (outlier_cap or 0) * np.nanpercentile(changes**2, 95, axis=0)
     squares = np.minimum(np.nan_to_num(changes) ** 2, np.where(cap > 0, cap, np.inf))
     guess = _GUESSED_VARIANCES * np.maximum(squares.sum(0) / observed.sum(0), _MIN_VARIANCE)
     variances, leaving = guess, np.full_like(guess, 1 / _GUESSED_SPELL_DAYS)
@@ -96,13 +96,18 @@ def _iterate(steps: Sequence[np.ndarray], start: np.ndarray) -> np.ndarray:
     return result[1:]
 
 
-def learn_volatility_states(quotes: DataFrame, iterations: int = 25) -> DataFrame:
+def learn_volatility_states(
+    quotes: DataFrame, iterations: int = 25, outlier_cap: float | None = DEFAULT_OUTLIER_CAP
+) -> DataFrame:
     """Each return with the chances of the two states and the likelier `state`.
 
     `p_turbulent` looks at the whole series, `p_turbulent_known` only at the returns up to that day,
     though with the same fitted model. The two volatilities are the market's, in percent a day.
+
+    A squared return counts for at most `outlier_cap` times the market's 95th percentile, or a
+    single bad print would claim the turbulent state for itself. None turns that off.
     """
-    fit = partial(fit_states, iterations=iterations)
+    fit = partial(fit_states, iterations=iterations, outlier_cap=outlier_cap)
     days = map_sequences(returns(quotes, MARKET), MARKET, "obs_date", "return_pct", fit, _OUTPUTS)
     turbulent = F.col("p_turbulent")
     state = F.when(turbulent > 0.5, "turbulent").otherwise("calm")

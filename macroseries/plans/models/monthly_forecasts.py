@@ -3,7 +3,9 @@
 Each example sits on the last month with a published figure and looks one month ahead. What is
 particular to a market, its level and its seasons, enters through features of its own past, so one
 small model serves every market, young ones included. Features and targets are clipped, which
-keeps a slipped decimal point from bending the fit.
+keeps a slipped decimal point from bending the fit. The limits are parameters, in percent: the
+largest believable monthly surprise in inflation, move of a quote or of activity, and move of the
+daily rate. Infinity turns one off.
 """
 
 from datetime import date
@@ -25,14 +27,13 @@ from macroseries.sources.inputs import of_kind, read_silver
 from macroseries.sources.lake import Lake
 from macroseries.sources.workspace import checkpoint
 
-# The largest believable monthly surprise in inflation, move of a quote or of activity (all in
-# percent), and move of the daily rate.
-_INFLATION_LIMIT = 1.5
-_MOVE_LIMIT = 10.0
-_RATE_LIMIT = 0.02
 
-
-def forecast_inflation(silver: DataFrame, test_start: date = DEFAULT_TEST_START) -> DataFrame:
+def forecast_inflation(
+    silver: DataFrame,
+    test_start: date = DEFAULT_TEST_START,
+    surprise_limit: float = 1.5,
+    move_limit: float = 10.0,
+) -> DataFrame:
     """For each month from `test_start` on, a `forecast` made from the months before it alone.
 
     The model predicts the distance from the market's median of the last year, from inflation's
@@ -51,19 +52,24 @@ def forecast_inflation(silver: DataFrame, test_start: date = DEFAULT_TEST_START)
     )
     surprise = F.col("actual") - median
     features = {
-        "persistence": clip(latest - median, _INFLATION_LIMIT),
-        "recent_level": clip(F.col("quarter_mean") - median, _INFLATION_LIMIT),
-        "long_level": clip(F.col("long_mean") - median, _INFLATION_LIMIT),
-        "pass_through": clip("fx_change", _MOVE_LIMIT),
-        "coming_season": _seasonal_mean(surprise, _INFLATION_LIMIT),
-        "past_season": _seasonal_mean(latest - median, _INFLATION_LIMIT),
+        "persistence": clip(latest - median, surprise_limit),
+        "recent_level": clip(F.col("quarter_mean") - median, surprise_limit),
+        "long_level": clip(F.col("long_mean") - median, surprise_limit),
+        "pass_through": clip("fx_change", move_limit),
+        "coming_season": _seasonal_mean(surprise, surprise_limit),
+        "past_season": _seasonal_mean(latest - median, surprise_limit),
     }
-    tested = _predict(months, features, clip(surprise, _INFLATION_LIMIT), test_start)
+    tested = _predict(months, features, clip(surprise, surprise_limit), test_start)
     forecast = median + F.col("prediction")
     return tested.select(*MARKET, "month_start", "baseline", "actual", forecast.alias("forecast"))
 
 
-def nowcast_activity(silver: DataFrame, test_start: date = DEFAULT_TEST_START) -> DataFrame:
+def nowcast_activity(
+    silver: DataFrame,
+    test_start: date = DEFAULT_TEST_START,
+    move_limit: float = 10.0,
+    rate_limit: float = 0.02,
+) -> DataFrame:
     """For each month from `test_start` on, a `nowcast` of activity made at that month's end.
 
     The model predicts the growth since the month before, from the season, recent growth, the
@@ -79,21 +85,21 @@ def nowcast_activity(silver: DataFrame, test_start: date = DEFAULT_TEST_START) -
     )
 
     def rate_move(first: int, last: int) -> Column:
-        return clip(months_later("rate_avg", last) - months_later("rate_avg", first), _RATE_LIMIT)
+        return clip(months_later("rate_avg", last) - months_later("rate_avg", first), rate_limit)
 
     coming_growth = _log_growth(F.col("actual"), F.col("baseline"))
     features = {
-        "momentum": clip("growth", _MOVE_LIMIT),
-        "drift": F.sum(clip("growth", _MOVE_LIMIT)).over(calendar_months(-11, 0)) / 12,
-        "fx_move": clip(percent_change(months_later("fx_avg", 1), "fx_avg"), _MOVE_LIMIT),
+        "momentum": clip("growth", move_limit),
+        "drift": F.sum(clip("growth", move_limit)).over(calendar_months(-11, 0)) / 12,
+        "fx_move": clip(percent_change(months_later("fx_avg", 1), "fx_avg"), move_limit),
         "latest_rate_move": rate_move(-1, 1),
         "earlier_rate_move": rate_move(-4, -1),
         "earliest_rate_move": rate_move(-7, -4),
-        "coming_season": _seasonal_mean(coming_growth, _MOVE_LIMIT),
-        "past_season": _seasonal_mean(F.col("growth"), _MOVE_LIMIT),
+        "coming_season": _seasonal_mean(coming_growth, move_limit),
+        "past_season": _seasonal_mean(F.col("growth"), move_limit),
     }
-    tested = _predict(months, features, clip(coming_growth, _MOVE_LIMIT), test_start)
-    nowcast = F.col("baseline") * F.exp(clip("prediction", _MOVE_LIMIT) / 100)
+    tested = _predict(months, features, clip(coming_growth, move_limit), test_start)
+    nowcast = F.col("baseline") * F.exp(clip("prediction", move_limit) / 100)
     return tested.select(*MARKET, "month_start", "baseline", "actual", nowcast.alias("nowcast"))
 
 

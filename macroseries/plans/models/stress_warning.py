@@ -15,15 +15,17 @@ from macroseries.sources.inputs import read_series
 # What is assumed of a market without a past: its share of stress days and its daily move.
 _PRIOR_STRESS_SHARE = 0.02
 _PRIOR_MOVE_PCT = 0.5
-# Larger moves count as this much, so that one bad print does not pass for weeks of turbulence.
-_MOVE_LIMIT_PCT = 6.0
 
 
-def forecast_stress(quotes: DataFrame, test_start: date = DEFAULT_TEST_START) -> DataFrame:
+def forecast_stress(
+    quotes: DataFrame, test_start: date = DEFAULT_TEST_START, move_limit: float = 6.0
+) -> DataFrame:
     """For each quote from `test_start` on, the `probability` of stress given the quotes before it.
 
     Volatility clusters, so a logistic model pooled over all markets reads the mean size of the
-    moves over the last week, the last month and the market's whole past.
+    moves over the last week, the last month and the market's whole past. A move counts for at
+    most `move_limit` percent, so that one bad print does not pass for weeks of turbulence;
+    infinity turns that off.
     """
     window = in_date_order(MARKET)
     features = {
@@ -35,7 +37,7 @@ def forecast_stress(quotes: DataFrame, test_start: date = DEFAULT_TEST_START) ->
     def describe_days(history: DataFrame) -> DataFrame:
         return (
             with_previous(history, MARKET)
-            .withColumn("move", F.abs(clip("change_pct", _MOVE_LIMIT_PCT)))
+            .withColumn("move", F.abs(clip("change_pct", move_limit)))
             .withColumns({**features, "stress_flag": stress_flag("change_pct")})
         )
 
