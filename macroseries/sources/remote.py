@@ -138,10 +138,10 @@ class LiveSource:
                     yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
 
     def _attempts(self, series_id: int, request_url: str | None) -> Iterator[dict]:
-        status = None
+        wait_ms = TIMEOUT_MS
         for attempt in range(MAX_ATTEMPTS if request_url else 1):
-            # A source that refused needs time to recover; a timeout has been waited for already.
-            if status:
+            # A source that failed needs time to recover; a timeout has been waited for already.
+            if wait_ms < TIMEOUT_MS:
                 time.sleep(self.retry_pause * attempt)
             requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
             status, body = self._answer(request_url)
