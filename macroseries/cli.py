@@ -1,4 +1,4 @@
-"""The command line: `python -m macroseries list | run | refresh | merge | trim | follow`."""
+"""The command line: `python -m macroseries <command>`, with `--help` to list the commands."""
 
 import argparse
 import inspect
@@ -7,12 +7,15 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroseries import catalog
 from macroseries.plans.bronze.fetching import recorded_source
+from macroseries.plans.bronze.trees import import_tree
 from macroseries.plans.gold.incremental import absorb_feed
-from macroseries.plans.refresh.full import Refresh
+from macroseries.plans.gold.quality import log_failures
+from macroseries.plans.refresh.full import STAGES, Refresh, next_run_id, republish
 from macroseries.plans.silver.retention import trim_to_lookback
 from macroseries.session import build_session
 from macroseries.sources.inputs import read_table
@@ -36,7 +39,7 @@ STREAMS = {
     )
 }
 DAY_OPTIONS = ["run_day", "as_of", "first_day", "last_day"]
-# The exit status of a refresh that published its facts but failed a data test.
+# The exit status of a command that did all its work, but saw a data test fail.
 TESTS_FAILED = 3
 
 
@@ -56,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False, parents=[inputs])
     lake.add_argument("--lake", required=True, help="the root of the lake")
     lake.add_argument("--start-from", help="input tables whose bronze and silver a new lake holds")
-    lake.add_argument("--buckets", type=int, help="silver partitions per kind in a new lake")
-    lake.add_argument("--database", help="the catalog database of the staging tables")
+    lake.add_argument("--buckets", type=int, help="groups of markets in a new lake")
+    lake.add_argument("--database", help="the catalog database of staging and the facts")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
@@ -67,20 +70,32 @@ def _parser() -> argparse.ArgumentParser:
     for name in DAY_OPTIONS:
         flag = f"--{name.replace('_', '-')}"
         run.add_argument(flag, type=date.fromisoformat, help="for the jobs that take this day")
+    run.add_argument("--instant", type=datetime.fromisoformat, help="for a vintage, in UTC")
+    run.add_argument("--database", help="for the job that publishes the catalog")
     run.set_defaults(command=_run)
 
-    refresh = commands.add_parser("refresh", parents=[lake], help="refresh every layer of a lake")
-    refresh.add_argument("--run-day", type=date.fromisoformat, help="by default today, in UTC")
-    refresh.add_argument("--run-id", help="by default the run day; the same id resumes a run")
-    refresh.add_argument("--recorded", action="store_true", help="use the recorded answers")
-    refresh.add_argument("--connections", type=int, default=LiveSource.connections)
-    refresh.add_argument("--retry-pause", type=float, default=180, help="seconds between tries")
-    refresh.set_defaults(command=_refresh)
+    source = argparse.ArgumentParser(add_help=False, parents=[lake])
+    source.add_argument("--run-day", type=date.fromisoformat, help="by default today, in UTC")
+    source.add_argument("--recorded", action="store_true", help="use the recorded answers")
+    source.add_argument("--connections", type=int, default=LiveSource.connections)
+    source.add_argument("--retry-pause", type=float, default=180, help="seconds between tries")
+
+    refresh = commands.add_parser("refresh", parents=[source], help="refresh every layer of a lake")
+    refresh.add_argument("--run-id", help="by default the day's unfinished run, or else a new one")
+    refresh.set_defaults(command=lambda options: _status(_plan_refresh(options).run()))
+
+    stage = commands.add_parser("stage", parents=[source], help="run one stage of the refresh")
+    stage.add_argument("stage", choices=STAGES)
+    stage.set_defaults(command=_stage, run_id="single stage")
+
+    tree = commands.add_parser("import", parents=[lake], help="land a tree of JSON files in bronze")
+    tree.add_argument("--tree", required=True, help="the folder that holds bronze/<code>/")
+    tree.set_defaults(command=_import)
 
     merge = commands.add_parser("merge", parents=[lake], help="merge the feed into a lake")
     merge.set_defaults(command=_merge)
 
-    trim = commands.add_parser("trim", parents=[lake], help="trim silver to the lookbacks")
+    trim = commands.add_parser("trim", parents=[lake], help="trim a lake to the lookbacks")
     trim.add_argument("--as-of", type=date.fromisoformat, required=True)
     trim.set_defaults(command=_trim)
 
@@ -101,6 +116,18 @@ def _open_lake(options: argparse.Namespace) -> Lake:
     return Lake(_session(), options.lake, options.start_from, options.buckets, options.database)
 
 
+def _lake_and_registry(options: argparse.Namespace) -> tuple[Lake, DataFrame]:
+    lake = _open_lake(options)
+    registry = read_table(lake.spark, options.inputs, "series_registry")
+    lake.size_for(registry)
+    return lake, registry
+
+
+def _status(failures: list[str]) -> int:
+    log_failures(failures)
+    return TESTS_FAILED if failures else 0
+
+
 def _list(options: argparse.Namespace) -> int:
     jobs = sorted(catalog.jobs().items())
     sys.stdout.write("".join(f"{name:27} {job.__doc__.splitlines()[0]}\n" for name, job in jobs))
@@ -108,42 +135,54 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    job = catalog.jobs()[options.job]
-    days = {name: day for name in DAY_OPTIONS if (day := getattr(options, name))}
-    if unwanted := days.keys() - inspect.signature(job).parameters.keys():
+    job, failures = catalog.jobs()[options.job], []
+    accepted = inspect.signature(job).parameters.keys()
+    given = {n: value for n in [*DAY_OPTIONS, "instant", "database"] if (value := vars(options)[n])}
+    if unwanted := given.keys() - accepted:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unwanted))}")
-    result = job(_session(), options.inputs, **days)
+    if "on_failure" in accepted:
+        given["on_failure"] = failures.extend
+    result = job(_session(), options.inputs, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
-    return 0
+    return _status(failures)
 
 
-def _refresh(options: argparse.Namespace) -> int:
-    lake, now = _open_lake(options), datetime.now(UTC)
+def _plan_refresh(options: argparse.Namespace) -> Refresh:
+    (lake, registry), now = _lake_and_registry(options), datetime.now(UTC)
     run_day = options.run_day or now.date()
     if options.recorded:
         source = recorded_source(lake.spark, options.inputs)
     else:
         source = LiveSource(now, connections=options.connections)
-    registry = read_table(lake.spark, options.inputs, "series_registry")
-    run_id = options.run_id or run_day.isoformat()
-    failures = Refresh(lake, registry, source, run_id, run_day, options.retry_pause).run()
-    return TESTS_FAILED if failures else 0
+    run_id = options.run_id or next_run_id(lake, run_day)
+    return Refresh(lake, registry, source, run_id, run_day, options.retry_pause)
+
+
+def _stage(options: argparse.Namespace) -> int:
+    return _status(_plan_refresh(options).run_alone(options.stage))
+
+
+def _import(options: argparse.Namespace) -> int:
+    lake, registry = _lake_and_registry(options)
+    report = import_tree(lake, options.tree, registry)
+    counts = report.select(F.count("*").alias("files"), F.count("series_id").alias("understood"))
+    lake.write_counts("import_counts", counts.first().asDict())
+    return 0
 
 
 def _merge(options: argparse.Namespace) -> int:
-    lake = _open_lake(options)
-    registry = read_table(lake.spark, options.inputs, "series_registry")
+    lake, registry = _lake_and_registry(options)
     absorb_feed(lake, read_table(lake.spark, options.inputs, "observation_feed"), registry)
     return 0
 
 
 def _trim(options: argparse.Namespace) -> int:
-    lake = _open_lake(options)
-    registry = read_table(lake.spark, options.inputs, "series_registry")
+    lake, registry = _lake_and_registry(options)
     lake.write_report("retention", trim_to_lookback(lake, registry, options.as_of))
+    republish(lake)
     return 0
 
 

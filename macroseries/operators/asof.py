@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroseries.operators.ranking import first_row
+from macroseries.kinds import MARKET
+from macroseries.operators.ranking import first_row, latest_rows
+from macroseries.operators.skew import broadcast_if_small, rows_with_keys
 from macroseries.operators.windows import so_far
 
 
@@ -39,3 +41,17 @@ def in_force_since(series: DataFrame, keys: Sequence[str], day: datetime.date) -
     older = F.col("obs_date") < day
     last_before = first_row(series.where(older), keys, [F.desc("obs_date")])
     return series.where(~older).unionByName(last_before)
+
+
+def history_for(series: DataFrame, changes: DataFrame, lead: int, is_recent: Column) -> DataFrame:
+    """The stored rows of the markets in `changes`, from at least `lead` rows before the first.
+
+    `is_recent` must hold for all rows from some date on that precedes every change, and should be
+    a condition on partition columns. Older rows are read only for markets with too few recent ones.
+    """
+    starts = changes.groupBy(*MARKET).agg(F.min("obs_date").alias("_start"))
+    recent = series.where(is_recent).join(broadcast_if_small(starts), MARKET)
+    leading = recent.where(F.col("obs_date") < F.col("_start")).groupBy(*MARKET).count()
+    short = starts.join(leading.where(F.col("count") >= lead), MARKET, "left_anti")
+    older = rows_with_keys(series.where(~is_recent), short.select(*MARKET))
+    return recent.drop("_start").unionByName(latest_rows(older, MARKET, lead).drop("position"))

@@ -21,14 +21,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has under two splits each; a large one is left as it is.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share rows among all cores if their scan has under two splits each, else leave them be.
 
     JSON compresses twentyfold, so a file that Spark sees as one small split can hold minutes of
-    parsing.
+    parsing. Give the `scan` where the rows are more than one, so that nothing has to be run.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < 2 * cores else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -16,6 +16,7 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # Bounds the list of heavy keys. Any key beyond it holds less than a 100,000th of the rows, which
 # is no more than an even share of one task.
 _MAX_HEAVY_KEYS = 100_000
+_MAX_LISTED_KEYS = 100
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -63,6 +64,19 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of `keys`, a table of one column with distinct values.
+
+    A few keys become a filter, which lets the scan skip folders and row groups, or with no key
+    everything. More are joined.
+    """
+    (key,) = keys.columns
+    listed = [row[0] for row in keys.limit(_MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(broadcast_if_small(keys), key, "semi").select(rows.columns)
+
+
 def lookup_join(
     log: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Landing fetched answers in the bronze store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from macroseries.plans.bronze.snapshots import SNAPSHOT
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.remote import attempt_outcome
-from macroseries.sources.workspace import checkpoint
+from macroseries.sources.workspace import cached, checkpoint
 
 
 def answer_of_each_day(attempts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -46,6 +48,27 @@ def land(lake: Lake, attempts: DataFrame, registry: DataFrame) -> None:
     lake.write_report("failed_fetches", failed)
 
 
+def land_newer(
+    lake: Lake,
+    snapshots: DataFrame,
+    origin: str,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Store the snapshots that bronze lacks, or has only as they were before a later modification.
+
+    `complete` is applied to just those, so payloads that are costly to get can be added there.
+    """
+    stored = lake.bronze.read(lake.bronze.partitions_of(snapshots))
+    known = stored.select(*SNAPSHOT, F.col("modified_at").alias("known_at"))
+    newer = snapshots.join(known, SNAPSHOT, "left").where(
+        F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at"))
+    )
+    new = checkpoint(first_row(newer, SNAPSHOT, [F.desc("modified_at"), "object_key"]))
+    if not new.isEmpty():
+        with cached(complete(new).withColumn("origin", F.lit(origin))) as whole:
+            lake.bronze.upsert(whole, SNAPSHOT)
+
+
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded answers in the bronze store and list what the store then holds."""
     lake = Lake.for_run(spark, "extract_to_bronze", start_from=data_dir)

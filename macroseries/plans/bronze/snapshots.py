@@ -1,14 +1,15 @@
 """Choosing and decoding snapshots, and the reports that look straight into them."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions import payloads
 from macroseries.functions.columns import ColumnOrName, bind
 from macroseries.operators.evaluation import evaluate_once, spread
+from macroseries.operators.skew import broadcast_rows
 from macroseries.sources.inputs import read_table
-from macroseries.sources.lake import Lake
-from macroseries.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 
 SNAPSHOT = ["series_id", "snapshot_date"]
 # A snapshot in one of these states replaces its series in silver, in the second case by nothing.
@@ -22,15 +23,29 @@ def recency() -> Column:
     )
 
 
-def newest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each series' newest snapshot.
+def newest_snapshots(snapshots: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """The newest snapshot of each series, or only of `series`, whose columns are then added.
 
-    The choice reads three narrow columns, and no payload is ever grouped or sorted by series.
+    The winners are chosen from three narrow columns, and payloads are read only from their days.
+    Days with few winners, such as those of series that have gone stale, get them by broadcast as
+    far as the limit allows. The other days' payloads are shuffled once, and none is ever sorted.
     """
-    newest = snapshots.groupBy("series_id").agg(
+    winners = snapshots.groupBy("series_id").agg(
         F.max(recency())["snapshot_date"].alias("snapshot_date")
     )
-    return spread(snapshots).join(newest, SNAPSHOT, "semi")
+    if series is not None:
+        winners = winners.join(series, "series_id")
+    days = sorted((count, day) for day, count in winners.groupBy("snapshot_date").count().collect())
+    limit = broadcast_rows(snapshots.sparkSession)
+    sparse = sum(total <= limit for total in accumulate(count for count, _ in days))
+
+    def fetch(some_days: list[tuple], strategy: str) -> DataFrame:
+        on_those_days = F.col("snapshot_date").isin([day for _, day in some_days])
+        scan = snapshots.where(on_those_days)
+        found = scan.join(winners.where(on_those_days).hint(strategy), SNAPSHOT)
+        return spread(found, scan) if strategy == "broadcast" else found
+
+    return fetch(days[:sparse], "broadcast").union(fetch(days[sparse:], "shuffle_hash"))
 
 
 def decode(snapshots: DataFrame) -> DataFrame:
@@ -65,7 +80,7 @@ def decode(snapshots: DataFrame) -> DataFrame:
 def decode_registered(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per registered series: its market and kind, and its newest snapshot decoded."""
     series = registry.select("series_id", "market_id", "series_kind")
-    present = newest_snapshots(snapshots).join(series, "series_id")
+    present = newest_snapshots(snapshots, series)
     # An outer join could broadcast the payloads, whose size Spark knows only in compressed form.
     absent = series.join(snapshots.select("series_id").distinct(), "series_id", "left_anti")
     return decode(present.unionByName(absent, allowMissingColumns=True))
@@ -78,7 +93,8 @@ def unnest(decoded: DataFrame, records: ColumnOrName, *columns: str) -> DataFram
     return elements.where(F.col("record").isNotNull()).select(*columns, "record.*")
 
 
-def _all_records() -> Column:
+def all_records() -> Column:
+    """Every record of a decoded snapshot, valid or not, with its `ordinal`."""
     return payloads.zip_records(
         ordinal=payloads.ordinals("dates"), raw_date="raw_dates", obs_date="dates", value="values"
     )
@@ -108,24 +124,11 @@ def preview(snapshots: DataFrame, count: int = 5) -> DataFrame:
         F.array_size("raw").cast("long").alias("records"),
         payloads.typed_columns(F.slice("raw", 1, count)).alias("head"),
     )
-    return unnest(heads.select("*", "head.*"), _all_records(), *SNAPSHOT, "records").select(
+    return unnest(heads.select("*", "head.*"), all_records(), *SNAPSHOT, "records").select(
         "series_id", "ordinal", "snapshot_date", "records", "raw_date", "value"
     )
 
 
-def import_files(lake: Lake, root: str) -> DataFrame:
-    """Every record of the snapshot files under `root`, typed and with its place in its file.
-
-    Each file is opened once. Those that hold no array of records go to the report
-    `unreadable_files`.
-    """
-    decoded = decode(read_snapshot_files(lake.spark, root)).drop("observations", "records")
-    stored = lake.save("bronze/imported", decoded)
-    unreadable = stored.where(F.col("dates").isNull()).select(*SNAPSHOT, "status")
-    lake.write_report("unreadable_files", unreadable)
-    return unnest(stored, _all_records(), *SNAPSHOT)
-
-
 def snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered series has a snapshot, which is newest, and if it can be cleaned."""
     registry = read_table(spark, data_dir, "series_registry")
@@ -135,11 +138,3 @@ def snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw records of each series' newest snapshot."""
     return preview(read_table(spark, data_dir, "bronze_snapshots"))
-
-
-def read_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the bronze store as a tree of JSON files and read that tree into typed records."""
-    lake = Lake.for_run(spark, "read_bronze_files")
-    root = f"{lake.root}/bronze/files"
-    write_snapshot_files(spread(read_table(spark, data_dir, "bronze_snapshots")), root)
-    return import_files(lake, root)

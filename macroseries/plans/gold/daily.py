@@ -23,7 +23,7 @@ def with_daily_measures(quotes: DataFrame) -> DataFrame:
     window = in_date_order(MARKET)
     change_pct = rounded_percent_change("value", F.lag("value").over(window))
     measured = quotes.withColumns({"change_pct": change_pct, **rolling_measures("value", window)})
-    return measured.select(
+    return measured.drop("year", "month").select(
         "*",
         *calendar_parts("obs_date"),
         classify_regime("change_pct").alias("regime"),

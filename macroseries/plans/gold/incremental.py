@@ -1,4 +1,4 @@
-"""Keeping the published facts current without rebuilding what a change does not reach."""
+"""Keeping the published tables current without rebuilding what a change does not reach."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.kinds import FX, MARKET
+from macroseries.functions.dates import month_start
+from macroseries.kinds import FX, KINDS, MARKET
+from macroseries.operators.asof import history_for
 from macroseries.operators.evaluation import side_by_side
-from macroseries.operators.skew import broadcast_if_small
+from macroseries.operators.skew import broadcast_if_small, rows_with_keys
 from macroseries.operators.windows import LONG_FRAME, in_date_order, so_far, whole
 from macroseries.plans.gold.daily import publish_daily_fact, with_daily_measures
-from macroseries.plans.gold.monthly import build_monthly_fact, publish_monthly_fact
-from macroseries.plans.silver.loading import reload_staging
+from macroseries.plans.gold.monthly import align_months, build_monthly_fact, with_monthly_measures
+from macroseries.plans.silver.loading import staged_rows, update_staging
 from macroseries.plans.silver.upsert import latest_by_market, merge_observations
 from macroseries.sources.inputs import of_kind, read_series, read_table
 from macroseries.sources.lake import Lake
@@ -21,22 +23,27 @@ from macroseries.sources.workspace import checkpoint
 
 _KEY = [*MARKET, "obs_date"]
 _QUOTE = [*_KEY, "value"]
+# A market that is quoted on most weekdays fills a long frame within this many days.
+_USUAL_FRAME_DAYS = 2 * LONG_FRAME
 
 
 def update_daily_fact(lake: Lake, quotes: DataFrame) -> None:
     """Add or revise `quotes` in the daily fact, with the same result as a full rebuild.
 
     A quote reaches its own row and the rows whose long frame holds it. Only those are replaced,
-    and only their years are rewritten. The history they need comes from the fact itself, and no
-    measure is computed for more than one long frame before a market's first change.
+    and only their years are rewritten. The history they need comes from the fact itself, whose
+    older months are read only for markets that are new or were seldom quoted.
     """
-    stored = lake.daily_fact.read_written().select(*_KEY, F.col("value").alias("stored"))
-    arrived = checkpoint(quotes.select(*_QUOTE))
-    markets = broadcast_if_small(arrived.select(*MARKET).distinct())
+    fact, arrived = lake.daily_fact.read(), checkpoint(quotes.select(*_QUOTE))
+    if (first_day := arrived.agg(F.min("obs_date")).first()[0]) is None:
+        return
+    since = F.date_sub(F.lit(first_day), _USUAL_FRAME_DAYS)
+    recent = (F.col("year") >= F.year(since)) & (F.col("obs_date") >= since)
+    stored = history_for(fact, arrived, LONG_FRAME - 1, recent)
     row, window = F.col("row"), in_date_order(MARKET)
     changed_row = F.when(~F.col("value").eqNullSafe(F.col("stored")), row)
     needed = (
-        stored.join(markets, MARKET, "semi")
+        stored.select(*_KEY, F.col("value").alias("stored"))
         .unionByName(arrived, allowMissingColumns=True)
         .repartition(*MARKET)
         .groupBy(*_KEY)
@@ -55,45 +62,64 @@ def update_daily_fact(lake: Lake, quotes: DataFrame) -> None:
     lake.daily_fact.upsert(checkpoint(reached), _KEY)
 
 
+def update_monthly_fact(lake: Lake, observations: DataFrame) -> None:
+    """Bring the monthly fact up to date with `observations`, which silver already holds.
+
+    Only their months are aligned again from silver. The other months of their markets come from
+    the fact itself, and only years in which a row differs are rewritten.
+    """
+    key = [*MARKET, "month_start"]
+    months = checkpoint(observations.select(*MARKET, month_start("obs_date")).distinct().toDF(*key))
+    kinds = F.explode(F.lit([kind.name for kind in KINDS])).alias("series_kind")
+    places = lake.with_partition(months.select(*MARKET, kinds, F.col(key[1]).alias("obs_date")))
+    silver = lake.silver.read(lake.silver.partitions_of(places))
+    listed = broadcast_if_small(months)
+    aligned = align_months(silver.withColumn(key[1], month_start("obs_date")).join(listed, key))
+    stored = rows_with_keys(lake.monthly_fact.read(), months.select(*MARKET).distinct())
+    others = stored.join(listed, key, "left_anti").select(aligned.columns)
+    current = with_monthly_measures(others.union(aligned)).select(stored.columns)
+    lake.monthly_fact.upsert(checkpoint(current.exceptAll(stored)), [*key, "seq"])
+
+
 def absorb_feed(lake: Lake, feed: DataFrame, registry: DataFrame) -> None:
     """Carry the feed's current values through silver, staging and both facts of a built lake."""
+    # Unchanged values are passed on too, since an earlier try may have stopped after silver.
     merged = merge_observations(lake, latest_by_market(feed, registry))
-    reload_staging(lake)
-    # All of the feed's quotes are offered, since an earlier try may have stopped after silver.
-    update_daily_fact(lake, of_kind(merged, FX))
-    publish_monthly_fact(lake, lake.silver.read())
+    side_by_side(
+        lake.spark,
+        partial(update_staging, lake, merged),
+        partial(update_daily_fact, lake, of_kind(merged, FX)),
+        partial(update_monthly_fact, lake, merged),
+    )
 
 
-def rebuild_markets(lake: Lake, series: DataFrame) -> None:
-    """Recompute both facts from silver for the markets of `series` (`market_id`, `series_kind`).
+def republish_series(lake: Lake, series: DataFrame) -> None:
+    """Bring staging and both facts in step with silver for `series` (`market_id`, `series_kind`).
 
-    A fact that has not been published yet is built for all markets.
+    Only partitions in which a row differs are rewritten. A table that has not been published yet
+    is built for all markets.
     """
     silver = lake.silver.read()
-    quotes = of_kind(silver, FX).select(*_QUOTE)
-    side_by_side(
-        lake.spark,
-        partial(_rebuild, lake.daily_fact, with_daily_measures, quotes, of_kind(series, FX)),
-        partial(_rebuild, lake.monthly_fact, build_monthly_fact, silver, series),
-    )
 
-
-def _rebuild(
-    fact: ParquetTable,
-    build: Callable[[DataFrame], DataFrame],
-    silver: DataFrame,
-    series: DataFrame,
-) -> None:
-    if not fact.is_written():
-        fact.overwrite(build(silver))
-        return
-    markets = broadcast_if_small(series.select(*MARKET))
-    inputs = silver.join(markets, MARKET, "semi")
-    old_years = fact.read().join(markets, MARKET, "semi").select("year")
-    years = old_years.unionByName(inputs.select(F.year("obs_date").alias("year")))
-    fact.rewrite(
-        years, lambda stored: stored.join(markets, MARKET, "left_anti").unionByName(build(inputs))
-    )
+    def republish(
+        table: ParquetTable, build: Callable[[DataFrame], DataFrame], own_series: DataFrame
+    ) -> None:
+        markets = own_series.select(*MARKET).distinct()
+        if not table.is_written():
+            table.overwrite(build(silver))
+        elif not own_series.isEmpty():
+            table.replace(markets, build(lake.of_markets(silver, markets)))
+
+    targets = [
+        (lake.daily_fact, _build_daily_fact, of_kind(series, FX)),
+        (lake.monthly_fact, build_monthly_fact, series),
+        *((lake.staging.table(k), partial(staged_rows, kind=k), of_kind(series, k)) for k in KINDS),
+    ]
+    side_by_side(lake.spark, *(partial(republish, *target) for target in targets))
+
+
+def _build_daily_fact(silver: DataFrame) -> DataFrame:
+    return with_daily_measures(of_kind(silver, FX))
 
 
 def incremental_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:

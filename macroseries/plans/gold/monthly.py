@@ -73,7 +73,12 @@ def _figures(kind: SeriesKind) -> Column:
 
 
 def build_monthly_fact(silver: DataFrame) -> DataFrame:
-    """The aligned months with 12-month inflation, real rates and growth.
+    """The monthly fact of the long form."""
+    return with_monthly_measures(align_months(silver))
+
+
+def with_monthly_measures(months: DataFrame) -> DataFrame:
+    """Add 12-month inflation, real rates and growth to aligned months.
 
     The measures read the rounded columns and count rows, not calendar months. `inflation_12m`
     shrinks while the newest months are unpublished. `real_rate_annual_est` subtracts it from the
@@ -98,7 +103,7 @@ def build_monthly_fact(silver: DataFrame) -> DataFrame:
         "real_rate": difference("rate_sum", "inflation"),
         "real_rate_annual_est": difference("rate_avg", "inflation_12m"),
     }
-    return align_months(silver).withColumns(trends).withColumns(real_rates)
+    return months.withColumns(trends).withColumns(real_rates)
 
 
 def publish_monthly_fact(lake: Lake, silver: DataFrame) -> None:

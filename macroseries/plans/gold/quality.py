@@ -1,6 +1,7 @@
 """The data tests declared for the published facts."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ DAILY_CHECKS = [
 MONTHLY_CHECKS = [Check("unique", "month_start"), Check("not_null", "month_start")]
 QUALITY_REPORT = "gold_quality"
 
+# Told of a run's failed data tests, one line each, while the job still returns its rows.
+FailureHandler = Callable[[list[str]], None]
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,6 +33,17 @@ class DataTestsFailed(Exception):
     """The facts were published, but at least one of their tests failed."""
 
 
+def log_failures(failures: list[str]) -> None:
+    """Log each failed test as a warning."""
+    for line in failures:
+        _log.warning(line)
+
+
+def raise_failures(failures: list[str]) -> None:
+    """Turn failed tests into an error."""
+    raise DataTestsFailed("; ".join(failures))
+
+
 def publish_facts(lake: Lake, silver: DataFrame) -> None:
     """Rebuild both facts from the long form. Neither needs the other, so they run side by side."""
     side_by_side(
@@ -41,10 +56,10 @@ def publish_facts(lake: Lake, silver: DataFrame) -> None:
 def check_facts(lake: Lake) -> DataFrame:
     """Run every test on the facts as written, and store and return the report.
 
-    A failure neither stops the other tests nor withdraws a fact. It is logged, and listed in a
-    file `_FAILED` beside the report, which marks the run as failed; see `failed_checks`.
+    A failure neither stops the other tests nor withdraws a fact. It is listed in a file `_FAILED`
+    beside the report, which marks the run as failed; see `failed_checks`.
     """
-    days, months = lake.daily_fact.read_written(), lake.monthly_fact.read_written()
+    days, months = lake.daily_fact.read(), lake.monthly_fact.read()
     daily = run_checks("daily_fx_fact", days, MARKET, DAILY_CHECKS)
     monthly = run_checks("monthly_macro_fact", months, MARKET, MONTHLY_CHECKS)
     report = lake.write_report(QUALITY_REPORT, daily.unionByName(monthly))
@@ -53,7 +68,6 @@ def check_facts(lake: Lake) -> DataFrame:
         for row in report.where(~F.col("passed")).collect()
     )
     if failures:
-        _log.warning(failures)
         files.write_marker(lake.spark, _failure_marker(lake), failures)
     return report
 
@@ -67,14 +81,16 @@ def _failure_marker(lake: Lake) -> str:
     return f"{lake.report_path(QUALITY_REPORT)}/_FAILED"
 
 
-def gold_quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def gold_quality_report(
+    spark: SparkSession, data_dir: str, on_failure: FailureHandler = log_failures
+) -> DataFrame:
     """Publish both facts and run their five data tests.
 
-    Failures show as rows with `passed` false and in the log. With `strict` they raise as well.
+    Failures show as rows with `passed` false, and are passed to `on_failure`.
     """
     lake = Lake.for_run(spark, "gold_quality_report")
     publish_facts(lake, read_silver(spark, data_dir))
     report = check_facts(lake)
-    if strict and (failures := failed_checks(lake)):
-        raise DataTestsFailed("; ".join(failures))
+    if failures := failed_checks(lake):
+        on_failure(failures)
     return report

@@ -1,18 +1,30 @@
-"""A restart drill, to rehearse recovery on the storage that a real run will use.
+"""Drills that rehearse stops and failed writes on the storage that a real run will use.
 
-The drill works in a lake of its own. Each start builds its objects afresh, as a new process
-would, so everything it knows of the earlier starts comes from storage.
+Each drill works in a lake of its own. Every start and every reader builds its objects afresh, as a
+new process would, so all that it knows comes from storage.
 """
 
 from contextlib import suppress
 from dataclasses import fields
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from macroseries.plans.refresh.full import Refresh, recorded_refresh
+from macroseries.functions.arithmetic import round_half_away
+from macroseries.kinds import FX, KINDS, MARKET
+from macroseries.operators.evaluation import side_by_side
+from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY
+from macroseries.plans.gold.daily import with_daily_measures
+from macroseries.plans.gold.monthly import build_monthly_fact
+from macroseries.plans.refresh.full import Refresh, recorded_refresh, republish
+from macroseries.plans.silver.loading import staged_rows
+from macroseries.plans.silver.retention import trim_to_lookback
+from macroseries.sources.inputs import of_kind, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
-from macroseries.sources.workspace import new_run_folder
+from macroseries.sources.workspace import checkpoint, new_run_folder
 
 
 class Stopped(BaseException):
@@ -20,9 +32,17 @@ class Stopped(BaseException):
 
 
 class StoppingTable(ParquetTable):
-    """A table whose writer is stopped when its files lie in the folder but are not yet complete."""
+    """A table whose writer is stopped when the files of half the markets lie in its folder."""
 
-    def _mark_complete(self) -> None:
+    @classmethod
+    def of(cls, table: ParquetTable) -> "StoppingTable":
+        """The same table with that writer."""
+        return cls(*(getattr(table, field.name) for field in fields(table)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.where(F.hash(*MARKET) > 0))
+
+    def _mark_complete(self, version: int) -> None:
         raise Stopped
 
 
@@ -33,17 +53,66 @@ def rehearse_restarts(spark: SparkSession, data_dir: str, root: str) -> Lake:
         return recorded_refresh(Lake(spark, root, start_from=data_dir), data_dir, run_id="drill")
 
     first = start()
-    silver = first.lake.silver
-    first.lake.silver = StoppingTable(*(getattr(silver, field.name) for field in fields(silver)))
+    first.lake.silver = StoppingTable.of(first.lake.silver)
     with suppress(Stopped):
         first.run()
-    start().run_through("staging")
+    start().run_through("load")
     last = start()
     last.run()
     return last.lake
 
 
+def rehearse_reload(table: ParquetTable, rows: DataFrame, day: str, measure: str) -> DataFrame:
+    """Let one reload of a table fail and repeat it, and sum up what SQL users find after each."""
+
+    def look(phase: str) -> DataFrame:
+        found = table.read_by_name().groupBy(
+            F.lit(phase).alias("phase"), F.lit(table.sql_name.table).alias("table_name"), *MARKET
+        )
+        return checkpoint(
+            found.agg(
+                F.count("*").alias("row_count"),
+                F.min(day).alias("first_date"),
+                F.max(day).alias("last_date"),
+                round_half_away(F.sum(measure), 6).alias("total"),
+            )
+        )
+
+    with suppress(Stopped):
+        StoppingTable.of(table).overwrite(rows)
+        raise RuntimeError(f"The failed write of {table.path} was not reported.")
+    failed = look("failed")
+    table.overwrite(rows)
+    return failed.union(look("reloaded"))
+
+
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a full refresh twice, resume it each time, and return the published daily fact."""
     root = new_run_folder(spark, "refresh_after_stop")
     return rehearse_restarts(spark, data_dir, root).daily_fact.read()
+
+
+def reload_without_outage(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DAY
+) -> DataFrame:
+    """Reload staging and both facts after a trim, failing each once, and show what readers get."""
+    lake = Lake.for_run(spark, "reload_without_outage", start_from=data_dir)
+    republish(lake)
+    trim_to_lookback(lake, read_table(spark, data_dir, "series_registry"), as_of)
+
+    def rehearse(*reloads: tuple[ParquetTable, DataFrame, str, str]) -> list[DataFrame]:
+        return side_by_side(spark, *(partial(rehearse_reload, *reload) for reload in reloads))
+
+    silver = lake.silver.read()
+    staging = rehearse(
+        *(
+            (lake.staging.table(kind), staged_rows(silver, kind), "obs_date", kind.value_column)
+            for kind in KINDS
+        )
+    )
+    staged = lake.staging.read_long()
+    facts = rehearse(
+        (lake.daily_fact, with_daily_measures(of_kind(staged, FX)), "obs_date", "ma_30"),
+        (lake.monthly_fact, build_monthly_fact(staged), "month_start", "inflation_12m"),
+    )
+    return reduce(DataFrame.union, staging + facts)

@@ -6,12 +6,21 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroseries.operators.evaluation import side_by_side
 from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY, plan_requests, recorded_source
 from macroseries.plans.bronze.landing import land
-from macroseries.plans.gold.quality import check_facts, failed_checks, publish_facts
+from macroseries.plans.gold.quality import (
+    FailureHandler,
+    check_facts,
+    failed_checks,
+    log_failures,
+    publish_facts,
+)
 from macroseries.plans.silver.cleaning import clean
 from macroseries.plans.silver.loading import reload_staging
 from macroseries.sources import files
@@ -20,6 +29,7 @@ from macroseries.sources.lake import Lake
 from macroseries.sources.remote import Source
 from macroseries.sources.workspace import new_run_folder
 
+STAGES = ("extract", "clean", "load", "build", "test")
 STAGE_RETRIES = 2
 
 _log = logging.getLogger(__name__)
@@ -48,13 +58,13 @@ class Refresh:
     def stages(self) -> dict[str, Callable[[], object]]:
         """The stages in order. Each reads what the one before it has written."""
         lake, registry = self.lake, self.registry
-        requests = plan_requests(registry, self.run_day)
+        requests = partial(plan_requests, registry, self.run_day)
         return {
-            "bronze": lambda: land(lake, self.source(requests), registry),
-            "silver": lambda: clean(lake, registry),
-            "staging": lambda: reload_staging(lake),
-            "facts": lambda: publish_facts(lake, lake.staging.read_long()),
-            "tests": lambda: check_facts(lake),
+            "extract": lambda: land(lake, self.source(requests()), registry),
+            "clean": lambda: clean(lake, registry),
+            "load": lambda: reload_staging(lake),
+            "build": lambda: publish_facts(lake, lake.staging.read_long()),
+            "test": lambda: check_facts(lake),
         }
 
     def is_finished(self, stage: str) -> bool:
@@ -71,9 +81,14 @@ class Refresh:
 
     def run(self) -> list[str]:
         """Run all unfinished stages, and return a line for each data test that failed."""
-        self.run_through("tests")
+        self.run_through(STAGES[-1])
         return failed_checks(self.lake)
 
+    def run_alone(self, stage: str) -> list[str]:
+        """Run one stage, finished or not, on the stored lake, and return its failed data tests."""
+        self._attempt(stage, self.stages()[stage])
+        return failed_checks(self.lake) if stage == STAGES[-1] else []
+
     def _attempt(self, name: str, stage: Callable[[], object]) -> None:
         _log.info("Run %s: starting stage %s", self.run_id, name)
         for _ in range(STAGE_RETRIES):
@@ -86,20 +101,47 @@ class Refresh:
         stage()
 
     def _marker(self, stage: str) -> str:
-        return f"{self.lake.root}/runs/{self.run_id}/{stage}.finished"
+        return _finished_marker(self.lake, self.run_id, stage)
+
+
+def _finished_marker(lake: Lake, run_id: str, stage: str) -> str:
+    return f"{lake.root}/runs/{run_id}/{stage}.finished"
+
+
+def next_run_id(lake: Lake, day: date) -> str:
+    """The id of the day's unfinished run if it has one, and otherwise a new one."""
+    ids = (f"{day}.{number}" for number in count(1))
+    return next(n for n in ids if not files.exists(lake.spark, _finished_marker(lake, n, "test")))
+
+
+def republish(lake: Lake) -> None:
+    """Rebuild staging and both facts from silver, after a change to most of its series."""
+    silver = lake.silver.read()
+    side_by_side(lake.spark, partial(reload_staging, lake), partial(publish_facts, lake, silver))
 
 
 def recorded_refresh(lake: Lake, data_dir: str, run_id: str) -> Refresh:
     """A refresh of `lake` from the registry and recorded answers in a folder of input tables."""
     registry = read_table(lake.spark, data_dir, "series_registry")
-    return Refresh(lake, registry, recorded_source(lake.spark, data_dir), run_id)
+
+    def source(requests: DataFrame) -> DataFrame:
+        return recorded_source(lake.spark, data_dir)(requests)
+
+    return Refresh(lake, registry, source, run_id)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    on_failure: FailureHandler = log_failures,
+) -> DataFrame:
     """Refresh every layer from the recorded answers and return the published monthly fact.
 
     The layers are written under `lake_root`, by default a new place in the shared working folder.
+    Failed data tests are passed to `on_failure`.
     """
     lake = Lake(spark, lake_root or new_run_folder(spark, "full_refresh"), start_from=data_dir)
-    recorded_refresh(lake, data_dir, run_id=uuid.uuid4().hex).run()
+    if failures := recorded_refresh(lake, data_dir, run_id=uuid.uuid4().hex).run():
+        on_failure(failures)
     return lake.monthly_fact.read()

@@ -1,8 +1,2 @@
-WITH refreshed AS ${refreshed_silver},
-silver_fx AS (SELECT *, value AS fx_quote FROM refreshed WHERE series_kind = 'fx'),
-silver_rate AS (SELECT *, value AS daily_rate FROM refreshed WHERE series_kind = 'rate'),
-silver_inflation AS (
-    SELECT *, value AS inflation_pct FROM refreshed WHERE series_kind = 'inflation'
-),
-silver_activity AS (SELECT *, value AS activity_index FROM refreshed WHERE series_kind = 'activity')
-SELECT * FROM ${monthly_macro_fact}
+WITH long_form AS ${refreshed_silver}
+SELECT * FROM ${monthly_fact_of_long_form}

@@ -1,5 +1,6 @@
 """Checks on silver: the rules of each kind, drift from bronze, bad prints and missing days."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 
@@ -90,32 +91,41 @@ def reconcile(silver: DataFrame, snapshots: DataFrame, registry: DataFrame) -> D
     )
 
 
-def find_bad_prints(
-    silver: DataFrame, reach: int = 3, min_neighbours: int = 4, tolerance: float = 0.25
+def judge_prints(
+    series: DataFrame,
+    keys: Sequence[str],
+    reach: int = 3,
+    min_neighbours: int = 4,
+    tolerance: float = 0.25,
 ) -> DataFrame:
-    """Values further from the median of their neighbours than `tolerance` times that median.
+    """Add `is_bad`: whether a value is further from its `local_median` than `tolerance` times it.
 
     The neighbours are the `reach` rows on either side. A median is not swayed by the bad prints
     among them, so the rows next to a slipped decimal point are not flagged with it.
     """
-    window = in_date_order(SERIES)
+    window = in_date_order(keys)
     offsets = [offset for offset in range(-reach, reach + 1) if offset]
     nearby = F.array(*[F.lag("value", offset).over(window) for offset in offsets])
     present = [F.col("nearby")[i].isNotNull().cast("int") for i in range(len(offsets))]
     # In descending order the nulls beyond either end of the series come last.
     surrounded = evaluate_once(
-        silver.withColumn("nearby", nearby),
+        series.withColumn("nearby", nearby),
         neighbours=F.sort_array("nearby", asc=False),
         count=reduce(add, present),
     )
     median = F.col("local_median")
     distance = round_half_away(F.abs(F.col("value") - median), 8)
-    return (
-        surrounded.where(F.col("count") >= min_neighbours)
-        .withColumn("local_median", median_of_sorted(F.col("neighbours"), F.col("count")))
-        .where(distance > round_half_away(F.abs(median) * tolerance, 8))
-        .select(*SERIES, "obs_date", "value", median)
-    )
+    enough = F.col("count") >= min_neighbours
+    middle = F.when(enough, median_of_sorted(F.col("neighbours"), F.col("count")))
+    is_bad = enough & (distance > round_half_away(F.abs(median) * tolerance, 8))
+    judged = surrounded.withColumn("local_median", middle)
+    return judged.select(*series.columns, median, is_bad.alias("is_bad"))
+
+
+def find_bad_prints(silver: DataFrame, **limits: float) -> DataFrame:
+    """The rows of the long form that `judge_prints` finds bad, under its `limits`."""
+    judged = judge_prints(silver, SERIES, **limits)
+    return judged.where("is_bad").select(*SERIES, "obs_date", "value", "local_median")
 
 
 def find_missing_days(silver: DataFrame, markets: DataFrame, holidays: DataFrame) -> DataFrame:

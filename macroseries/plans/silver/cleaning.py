@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.kinds import SERIES
-from macroseries.operators.skew import broadcast_if_small
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode_registered, unnest
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -14,16 +13,16 @@ from macroseries.sources.workspace import cached
 def replace_series(lake: Lake, decoded: DataFrame) -> None:
     """Replace each series that has a row in `decoded` by that row's `observations`, possibly none.
 
-    Only the buckets of those series are rewritten.
+    Only partitions in which a row differs are rewritten. Follow it with `record_standing`.
     """
-    replaced = decoded.select(*SERIES)
-    rows = lake.with_bucket(unnest(decoded, "observations", *SERIES, "snapshot_date"))
+    rows = unnest(decoded, "observations", *SERIES, "snapshot_date")
+    lake.silver.replace(decoded.select(*SERIES, lake.bucket()), lake.with_partition(rows))
 
-    def swap(stored: DataFrame) -> DataFrame:
-        kept = stored.join(broadcast_if_small(replaced), SERIES, "left_anti")
-        return kept.unionByName(rows.drop("ordinal"))
 
-    lake.silver.rewrite(lake.with_bucket(replaced), swap)
+def record_standing(lake: Lake, decoded: DataFrame) -> None:
+    """Note the snapshots that series now stand on, so that no older one can replace them."""
+    standing = decoded.select("series_id", "snapshot_date", "modified_at", lake.bucket())
+    lake.standing_snapshots.upsert(standing, ["series_id", "bucket"])
 
 
 def clean(lake: Lake, registry: DataFrame) -> None:
@@ -40,13 +39,15 @@ def clean(lake: Lake, registry: DataFrame) -> None:
         .when(status.isin("missing", "empty"), "skipped")
         .otherwise("rejected")
     )
-    decoded = decode_registered(registry, lake.bronze.read()).select(
-        "series_id", *SERIES, "snapshot_date", outcome.alias("outcome"), "status", "observations"
-    )
-    with cached(decoded):
-        report = decoded.drop("observations").withColumnRenamed("status", "reason")
+    lake.size_for(registry)
+    snapshot = ["series_id", *SERIES, "snapshot_date"]
+    newest = decode_registered(registry, lake.bronze.read())
+    with cached(newest.select(*snapshot, "modified_at", "status", "observations")) as decoded:
+        report = decoded.select(*snapshot, outcome.alias("outcome"), status.alias("reason"))
         lake.write_report("cleaning", report)
-        replace_series(lake, decoded.where(status.isin(USABLE_STATES)))
+        usable = decoded.where(status.isin(USABLE_STATES))
+        replace_series(lake, usable)
+        record_standing(lake, usable)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

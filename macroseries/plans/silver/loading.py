@@ -12,18 +12,45 @@ from macroseries.sources.lake import Lake
 from macroseries.sources.staging import Staging
 
 
+def staged_rows(silver: DataFrame, kind: SeriesKind) -> DataFrame:
+    """The rows of a lake's silver that belong in a kind's staging table."""
+    return of_kind(silver, kind).withColumnRenamed("value", kind.value_column)
+
+
 def reload_staging(lake: Lake) -> dict[str, int]:
-    """Replace each staging table by its kind's silver rows.
+    """Replace each staging table by its kind's silver rows. Readers keep the old until then.
 
     Returns the rows loaded per table, which are also stored as the report `staging_counts`.
     """
     silver = lake.silver.read()
-    loads = [partial(lake.staging.load, kind, of_kind(silver, kind)) for kind in KINDS]
+
+    def load(kind: SeriesKind) -> int:
+        table = lake.staging.table(kind)
+        table.overwrite(staged_rows(silver, kind))
+        return table.read().count()
+
+    loads = [partial(load, kind) for kind in KINDS]
     counts = dict(zip([kind.staging_table for kind in KINDS], side_by_side(lake.spark, *loads)))
     lake.write_counts("staging_counts", counts)
     return counts
 
 
+def update_staging(lake: Lake, observations: DataFrame) -> None:
+    """Copy to staging just those partitions of silver in which `observations` lie."""
+    touched = lake.silver.partitions_of(lake.with_partition(observations))
+
+    def update(kind: SeriesKind) -> None:
+        table, prefix = lake.staging.table(kind), f"series_kind={kind.name}/"
+        if not table.is_written():
+            table.overwrite(staged_rows(lake.silver.read(), kind))
+            return
+        own = [name for name in touched if name.startswith(prefix)]
+        rows = staged_rows(lake.silver.read(own), kind)
+        table.rewrite([name.removeprefix(prefix) for name in own], lambda _: rows)
+
+    side_by_side(lake.spark, *(partial(update, kind) for kind in KINDS))
+
+
 def summarise_staging(staging: Staging) -> DataFrame:
     """Per staging table and market: the number of rows and the range of their dates and values."""
 

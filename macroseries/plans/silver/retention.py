@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.dates import lookback_start
 from macroseries.kinds import SERIES
 from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY
-from macroseries.sources.inputs import read_table
+from macroseries.sources.inputs import SERIES_PARTITIONS, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.workspace import checkpoint
 
@@ -16,24 +16,23 @@ from macroseries.sources.workspace import checkpoint
 def trim_to_lookback(lake: Lake, registry: DataFrame, as_of: date) -> DataFrame:
     """Drop each registered series' rows outside its lookback, and report what is left of it.
 
-    Series that are not registered keep all their rows. Only buckets that lose a row are rewritten.
+    Series that are not registered keep all their rows. Only partitions that lose a row are
+    rewritten. This changes silver alone; `republish` carries it on to staging and the facts.
     """
     windows = registry.select(
         "series_id", *SERIES, lookback_start(as_of, "lookback_years").alias("window_start")
     )
     start = F.col("window_start")
     expired = start.isNotNull() & ~F.col("obs_date").between(start, F.lit(as_of))
-    dropped = checkpoint(
+    losses = checkpoint(
         lake.silver.read()
         .join(windows, SERIES)
         .where(expired)
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("dropped_rows"))
-    )
-    lake.silver.rewrite(
-        lake.with_bucket(dropped),
-        lambda stored: stored.join(windows, SERIES, "left").where(~expired),
+        .groupBy(*SERIES, *SERIES_PARTITIONS)
+        .count()
     )
+    lake.silver.rewrite(losses, lambda stored: stored.join(windows, SERIES, "left").where(~expired))
+    dropped = losses.groupBy(*SERIES).agg(F.sum("count").alias("dropped_rows"))
     kept = (
         lake.silver.read()
         .groupBy(*SERIES)

@@ -7,6 +7,7 @@ from macroseries.kinds import SERIES
 from macroseries.plans.feed.records import latest_records, registered_records
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
+from macroseries.sources.workspace import checkpoint
 
 _KEY = [*SERIES, "obs_date"]
 _ACTIONS = ("inserted", "updated", "unchanged")
@@ -22,10 +23,12 @@ def merge_observations(lake: Lake, observations: DataFrame) -> DataFrame:
     """Insert or update `observations` in silver, deleting nothing, and return the change log.
 
     The log gives each observation's `action` and `old_value`. It is stored as the report
-    `upsert_changes` and its totals as `upsert_counts`. Buckets without a real change are not
-    rewritten, so repeating a merge writes nothing to silver.
+    `upsert_changes` and its totals as `upsert_counts`. Only the observations' partitions are read,
+    and only those with a real change rewritten, so repeating a merge writes nothing to silver.
     """
-    stored = lake.silver.read().select(*_KEY, F.col("value").alias("old_value"))
+    observations = checkpoint(observations)
+    stored = lake.silver.read(lake.silver.partitions_of(lake.with_partition(observations)))
+    stored = stored.select(*_KEY, F.col("value").alias("old_value"))
     action = (
         F.when(F.col("old_value").isNull(), "inserted")
         .when(F.col("old_value") != F.col("value"), "updated")
@@ -42,7 +45,7 @@ def merge_observations(lake: Lake, observations: DataFrame) -> DataFrame:
     changed = log.where(F.col("action") != "unchanged").select(
         *_KEY, "value", F.lit(None).cast("date").alias("snapshot_date")
     )
-    lake.silver.upsert(lake.with_bucket(changed), _KEY)
+    lake.silver.upsert(lake.with_partition(changed), _KEY)
     return log
 
 

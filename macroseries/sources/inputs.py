@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macroseries.kinds import KINDS, SeriesKind
 from macroseries.sources import files
+from macroseries.sources.tables import ParquetTable
 
 SCHEMAS = {
     "markets": "market_id bigint, market_name string, bloc_id bigint, calendar_code string",
@@ -28,12 +29,17 @@ SCHEMAS = {
         " raw_value string"
     ),
     "fx_ticks": "tick_id bigint, market_id bigint, quoted_at timestamp_ntz, price double",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
     **{
         kind.silver_table: f"market_id bigint, obs_date date, {kind.value_column} double"
         for kind in KINDS
     },
 }
 
+# The folders within each kind of series in a lake's silver and staging.
+SERIES_PARTITIONS = ["bucket", "year", "quarter"]
+SERIES_PARTITION_SCHEMA = ", ".join(f"{name} int" for name in SERIES_PARTITIONS)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
@@ -45,10 +51,22 @@ def read_series(spark: SparkSession, data_dir: str, kind: SeriesKind) -> DataFra
 
     A lake's staging folder serves as `data_dir` too, so analyses can run on a refreshed lake.
     """
-    name, staged = kind.silver_table, f"{data_dir}/{kind.staging_table}"
-    path = staged if files.exists(spark, staged) else f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return table.withColumnRenamed(kind.value_column, "value")
+    staged = staging_table(spark, data_dir, kind)
+    is_staging = files.exists(spark, staged.path)
+    table = staged.read() if is_staging else read_table(spark, data_dir, kind.silver_table)
+    return table.select("market_id", "obs_date", F.col(kind.value_column).alias("value"))
+
+
+def staging_table(spark: SparkSession, folder: str, kind: SeriesKind) -> ParquetTable:
+    """A kind's table in a lake's staging folder."""
+    return ParquetTable(
+        spark,
+        f"{folder}/{kind.staging_table}",
+        f"{SCHEMAS[kind.silver_table]}, {SERIES_PARTITION_SCHEMA}",
+        partition_by=SERIES_PARTITIONS,
+        sort_by=["market_id", "obs_date"],
+        published=True,
+    )
 
 
 def read_silver(spark: SparkSession, data_dir: str, *kinds: SeriesKind) -> DataFrame:

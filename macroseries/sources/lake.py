@@ -2,35 +2,35 @@
 
 import hashlib
 import logging
+import math
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.kinds import KINDS
-from macroseries.sources import files
-from macroseries.sources.inputs import SCHEMAS, read_silver, read_table
+from macroseries.kinds import MONTHLY_KIND_NAMES
+from macroseries.operators.skew import rows_with_keys
+from macroseries.sources import fact_columns, files
+from macroseries.sources.inputs import (
+    SCHEMAS,
+    SERIES_PARTITION_SCHEMA,
+    SERIES_PARTITIONS,
+    read_silver,
+    read_table,
+)
+from macroseries.sources.sql_names import SqlName
 from macroseries.sources.staging import Staging
 from macroseries.sources.tables import ParquetTable
 from macroseries.sources.workspace import new_run_folder
 
 BRONZE_SCHEMA = f"{SCHEMAS['bronze_snapshots']}, origin string"
 SILVER_SCHEMA = (
-    "market_id bigint, series_kind string, obs_date date, value double, snapshot_date date,"
-    " bucket int"
-)
-DAILY_FACT_SCHEMA = (
-    "market_id bigint, obs_date date, year bigint, month bigint, value double, change_abs double,"
-    " change_pct double, ma_7 double, ma_30 double, volatility_30 double, min_30 double,"
-    " max_30 double, regime string, stress_flag bigint"
-)
-MONTHLY_FACT_SCHEMA = (
-    "market_id bigint, month_start date, seq bigint, year bigint, month bigint, fx_avg double,"
-    " fx_days bigint, rate_avg double, rate_sum double, inflation double, activity double,"
-    " inflation_12m double, real_rate double, real_rate_annual_est double,"
-    " activity_mom_pct double, activity_yoy_pct double, fx_mom_pct double"
+    "market_id bigint, series_kind string, obs_date date, value double, snapshot_date date, "
+    + SERIES_PARTITION_SCHEMA
 )
+# This makes a quarter of a daily kind about 650,000 rows, the most that one change rewrites.
+MARKETS_PER_BUCKET = 10_000
 
 _log = logging.getLogger(__name__)
 
@@ -42,10 +42,10 @@ class Lake:
         root: any path that all executors can write to.
         start_from: a folder of input tables. Its snapshots and silver series are what bronze and
             silver hold until they are first written; it is only ever read.
-        buckets: how many partitions each kind has in silver, by default one per core over all
-            kinds. The number is fixed when the lake first uses it.
-        database: the catalog database of the staging tables, by default one named after the root,
-            so that two lakes never share tables.
+        buckets: into how many groups silver and staging divide the markets. By default it follows
+            the size of the registry; see `size_for`. It is fixed when the lake first uses it.
+        database: the catalog database of staging and the facts, by default one named after the
+            root, so that two lakes never share tables.
     """
 
     def __init__(
@@ -60,8 +60,8 @@ class Lake:
         self.root = files.qualified(spark, root)
         self._start_from = start_from
         self._wanted_buckets = buckets
-        database = database or f"staging_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        self.staging = Staging(spark, f"{self.root}/staging", database)
+        self.database = database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.staging = Staging(spark, f"{self.root}/staging", self.database)
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, start_from: str | None = None) -> "Lake":
@@ -96,24 +96,35 @@ class Lake:
         initial = None
         if self._start_from:
             series = read_silver(self.spark, self._start_from)
-            initial = self.with_bucket(series.withColumn("snapshot_date", F.lit(None).cast("date")))
+            no_snapshot = F.lit(None).cast("date")
+            initial = self.with_partition(series.withColumn("snapshot_date", no_snapshot))
         return ParquetTable(
             self.spark,
             f"{self.root}/silver/series",
             SILVER_SCHEMA,
-            partition_by=["series_kind", "bucket"],
+            partition_by=["series_kind", *SERIES_PARTITIONS],
             sort_by=["market_id", "obs_date"],
             initial=initial,
         )
 
     @cached_property
-    def daily_fact(self) -> ParquetTable:
-        """The daily exchange-rate fact: a folder per year, the rows of a month together."""
+    def standing_snapshots(self) -> ParquetTable:
+        """The snapshot that each series in silver was last replaced by, in a batch or a stream."""
         return ParquetTable(
             self.spark,
-            f"{self.root}/gold/daily_fx_fact",
-            DAILY_FACT_SCHEMA,
-            partition_by=["year"],
+            f"{self.root}/silver/standing_snapshots",
+            "series_id bigint, snapshot_date date, modified_at timestamp_ntz, bucket int",
+            partition_by=["bucket"],
+            sort_by=["series_id"],
+        )
+
+    @cached_property
+    def daily_fact(self) -> ParquetTable:
+        """The daily exchange-rate fact: a folder per year, the rows of a month together."""
+        return self._fact(
+            "daily_fx_fact",
+            fact_columns.DAILY_FACT_DESCRIPTION,
+            fact_columns.DAILY_FACT_COLUMNS,
             cluster_by=["month"],
             sort_by=["market_id", "obs_date"],
         )
@@ -121,31 +132,56 @@ class Lake:
     @cached_property
     def monthly_fact(self) -> ParquetTable:
         """The monthly fact of all four series: a folder per year."""
-        return ParquetTable(
-            self.spark,
-            f"{self.root}/gold/monthly_macro_fact",
-            MONTHLY_FACT_SCHEMA,
-            partition_by=["year"],
+        return self._fact(
+            "monthly_macro_fact",
+            fact_columns.MONTHLY_FACT_DESCRIPTION,
+            fact_columns.MONTHLY_FACT_COLUMNS,
+            cluster_by=[],
             sort_by=["market_id", "month_start", "seq"],
         )
 
+    @property
+    def facts(self) -> list[ParquetTable]:
+        """The daily and the monthly fact."""
+        return [self.daily_fact, self.monthly_fact]
+
     @cached_property
     def buckets(self) -> int:
-        """The number of silver partitions per kind, as recorded in the lake."""
+        """The number of groups of markets in silver and staging, as recorded in the lake."""
+        registry = f"{self._start_from}/series_registry.parquet"
+        if self._start_from and files.exists(self.spark, registry):
+            return self.size_for(read_table(self.spark, self._start_from, "series_registry"))
+        return self.size_for(None)
+
+    def size_for(self, registry: DataFrame | None) -> int:
+        """Give a new lake the buckets that the registry's markets need, and return their number."""
         marker = f"{self.root}/silver/_BUCKETS"
-        recorded = files.read_marker(self.spark, marker)
-        if recorded:
+        if recorded := files.read_marker(self.spark, marker):
             if self._wanted_buckets not in (None, int(recorded)):
                 raise ValueError(f"The lake at {self.root} already has {recorded} buckets.")
             return int(recorded)
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = self._wanted_buckets or max(1, cores // len(KINDS))
-        files.write_marker(self.spark, marker, str(buckets))
-        return buckets
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the silver `bucket` of each row's market."""
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("market_id"), self.buckets).cast("int"))
+        buckets = self._wanted_buckets
+        if buckets is None and registry is not None:
+            markets = registry.select("market_id").distinct().count()
+            buckets = math.ceil(markets / MARKETS_PER_BUCKET)
+        files.write_marker(self.spark, marker, str(buckets or 1))
+        return buckets or 1
+
+    def bucket(self) -> Column:
+        """The bucket of each row's market."""
+        return F.pmod(F.xxhash64("market_id"), self.buckets).cast("int").alias("bucket")
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the folders of rows in the long form. Monthly kinds keep a year in its quarter 1."""
+        monthly = F.col("series_kind").isin(MONTHLY_KIND_NAMES)
+        quarter = F.when(monthly, 1).otherwise(F.quarter("obs_date"))
+        folders = {"bucket": self.bucket(), "year": F.year("obs_date"), "quarter": quarter}
+        return rows.withColumns(folders)
+
+    def of_markets(self, silver: DataFrame, markets: DataFrame) -> DataFrame:
+        """The rows of some markets, read from their buckets alone."""
+        buckets = markets.select(self.bucket()).distinct()
+        return rows_with_keys(rows_with_keys(silver, buckets), markets)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
@@ -170,3 +206,23 @@ class Lake:
     def read_report(self, name: str) -> DataFrame:
         """The latest report of that name."""
         return self.spark.read.parquet(self.report_path(name))
+
+    def _fact(
+        self,
+        name: str,
+        description: str,
+        columns: Mapping[str, tuple[str, str]],
+        cluster_by: list[str],
+        sort_by: list[str],
+    ) -> ParquetTable:
+        meanings = {column: meaning for column, (_, meaning) in columns.items()}
+        return ParquetTable(
+            self.spark,
+            f"{self.root}/gold/{name}",
+            ", ".join(f"{column} {type_name}" for column, (type_name, _) in columns.items()),
+            partition_by=["year"],
+            cluster_by=cluster_by,
+            sort_by=sort_by,
+            published=True,
+            sql_name=SqlName(self.database, name, description, meanings, partition_by=["year"]),
+        )

@@ -1,69 +1,127 @@
-"""Snapshots as a tree of JSON files, `<root>/<day>/<series id>.json`, one document each.
+"""Trees of JSON files with one snapshot each, the form in which other tools exchange them.
 
-This is the form in which snapshots are exchanged with other tools. The lake itself packs them
-into Parquet, because listing a file per snapshot is what limits this layout.
+Tasks write, list and read the files through Arrow's file systems: local or mounted folders, HDFS,
+S3, GCS and Azure. No list of files is ever held in one place. The lake itself packs snapshots into
+Parquet, because a request per snapshot is what limits this layout.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.sources import files
 
-_LOCATION = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(-?[0-9]+)\.json\z"
 # An object store shows an object only once it is whole. These show a file while it is written.
 _NEEDS_RENAME = ("local", "hdfs")
+_FILES_PER_BATCH = 256
+_ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "seconds": pa.int64(), "is_file": pa.bool_()})
+_ENTRY_COLUMNS = "object_key string, seconds bigint, is_file boolean"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def write_snapshot_files(snapshots: DataFrame, root: str) -> int:
-    """Write each payload to its file, leaving all other files alone, and return how many.
+def write_files(snapshots: DataFrame, root: str) -> int:
+    """Write each `payload` to its `object_key` under `root`, and return how many were written.
 
-    Spark's own writers cannot name a file, so the tasks write through Arrow's file systems: local
-    or mounted folders, HDFS, S3, GCS and Azure. A repeated task writes the same bytes again.
+    Other files are left alone, and a repeated task writes the same bytes again. In a local or
+    mounted folder a file also gets its `modified_at`, in whole seconds; other stores keep the time
+    of writing. A key that would lead out of `root` is an error.
     """
-    spark = snapshots.sparkSession
-    name = F.format_string("%s/%s.json", F.col("snapshot_date").cast("string"), "series_id")
-    documents = snapshots.select(name.alias("name"), F.col("payload").cast("binary"))
-    written = documents.mapInArrow(partial(_write, files.qualified(spark, root)), "files bigint")
-    (total,) = written.agg(F.zeroifnull(F.sum("files"))).first()
-    files.write_marker(spark, f"{root}/_SUCCESS")
-    return total
-
-
-def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: `series_id` and `snapshot_date` from its location, and its `payload`."""
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    listed = reader.load(root)
-    # Spark would give a task only a few dozen of these small files.
-    tasks = max(spark.sparkContext.defaultParallelism, listed.rdd.getNumPartitions() // 32)
-    return listed.coalesce(tasks).select(
-        F.regexp_extract("path", _LOCATION, 2).try_cast("long").alias("series_id"),
-        F.regexp_extract("path", _LOCATION, 1).try_cast("date").alias("snapshot_date"),
-        F.col("content").cast("string").alias("payload"),
-    )
+    root = files.qualified(snapshots.sparkSession, root)
+    file_system, base = _open(root)
+    file_system.create_dir(base)
+    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), "modified_at")
+    documents = snapshots.select("object_key", F.col("payload").cast("binary"), seconds)
+    written = documents.mapInArrow(partial(_write, root), "files bigint")
+    return written.agg(F.zeroifnull(F.sum("files"))).first()[0]
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under `root`: its path from there as `object_key`, and `modified_at` in UTC.
+
+    The two upper levels are listed one at a time, so that many tasks share the folders below.
+    """
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"No folder at {root}")
+    root = files.qualified(spark, root)
+    entries = spark.sql("SELECT '' AS object_key, 0L AS seconds, false AS is_file")
+    for recursive in (False, False, True):
+        listed = entries.mapInArrow(partial(_list, root, recursive), _ENTRY_COLUMNS)
+        entries = listed.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    modified_at = F.timestamp_add("SECOND", "seconds", F.expr(_EPOCH))
+    return entries.where("is_file").select("object_key", modified_at.alias("modified_at"))
+
+
+def with_payloads(listed: DataFrame, root: str) -> DataFrame:
+    """Add the content of each row's file as `payload`."""
+    read = partial(_read, files.qualified(listed.sparkSession, root))
+    rows = listed.mapInArrow(read, f"{listed.schema.toDDL()}, payload binary")
+    return rows.withColumn("payload", F.col("payload").cast("string"))
+
+
+def _open(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@"))
 
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@"))
-    needs_rename = file_system.type_name in _NEEDS_RENAME
+    file_system, base = _open(root)
+    needs_rename, folders = file_system.type_name in _NEEDS_RENAME, set()
     for batch in batches:
-        for name, payload in zip(*batch.columns):
-            path = draft = f"{base}/{name.as_py()}"
+        for key, payload, seconds in zip(*batch.columns):
+            if {"", ".", ".."} & set(key.as_py().split("/")):
+                raise ValueError(f"{key.as_py()!r} is no plain path within the tree.")
+            path = draft = f"{base}/{key.as_py()}"
             if needs_rename:
                 folder = path.rpartition("/")[0]
-                file_system.create_dir(folder)
+                if folder not in folders:
+                    file_system.create_dir(folder)
+                    folders.add(folder)
                 draft = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
+            with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(payload.as_buffer())
+            if file_system.type_name == "local":
+                os.utime(draft, (seconds.as_py(), seconds.as_py()))
             if needs_rename:
                 file_system.move(draft, path)
         yield pa.record_batch({"files": [len(batch)]})
+
+
+def _list(
+    root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what it holds."""
+    file_system, base = _open(root)
+    for batch in batches:
+        yield batch.filter(batch["is_file"]).cast(_ENTRY_SCHEMA)
+        found = (
+            (entry.path[len(base) + 1 :], (entry.mtime_ns or 0) // 10**9, entry.is_file)
+            for row in batch.to_pylist()
+            if not row["is_file"]
+            for entry in file_system.get_file_info(
+                FileSelector(f"{base}/{row['object_key']}".rstrip("/"), recursive=recursive)
+            )
+        )
+        while entries := list(islice(found, _FILES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
+
+
+def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open(root)
+
+    def content(key: str) -> bytes:
+        with file_system.open_input_stream(f"{base}/{key}", compression=None) as stream:
+            return stream.read()
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            rows = batch.slice(start, _FILES_PER_BATCH)
+            payloads = pa.array(map(content, rows["object_key"].to_pylist()), pa.binary())
+            yield rows.append_column("payload", payloads)

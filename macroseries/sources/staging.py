@@ -1,12 +1,13 @@
-"""The staging tables: one catalog table per kind of series, which SQL users read by name."""
+"""The staging tables: one per kind of series, which SQL users read by name."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.kinds import KINDS, SeriesKind
-from macroseries.sources.inputs import SCHEMAS, stack_kinds
+from macroseries.sources.inputs import stack_kinds, staging_table
+from macroseries.sources.sql_names import SqlName
+from macroseries.sources.tables import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -17,35 +18,23 @@ class Staging:
     path: str
     database: str
 
-    def load(self, kind: SeriesKind, series: DataFrame) -> int:
-        """Replace all rows of a kind's table by `series`, and return how many were loaded."""
-        loaded = Observation()
-        rows = series.select("market_id", "obs_date", "value")
-        counted = rows.observe(loaded, F.count("*").alias("rows"))
-        counted.write.insertInto(self._declare(kind), overwrite=True)
-        return loaded.get["rows"]
+    def table(self, kind: SeriesKind) -> ParquetTable:
+        """A kind's table. Its folders are those of silver, and do not show as columns in SQL."""
+        columns = {
+            "market_id": "The market.",
+            "obs_date": "The date of the observation, unique within a market.",
+            kind.value_column: "The observed value, unrounded.",
+        }
+        about = f"The {kind.name} series of every market, as last loaded from silver."
+        sql_name = SqlName(self.database, kind.staging_table, about, columns)
+        return replace(staging_table(self.spark, self.path, kind), sql_name=sql_name)
 
     def read(self, kind: SeriesKind) -> DataFrame:
-        """A kind's table, with the value under that kind's own column name."""
-        return self.spark.table(self._declare(kind))
+        """A kind's table by its name, with the value under that kind's own column name."""
+        return self.table(kind).read_by_name()
 
     def read_long(self) -> DataFrame:
         """All four tables in the long form."""
         return stack_kinds(
-            {kind: self.read(kind).withColumnRenamed(kind.value_column, "value") for kind in KINDS}
+            {k: self.table(k).read().withColumnRenamed(k.value_column, "value") for k in KINDS}
         )
-
-    def _declare(self, kind: SeriesKind) -> str:
-        """The table's qualified name. A catalog that lacks the table is first told about it."""
-        name = f"{self.database}.{kind.staging_table}"
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-                {"name": self.database, "path": self.path},
-            )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SCHEMAS[kind.silver_table]})"
-                " USING parquet LOCATION :path",
-                {"name": name, "path": f"{self.path}/{kind.staging_table}"},
-            )
-        return name

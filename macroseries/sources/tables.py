@@ -1,26 +1,38 @@
 """Plain partitioned Parquet tables whose writes are safe to repeat after a stop.
 
-A table has one writer at a time. Any Parquet reader can read its folder.
+A table has one writer at a time, and reading never changes it. It has two folders, `a` and `b`. A
+whole new content goes into the one not in use and takes over with its last file, `_COMPLETE`,
+which holds a rising number. Until then, and after a failure, readers get the old content.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroseries.operators.skew import broadcast_if_small
 from macroseries.sources import files
+from macroseries.sources.sql_names import SqlName
+from macroseries.sources.workspace import cached
 
-_PUBLISHING, _PUBLISHED = "publishing", "published"
+
+class _State(NamedTuple):
+    """How often a table was written whole, and what its last rewrite has yet to copy in."""
+
+    version: int
+    pending: str = ""
+    partitions: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files with a declared schema and layout.
+    """Parquet files with a declared schema and layout.
 
     Attributes:
         schema: the columns in DDL form, partition columns included.
@@ -29,6 +41,8 @@ class ParquetTable:
         cluster_by: further columns whose equal values are kept together.
         sort_by: the order of the rows that agree in all of the above.
         initial: what the table holds until it is first written; nothing by default.
+        published: whether reading the table before it is first written is an error instead.
+        sql_name: the table of the catalog that is kept pointing to this one.
         row_group_bytes: the size of Parquet's row groups, if not the default.
     """
 
@@ -39,24 +53,36 @@ class ParquetTable:
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     initial: DataFrame | None = None
+    published: bool = False
+    sql_name: SqlName | None = None
     row_group_bytes: int | None = None
 
     def is_written(self) -> bool:
         """Whether a write of the whole table has finished. Files of any other are never read."""
-        return files.exists(self.spark, f"{self.path}/_COMPLETE")
+        return self._version() > 0
+
+    def folder(self) -> str:
+        """The folder of the current content, which any Parquet reader can read."""
+        return self._folder(self._version())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows. Given folders from `partitions_of`, no others are listed or read."""
-        if not self.is_written():
-            return self._no_rows() if self.initial is None else self.initial
-        self._finish_interrupted_rewrite()
-        return self._scan(self.path, partitions)
+        """The table's rows. Given folders from `partitions_of`, no others are listed or read.
 
-    def read_written(self) -> DataFrame:
-        """The table's rows, for jobs that must not mistake an unfinished table for an empty one."""
-        if not self.is_written():
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        return self.read()
+        The files are listed now, and again if a writer moved on meanwhile. A query that is run
+        after a later write has replaced them fails; it never sees a mixture.
+        """
+        state = self._state()
+        while True:
+            rows, before, state = self._rows(state, partitions), state, self._state()
+            if state == before:
+                return rows
+
+    def read_by_name(self) -> DataFrame:
+        """The rows as SQL users get them. A catalog that lacks the name is first told about it."""
+        if not self.spark.catalog.tableExists(str(self.sql_name)):
+            self.read()
+            self._update_catalog()
+        return self.spark.table(str(self.sql_name))
 
     def store_initial(self) -> None:
         """Write the `initial` rows, unless the table has been written already."""
@@ -75,24 +101,20 @@ class ParquetTable:
 
         Without `recluster` there is no shuffle, and every task writes a file to each partition.
         """
+        version = self._recover() + 1
         writer = self._writer(self._clustered(rows) if recluster else rows)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        self._mark_complete()
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(version), mode="overwrite")
+        self._mark_complete(version)
+        self._update_catalog()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. Repeating this adds them again, so readers must not mind copies."""
-        if self.is_written():
-            self._writer(self._clustered(rows)).parquet(self.path, mode="append")
+        if self._recover():
+            self._publish(self._clustered(rows), "append")
         else:
             self.overwrite(self.read().unionByName(rows))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in. The rows must not come from this table."""
-        if self.is_written():
-            self._publish(self._clustered(rows))
-        else:
-            self.overwrite(rows)
-
     def rewrite(
         self, touched: DataFrame | list[str], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -103,20 +125,21 @@ class ParquetTable:
         those that do not concern it.
 
         Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
-        else. The new rows are therefore first written beside the table and then copied in, and
-        the next use of the table repeats a copy that did not finish.
+        else. The new rows are therefore first written to a folder of their own. Readers take them
+        from there until they have been copied in, by this writer or else by the next.
         """
-        if not self.is_written():
+        if not (version := self._recover()):
             self.overwrite(change(self.read()))
             return
         partitions = touched if isinstance(touched, list) else self.partitions_of(touched)
         if not partitions:
             return
-        writer = self._writer(self._clustered(change(self.read(partitions))))
-        writer.option("partitionOverwriteMode", "static").parquet(self._pending, mode="overwrite")
-        files.write_marker(self.spark, f"{self._pending}/_PARTITIONS", json.dumps(partitions))
-        files.write_marker(self.spark, f"{self.path}/_REWRITE", _PUBLISHING)
-        self._publish_pending()
+        state = _State(version, f"pending-{uuid.uuid4().hex}", partitions)
+        stored = self._scan(self._folder(version), partitions)
+        self._writer(self._clustered(change(stored))).parquet(f"{self.path}/{state.pending}")
+        self._record(state)
+        self._copy_in(state)
+        files.remove_own_folder(self.spark, f"{self.path}/{state.pending}")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows` in place of stored rows with the same `keys`, which fix a row's partition."""
@@ -127,6 +150,22 @@ class ParquetTable:
 
         self.rewrite(rows, merge)
 
+    def replace(self, owners: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of all stored rows that match a row of `owners` in its columns.
+
+        Only partitions in which the two differ are rewritten. Neither may repeat a row.
+        """
+        keys, owners, rows = owners.columns, broadcast_if_small(owners), rows.select(self._columns)
+        if not self._recover():
+            self.overwrite(self.read().join(owners, keys, "left_anti").unionByName(rows))
+            return
+        with cached(rows):
+            both = self.read().join(owners, keys, "semi").unionByName(rows)
+            unmatched = both.groupBy(self._columns).count().where(F.col("count") == 1)
+            partitions = self.partitions_of(unmatched)
+            new = rows.where(self._lies_in(partitions))
+            self.rewrite(partitions, lambda old: old.join(owners, keys, "anti").unionByName(new))
+
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -135,30 +174,67 @@ class ParquetTable:
     def _columns(self) -> list[str]:
         return self._struct.names
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}.pending"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{'a' if version % 2 else 'b'}"
 
-    def _mark_complete(self) -> None:
-        files.write_marker(self.spark, f"{self.path}/_COMPLETE")
+    def _version(self) -> int:
+        markers = (files.read_marker(self.spark, f"{self._folder(n)}/_COMPLETE") for n in (1, 2))
+        return max(int(marker or 0) for marker in markers)
 
-    def _finish_interrupted_rewrite(self) -> None:
-        if files.read_marker(self.spark, f"{self.path}/_REWRITE") not in (None, _PUBLISHED):
-            self._publish_pending()
+    def _state(self) -> _State:
+        version = self._version()
+        rewrite = files.read_marker(self.spark, f"{self._folder(version)}/_REWRITE")
+        return _State(version, *json.loads(rewrite or "[]"))
 
-    def _publish_pending(self) -> None:
-        partitions = json.loads(files.read_marker(self.spark, f"{self._pending}/_PARTITIONS"))
-        self._publish(self._scan(self._pending, partitions))
+    def _mark_complete(self, version: int) -> None:
+        files.write_marker(self.spark, f"{self._folder(version)}/_COMPLETE", str(version))
+
+    def _record(self, state: _State) -> None:
+        marker = f"{self._folder(state.version)}/_REWRITE"
+        files.write_marker(self.spark, marker, json.dumps([state.pending, state.partitions]))
+
+    def _rows(self, state: _State, partitions: Sequence[str] | None) -> DataFrame:
+        if not state.version:
+            if self.published:
+                raise FileNotFoundError(f"No finished table at {self.path}")
+            return self._no_rows() if self.initial is None else self.initial
+        rows = self._scan(self._folder(state.version), partitions)
+        if not state.partitions:
+            return rows
+        rewritten = self._scan(f"{self.path}/{state.pending}", partitions)
+        return rows.where(~self._lies_in(state.partitions)).union(rewritten)
+
+    def _recover(self) -> int:
+        """Finish what a stopped writer left undone, and return the table's version."""
+        state = self._state()
+        if state.partitions:
+            self._copy_in(state)
+        elif state.version:
+            self._update_catalog()
+        return state.version
+
+    def _copy_in(self, state: _State) -> None:
+        folder, pending = self._folder(state.version), f"{self.path}/{state.pending}"
+        self._publish(self._scan(pending, None), "overwrite")
         # A dynamic overwrite passes over the partitions that have lost all their rows.
-        emptied = set(partitions) - set(self._present(self._pending, partitions))
-        for partition in self._present(self.path, sorted(emptied)):
+        emptied = set(state.partitions) - set(self._present(pending, state.partitions))
+        for partition in self._present(folder, sorted(emptied)):
             no_rows = self._no_rows().drop(*self.partition_by)
-            no_rows.write.parquet(f"{self.path}/{partition}", mode="overwrite")
-        files.write_marker(self.spark, f"{self.path}/_REWRITE", _PUBLISHED)
+            no_rows.write.parquet(f"{folder}/{partition}", mode="overwrite")
+        self._record(state._replace(partitions=[]))
+        self._update_catalog()
 
-    def _publish(self, rows: DataFrame) -> None:
+    def _publish(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer.parquet(self.folder(), mode=mode)
+
+    def _update_catalog(self) -> None:
+        if self.sql_name:
+            self.sql_name.point_to(self.spark, self.folder(), self._struct)
+
+    def _lies_in(self, partitions: Sequence[str]) -> Column:
+        parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
+        return F.concat_ws("/", *parts).isin(*partitions)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, a rebalance splits a large partition over many tasks and files.

@@ -10,7 +10,7 @@ from macroseries.functions.arithmetic import round_half_away
 from macroseries.functions.dates import calendar_date, hour_start, month_start
 from macroseries.functions.parsing import is_malformed, is_missing
 from macroseries.operators.evaluation import side_by_side
-from macroseries.operators.skew import lookup_join
+from macroseries.operators.skew import broadcast_if_small, lookup_join, rows_with_keys
 from macroseries.plans.feed.records import OBSERVATION, latest_records, typed_records, valid_records
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -20,11 +20,16 @@ from macroseries.streaming.seen import SeenIds
 
 
 class CleanFeed(StreamJob):
-    """Keeps each observation's latest valid record, partitioned by the month it describes."""
+    """Keeps each observation's latest valid record, partitioned by the month it describes.
+
+    A batch only appends its own winners, and readers pick the best of each observation. Once in
+    `compact_every` batches, the months that the batch touches are reduced to those.
+    """
 
     name = "clean_feed"
     source = "observation_feed"
     arrival = "record_id"
+    compact_every = 20
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -35,26 +40,24 @@ class CleanFeed(StreamJob):
         self.observations = self.table("observations", schema, "month_start", *OBSERVATION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
-
-    def merge(self, batch: DataFrame) -> list[str]:
-        """Let a batch's records compete with the stored ones, and return the months touched."""
-        with cached(_with_month(valid_records(batch))) as arrived:
-            months = self.observations.partitions_of(arrived)
-            self.observations.rewrite(
-                months, lambda stored: _with_month(latest_records(stored.unionByName(arrived)))
-            )
-        return months
+        with cached(_latest_by_month(valid_records(batch))) as winners:
+            self.observations.append(winners)
+            if (batch_id + 1) % self.compact_every == 0:
+                self.observations.rewrite(winners, _latest_by_month)
+            self.derive(winners)
+
+    def derive(self, winners: DataFrame) -> None:
+        """Update any further tables once a batch's `winners` have been stored."""
 
     def result(self) -> DataFrame:
-        return self.observations.read().drop("month_start")
+        return latest_records(self.observations.read())
 
 
 class MonthlyTotals(CleanFeed):
     """Keeps each series' monthly mean, sum and day count.
 
-    A revision replaces a value instead of adding to it, so the months that a batch touches are
-    added up again from the current observations.
+    A revision replaces a value instead of adding to it, so each series and month that a batch
+    touches is added up again from its current observations.
     """
 
     name = "monthly_totals"
@@ -67,23 +70,27 @@ class MonthlyTotals(CleanFeed):
         )
         self.totals = self.table("totals", schema, "month_start", "series_id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.observations.read(self.merge(batch))
-        self.totals.overwrite_partitions(
-            current.groupBy("series_id", "month_start").agg(
-                F.count("*").alias("days"),
-                round_half_away(F.avg("value"), 4).alias("mean_value"),
-                round_half_away(F.sum("value"), 4).alias("sum_value"),
-                F.max("obs_date").alias("last_date"),
-            )
+    def derive(self, winners: DataFrame) -> None:
+        key = ["series_id", "month_start"]
+        touched = winners.select(key).distinct()
+        stored = self.observations.read(self.observations.partitions_of(touched))
+        stored = rows_with_keys(stored, touched.select("series_id").distinct())
+        current = _latest_by_month(stored.join(broadcast_if_small(touched), key, "semi"))
+        totals = current.groupBy(key).agg(
+            F.count("*").alias("days"),
+            round_half_away(F.avg("value"), 4).alias("mean_value"),
+            round_half_away(F.sum("value"), 4).alias("sum_value"),
+            F.max("obs_date").alias("last_date"),
         )
+        with cached(totals):
+            self.totals.upsert(totals, key)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-def _with_month(observations: DataFrame) -> DataFrame:
-    return observations.withColumn("month_start", month_start("obs_date"))
+def _latest_by_month(records: DataFrame) -> DataFrame:
+    return latest_records(records).withColumn("month_start", month_start("obs_date"))
 
 
 class FeedHealth(StreamJob):

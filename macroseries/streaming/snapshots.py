@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from macroseries.kinds import SERIES
 from macroseries.operators.evaluation import spread
 from macroseries.operators.ranking import first_row
+from macroseries.plans.bronze.landing import land_newer
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode, recency
-from macroseries.plans.gold.incremental import rebuild_markets
-from macroseries.plans.gold.quality import publish_facts
-from macroseries.plans.silver.cleaning import replace_series
-from macroseries.sources.inputs import read_table
+from macroseries.plans.gold.incremental import republish_series
+from macroseries.plans.silver.cleaning import record_standing, replace_series
+from macroseries.sources.inputs import SERIES_PARTITIONS, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.workspace import checkpoint
 from macroseries.streaming.runner import StreamJob, replay
 
 
 class SnapshotRefresh(StreamJob):
-    """Keeps each series in silver at its newest usable snapshot, and both facts in step.
+    """Keeps each series in silver at its newest usable snapshot, with staging and facts in step.
 
-    The job remembers which snapshot each series stands on, so an older one that arrives late is
-    dropped before it is even decoded. Of several that arrive together only the newest is applied,
-    so missed runs are not replayed.
+    Every snapshot is landed in bronze, where a later batch cleaning finds it. Both keep the same
+    record of the snapshot that each series stands on, so an older one that arrives late is never
+    decoded. Of several that arrive together only the newest is applied, so missed runs are not
+    replayed.
     """
 
     name = "snapshot_refresh"
@@ -33,17 +34,16 @@ class SnapshotRefresh(StreamJob):
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
         self._series = registry.select("series_id", *SERIES)
-        schema = (
-            "series_id bigint, snapshot_date date, modified_at timestamp_ntz, series_kind string"
-        )
-        self.applied = self.table("applied", schema, "series_kind", "series_id")
+        lake.size_for(registry)
 
     @classmethod
     def from_inputs(cls, lake: Lake, data_dir: str) -> Self:
         return cls(lake, read_table(lake.spark, data_dir, "series_registry"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        standing = self.applied.read().groupBy("series_id").agg(F.max(recency()).alias("standing"))
+        land_newer(self.lake, batch, "streamed")
+        standing = self.lake.standing_snapshots.read().groupBy("series_id")
+        standing = standing.agg(F.max(recency()).alias("standing"))
         newer = (
             spread(batch)
             .join(self._series, "series_id")
@@ -56,19 +56,15 @@ class SnapshotRefresh(StreamJob):
                 "series_id", *SERIES, "snapshot_date", "modified_at", "observations"
             )
         )
-        if not (replaced := winners.count()):
+        if winners.isEmpty():
             return
         replace_series(self.lake, winners)
-        if 2 * replaced > self._series.count():
-            # With most series new, building the facts afresh costs less than merging into them.
-            publish_facts(self.lake, self.lake.silver.read())
-        else:
-            rebuild_markets(self.lake, winners.select(*SERIES))
+        republish_series(self.lake, winners.select(*SERIES))
         # Recorded last: after a stop before this line, the same snapshots win again.
-        self.applied.append(winners.drop("market_id", "observations"))
+        record_standing(self.lake, winners)
 
     def result(self) -> DataFrame:
-        return self.lake.silver.read().drop("bucket")
+        return self.lake.silver.read().drop(*SERIES_PARTITIONS)
 
 
 def refresh_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

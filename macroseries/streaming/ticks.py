@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.arithmetic import rounded_percent_change
-from macroseries.functions.dates import calendar_date, hour_start, month_start
+from macroseries.functions.dates import calendar_date, hour_start
 from macroseries.functions.regimes import NORMAL, classify_regime, stress_flag
 from macroseries.kinds import FX, MARKET
-from macroseries.operators.asof import attach_best_known, in_force_since
+from macroseries.operators.asof import attach_best_known, history_for, in_force_since
 from macroseries.operators.evaluation import side_by_side
 from macroseries.operators.ranking import first_row
 from macroseries.operators.skew import lookup_join
@@ -26,12 +26,16 @@ from macroseries.streaming.seen import SeenIds
 # A longer silence ends a session. It is no shorter than an hour, so the ticks of one clock hour
 # always share a session.
 SESSION_GAP = timedelta(minutes=60)
+# Nearly every tick is less late than this, and finds its market's last close within this time.
+# The others cost a look at older history, and are never dropped.
+_USUAL_REACH = timedelta(days=7)
 
 
 class DailyRegime(StreamJob):
     """Keeps each market's daily close, its change and its regime.
 
     A late tick can move a close, which changes that day and the market's next day with ticks.
+    Only those days are rewritten, and old ones are read only for a market that has been silent.
     """
 
     name = "daily_regime"
@@ -44,10 +48,10 @@ class DailyRegime(StreamJob):
         super().__init__(lake)
         schema = (
             "market_id bigint, obs_date date, close_price double, change_pct double,"
-            " regime string, stress_flag bigint, month_start date,"
+            " regime string, stress_flag bigint,"
             " last_tick struct<quoted_at: timestamp_ntz, tick_id: bigint, price: double>"
         )
-        self.days = self.table("days", schema, "month_start", *self._KEY)
+        self.days = self.table("days", schema, "obs_date", *MARKET)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = usable_ticks(batch)
@@ -57,9 +61,11 @@ class DailyRegime(StreamJob):
         arrived = ticks.groupBy(*MARKET, calendar_date("quoted_at").alias("obs_date")).agg(
             F.max(tick_in_order()).alias("last_tick"), F.lit(True).alias("touched")
         )
-        stored = self.days.read().select(*self._KEY, "last_tick", F.lit(False).alias("touched"))
+        arrived = checkpoint(arrived)
+        is_recent = F.col("obs_date") >= F.date_sub(F.lit(first_day), _USUAL_REACH.days)
+        stored = history_for(self.days.read(), arrived, 1, is_recent)
         corrected = (
-            arrived.unionByName(in_force_since(stored, MARKET, first_day))
+            arrived.union(stored.select(*self._KEY, "last_tick", F.lit(False)))
             .repartition(*MARKET)
             .groupBy(*self._KEY)
             .agg(F.max("last_tick").alias("last_tick"), F.max("touched").alias("touched"))
@@ -75,18 +81,21 @@ class DailyRegime(StreamJob):
                 {
                     "regime": classify_regime("change_pct"),
                     "stress_flag": stress_flag("change_pct"),
-                    "month_start": month_start("obs_date"),
                 }
             )
         )
         self.days.upsert(checkpoint(corrected), self._KEY)
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("month_start", "last_tick")
+        return self.days.read().drop("last_tick")
 
 
 class StressAlerts(StreamJob):
-    """Keeps the earliest tick per market, day and regime that is far from the last close before."""
+    """Keeps the earliest tick per market, day and regime that is far from the last close before.
+
+    The history of closes is reduced once to each market's recent ones and the last before them,
+    and is read again only for a tick that is older still.
+    """
 
     name = "stress_alerts"
     source = "fx_ticks"
@@ -96,7 +105,8 @@ class StressAlerts(StreamJob):
 
     def __init__(self, lake: Lake, quotes: DataFrame):
         super().__init__(lake)
-        self._quotes = quotes
+        self._quotes = self._recent_quotes = quotes
+        self._recent_from = date.max
         schema = (
             "market_id bigint, alert_date date, regime string, tick_id bigint,"
             " quoted_at timestamp_ntz, price double, base_quote double, change_pct double"
@@ -124,7 +134,11 @@ class StressAlerts(StreamJob):
         return self.alerts.read()
 
     def _base_quotes(self, days: DataFrame, first_day: date) -> DataFrame:
-        quotes = in_force_since(self._quotes, MARKET, first_day)
+        if first_day < self._recent_from:
+            since = first_day - min(_USUAL_REACH, first_day - date.min)
+            self._recent_quotes = checkpoint(in_force_since(self._quotes, MARKET, since))
+            self._recent_from = since
+        quotes = self._recent_quotes
         close, known_from = F.struct("obs_date", "value"), F.date_add("obs_date", 1)
         based = attach_best_known(days, "alert_date", quotes, MARKET, known_from, close)
         base = F.col("known.value")
@@ -138,9 +152,9 @@ class QuoteSessions(StreamJob):
     """Keeps each market's unbroken spells of quoting, partitioned by the day they end.
 
     A batch's new ticks are first reduced to one piece per market and clock hour, which bounds the
-    rows of even the busiest market. The pieces are then joined with the stored sessions that end
-    late enough to meet them. Each session names the last batch that went into it, so that no tick
-    is counted twice.
+    rows of even the busiest market. Only the days of those pieces and of the sessions that they
+    meet are rewritten. Each session names the last batch that went into it, so that no tick is
+    counted twice.
     """
 
     name = "quote_sessions"
@@ -175,8 +189,18 @@ class QuoteSessions(StreamJob):
         if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
             return
         fresh = ticks.dropDuplicates(["tick_id"]).join(known, "tick_id", "left_anti")
-        pieces = _hourly_pieces(fresh, batch_id)
-        touched = nearby.select("end_date").union(ticks.select(calendar_date("quoted_at")))
+        pieces = checkpoint(_hourly_pieces(fresh, batch_id))
+        extents = pieces.groupBy(*MARKET, F.col("end_date").alias("day")).agg(
+            (F.min("started_at") - SESSION_GAP).alias("reaches_from"),
+            (F.max("ended_at") + SESSION_GAP).alias("reaches_to"),
+        )
+        days = F.sequence(calendar_date(F.col("started_at") - SESSION_GAP), F.col("end_date") + 1)
+        met = (
+            nearby.withColumn("day", F.explode(days))
+            .join(extents, [*MARKET, "day"])
+            .where("ended_at >= reaches_from AND started_at <= reaches_to")
+        )
+        touched = met.select("end_date").union(pieces.select("end_date"))
         self.sessions.rewrite(touched, lambda stored: _join_pieces(stored.unionByName(pieces)))
 
 

@@ -53,6 +53,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "silver_rate": _rates(random),
         "silver_inflation": _monthly(random, 0.4, 0.3, [-100.0, 0.0, 0.125, 0.135, -0.005]),
         "silver_activity": _monthly(random, 100.0, 3.0, [0.0, -98.0, 1000.0, 100.005]),
+        "orders": _orders(random),
     }
 
 
@@ -140,12 +141,14 @@ def _payloads(random: Random) -> list[str]:
 
 
 def _snapshots(random: Random, series_ids: list[int]) -> list[tuple]:
-    rows = []
+    rows, codes = [], {series: code for series, _, _, code, *_ in _registry()}
     for series in series_ids:
         for day in random.sample(range(6, 12), random.choice([0, 1, 3, 5])):
             modified = datetime(2025, 1, random.choice([9, 10, 12]), 19)
             body = random.choice(_payloads(random))
-            rows.append((f"bronze/{series}/{day}", series, date(2025, 1, day), modified, body))
+            code = codes.get(series, "retired")
+            key = f"bronze/{code}/{code}_2025-{'02-30' if day == 8 else f'01-{day:02}'}.json"
+            rows.append((key, series, date(2025, 1, day), modified, body))
     return rows
 
 
@@ -189,3 +192,13 @@ def _ticks(random: Random) -> list[tuple]:
         rows.append((tick, market, None if random.random() < 0.03 else quoted_at, price))
     copies = random.choices(rows, k=50) + rows[:3] * 80
     return [*rows, (700, 61, datetime(2024, 3, 8), 1.0), *copies]
+
+
+def _orders(random: Random) -> list[tuple]:
+    amounts = [100.0, -2.5, 0.0, 12345.67] * 4 + [None, math.nan, math.inf]
+    instants = [datetime(1969, 1, 1, 23) + timedelta(days=17 * step) for step in range(70)]
+    customers = [None, *range(-9, 12)]
+    return [
+        (n, random.choice(customers), random.choice(amounts), random.choice([None, *instants]))
+        for n in range(400)
+    ]

@@ -12,7 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from macroseries import catalog
-from macroseries.sources.inputs import SCHEMAS
+from macroseries.kinds import FX, KINDS
+from macroseries.plans.gold.daily import with_daily_measures
+from macroseries.plans.gold.monthly import build_monthly_fact
+from macroseries.plans.silver.loading import staged_rows
+from macroseries.sources.inputs import SCHEMAS, of_kind
 from macroseries.sources.lake import BRONZE_SCHEMA, Lake
 
 SERIES_SCHEMA = "market_id bigint, obs_date date, value double"
@@ -105,6 +109,18 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result.toArrow(), query(data_dir, catalog.sql(name)))
 
 
+def assert_published_from_silver(lake: Lake) -> None:
+    """Staging and both facts, read by their SQL names, equal a rebuild from silver."""
+    silver = lake.silver.read()
+    for table, rebuilt in [
+        (lake.daily_fact, with_daily_measures(of_kind(silver, FX))),
+        (lake.monthly_fact, build_monthly_fact(silver)),
+        *((lake.staging.table(kind), staged_rows(silver, kind)) for kind in KINDS),
+    ]:
+        published = lake.spark.table(str(table.sql_name))
+        assert_same_rows(published.toArrow(), rebuilt.select(published.columns).toArrow())
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -119,6 +135,28 @@ def data_files(table_path: str) -> set[str]:
     return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 
+def rows_in(folder: str, names: Iterable[str]) -> int:
+    """The number of rows in some of a folder's `data_files`."""
+    return sum(pq.read_metadata(local_path(folder) / name).num_rows for name in names)
+
+
+@contextmanager
+def unreadable(folder: str, *spared: str) -> Iterator[None]:
+    """Let every read fail that opens a data file whose name has none of the `spared` parts."""
+    names = [name for name in data_files(folder) if not any(part in name for part in spared)]
+    originals = {path: path.read_bytes() for path in map(local_path(folder).joinpath, names)}
+    assert originals
+    for path in originals:
+        # Made-up damage.
+        path.write_bytes(b"damaged")
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            assert path.exists()
+            path.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

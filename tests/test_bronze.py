@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 from datetime import date, datetime
 from email.message import Message
@@ -11,16 +12,25 @@ from urllib.error import HTTPError
 import pyarrow.parquet as pq
 import pytest
 
+from macroseries import cli
 from macroseries.plans.bronze.audits import audit_inflation, audit_quotes
 from macroseries.plans.bronze.fetching import fetch, fetch_live_source, plan_requests
 from macroseries.plans.bronze.landing import land
-from macroseries.plans.bronze.snapshots import import_files
+from macroseries.plans.bronze.trees import import_files
 from macroseries.sources import remote
 from macroseries.sources.inputs import read_table
 from macroseries.sources.remote import LiveSource, http_get
-from macroseries.sources.snapshot_files import write_snapshot_files
+from macroseries.sources.snapshot_files import write_files
 from tests.awkward import payload
-from tests.support import data_files, frame, local_path, registry_of, store_snapshots, tuples
+from tests.support import (
+    data_files,
+    frame,
+    local_path,
+    registry_of,
+    store_snapshots,
+    tuples,
+    write_inputs,
+)
 
 RUN_AT = datetime(2025, 1, 13, 19)
 
@@ -61,6 +71,17 @@ def test_the_live_source_retries_twice_and_stops_at_success(spark, lake):
     ]
 
 
+def test_a_refused_connection_is_followed_by_a_pause(spark):
+    def transport(url, timeout):
+        raise ConnectionRefusedError
+
+    requests = frame(spark, [(1, "anywhere")], "series_id bigint, request_url string")
+    attempts = LiveSource(RUN_AT, transport, retry_pause=0.1)(requests)
+    (first,), (second,), (third,) = tuples(attempts, "requested_at")
+    assert (second - first).total_seconds() >= 0.1
+    assert (third - second).total_seconds() >= 0.2
+
+
 def test_the_live_source_keeps_within_its_connections(spark, lake):
     def transport(url, timeout):
         opened = time.time()
@@ -143,8 +164,47 @@ def test_a_monthly_audit_says_why_a_series_failed(spark, lake):
 
 def test_files_without_records_are_reported(spark, lake, tmp_path):
     bodies = [payload(("02/01/2024", "1"), indent=2), "[]", "{}", "[1]", "[{"]
-    rows = [(series, date(2025, 1, 6), body) for series, body in enumerate(bodies)]
-    snapshots = frame(spark, rows, "series_id bigint, snapshot_date date, payload string")
-    write_snapshot_files(snapshots, str(tmp_path / "files"))
+    rows = [(f"2025-01-06/{series}.json", RUN_AT, body) for series, body in enumerate(bodies)]
+    rows.append(("bronze/fx_1/fx_1_2025-01-10.json", RUN_AT, bodies[0]))
+    snapshots = frame(spark, rows, "object_key string, modified_at timestamp_ntz, payload string")
+    write_files(snapshots, str(tmp_path / "files"))
     assert tuples(import_files(lake, str(tmp_path / "files")), "series_id", "value") == [(0, 1.0)]
     assert tuples(lake.read_report("unreadable_files"), "series_id") == [(2,), (3,), (4,)]
+    assert tuples(lake.read_report("unknown_paths")) == [(rows[-1][0],)]
+
+
+def test_a_tree_named_by_code_is_cleaned_from_its_last_modified_files(lake, tmp_path):
+    def put(key, value, seconds):
+        path = tmp_path / "tree" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(payload(("02/01/2024", value), indent=4))
+        os.utime(path, (seconds, seconds))
+
+    codes = ["dolar", "twin", "twin"]
+    registry = [(n, n, "fx", code, 3, None, None) for n, code in enumerate(codes)]
+    places = ["--inputs", write_inputs(tmp_path, series_registry=registry), "--lake", lake.root]
+    unknown = [
+        "bronze/dolar/dolar_2025-02-30.json",
+        "bronze/dolar/old/dolar_2025-01-10.json",
+        "bronze/other/other_2025-01-10.json",
+        "bronze/twin/twin_2025-01-10.json",
+        "notes.txt",
+    ]
+    for key in unknown:
+        put(key, "9", 9000)
+    put("bronze/dolar/dolar_2025-01-09.json", "4.9", 2000)
+    put("bronze/dolar/dolar_2025-01-10.json", "5.0", 1000)
+
+    def import_and_clean():
+        assert cli.main(["import", "--tree", str(tmp_path / "tree"), *places]) == 0
+        assert cli.main(["stage", "clean", *places]) == 0
+        return tuples(lake.silver.read(), "market_id", "value", "snapshot_date")
+
+    assert import_and_clean() == [(0, 4.9, date(2025, 1, 9))]
+    report = lake.read_report("imported_files").where("series_id IS NULL")
+    assert tuples(report, "object_key", "snapshot_date") == [(key, None) for key in unknown]
+    before = data_files(lake.bronze.path) | data_files(lake.silver.path)
+    import_and_clean()
+    assert data_files(lake.bronze.path) | data_files(lake.silver.path) == before
+    put("bronze/dolar/dolar_2025-01-10.json", "5.1", 3000)
+    assert import_and_clean() == [(0, 5.1, date(2025, 1, 10))]

@@ -14,6 +14,7 @@ from macroseries.plans.gold.quality import (
     failed_checks,
     gold_quality_report,
     publish_facts,
+    raise_failures,
 )
 from tests.awkward import month_starts, weekdays
 from tests.support import LONG_SCHEMA, SERIES_SCHEMA, data_files, frame, local_path, tuples
@@ -96,7 +97,7 @@ def test_a_second_date_in_a_month_fails_a_test_but_stays_published(spark, lake):
 
 def test_a_strict_quality_report_raises(spark, awkward_dir):
     with pytest.raises(DataTestsFailed, match="month_start"):
-        gold_quality_report(spark, awkward_dir, strict=True)
+        gold_quality_report(spark, awkward_dir, on_failure=raise_failures)
 
 
 def test_an_unpublished_fact_is_neither_tested_nor_updated(spark, lake):
@@ -109,8 +110,8 @@ def test_an_unpublished_fact_is_neither_tested_nor_updated(spark, lake):
 def test_the_rows_of_a_month_lie_together_in_order(spark, lake, quotes):
     update_daily_fact(lake, quotes_frame(spark, {(2, date(2022, 6, 1)): 9.0}))
     months = []
-    for name in data_files(lake.daily_fact.path):
-        stored = pq.ParquetFile(local_path(lake.daily_fact.path) / name).read().to_pylist()
+    for name in data_files(lake.daily_fact.folder()):
+        stored = pq.ParquetFile(local_path(lake.daily_fact.folder()) / name).read().to_pylist()
         order = [(row["month"], row["market_id"], row["obs_date"]) for row in stored]
         assert order == sorted(order)
         months += {day.replace(day=1) for *_, day in order}
@@ -120,14 +121,14 @@ def test_the_rows_of_a_month_lie_together_in_order(spark, lake, quotes):
 def test_a_rebuild_drops_vanished_years(spark, lake, quotes):
     recent = {key: value for key, value in quotes.items() if key[1].year > 2022}
     publish_daily_fact(lake, quotes_frame(spark, recent))
-    assert years_of(data_files(lake.daily_fact.path)) == {2023, 2024}
+    assert years_of(data_files(lake.daily_fact.folder())) == {2023, 2024}
 
 
 def test_a_period_report_opens_no_file_of_another_year(lake, quotes):
-    for name in data_files(lake.daily_fact.path):
+    for name in data_files(lake.daily_fact.folder()):
         if not name.startswith("year=2023"):
             # Made-up damage, which would fail any attempt to read the file.
-            (local_path(lake.daily_fact.path) / name).write_bytes(b"damaged")
+            (local_path(lake.daily_fact.folder()) / name).write_bytes(b"damaged")
     report = report_period(lake.daily_fact.read(), date(2023, 3, 6), date(2023, 3, 12))
     assert tuples(report, "market_id", "days") == [(1, 5), (2, 5)]
 
@@ -145,10 +146,10 @@ def test_an_update_equals_a_rebuild_and_spares_other_years(
     spark, lake, quotes, changes, reached_years
 ):
     merged = quotes_frame(spark, {**quotes, **changes})
-    before = data_files(lake.daily_fact.path)
+    before = data_files(lake.daily_fact.folder())
     update_daily_fact(lake, quotes_frame(spark, changes))
-    after, fact = data_files(lake.daily_fact.path), lake.daily_fact.read()
+    after, fact = data_files(lake.daily_fact.folder()), lake.daily_fact.read()
     assert tuples(fact) == tuples(with_daily_measures(merged), *fact.columns)
     assert years_of(before ^ after) == reached_years
     update_daily_fact(lake, merged)
-    assert data_files(lake.daily_fact.path) == after
+    assert data_files(lake.daily_fact.folder()) == after

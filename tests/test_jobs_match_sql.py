@@ -15,6 +15,9 @@ CASES = [
     *[("empty", name) for name in sorted(catalog.jobs())],
 ]
 
+# A dictionary lists the columns of empty tables too.
+ROWS_WITHOUT_DATA = {"publish_gold_catalog": 31}
+
 # Takes the plans that huge inputs would take, in a time zone that has a gap in its clock.
 UNUSUAL_SESSION = {
     HEAVY_KEY_ROWS_SETTING: "70",
@@ -30,7 +33,7 @@ def compare(spark, data_dir, name):
     if catalog.has_sql(name):
         assert_matches_sql(result, name, data_dir)
     else:
-        assert result.collect() == []
+        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.fixture(scope="module")

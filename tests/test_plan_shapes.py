@@ -1,15 +1,19 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
 from macroseries import catalog
 from macroseries.kinds import FX
+from macroseries.operators.skew import BROADCAST_ROWS_SETTING
+from macroseries.plans.bronze.snapshots import decode_registered
 from macroseries.plans.gold.daily import with_daily_measures
 from macroseries.plans.gold.monthly import build_monthly_fact
 from macroseries.sources.inputs import read_series, read_silver
-from tests.support import physical_plan
+from macroseries.sources.lake import BRONZE_SCHEMA
+from tests.support import frame, physical_plan, registry_of, settings, tuples
 
 SHUFFLES = {
     0: ["request_plan"],
@@ -63,3 +67,35 @@ def test_payloads_and_feed_texts_are_parsed_once(spark, sample_dir):
 def test_choosing_the_newest_snapshot_reads_no_payload(spark, sample_dir):
     plan = physical_plan(catalog.jobs()["snapshot_status"](spark, sample_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*payload", plan)) == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 1000])
+def test_payloads_come_only_from_days_with_a_winner_and_move_once(spark, lake, broadcast_rows):
+    last_days = {0: 2, 1: 9, 2: 9, 7: 5}
+    stored = [
+        (f"{series}/{day}", series, date(2025, 1, day), datetime(2025, 1, day), "[]", "kept")
+        for series, last_day in last_days.items()
+        for day in range(1, last_day + 1)
+    ]
+    lake.bronze.overwrite(frame(spark, stored, BRONZE_SCHEMA))
+    limits = {BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        newest = decode_registered(registry_of(spark, "fx", range(4)), lake.bronze.read())
+        plan = newest._jdf.queryExecution().executedPlan().initialPlan()
+        days, exchanges = zip(*payload_scans(plan))
+        assert sum(days) == 2
+        assert max(exchanges) <= 1
+        assert tuples(newest, "series_id", "snapshot_date") == [
+            *((series, date(2025, 1, last_days[series])) for series in range(3)),
+            (3, None),
+        ]
+
+
+def payload_scans(node, above=0):
+    """For each scan of payloads, the days it reads and the exchanges and sorts above it."""
+    above += node.nodeName() in ("Exchange", "BroadcastExchange", "Sort")
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    if not children and "payload" in node.schema().fieldNames():
+        yield node.selectedPartitions().partitionCount(), above
+    for child in children:
+        yield from payload_scans(child, above)

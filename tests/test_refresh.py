@@ -1,17 +1,26 @@
 """The full refresh: repeats, restarts, retries and the command line."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 import pytest
 
 from macroseries import cli
-from macroseries.plans.gold.quality import QUALITY_REPORT, publish_facts
+from macroseries.plans.gold.quality import QUALITY_REPORT
 from macroseries.plans.refresh.drill import rehearse_restarts
-from macroseries.plans.refresh.full import Refresh, recorded_refresh
+from macroseries.plans.refresh.full import STAGES, Refresh, recorded_refresh, republish
 from macroseries.sources.inputs import read_silver
 from macroseries.sources.lake import Lake
+from macroseries.sources.remote import LiveSource
 from macroseries.sources.tables import ParquetTable
-from tests.support import Interrupted, assert_matches_sql, interrupt, tuples
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_published_from_silver,
+    data_files,
+    interrupt,
+    tuples,
+)
 
 
 def layers(lake):
@@ -33,11 +42,11 @@ def test_a_run_stopped_twice_ends_like_an_unbroken_one(spark, awkward_dir, tmp_p
 
 def test_a_second_run_changes_no_layer_even_if_it_is_stopped(awkward_dir, unbroken, monkeypatch):
     before, second = layers(unbroken), recorded_refresh(unbroken, awkward_dir, "second")
-    second.run_through("bronze")
+    second.run_through("extract")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(ParquetTable, "_publish", interrupt)
         second.run()
-    assert not second.is_finished("silver")
+    assert not second.is_finished("clean")
     second.run()
     assert layers(unbroken) == before
 
@@ -83,15 +92,57 @@ def test_the_run_command_writes_a_listed_job(spark, awkward_dir, tmp_path, capsy
     assert_matches_sql(spark.read.parquet(output), "current_fx", awkward_dir)
 
 
-def test_the_merge_and_trim_commands_work_on_a_stored_lake(spark, awkward_dir, tmp_path):
-    lake = Lake(spark, str(tmp_path), start_from=awkward_dir)
+@pytest.fixture
+def built(spark, awkward_dir, tmp_path):
+    """A lake whose staging and facts are published from the stored silver of the inputs."""
+    lake = Lake(spark, str(tmp_path), start_from=awkward_dir, buckets=2)
     lake.silver.store_initial()
-    publish_facts(lake, lake.silver.read())
-    places = ["--inputs", awkward_dir, "--lake", lake.root]
+    republish(lake)
+    return lake
+
+
+def test_the_merge_command_reaches_every_layer(awkward_dir, built):
+    assert cli.main(["merge", "--inputs", awkward_dir, "--lake", built.root]) == 0
+    assert_matches_sql(built.daily_fact.read(), "incremental_daily_fact", awkward_dir)
+    assert_published_from_silver(built)
+
+
+def test_the_trim_command_reaches_every_layer(awkward_dir, built):
+    rows = built.daily_fact.read().count()
+    places = ["--inputs", awkward_dir, "--lake", built.root]
     assert cli.main(["trim", "--as-of", "2025-01-13", *places]) == 0
-    assert_matches_sql(lake.read_report("retention"), "lookback_retention", awkward_dir)
-    assert cli.main(["merge", *places]) == 0
-    assert_matches_sql(lake.daily_fact.read(), "incremental_daily_fact", awkward_dir)
+    assert_matches_sql(built.read_report("retention"), "lookback_retention", awkward_dir)
+    assert built.daily_fact.read().count() < rows
+    assert_published_from_silver(built)
+
+
+def test_single_stages_run_again_without_the_source(awkward_dir, built, monkeypatch):
+    monkeypatch.setattr(LiveSource, "__call__", interrupt)
+    places = ["--inputs", awkward_dir, "--lake", built.root]
+    for _ in range(2):
+        before = data_files(built.root)
+        assert cli.main(["stage", "build", *places]) == 0
+        assert {name.split("/")[0] for name in before ^ data_files(built.root)} == {"gold"}
+        assert cli.main(["stage", "test", *places]) == cli.TESTS_FAILED
+
+
+def test_a_day_resumes_only_a_run_that_is_unfinished(empty_dir, tmp_path, monkeypatch):
+    started = []
+    stages = {name: partial(started.append, name) for name in STAGES}
+    command = ["refresh", "--run-day", "2025-01-13", "--inputs", empty_dir, "--lake", str(tmp_path)]
+    monkeypatch.setattr(Refresh, "stages", lambda self: {**stages, "load": interrupt})
+    with pytest.raises(Interrupted):
+        cli.main(command)
+    monkeypatch.setattr(Refresh, "stages", lambda self: stages)
+    assert cli.main(command) == cli.main(command) == 0
+    assert started == [*STAGES, *STAGES]
+
+
+@pytest.mark.parametrize("job", ["gold_quality_report", "full_refresh"])
+def test_the_run_command_gives_its_rows_and_signals_failed_tests(spark, awkward_dir, tmp_path, job):
+    output = str(tmp_path / "result")
+    assert cli.main(["run", job, "--inputs", awkward_dir, "--output", output]) == cli.TESTS_FAILED
+    assert_matches_sql(spark.read.parquet(output), job, awkward_dir)
 
 
 def test_analyses_read_a_refreshed_lake(spark, unbroken):

@@ -1,20 +1,20 @@
 """Tables, the lake's layout and working storage."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from macroseries.kinds import FX
-from macroseries.sources.lake import Lake
-from macroseries.sources.snapshot_files import read_snapshot_files, write_snapshot_files
+from macroseries.sources.lake import MARKETS_PER_BUCKET, Lake
+from macroseries.sources.snapshot_files import list_files, with_payloads, write_files
 from macroseries.sources.tables import ParquetTable
 from macroseries.sources.workspace import new_run_folder, shared_folder
-from tests.support import SERIES_SCHEMA, Interrupted, data_files, frame, interrupt, tuples
+from tests.support import Interrupted, data_files, frame, interrupt, tuples
 
 SCHEMA = "key bigint, value string, part int"
+FILE_SCHEMA = "object_key string, modified_at timestamp_ntz, payload string"
 FIRST = [(1, "a", 1), (2, "b", 2), (3, "c", 2), (4, "d", 3)]
 
 
@@ -26,28 +26,57 @@ def table(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_its_own_partitions(spark, table):
-    before = data_files(table.path)
+    before = data_files(table.folder())
     table.upsert(frame(spark, [(2, "B", 2), (9, "new", 7)], SCHEMA), ["key"])
     assert tuples(table.read()) == [FIRST[0], (2, "B", 2), *FIRST[2:], (9, "new", 7)]
-    assert {name.split("/")[0] for name in before ^ data_files(table.path)} == {"part=2", "part=7"}
+    rewritten = before ^ data_files(table.folder())
+    assert {name.split("/")[0] for name in rewritten} == {"part=2", "part=7"}
 
 
 def test_a_partition_that_loses_all_its_rows_is_emptied(spark, table):
     table.rewrite(["part=1", "part=2"], lambda stored: stored.where("key = 3"))
     assert tuples(table.read()) == FIRST[2:]
     table.rewrite(["part=2", "part=3"], lambda stored: stored.limit(0))
-    assert tuples(table.read()) == tuples(spark.read.parquet(table.path)) == []
+    assert tuples(table.read()) == tuples(spark.read.parquet(table.folder())) == []
 
 
 def test_a_rewrite_that_stops_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
-    def wipe_one_partition(self, rows):
-        spark.range(0).write.parquet(f"{table.path}/part=2", mode="overwrite")
+    def wipe_one_partition(self, rows, mode):
+        spark.range(0).write.parquet(f"{table.folder()}/part=2", mode="overwrite")
         interrupt()
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(ParquetTable, "_publish", wipe_one_partition)
         table.upsert(frame(spark, [(2, "B", 2)], SCHEMA), ["key"])
-    assert tuples(table.read()) == [FIRST[0], (2, "B", 2), *FIRST[2:]]
+    expected, stopped = [FIRST[0], (2, "B", 2), *FIRST[2:]], data_files(table.path)
+    assert tuples(table.read()) == expected
+    assert data_files(table.path) == stopped
+    table.upsert(frame(spark, FIRST[:1], SCHEMA), ["key"])
+    assert tuples(spark.read.parquet(table.folder())) == expected
+
+
+def test_a_reader_held_across_two_upserts_loses_no_row(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(ParquetTable, "_publish", interrupt)
+        table.upsert(frame(spark, [(1, "A", 1)], SCHEMA), ["key"])
+    later = [(2, "B", 2), (4, "D", 3)]
+
+    class SlowReader(ParquetTable):
+        def _scan(self, root, partitions):
+            while later:
+                table.upsert(frame(spark, [later.pop()], SCHEMA), ["key"])
+            return super()._scan(root, partitions)
+
+    held = SlowReader(spark, table.path, SCHEMA, ["part"]).read()
+    assert tuples(held) == tuples(table.read()) == [(1, "A", 1), (2, "B", 2), FIRST[2], (4, "D", 3)]
+
+
+def test_replacing_rewrites_only_partitions_that_differ(spark, table):
+    before = data_files(table.folder())
+    owners = frame(spark, [(1,), (2,), (4,)], "key bigint")
+    table.replace(owners, frame(spark, [FIRST[0], (2, None, 2)], SCHEMA))
+    assert tuples(table.read()) == [FIRST[0], (2, None, 2), FIRST[2]]
+    assert {name[:6] for name in before & data_files(table.folder())} == {"part=1"}
 
 
 def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
@@ -68,27 +97,33 @@ def test_an_unfinished_first_write_is_not_read(spark, table, monkeypatch):
 def test_a_lake_keeps_its_number_of_buckets(spark, lake):
     assert lake.buckets == Lake(spark, lake.root).buckets == 4
     with pytest.raises(ValueError, match="already has 4 buckets"):
-        Lake(spark, lake.root, buckets=5).with_bucket(spark.range(1).toDF("market_id"))
+        Lake(spark, lake.root, buckets=5).bucket()
 
 
-def test_staging_is_replaced_whole_and_found_again_by_a_new_catalog(spark, lake):
-    quotes = [(market, date(2024, 1, 2), 5.0) for market in range(3)]
-    assert lake.staging.load(FX, frame(spark, quotes, SERIES_SCHEMA)) == 3
-    assert lake.staging.load(FX, frame(spark, quotes[2:], SERIES_SCHEMA)) == 1
-    name = f"{lake.staging.database}.stg_fx"
-    assert tuples(spark.sql(f"SELECT market_id, obs_date, fx_quote FROM {name}")) == quotes[2:]
-    spark.sql(f"DROP TABLE {name}")
-    assert tuples(lake.staging.read(FX)) == quotes[2:]
+@pytest.mark.parametrize(("markets", "buckets"), [(0, 1), (1, 1), (2.5, 3)])
+def test_the_buckets_follow_the_registry(spark, tmp_path, markets, buckets):
+    registry = spark.range(int(markets * MARKETS_PER_BUCKET)).toDF("market_id")
+    assert Lake(spark, str(tmp_path)).size_for(registry) == buckets
+    assert Lake(spark, str(tmp_path)).buckets == buckets
 
 
 def test_snapshot_files_hold_their_payloads_byte_for_byte(spark, tmp_path):
-    root, schema = tmp_path / "with space", "series_id bigint, snapshot_date date, payload string"
-    monday, tuesday = date(2025, 1, 6), date(2025, 1, 7)
-    first = [(-1, monday, '[\n  {"note": "é"}\n]'), (1, monday, "[]"), (1, tuesday, "{}")]
-    assert write_snapshot_files(frame(spark, first, schema), str(root)) == 3
-    write_snapshot_files(frame(spark, [(1, tuesday, "[1]")], schema), str(root))
-    assert tuples(read_snapshot_files(spark, str(root))) == [*first[:2], (1, tuesday, "[1]")]
-    assert (root / "2025-01-06" / "-1.json").read_bytes() == first[0][2].encode()
+    root, monday, tuesday = tmp_path / "with space", datetime(2025, 1, 6), datetime(2025, 1, 7)
+    indented = '[\n  {"note": "é"}\n]'
+    first = [("_top", monday, ""), ("a/b/c/d.gz", monday, indented), ("z/1", monday, "{}")]
+    assert write_files(frame(spark, first, FILE_SCHEMA), str(root)) == 3
+    rerun = [("z/1", tuesday.replace(microsecond=9), "[1]")]
+    write_files(frame(spark, rerun, FILE_SCHEMA), str(root))
+    found = with_payloads(list_files(spark, str(root)), str(root))
+    assert tuples(found) == [*first[:2], ("z/1", tuesday, "[1]")]
+    assert (root / first[1][0]).read_bytes() == first[1][2].encode()
+
+
+def test_no_file_is_written_outside_its_tree(spark, tmp_path):
+    escaping = frame(spark, [("../outside", datetime(2025, 1, 6), "[]")], FILE_SCHEMA)
+    with pytest.raises(Exception, match="no plain path"):
+        write_files(escaping, str(tmp_path / "tree"))
+    assert not (tmp_path / "outside").exists()
 
 
 def test_runs_work_in_the_folder_that_the_session_names(spark):

@@ -1,16 +1,15 @@
 """The streaming jobs under disorder, repeated batches and stops."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from macroseries import cli
-from macroseries.kinds import FX
-from macroseries.plans.gold.daily import with_daily_measures
-from macroseries.plans.gold.monthly import build_monthly_fact
-from macroseries.sources.inputs import of_kind
+from macroseries.plans.refresh.full import republish
+from macroseries.plans.silver.cleaning import clean
+from macroseries.plans.silver.retention import trim_to_lookback
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
 from macroseries.streaming.feed import CleanFeed, FeedHealth, MonthlyTotals
@@ -21,10 +20,12 @@ from tests import awkward
 from tests.support import (
     Interrupted,
     assert_matches_sql,
+    assert_published_from_silver,
     data_files,
     frame,
     interrupt,
     registry_of,
+    store_snapshots,
     tuples,
 )
 
@@ -52,6 +53,13 @@ def ticks(spark, *quotes):
     return frame(spark, rows, "fx_ticks")
 
 
+def snapshots(spark, day, bodies):
+    """Snapshots of a day of January 2025, from their payloads by series."""
+    modified = datetime(2025, 1, day)
+    rows = [(f"{n}/{day}", n, modified.date(), modified, body) for n, body in bodies.items()]
+    return frame(spark, rows, "bronze_snapshots")
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_disorder_stops_and_repeats_do_not_show(spark, awkward_dir, tmp_path, monkeypatch, name):
     job = STREAMS[name].from_inputs(Lake(spark, str(tmp_path), awkward_dir), awkward_dir)
@@ -90,25 +98,18 @@ def test_the_facts_follow_silver_and_an_idle_run_writes_nothing(spark, awkward_d
     for batch in shuffled_batches(spark, job.source, count=2):
         batch.write.mode("append").parquet(inbox)
         follow(job, inbox).awaitTermination()
-    silver, daily, monthly = lake.silver.read(), lake.daily_fact.read(), lake.monthly_fact.read()
-    assert tuples(daily) == tuples(with_daily_measures(of_kind(silver, FX)), *daily.columns)
-    assert tuples(monthly) == tuples(build_monthly_fact(silver), *monthly.columns)
+    assert_published_from_silver(lake)
     before = data_files(lake.root)
     follow(job, inbox).awaitTermination()
     assert data_files(lake.root) == before
 
 
 def test_a_snapshot_touches_only_its_series_and_can_empty_it(spark, lake):
-    def snapshots(day, bodies):
-        modified = datetime(2025, 1, day)
-        rows = [(f"{n}/{day}", n, modified.date(), modified, body) for n, body in bodies.items()]
-        return frame(spark, rows, "bronze_snapshots")
-
     job = SnapshotRefresh(lake, registry_of(spark, "fx", range(8)))
-    job.apply(snapshots(6, {n: awkward.payload((f"1/6/201{n}", "5")) for n in range(8)}), 0)
+    job.apply(snapshots(spark, 6, {n: awkward.payload((f"1/6/201{n}", "5")) for n in range(8)}), 0)
     silver_before, fact_before = data_files(lake.silver.path), data_files(lake.daily_fact.path)
     # A made-up snapshot whose only value is unreadable.
-    job.apply(snapshots(7, {3: awkward.payload(("1/6/2013", "5,0"))}), 1)
+    job.apply(snapshots(spark, 7, {3: awkward.payload(("1/6/2013", "5,0"))}), 1)
     remaining = [(n,) for n in range(8) if n != 3]
     for table in (lake.silver, lake.daily_fact, lake.monthly_fact):
         assert tuples(table.read(), "market_id") == remaining
@@ -116,6 +117,39 @@ def test_a_snapshot_touches_only_its_series_and_can_empty_it(spark, lake):
     assert len(fact_before - data_files(lake.daily_fact.path)) == 1
 
 
+def test_the_newest_snapshot_stands_whether_it_was_streamed_or_cleaned(spark, lake):
+    def quoting(value):
+        return {1: awkward.payload(("2/1/2024", value))}
+
+    registry = registry_of(spark, "fx", [1])
+    store_snapshots(lake, quoting("5"))
+    clean(lake, registry)
+    republish(lake)
+    job, before = SnapshotRefresh(lake, registry), data_files(lake.root)
+    job.apply(snapshots(spark, 2, quoting("1")), 0)
+    assert {name.split("/")[0] for name in before ^ data_files(lake.root)} == {"bronze"}
+
+    job.apply(snapshots(spark, 20, quoting("7")), 1)
+    clean(lake, registry)
+    assert tuples(lake.silver.read(), "value", "snapshot_date") == [(7.0, date(2025, 1, 20))]
+    assert_published_from_silver(lake)
+
+
+def test_one_batch_and_two_give_the_same_facts_after_a_trim(spark, tmp_path):
+    registry, facts = registry_of(spark, "fx", range(3)), []
+    old = awkward.payload(("2/1/2020", "4"), ("2/1/2025", "5"))
+    new = awkward.payload(("3/1/2025", "6"))
+    for batches in [[{0: new, 1: new}], [{0: new}, {1: new}]]:
+        lake = Lake(spark, str(tmp_path / str(len(batches))))
+        job = SnapshotRefresh(lake, registry)
+        job.apply(snapshots(spark, 6, dict.fromkeys(range(3), old)), 0)
+        trim_to_lookback(lake, registry, date(2025, 1, 13))
+        for number, bodies in enumerate(batches, 1):
+            job.apply(snapshots(spark, 7, bodies), number)
+        facts.append([tuples(fact.read()) for fact in lake.facts])
+    assert facts[0] == facts[1]
+
+
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, lake, tmp_path):
     job, inbox = DailyRegime(lake), str(tmp_path / "inbox")
     ticks(spark, (600, 5.0)).write.parquet(inbox)
