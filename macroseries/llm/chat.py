@@ -92,9 +92,7 @@ def format_windows(
         placed = windows(some_rows, ["conversation"], ["turn", "role", "text"], lambda _: {})
         return _stretches(placed, budget)
 
-    stretches = per_series(rows, ["conversation"], lay_out)
-    with_system = stretches.join(_system_turns(rows), "conversation", "left")
-    return _cut_windows(with_system, budget)
+    return _cut_windows(per_series(rows, ["conversation"], lay_out), budget)
 
 
 def parse_turns(text: ColumnOrName) -> Column:
@@ -114,30 +112,25 @@ def _rendered() -> Column:
     return F.concat(_header(), escape(F.col("text")), F.lit(TURN_END))
 
 
-def _system_turns(rows: DataFrame) -> DataFrame:
-    """The rendered `system` turn and `system_tokens` of each conversation that opens with one."""
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    opening = F.min(F.struct("turn", "role", system_text, "tokens")).alias("opening")
-    openings = rows.groupBy("conversation").agg(opening).select("conversation", "opening.*")
-    return openings.where(F.col("role") == "system").select(
-        "conversation", _rendered().alias("system"), F.col("tokens").alias("system_tokens")
-    )
-
-
 def _stretches(placed: DataFrame, budget: WindowBudget) -> DataFrame:
-    """One row per `max_turns` turns, led by their history, with prefix sums of tokens and text."""
+    """One row per `max_turns` turns, with prefix sums of their tokens and characters.
+
+    Each stretch is lent the system turn and the history before it, so it needs no other row.
+    """
     position = F.col("position")
     is_system = (position == 0) & (F.col("role") == "system")
-    homes = (F.floor((position + ahead) / budget.max_turns) for ahead in (0, budget.history_turns))
+    shown_until = F.when(is_system, F.col("series_rows")).otherwise(position + budget.history_turns)
+    reach = [position, F.least(shown_until, F.col("series_rows") - 1)]
     lent = placed.select(
         "conversation",
         "position",
         is_system.alias("is_system"),
+        F.when(is_system, F.struct(_rendered().alias("text"), "tokens")).alias("system"),
         # The system turn is put in front of every window later, and takes no room of its own here.
         F.when(is_system, "").otherwise(_rendered()).alias("rendered"),
         F.when(is_system, 0).otherwise(F.col("tokens")).alias("tokens"),
         F.when(F.col("role") == "assistant", F.length(_header())).alias("target_at"),
-        F.explode(F.sequence(*homes)).alias("stretch"),
+        F.explode(F.sequence(*(F.floor(n / budget.max_turns) for n in reach))).alias("stretch"),
     )
     so_far = Window.partitionBy("conversation", "stretch").orderBy("position")
     summed = lent.withColumns(
@@ -151,15 +144,14 @@ def _stretches(placed: DataFrame, budget: WindowBudget) -> DataFrame:
         (F.col("tokens_to") - F.col("tokens")).alias("tokens_from"),
         (F.col("chars_to") - F.length("rendered")).alias("chars_from"),
     )
-    grouped = summed.groupBy("conversation", "stretch").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.max("position").alias("last")
+    return summed.groupBy("conversation", "stretch").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.max("system").alias("system")
     )
-    return grouped.where(F.col("last") >= F.col("stretch") * budget.max_turns)
 
 
 def _cut_windows(stretches: DataFrame, budget: WindowBudget) -> DataFrame:
-    turns, system = F.col("turns"), F.coalesce("system", F.lit(""))
-    system_tokens = F.coalesce("system_tokens", F.lit(0))
+    turns, system = F.col("turns"), F.coalesce("system.text", F.lit(""))
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
     room = budget.tokens - system_tokens
 
     def open_window(turn: Column) -> Column:

@@ -64,7 +64,8 @@ def test_windows_equal_those_filled_turn_by_turn(spark, budget, session):
     draw, rows, expected = random.Random(0), [], []
     for conv_id, count in enumerate([1, 1, 2, 2, 3, 4, 5, 9, 14, 20, 300]):
         roles = ["system"] * (conv_id % 2) + draw.choices(["user", "assistant", "system"], k=count)
-        turns = [(role, "é😀x"[: n % 3] + "y" * draw.choice([0, 3, 9, 20, 70])) for n, role in enumerate(roles[:count])]
+        texts = ["é😀x"[: n % 3] + "y" * draw.choice([0, 3, 9, 20, 70]) for n in range(count)]
+        turns = list(zip(roles[:count], texts, strict=True))
         rows += [(conv_id, 3 * n - 5, *turn) for n, turn in enumerate(turns)]
         expected += plain_windows(conv_id, turns, budget)
     draw.shuffle(rows)
@@ -74,9 +75,9 @@ def test_windows_equal_those_filled_turn_by_turn(spark, budget, session):
 
 
 def test_a_later_window_repeats_system_and_history_but_not_their_loss(spark):
-    said = [("system", "S"), ("user", "Q1"), ("assistant", "A1"), ("user", "Q2"), ("assistant", "A2")]
+    said = zip(["system", *["user", "assistant"] * 2], ["S", "Q1", "A1", "Q2", "A2"], strict=True)
     turns = frame(spark, [(1, n, *turn) for n, turn in enumerate(said)], SCHEMA)
-    windows = format_windows(turns, WindowBudget(20, 2, 10), F.lit(1)).orderBy("first_turn").collect()
+    windows = format_windows(turns, WindowBudget(20, 2, 10), F.lit(1)).sort("first_turn").collect()
     assert [window.text for window in windows] == [
         "<s>system<sep>S</s><s>user<sep>Q1</s><s>assistant<sep>A1</s><s>user<sep>Q2</s>",
         "<s>system<sep>S</s><s>assistant<sep>A1</s><s>user<sep>Q2</s><s>assistant<sep>A2</s>",
@@ -89,7 +90,8 @@ def test_escaping_removes_every_control_string_and_is_reversible(spark):
     parts = [*CONTROL_STRINGS, "\\", "<", ">", "s", "/", "[", "$1", "\n", "😀"]
     texts = [("".join(draw.choices(parts, k=draw.randrange(7))),) for _ in range(2000)]
     escaped = escape(F.col("text"))
-    for text, safe, back in frame(spark, texts, "text string").select("text", escaped, unescape(escaped)).collect():
+    rows = frame(spark, texts, "text string").select("text", escaped, unescape(escaped))
+    for text, safe, back in rows.collect():
         assert back == text
         assert not any(control in safe for control in CONTROL_STRINGS)
 
@@ -101,7 +103,8 @@ def test_odd_rows_are_read_back_unchanged(spark):
     rows += [(None, 1, "user", "a"), (None, 1, None, "z"), (None, 2, "<sep>", "odd role")]
     turns = with_clutter(frame(spark, rows, SCHEMA), "position", "tokens", "conversation", "turns")
     found = {1: [], None: []}
-    for window in format_windows(turns).withColumn("turns", parse_turns("text")).sort("first_turn").collect():
+    windows = format_windows(turns).withColumn("turns", parse_turns("text"))
+    for window in windows.sort("first_turn").collect():
         found[window.conv_id] += map(tuple, window.turns[window.n_repeated :])
     assert found[1] == [("assistant", text or "") for text in texts]
     users = [("user", text) for text in "aab"]
