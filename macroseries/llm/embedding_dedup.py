@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from macroseries.llm.links import unite, with_components
 from macroseries.llm.scratch import Scratch
+from macroseries.llm.unit_vectors import Crowds, as_matrix, by_length, unit_vectors
 from macroseries.operators.skew import lookup_join
 
 _PROJECTIONS = 32
 # Half a window, in distances of a pair at the threshold. It separates near from far pairs best.
 _WINDOW_RADII = 1.75
+# The vectors in which crowds are looked for. One that is missed costs time, and loses no link.
+_CROWD_SAMPLE = 3000
 
 
 @dataclass(frozen=True)
@@ -104,11 +107,15 @@ def group_near_vectors(
     classes = scratch.store("classes", classes)
 
     calibration = Calibration.for_recall(threshold, recall, classes.count() / cell_size, seed)
-    found = _tiles(classes, calibration, cell_size).groupBy("round", "cell", "low", "high")
-    found = found.applyInArrow(
+    sample = classes.orderBy("digest").limit(_CROWD_SAMPLE).select("embedding").toArrow()
+    crowds = Crowds.in_sample(sample["embedding"].combine_chunks(), threshold)
+    placed = scratch.store("placed", _place(classes, calibration, crowds))
+    tiles = _tiles(placed, cell_size).groupBy("round", "cell", "low", "high")
+    found = tiles.applyInArrow(
         lambda tile: _link_tile(tile, calibration), "id long, root long, n_links long"
     )
-    found = scratch.store("found", found)
+    found = scratch.store("found", found.union(_link_crowds(placed)))
+    scratch.drop("placed")
 
     own_copies = classes.where(F.col("copies") > 1).select("id", F.col("copies") - 1)
     counts = found.select("id", "n_links").union(own_copies)
@@ -129,41 +136,56 @@ def _is_usable(embedding: str) -> Column:
     return finite & F.exists(embedding, lambda value: value != 0)
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _place(classes: DataFrame, calibration: Calibration, crowds: Crowds) -> DataFrame:
+    """Add each vector's `cells`, one per round, and its `crowd`."""
 
+    @F.arrow_udf("cells array<long>, crowd int")
+    def place(embeddings: pa.Array) -> pa.Array:
+        cells = np.empty((len(embeddings), calibration.rounds), np.int64)
+        crowd = np.empty(len(embeddings), np.int32)
+        for rows, vectors in by_length(embeddings):
+            cells[rows], crowd[rows] = calibration.cells(vectors), crowds.of(vectors)
+        columns = [pa.array(list(cells), pa.list_(pa.int64())), pa.array(crowd)]
+        return pa.StructArray.from_arrays(columns, ["cells", "crowd"])
 
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = _matrix(embeddings).astype(np.float64)
-    vectors /= np.abs(vectors).max(1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    placed = classes.withColumn("place", place("embedding"))
+    return placed.select("id", "copies", "embedding", "place.*")
 
 
-def _tiles(classes: DataFrame, calibration: Calibration, cell_size: int) -> DataFrame:
+def _link_crowds(placed: DataFrame) -> DataFrame:
+    """Each member's links to the other vectors of its crowd, in the form of `_link_tile`."""
+    members = placed.where(F.col("crowd") >= 0)
+    crowds = members.groupBy("crowd").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
+    others = (F.col("size") - F.col("copies")).alias("n_links")
+    return lookup_join(members, crowds, ["crowd"]).select("id", "root", others)
+
+
+def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
     """Each distinct vector in its cell of every round.
 
-    A crowded cell is dealt into parts, and a tile holds two of them, `low` and `high`, so that no
-    task outgrows its memory even if most vectors are near copies of one.
+    An overfull cell is dealt into parts, and a tile holds two of them, `low` and `high`. The cell's
+    largest crowd gets parts of its own that never meet each other, so the tiles grow only in
+    proportion to it.
     """
-
-    @F.arrow_udf("array<long>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        lengths = embeddings.value_lengths().to_numpy()
-        codes = np.empty((len(embeddings), calibration.rounds), np.int64)
-        for length in np.unique(lengths):
-            alike = lengths == length
-            codes[alike] = calibration.cells(_unit_vectors(embeddings.filter(alike)))
-        return pa.array(list(codes), pa.list_(pa.int64()))
-
-    placed = classes.select("id", "copies", "embedding", cells("embedding").alias("cells"))
-    members = placed.select("*", F.posexplode_outer("cells").alias("round", "cell"))
-    crowded = members.groupBy("round", "cell").count().where(F.col("count") > 2 * cell_size)
-    splits = crowded.select("round", "cell", F.ceil(F.col("count") / cell_size).alias("parts"))
-    dealt = lookup_join(members, splits, ["round", "cell"], "left").fillna(1, "parts")
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    ends = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return paired.withColumns(ends)
+    cell = ["round", "cell"]
+    members = placed.select("*", F.posexplode("cells").alias(*cell))
+    crowd_size = F.when(F.col("crowd") >= 0, F.col("count"))
+    largest = F.zeroifnull(F.max(crowd_size))
+    sizes = members.groupBy(*cell, "crowd").count().groupBy(cell)
+    splits = sizes.agg(
+        F.sum("count").alias("size"),
+        F.max(F.when(F.col("crowd") >= 0, F.struct("count", "crowd")))["crowd"].alias("largest"),
+        F.ceil((F.sum("count") - largest) / cell_size).alias("mixed_parts"),
+        F.ceil(largest / cell_size).alias("crowd_parts"),
+    )
+    dealt = lookup_join(members, splits.where(F.col("size") > 2 * cell_size), cell, "left")
+    mixed, own = F.coalesce("mixed_parts", F.lit(1)), F.zeroifnull("crowd_parts")
+    in_largest, lot = F.col("crowd") == F.col("largest"), F.xxhash64("id")
+    part = F.when(in_largest, mixed + F.pmod(lot, own)).otherwise(F.pmod(lot, mixed))
+    partners = F.when(in_largest, mixed).otherwise(mixed + own)
+    other = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
+    ends = {"part": part, "low": F.least(part, "other"), "high": F.greatest(part, "other")}
+    return dealt.withColumn("other", other).withColumns(ends).select(*members.columns, *ends)
 
 
 def count_collisions(queries: np.ndarray, others: np.ndarray, half_window: float) -> np.ndarray:
@@ -182,15 +204,17 @@ def count_collisions(queries: np.ndarray, others: np.ndarray, half_window: float
 def _link_tile(tile: pa.Table, calibration: Calibration) -> pa.Table:
     """Each linked vector's number of links in this tile, and the least id they connect it to."""
     tile = tile.sort_by("id").combine_chunks().to_batches()[0]
-    ids, copies, parts = (tile[name].to_numpy() for name in ["id", "copies", "part"])
+    ids, copies, parts, crowd = (tile[n].to_numpy() for n in ["id", "copies", "part", "crowd"])
     this_round, low, high = (tile[name][0].as_py() for name in ["round", "low", "high"])
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
 
-    # A pair belongs to the first round in which it shares a cell, so it is counted just once.
-    pairs = left[:, None] < right if low == high else np.ones((len(left), len(right)), bool)
-    for cell in _matrix(tile["cells"]).T[:this_round]:
+    # A pair is counted once: by its crowd, or else in the first round in which it shares a cell.
+    pairs = (crowd[left, None] != crowd[right]) | (crowd[right] < 0)
+    if low == high:
+        pairs &= left[:, None] < right
+    for cell in as_matrix(tile["cells"]).T[:this_round]:
         pairs &= cell[left, None] != cell[right]
-    vectors = _unit_vectors(tile["embedding"])
+    vectors = unit_vectors(tile["embedding"])
     places = calibration.project(vectors)
     collisions = count_collisions(places[:, left], places[:, right], calibration.half_window)
     pairs &= collisions >= calibration.min_collisions

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from macroseries.llm.embedding_dedup import Calibration, count_collisions, group_near_vectors
 from macroseries.llm.queries import embedding_groups
@@ -52,7 +53,9 @@ def test_copies_chains_and_a_crowd_of_near_copies(spark, cell_size, session):
     for _ in range(6):
         chain.append(at_cosine(chain[-1], 0.96, draw))
     crowd = at_cosine(spread[[1] * 120], 0.975, draw)
-    everything = np.vstack([spread, *chain, crowd, crowd[[0] * 40], 3 * spread[2:5]])
+    tight = [at_cosine(centre[[0] * 90], 0.996, draw) for centre in (spread[1:], crowd, chain[3])]
+    copies = [crowd[[0] * 40], tight[0][:5], 3 * spread[2:5]]
+    everything = np.vstack([spread, *chain, crowd, *tight, *copies])
     rows = list(enumerate(draw.permutation(everything).tolist(), -9))
     with settings(spark, session):
         found = group_near_vectors(vectors_of(spark, rows), recall=1 - 1e-7, cell_size=cell_size)
@@ -71,10 +74,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, recall, l
     assert len(linked) >= least * 1000
 
 
+def test_a_crowd_far_too_large_to_compare_is_counted_exactly(spark):
+    # Comparing these would take some twenty billion pairs.
+    jitter = [F.lit(1.0), *(F.rand(seed) / 20 for seed in range(7))]
+    crowd = spark.range(200_000).select(F.col("id").alias("vec_id"), F.array(jitter))
+    rows = vectors_of(spark, [(-1, [-1.0] * 8)]).union(crowd)
+    found = group_near_vectors(rows).groupBy("n_links", "component_id").count()
+    assert row_tuples(found) == [(0, -1, 1), (199_999, 0, 200_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (None, [1.0, 1.0])]
-    rows += [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, None), (2, [1e300, 1e300]), (3, [1e-300, 1e-300])]
+    rows += [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, None), (2, [1e300] * 2), (3, [1e-300] * 2)]
     rows += [(4, [1.0, 1.0, 0.0]), (5, [1.0, 1.0]), (5, [-1.0, 1.0])]
     found = group_near_vectors(with_clutter(vectors_of(spark, rows), "id", "kept", "digest"))
     alone = [(n, 0, n, True) for n in [4, 5, *range(10, 22), None]]
