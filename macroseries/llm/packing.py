@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,8 +109,9 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        next_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
+        sequences = 0
         for pool in _pools(batches, pool_bytes):
+            first_sequence = (pool["task"][0].as_py() << _SEQUENCE_BITS_PER_TASK) + sequences
             ids = encoder.encode(pool["text"])
             lengths = ids.value_lengths().to_numpy().astype(np.int64) + 1
             plan = np.array(list(balance(lengths.tolist(), capacity, cost)))
@@ -124,18 +124,19 @@ def pack_documents(
                         "start": start,
                         "length": length,
                         "doc_tokens": lengths[document],
-                        "sequence_id": next_sequence + sequence,
+                        "sequence_id": first_sequence + sequence,
                         "offset": offset,
                         "cost": cost(length.astype(float)),
                         "ids": [_piece_bytes(ids[d], s, n, end_id) for d, s, n in pieces],
                     }
                 )
-            next_sequence += math.ceil(lengths.sum() / capacity)
+            sequences += math.ceil(lengths.sum() / capacity)
 
     # A tenth of slack lets nearly every task get by with a single pool.
     tasks = count_blocks(docs, math.ceil(0.9 * pool_bytes))
     texts = docs.select(document_id(), text_bytes().alias("text"))
-    dealt = texts.repartition(tasks, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("task", F.pmod(F.hash("doc_id", "text"), F.lit(tasks)))
+    dealt = texts.repartitionById(tasks, "task").sortWithinPartitions("doc_id", "text")
     return dealt.mapInArrow(pack, _PIECE_SCHEMA)
 
 

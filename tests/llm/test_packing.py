@@ -84,8 +84,9 @@ def test_odd_rows_in_many_pools_whatever_the_partitioning(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 50_000)]), (None, "no id"), (4, "one"), (4, "other")]
     rows += [(100 + n, prose(n, 300)) for n in range(200)]
     docs = with_clutter(documents(spark, rows), "ids", "start", "length")
-    packings = [pack_documents(d, PATH, 100, 7, pool_bytes=90_000) for d in (docs, docs.coalesce(1))]
-    assert row_tuples(packings[0]) == row_tuples(packings[1])
+    layouts = [docs, docs.coalesce(1)]
+    packings = [pack_documents(each, PATH, 100, end_id=7, pool_bytes=90_000) for each in layouts]
+    assert row_tuples(packings[0]) == row_tuples(packings[1].coalesce(1))
     pieces = packings[0].collect()
     found = [
         (str(piece.doc_id), at, token)
