@@ -37,8 +37,9 @@ def test_a_sketch_holds_every_hash_below_the_threshold(spark):
 def test_a_passage_is_found_in_a_text_of_a_hundred_times_its_size(spark):
     passage, stranger = prose(1, 2000), prose(2, 2000)
     book = f"{prose(3, 100_000)} {passage} {prose(4, 100_000)}"
-    pairs = sketched_pairs(spark, [(part, book) for part in [passage, passage + stranger, stranger]])
-    whole, half, none = pairs.select(containment("left", "right"), resemblance("left", "right")).collect()
+    pairs = sketched_pairs(spark, [(passage, book), (passage + stranger, book), (stranger, book)])
+    estimates = pairs.select(containment("left", "right"), resemblance("left", "right"))
+    whole, half, none = estimates.collect()
     assert tuple(whole) == (1.0, pytest.approx(0.01, abs=0.003))
     assert half[0] == pytest.approx(0.5, abs=0.07)
     assert none[0] < 0.01

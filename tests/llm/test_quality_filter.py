@@ -36,7 +36,8 @@ class TextbookModel:
     def chance(self, gram):
         if not gram:
             return 1 / 255
-        lower, seen, discount = self.chance(gram[1:]), self.after[gram[:-1]], self.discounts[len(gram)]
+        lower, seen = self.chance(gram[1:]), self.after[gram[:-1]]
+        discount = self.discounts[len(gram)]
         if not seen:
             return lower
         count, reserved = seen.get(gram[-1], 0), sum(discount[min(c, 3)] for c in seen.values())
@@ -44,7 +45,8 @@ class TextbookModel:
 
     def perplexity(self, text):
         grams = Counter(self.grams(text))
-        return math.exp(-sum(n * math.log(self.chance(g)) for g, n in grams.items()) / grams.total())
+        logs = (count * math.log(self.chance(gram)) for gram, count in grams.items())
+        return math.exp(-sum(logs) / grams.total())
 
 
 def test_discounts_follow_the_counts_of_counts():

@@ -72,7 +72,8 @@ def test_the_sample_is_cut_as_by_comparing_all_strings(spark, sample_dir):
 def test_batches_and_crowded_heads_do_not_change_the_result(spark, width, batches, session):
     rows = patchwork(batches, 120)
     with settings(spark, session):
-        assert cuts_of(cut_repeats(documents(spark, rows), width, batches)) == plain_cuts(rows, width)
+        result = cut_repeats(documents(spark, rows), width, batches)
+        assert cuts_of(result) == plain_cuts(rows, width)
 
 
 def test_odd_rows(spark):
@@ -94,7 +95,8 @@ def test_an_empty_table(spark):
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     shared = "s" * 49
     rows = [("é" + shared + "é", 1), ("A" + shared + "èB", 2), (shared + "é", 3), (None, 4)]
-    docs = frame(spark, [(*row, 0, "x") for row in rows], "text string, doc_id int, n_chars bigint, kept string")
+    schema = "text string, doc_id int, n_chars bigint, kept string"
+    docs = frame(spark, [(*row, 0, "x") for row in rows], schema)
     result = remove_repeats(docs)
     assert result.dtypes == docs.dtypes
     assert row_tuples(result) == [("", 4, 0, "x"), ("AB", 2, 2, "x"), (rows[0][0], 1, 51, "x")]

@@ -58,8 +58,9 @@ def edited_copies(count):
 
 
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
-    found = [(n, int(digits, 16), root) for n, digits, root in simhash_groups(spark, sample_dir).collect()]
-    assert in_order(found) == plain_groups(sample_rows(sample_dir, "documents", "doc_id", "text"), 2)
+    groups = simhash_groups(spark, sample_dir).collect()
+    found = in_order((doc_id, int(digits, 16), root) for doc_id, digits, root in groups)
+    assert found == plain_groups(sample_rows(sample_dir, "documents", "doc_id", "text"), 2)
 
 
 @pytest.mark.parametrize(("distance", "session"), [(0, {}), (2, AS_IF_HUGE), (3, {})])
@@ -79,7 +80,8 @@ def test_odd_rows(spark):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c"), (1, "A  b c"), (1, "A  b c"), (2, "d"), (4, None), (5, ""), (None, "d")]
-    docs = with_clutter(documents(spark, rows), "dropped", "row").select("row", "text", "doc_id", "dropped")
+    docs = with_clutter(documents(spark, rows), "dropped", "row")
+    docs = docs.select(docs.columns[::-1])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert row_tuples(kept, "doc_id", "text") == [(1, "A  b c"), (2, "d"), (4, None), (None, "d")]
@@ -94,7 +96,11 @@ def test_shingles_hash_as_in_sql(spark):
     assert hashes.view(np.int64)[0] == spark.range(1).select(F.xxhash64(F.lit("tö b c"))).first()[0]
 
 
-@given(st.sets(st.integers(-64, 255), min_size=1), st.lists(st.integers(-64, 255)), st.integers(0, 4))
+@given(
+    values=st.sets(st.integers(-64, 255), min_size=1),
+    probes=st.lists(st.integers(-64, 255)),
+    radius=st.integers(0, 4),
+)
 def test_a_tree_finds_exactly_the_values_within_the_radius(values, probes, radius):
     nodes, asked = np.array(list(values), np.int64), np.array(probes, np.int64)
     batches = bk_tree.search(nodes, bk_tree.build(nodes), asked, radius)

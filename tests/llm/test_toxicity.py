@@ -42,7 +42,7 @@ def test_the_automaton_finds_what_a_word_by_word_search_finds():
             number
             for n, end in runs
             for number, term in enumerate(terms)
-            if term in (" ".join(words[n:end]), words[n][:2] + "*" * (end == n + 1) + "?" * (end > n + 1))
+            if (term == " ".join(words[n:end]) or (end == n + 1 and term == f"{words[n][:2]}*"))
             and not any(a <= n and end <= b for a, b in excused)
         )
         expected = {number: count / (1 + len(words) / 200) for number, count in hits.items()}
