@@ -65,16 +65,19 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of `keys`, a table of one column with distinct values.
+    """The rows that match a row of `keys` in all of its columns.
 
-    A few keys become a filter, which lets the scan skip folders and row groups, or with no key
-    everything. More are joined.
+    A few keys also become filters, which let the scan skip folders and row groups, or with no key
+    everything.
     """
-    (key,) = keys.columns
-    listed = [row[0] for row in keys.limit(_MAX_LISTED_KEYS + 1).collect()]
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin(listed))
-    return rows.join(broadcast_if_small(keys), key, "semi").select(rows.columns)
+    listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > _MAX_LISTED_KEYS:
+        return rows.join(broadcast_if_small(keys), keys.columns, "semi").select(rows.columns)
+    for name in keys.columns:
+        rows = rows.where(F.col(name).isin({key[name] for key in listed}))
+    if len(keys.columns) == 1:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi").select(rows.columns)
 
 
 def lookup_join(

@@ -1,7 +1,7 @@
 """Drills that rehearse stops and failed writes on the storage that a real run will use.
 
-Each drill works in a lake of its own. Every start and every reader builds its objects afresh, as a
-new process would, so all that it knows comes from storage.
+Each drill works in a lake of its own. Every start builds its objects afresh, as a new process
+would, so all that it knows of the earlier starts comes from storage.
 """
 
 from contextlib import suppress
@@ -18,6 +18,7 @@ from macroseries.operators.evaluation import side_by_side
 from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY
 from macroseries.plans.gold.daily import with_daily_measures
 from macroseries.plans.gold.monthly import build_monthly_fact
+from macroseries.plans.gold.quality import FailureHandler, failed_checks, log_failures
 from macroseries.plans.refresh.full import Refresh, recorded_refresh, republish
 from macroseries.plans.silver.loading import staged_rows
 from macroseries.plans.silver.retention import trim_to_lookback
@@ -86,10 +87,14 @@ def rehearse_reload(table: ParquetTable, rows: DataFrame, day: str, measure: str
     return failed.union(look("reloaded"))
 
 
-def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_after_stop(
+    spark: SparkSession, data_dir: str, on_failure: FailureHandler = log_failures
+) -> DataFrame:
     """Stop a full refresh twice, resume it each time, and return the published daily fact."""
-    root = new_run_folder(spark, "refresh_after_stop")
-    return rehearse_restarts(spark, data_dir, root).daily_fact.read()
+    lake = rehearse_restarts(spark, data_dir, new_run_folder(spark, "refresh_after_stop"))
+    if failures := failed_checks(lake):
+        on_failure(failures)
+    return lake.daily_fact.read()
 
 
 def reload_without_outage(

@@ -19,7 +19,7 @@ from macroseries.sources.inputs import (
     read_silver,
     read_table,
 )
-from macroseries.sources.sql_names import SqlName
+from macroseries.sources.sql_names import Database, SqlName
 from macroseries.sources.staging import Staging
 from macroseries.sources.tables import ParquetTable
 from macroseries.sources.workspace import new_run_folder
@@ -60,7 +60,8 @@ class Lake:
         self.root = files.qualified(spark, root)
         self._start_from = start_from
         self._wanted_buckets = buckets
-        self.database = database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        database = database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = Database(database, f"{self.root}/database")
         self.staging = Staging(spark, f"{self.root}/staging", self.database)
 
     @classmethod

@@ -2,11 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
+class Database(NamedTuple):
+    """A database of the catalog, and the folder that it is given if it has to be created."""
+
+    name: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class SqlName:
     """A table of the session's catalog that points to a folder of the lake.
@@ -16,14 +24,14 @@ class SqlName:
         partition_by: those of them that name folders.
     """
 
-    database: str
+    database: Database
     table: str
     description: str
     columns: Mapping[str, str]
     partition_by: Sequence[str] = ()
 
     def __str__(self) -> str:
-        return f"{self.database}.{self.table}"
+        return f"{self.database.name}.{self.table}"
 
     def point_to(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         """Let the name give the rows in `folder`, in one step. It is declared first if need be."""
@@ -40,7 +48,7 @@ class SqlName:
         session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         session.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": self.database, "folder": f"{names['folder'].rsplit('/', 2)[0]}/database"},
+            self.database._asdict(),
         )
         columns = ", ".join(
             f"{column} {schema[column].dataType.simpleString()} COMMENT :about_{column}"

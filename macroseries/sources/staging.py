@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroseries.kinds import KINDS, SeriesKind
 from macroseries.sources.inputs import stack_kinds, staging_table
-from macroseries.sources.sql_names import SqlName
+from macroseries.sources.sql_names import Database, SqlName
 from macroseries.sources.tables import ParquetTable
 
 
@@ -16,7 +16,7 @@ class Staging:
 
     spark: SparkSession
     path: str
-    database: str
+    database: Database
 
     def table(self, kind: SeriesKind) -> ParquetTable:
         """A kind's table. Its folders are those of silver, and do not show as columns in SQL."""

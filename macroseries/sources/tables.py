@@ -9,14 +9,14 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroseries.operators.skew import broadcast_if_small
+from macroseries.operators.skew import broadcast_if_small, rows_with_keys
 from macroseries.sources import files
 from macroseries.sources.sql_names import SqlName
 from macroseries.sources.workspace import cached
@@ -155,16 +155,19 @@ class ParquetTable:
 
         Only partitions in which the two differ are rewritten. Neither may repeat a row.
         """
-        keys, owners, rows = owners.columns, broadcast_if_small(owners), rows.select(self._columns)
+
+        def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(broadcast_if_small(owners), owners.columns, "anti").unionByName(new)
+
+        rows = rows.select(self._columns)
         if not self._recover():
-            self.overwrite(self.read().join(owners, keys, "left_anti").unionByName(rows))
+            self.overwrite(swap(self.read(), rows))
             return
         with cached(rows):
-            both = self.read().join(owners, keys, "semi").unionByName(rows)
+            both = rows_with_keys(self.read(), owners).union(rows)
             unmatched = both.groupBy(self._columns).count().where(F.col("count") == 1)
             partitions = self.partitions_of(unmatched)
-            new = rows.where(self._lies_in(partitions))
-            self.rewrite(partitions, lambda old: old.join(owners, keys, "anti").unionByName(new))
+            self.rewrite(partitions, partial(swap, new=rows.where(self._lies_in(partitions))))
 
     @cached_property
     def _struct(self) -> StructType:

@@ -69,7 +69,7 @@ def test_readers_get_an_error_after_a_failed_first_write(spark, lake, monkeypatc
 def test_a_new_catalog_is_told_about_a_table_again(spark, lake):
     store_silver(lake, 2024)
     assert reload_staging(lake) == dict.fromkeys((kind.staging_table for kind in KINDS), 1)
-    spark.sql(f"DROP TABLE {lake.database}.stg_fx")
+    spark.sql(f"DROP TABLE {lake.database.name}.stg_fx")
     assert tuples(lake.staging.read(FX)) == [(1, date(2024, 1, 1), 5.0)]
 
 
@@ -78,7 +78,7 @@ def test_descriptions_outlast_a_rebuild(spark, lake):
     for years in [(2022, 2023), ()]:
         store_silver(lake, *years)
         publish_facts(lake, lake.silver.read())
-        dictionaries.append(tuples(describe_table(spark, f"{lake.database}.daily_fx_fact")))
+        dictionaries.append(tuples(describe_table(spark, f"{lake.database.name}.daily_fx_fact")))
     first, second = dictionaries
     assert [row[:6] for row in first] == [row[:6] for row in second]
     assert {row[6] for row in first} == {2}
