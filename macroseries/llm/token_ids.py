@@ -8,9 +8,18 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from macroseries.llm.buffers import byte_view, cut_words, join_lists, offsets_of, text_ranges
+from macroseries.llm.buffers import (
+    binary_array,
+    byte_view,
+    cut_words,
+    join_lists,
+    offsets_of,
+    text_ranges,
+)
 
 _ENCODED_BYTES_AT_ONCE = 1 << 13
+_WORDS_PER_RUN = 256
+_CLOSING_MARKS = "\n.,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -21,19 +30,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def _space_after_word(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow printable ASCII or a two-byte character from U+00C0 on."""
-    after_word = np.zeros(len(data), bool)
-    after_word[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_word & (data == 0x20)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The bytes before which a byte-level tokenizer is sure to start afresh.
+
+    These are closing marks after an ASCII letter, and spaces after printable ASCII or after a
+    two-byte character from U+00C0 on.
+    """
+    ends = np.zeros(len(data), bool)
+    ends[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    ends[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    ends &= data == 0x20
+    lowered = data[:-1] | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    for mark in _CLOSING_MARKS.encode():
+        ends[1:] |= after_letter & (data[1:] == mark)
+    return ends
 
 
 class Encoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level tokenizer never merges a word with the space after it, so its texts are cut
-    there and each distinct word is encoded once. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges a word with the space or mark after it, so its texts
+    are cut there and each distinct word is encoded once. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,8 +64,9 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(t.content.isascii() and " " not in t.content for t in added)
-            and not any(t.lstrip or t.rstrip for t in added)
+            and all(token.content.isascii() for token in added)
+            and not any(set(token.content) & {" ", *_CLOSING_MARKS} for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens], np.int32)
@@ -57,17 +76,21 @@ class Encoder:
         if not self._by_word:
             encodings = (self._ids(text.as_py(), False) for text in texts.cast(pa.large_string()))
             return pa.array(encodings, pa.list_(pa.int32()))
-        words, offsets = cut_words(texts, _space_after_word)
+        words, offsets = cut_words(texts, _word_ends)
         words = words.dictionary_encode()
         return join_lists(self._encode_words(words.dictionary).take(words.indices), offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        words = words.cast(pa.large_string())
-        chunks = text_ranges(words, _ENCODED_BYTES_AT_ONCE)
-        parts = [self._ids(words[chunk].to_pylist(), True) for chunk in chunks]
+        # Neighbours that the tokenizer will part by itself go to it as one run, which is faster.
+        data, word_offsets = byte_view(words)
+        starts_run = ~np.append(_word_ends(data), False)[word_offsets]
+        starts_run[::_WORDS_PER_RUN] = True
+        runs = binary_array(data, word_offsets[starts_run]).cast(pa.large_string())
+        chunks = text_ranges(runs, _ENCODED_BYTES_AT_ONCE)
+        parts = [self._ids(runs[chunk].to_pylist(), True) for chunk in chunks]
         ids = np.concatenate([np.empty(0, np.int32), *parts])
         # Each character of a byte-level token stands for one byte, which shows where words end.
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_view(words)[1])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
         return pa.ListArray.from_arrays(offsets, ids)
 
     def _ids(self, text: str | list[str], is_words: bool) -> np.ndarray:
