@@ -1,5 +1,7 @@
 """The best segmentation of each word into pieces, as a join and a fold."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,50 +13,74 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece `ids` of each `word` to distinct rows. Words must not be empty.
 
     Every substring no longer than the longest piece is joined to the piece table. The matches are
-    the edges of the word's lattice, and Viterbi's recursion folds them into the best path. Words
-    that come partitioned by `word` are not shuffled again.
+    the edges of the word's lattice, and Viterbi's recursion folds them into the best path. A step
+    over one character is always possible and gains nothing, so it needs no edge. Words that come
+    partitioned by `word` are not shuffled again.
     """
     pieces = broadcast_if_small(words.sparkSession.createDataFrame(model.table()))
     longest = max(map(len, model.pieces))
-    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    # Spark groups the edges by sorting them, which costs little if they come in order.
+    ordered = words.sortWithinPartitions(*words.columns)
+    ends = ordered.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
     starts = F.sequence(F.greatest(F.col("end") - longest, F.lit(0)), F.col("end") - 1)
     substrings = ends.withColumn("start", F.explode(starts)).withColumn(
         "piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
     )
-    edges = F.collect_list(F.struct("start", "end", "id", "gains")).alias("edges")
-    # A single character is always an edge; without a piece it is spelt in bytes.
-    is_edge = F.col("id").isNotNull() | (F.col("end") - F.col("start") == 1)
-    matches = substrings.join(pieces, "piece", "left").where(is_edge)
-    lattices = matches.groupBy(*words.columns).agg(edges)
+    # The first character stays in any case, so that a word without edges is not lost.
+    is_edge = F.col("id").isNotNull()
+    matches = substrings.join(pieces, "piece", "left").where(is_edge | (F.col("end") == 1))
+    edges = F.collect_list(F.when(is_edge, F.struct("start", "end", "id", "gains")))
+    lattices = matches.groupBy(*words.columns).agg(edges.alias("edges"))
     return lattices.withColumn("ids", _best_path(F.col("edges"), model)).drop("edges")
 
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + model.first_byte_id)
+def _best_path(edges: Column, model: PieceModel) -> Column:
+    """The ids on the best path. Each position keeps its best score, and the last edge of that."""
 
+    def step(score: Column, start: Column, end: Column, piece_id: Column) -> Column:
+        fields = {"score": score, "start": start, "end": end, "id": piece_id}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    def extend(path: Column, edge: Column) -> Column:
+    def extend(score: Column, edge: Column) -> Column:
         if model.is_bpe:
             gains = F.transform(edge.gains, lambda gain: gain - edge.start)
-            score = F.sort_array(F.concat(path.score, gains), asc=False)
+            raised = F.sort_array(F.flatten(F.array(score, gains)), asc=False)
         else:
-            score = F.array(path.score[0] + edge.gains[0])
-        character = F.substring("word", edge.end, 1)
-        ids = F.when(edge.id.isNull(), _byte_ids(character, model)).otherwise(F.array(edge.id))
-        score = F.when(F.size(edge.gains) > 0, score).otherwise(path.score)
-        return F.struct(score.alias("score"), F.concat(path.ids, ids).alias("ids"))
+            raised = F.array(score[0] + edge.gains[0])
+        return step(raised, edge.start, edge.end, edge.id)
 
     def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: edge.end == end)
-        paths = F.transform(arriving, lambda edge: extend(best[edge.start], edge))
-        return F.concat(best, F.array(F.array_max(paths)))
-
-    empty = F.struct(F.array(F.lit(0.0)).alias("score"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length("word")),
-        F.array(empty),
-        advance,
-        lambda best: F.element_at(best, -1).ids,
+        winner = F.aggregate(
+            F.filter(edges, lambda edge: edge.end == end),
+            best[end - 1],
+            lambda leader, edge: F.greatest(leader, extend(best[edge.start].score, edge)),
+        )
+        return F.array_append(best, winner)
+
+    def trace_back(best: Column) -> Column:
+        def earlier(ends: Column, end: Column) -> Column:
+            last = best[ends[0]]
+            is_start = F.when(last.end == ends[0], last.start).otherwise(ends[0] - 1) == end
+            return F.when(is_start, F.array_prepend(ends, end)).otherwise(ends)
+
+        def ids(end: Column) -> Column:
+            alone = _character_ids(F.substring("word", end, 1), model)
+            return F.when(best[end].end == end, F.array(best[end].id)).otherwise(alone)
+
+        length = F.size(best) - 1
+        path = F.aggregate(F.sequence(length, F.lit(1)), F.array(length), earlier)
+        return F.flatten(F.transform(path, ids))
+
+    origin = step(F.array(F.lit(0.0)), *[F.lit(0)] * 3)
+    return F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(origin), advance, trace_back)
+
+
+def _character_ids(character: Column, model: PieceModel) -> Column:
+    """The character's own piece, or else the ids of its bytes."""
+    known = {piece: n for n, piece in enumerate(model.pieces) if len(piece) == 1}
+    ids = F.from_json(F.lit(json.dumps([[n] for n in known.values()])), "array<array<int>>")
+    spelt = F.transform(
+        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
+        lambda digits: F.conv(digits, 16, 10).cast("int") + model.first_byte_id,
     )
+    return F.coalesce(F.get(ids, F.instr(F.lit("".join(known)), character) - 1), spelt)

@@ -12,6 +12,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE_SIGN = "▁"
 MAX_WORD_BYTES = 512
 
+# The log-probability of a character that has to be spelt in bytes: below that of any piece.
+_UNKNOWN_SCORE = -100.0
 _NORMALISATION_PROBE = " Aﬁ  b\t"
 
 
@@ -48,27 +50,28 @@ class PieceModel:
         )
 
     def table(self) -> pa.Table:
-        """Each usable `piece` with its `id` and the `gains` that it adds to a path's score.
+        """Each `piece` of several characters, with its `id` and what it `gains` over them.
 
-        A unigram piece has one gain, its log-probability. A BPE piece has one per merge that
+        A unigram piece has one gain, in log-probability. A BPE piece has one per merge that
         builds it, greater for an earlier merge and then for one further left. BPE is greedy in
         just that order, so its segmentation is the one whose sorted gains compare greatest.
         """
         scores = dict(zip(self.pieces, self.scores, strict=True))
-        priorities = {score: n for n, score in enumerate(sorted(set(scores.values())))}
-        gains = {piece: 2.0 * MAX_WORD_BYTES * priorities[score] for piece, score in scores.items()}
-        all_gains = [
-            _merge_gains(piece, gains) if self.is_bpe else [score]
-            for piece, score in zip(self.pieces, self.scores, strict=True)
+        ranks = {score: n for n, score in enumerate(sorted(set(self.scores)))}
+        merges = {piece: 2.0 * MAX_WORD_BYTES * (ranks[s] + 1) for piece, s in scores.items()}
+
+        def gains(piece: str) -> list[float] | None:
+            if self.is_bpe:
+                return _merge_gains(piece, merges)
+            return [scores[piece] - sum(scores.get(each, _UNKNOWN_SCORE) for each in piece)]
+
+        rows = [
+            {"piece": piece, "id": n, "gains": gains(piece)}
+            for n, piece in enumerate(self.pieces)
+            if len(piece) > 1
         ]
-        table = pa.table(
-            {
-                "piece": self.pieces,
-                "id": np.arange(len(self.pieces), dtype=np.int32),
-                "gains": pa.array(all_gains, pa.list_(pa.float64())),
-            }
-        )
-        return table.filter(list(map(bool, self.pieces))).drop_null()
+        schema = {"piece": pa.string(), "id": pa.int32(), "gains": pa.list_(pa.float64())}
+        return pa.Table.from_pylist(rows, pa.schema(schema)).drop_null()
 
     def spellings(self) -> pa.Array:
         """The bytes that each id stands for."""
