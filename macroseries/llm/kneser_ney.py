@@ -18,12 +18,12 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroseries.llm.buffers import at_every_byte, byte_view
+from macroseries.llm.compression import compressed, decompress
 from macroseries.llm.corpus import count_blocks, text_bytes
 from macroseries.llm.scratch import Scratch
 
@@ -95,13 +95,8 @@ class KneserNeyModel:
         """For each row the columns in `keep`, and the `perplexity` of its bytes and end mark."""
         order, discounts = len(self.discounts), self.discounts
 
-        @F.arrow_udf("binary")
-        def compress(texts: pa.Array) -> pa.Array:
-            packer = zstandard.ZstdCompressor(level=1)
-            return pa.array([packer.compress(text.as_buffer()) for text in texts], pa.binary())
-
         def list_grams(key: tuple, block: pa.Table) -> pa.Table:
-            grams = _distinct_grams(_unpack(block["text"])[0], order)
+            grams = _distinct_grams(byte_view(decompress(block["text"]))[0], order)
             needed = [np.array([_gram(bytes([BEGIN]) * n) for n in range(order)])]
             for n in range(order, 0, -1):
                 needed.append(grams := pd.unique(_suffixes(grams, n)))
@@ -109,12 +104,12 @@ class KneserNeyModel:
             return pa.table({"gram": grams, "block": np.full(len(grams), key[0].as_py(), np.int32)})
 
         def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
-            perplexities = _perplexities(*_unpack(block["text"]), counts, discounts)
+            perplexities = _perplexities(*byte_view(decompress(block["text"])), counts, discounts)
             return block.select(["row", "copies"]).append_column("perplexity", [perplexities])
 
         cores = docs.sparkSession.sparkContext.defaultParallelism
         blocks = max(count_blocks(docs, block_bytes), cores)
-        rows = docs.select(F.struct(*keep).alias("row"), compress(_marked(order)).alias("text"))
+        rows = docs.select(F.struct(*keep).alias("row"), compressed(_marked(order)).alias("text"))
         rows = rows.withColumn("block", F.pmod(F.hash("row", "text"), F.lit(blocks)))
         dealt = rows.repartition("block").groupBy("block", "row", "text")
         dealt = dealt.agg(F.count("*").alias("copies")).groupBy("block")
@@ -158,11 +153,6 @@ def _distinct_grams(data: np.ndarray, order: int) -> np.ndarray:
     return pd.unique(np.concatenate([pd.unique(grams) for grams in _grams(data, order)]))
 
 
-def _unpack(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return byte_view(pa.array((decompress(text.as_buffer()) for text in texts), pa.large_binary()))
-
-
 def _perplexities(
     data: np.ndarray, offsets: np.ndarray, counts: pa.Table, discounts: list[tuple]
 ) -> np.ndarray:

@@ -25,6 +25,7 @@ from macroseries.llm.buffers import (
     row_ranges,
     text_ranges,
 )
+from macroseries.llm.compression import compressed, decompress
 from macroseries.llm.corpus import spare_name, whole_text
 from macroseries.llm.lattice import segment_words
 from macroseries.llm.piece_model import MAX_WORD_BYTES, SPACE_SIGN, PieceModel
@@ -60,7 +61,7 @@ class WordCutter:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_000) -> DataFrame:
-    """Add each text's piece `ids`, the same that SentencePiece itself gives.
+    """Replace each `text` by its piece `ids`, the same that SentencePiece itself gives.
 
     The one exception is an unbroken run of more than 512 bytes, which is segmented in parts of
     that size and may get other pieces at their ends. It still decodes to the same text.
@@ -93,7 +94,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_
     @F.arrow_udf("array<int>")
     def assemble(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
         known, encoded = frequent.value["ids"].combine_chunks(), []
-        for rows, words, offsets in cut(texts):
+        for rows, words, offsets in cut(decompress(texts)):
             slots = look_up(words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
             slots[slots < 0] = len(known) + np.arange((slots < 0).sum())
             entries = pa.concat_arrays([known, rare_ids[rows].flatten().cast(known.type)])
@@ -102,15 +103,18 @@ def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_
 
     # Equal texts need the same rare words, but a key of the text alone would pile up its copies.
     key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text"))
-    wanted = docs.select(key.alias("key"), _normalised().alias("text")).mapInArrow(
+    text = _normalised()
+    wanted = docs.select(key.alias("key"), text.alias("text")).mapInArrow(
         list_rare, "key struct<id: long, text: long>, place int, word string"
     )
     answers = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("ids")
     rare = scratch.store("rare", wanted.join(lexicon, "word").groupBy("key").agg(answers))
     scratch.drop("lexicon")
     name = spare_name(docs, "rare")
-    joined = docs.join(rare.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return joined.withColumn("ids", assemble(_normalised(), F.col(name)["ids"])).drop(name)
+    texts = docs.withColumn("text", F.struct(key.alias("key"), compressed(text).alias("packed")))
+    own_words = F.col("text.key") == F.col(name)["key"]
+    joined = texts.join(rare.select(F.struct("*").alias(name)), own_words, "left")
+    return joined.withColumn("ids", assemble("text.packed", F.col(name)["ids"])).drop("text", name)
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:

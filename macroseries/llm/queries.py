@@ -63,13 +63,14 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_pieces(_texts(spark, data_dir), model)
-    return encoded.withColumn("decoded", decode_pieces("ids", model)).select(
+    docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(whole_text(), 256))
+    encoded = encode_pieces(docs, model)
+    return encoded.withColumn("decoded_sha256", F.sha2(decode_pieces("ids", model), 256)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
         "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+        "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
     )
 
 

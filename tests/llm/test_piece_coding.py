@@ -51,7 +51,7 @@ def test_odd_rows_and_every_kind_of_piece(spark, model, library, frequent, sessi
     docs = with_clutter(documents(spark, rows), "ids", "word", "key", "rare")
     with settings(spark, session):
         encoded = encode_pieces(docs, model, frequent)
-        assert encoded.columns == docs.columns
+        assert encoded.columns == docs.drop("text").columns
         found = row_tuples(encoded.select("doc_id", "ids", decode_pieces("ids", model)))
     assert found == in_order(
         (doc_id, library.encode(text or ""), (text or "").replace("▁", " ")) for doc_id, text in rows
