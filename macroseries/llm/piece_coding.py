@@ -31,8 +31,8 @@ from macroseries.llm.lattice import segment_words
 from macroseries.llm.piece_model import MAX_WORD_BYTES, SPACE_SIGN, PieceModel
 from macroseries.llm.scratch import Scratch
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_IDS_AT_ONCE = 1 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 class WordCutter:
@@ -49,7 +49,7 @@ class WordCutter:
 
     def _starts_word(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         starts = np.ones(len(data) + 1, bool)
-        starts[1:-1] = self._separable[at_every_byte(data, ">u2")]
+        starts[1:-1] = self._separable.take(at_every_byte(data, ">u2"))
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
@@ -60,28 +60,33 @@ class WordCutter:
         return starts[:-1]
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_000) -> DataFrame:
-    """Replace each `text` by its piece `ids`, the same that SentencePiece itself gives.
+class Speller:
+    """Turns lists of ids into the bytes that they stand for."""
 
-    The one exception is an unbroken run of more than 512 bytes, which is segmented in parts of
-    that size and may get other pieces at their ends. It still decodes to the same text.
+    def __init__(self, model: PieceModel) -> None:
+        self._spellings = pa.concat_arrays([model.spellings(), pa.array([b""], pa.large_binary())])
 
-    An empty text has no ids. Every row is returned, also a repeated one or one without an id.
-    `frequent_words` bounds what is broadcast and does not change the result.
-    """
-    spark = docs.sparkSession
-    scratch, cut = Scratch(spark, "pieces"), WordCutter(model)
-    lexicon = scratch.store("lexicon", segment_words(_count_words(docs, cut), model))
-    top = lexicon.orderBy(F.desc("uses"), "word").limit(frequent_words).select("word", "ids")
-    frequent = spark.sparkContext.broadcast(top.toArrow().combine_chunks())
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        spelt = self._spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        data, offsets = byte_view(spelt)
+        texts = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
+        return texts.cast(pa.binary())
+
+
+class FrequentWords:
+    """The most used words of a lexicon with their ids, broadcast to every task."""
 
-    def look_up(words: pa.Array) -> pa.Array:
-        return pc.index_in(words, frequent.value["word"].cast(pa.large_binary()))
+    def __init__(self, lexicon: DataFrame, count: int, cut: WordCutter) -> None:
+        top = lexicon.orderBy(F.desc("uses"), "word").limit(count).select("word", "ids")
+        self._table = lexicon.sparkSession.sparkContext.broadcast(top.toArrow().combine_chunks())
+        self._cut = cut
 
-    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_rare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each other `word` in rows of `key` and `text`, with its `place` in that text."""
         for batch in batches:
-            for rows, words, offsets in cut(batch["text"]):
-                rare = np.flatnonzero(look_up(words).is_null())
+            for rows, words, offsets in self._cut(batch["text"]):
+                rare = np.flatnonzero(self._slots(words) < 0)
                 texts = np.searchsorted(offsets, rare, "right") - 1
                 yield pa.record_batch(
                     {
@@ -91,21 +96,48 @@ def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_
                     }
                 )
 
-    @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        known, encoded = frequent.value["ids"].combine_chunks(), []
-        for rows, words, offsets in cut(decompress(texts)):
-            slots = look_up(words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+    def encode(self, texts: pa.Array, rare_ids: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of successive ranges of texts, given those of each one's rare words in order."""
+        known = self._table.value["ids"].combine_chunks()
+        for rows, words, offsets in self._cut(texts):
+            slots = self._slots(words)
             slots[slots < 0] = len(known) + np.arange((slots < 0).sum())
             entries = pa.concat_arrays([known, rare_ids[rows].flatten().cast(known.type)])
-            encoded.append(join_lists(entries.take(slots), offsets))
-        return pa.concat_arrays(encoded)
+            yield join_lists(entries.take(slots), offsets)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        slots = pc.index_in(words, self._table.value["word"].cast(pa.large_binary()))
+        return slots.fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+
+
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, frequent_words: int = 300_000, decode: bool = False
+) -> DataFrame:
+    """Replace each `text` by its piece `ids`, the same that SentencePiece itself gives.
+
+    The one exception is an unbroken run of more than 512 bytes, which is segmented in parts of
+    that size and may get other pieces at their ends. It still decodes to the same text.
+
+    An empty text has no ids. Every row is returned, also a repeated one or one without an id.
+    `frequent_words` bounds what is broadcast and does not change the result. With `decode`, the
+    ids are turned back into the column `decoded` within the same task, to check the round trip.
+    """
+    scratch, cut = Scratch(docs.sparkSession, "pieces"), WordCutter(model)
+    lexicon = scratch.store("lexicon", segment_words(_count_words(docs, cut), model))
+    frequent, spell = FrequentWords(lexicon, frequent_words, cut), Speller(model)
+
+    @F.arrow_udf("ids array<int>, spelt binary")
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rare_ids in batches:
+            for ids in frequent.encode(decompress(texts), rare_ids):
+                spelt = spell(ids) if decode else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, spelt], ["ids", "spelt"])
 
     # Equal texts need the same rare words, but a key of the text alone would pile up its copies.
     key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text"))
     text = _normalised()
     wanted = docs.select(key.alias("key"), text.alias("text")).mapInArrow(
-        list_rare, "key struct<id: long, text: long>, place int, word string"
+        frequent.list_rare, "key struct<id: long, text: long>, place int, word string"
     )
     answers = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("ids")
     rare = scratch.store("rare", wanted.join(lexicon, "word").groupBy("key").agg(answers))
@@ -114,7 +146,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = 300_
     texts = docs.withColumn("text", F.struct(key.alias("key"), compressed(text).alias("packed")))
     own_words = F.col("text.key") == F.col(name)["key"]
     joined = texts.join(rare.select(F.struct("*").alias(name)), own_words, "left")
-    return joined.withColumn("ids", assemble("text.packed", F.col(name)["ids"])).drop("text", name)
+    coded = joined.withColumn("text", assemble("text.packed", F.col(name)["ids"]))
+    decoded = {"decoded": _as_text(F.col("text.spelt"))} if decode else {}
+    return coded.withColumns({"ids": F.col("text.ids"), **decoded}).drop("text", name)
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -123,20 +157,19 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
     Null arrays give the empty text. Null, control and unknown ids spell nothing, and byte ids that
     form no character give U+FFFD.
     """
-    spellings = pa.concat_arrays([model.spellings(), pa.array([b""], pa.large_binary())])
-    nothing = len(spellings) - 1
+    speller = Speller(model)
 
     @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        lengths, texts = lists.value_lengths().fill_null(0), []
-        for rows in row_ranges(lengths, _IDS_AT_ONCE):
-            flat = lists[rows].flatten().fill_null(-1).to_numpy()
-            flat = np.where((flat >= 0) & (flat < nothing), flat, nothing)
-            data, offsets = byte_view(spellings.take(flat))
-            texts.append(binary_array(data, offsets[offsets_of(lengths[rows])]))
-        return pa.concat_arrays(texts).cast(pa.binary())
-
-    return F.regexp_replace(F.make_valid_utf8(spell(ids).cast("string")), r"\A ", "")
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for rows in row_ranges(lists.value_lengths().fill_null(0), _IDS_AT_ONCE):
+                yield speller(lists[rows])
+
+    return _as_text(spell(ids))
+
+
+def _as_text(spelt: Column) -> Column:
+    return F.regexp_replace(F.make_valid_utf8(spelt.cast("string")), r"\A ", "")
 
 
 def _normalised() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macroseries.llm.corpus import document_id, read_corpus_table, whole_text
 from macroseries.llm.embedding_dedup import group_near_vectors
 from macroseries.llm.packing import pack_documents
-from macroseries.llm.piece_coding import decode_pieces, encode_pieces
+from macroseries.llm.piece_coding import encode_pieces
 from macroseries.llm.piece_model import PieceModel
 from macroseries.llm.quality_filter import rate_quality
 from macroseries.llm.repeats import cut_repeats
@@ -64,8 +64,8 @@ def piece_round_trip(
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(whole_text(), 256))
-    encoded = encode_pieces(docs, model)
-    return encoded.withColumn("decoded_sha256", F.sha2(decode_pieces("ids", model), 256)).select(
+    encoded = encode_pieces(docs, model, decode=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
         "ids",

@@ -54,7 +54,8 @@ def test_odd_rows_and_every_kind_of_piece(spark, model, library, frequent, sessi
         assert encoded.columns == docs.drop("text").columns
         found = row_tuples(encoded.select("doc_id", "ids", decode_pieces("ids", model)))
     assert found == in_order(
-        (doc_id, library.encode(text or ""), (text or "").replace("▁", " ")) for doc_id, text in rows
+        (doc_id, library.encode(text or ""), (text or "").replace("▁", " "))
+        for doc_id, text in rows
     )
 
 
