@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from macroseries.kinds import MARKET
 from macroseries.operators.ranking import first_row, latest_rows
-from macroseries.operators.skew import broadcast_if_small, rows_with_keys
+from macroseries.operators.skew import Keys, broadcast_if_small
 from macroseries.operators.windows import so_far
+from macroseries.sources.workspace import checkpoint
 
 
 def attach_best_known(
@@ -53,5 +54,5 @@ def history_for(series: DataFrame, changes: DataFrame, lead: int, is_recent: Col
     recent = series.where(is_recent).join(broadcast_if_small(starts), MARKET)
     leading = recent.where(F.col("obs_date") < F.col("_start")).groupBy(*MARKET).count()
     short = starts.join(leading.where(F.col("count") >= lead), MARKET, "left_anti")
-    older = rows_with_keys(series.where(~is_recent), short.select(*MARKET))
+    older = Keys(checkpoint(short.select(*MARKET))).matching(series.where(~is_recent))
     return recent.drop("_start").unionByName(latest_rows(older, MARKET, lead).drop("position"))

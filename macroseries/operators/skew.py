@@ -64,20 +64,39 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all of its columns.
+class Keys:
+    """A narrow table of keys, counted once, by which rows are picked from other tables.
 
-    A few keys also become filters, which let the scan skip folders and row groups, or with no key
-    everything.
+    Rows are matched in those columns of the keys that they have.
     """
-    listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
-    if len(listed) > _MAX_LISTED_KEYS:
-        return rows.join(broadcast_if_small(keys), keys.columns, "semi").select(rows.columns)
-    for name in keys.columns:
-        rows = rows.where(F.col(name).isin({key[name] for key in listed}))
-    if len(keys.columns) == 1:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "semi").select(rows.columns)
+
+    def __init__(self, keys: DataFrame):
+        self._count = keys.count()
+        self._listed = keys.collect() if self._count <= _MAX_LISTED_KEYS else None
+        fits = self._count <= broadcast_rows(keys.sparkSession)
+        self._table = F.broadcast(keys) if fits else keys
+
+    def __bool__(self) -> bool:
+        return self._count > 0
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys.
+
+        A few keys also become filters, which let the scan skip folders and row groups.
+        """
+        if self._listed is not None:
+            for name in self._shared(rows):
+                rows = rows.where(F.col(name).isin({key[name] for key in self._listed}))
+            if len(self._shared(rows)) == 1:
+                return rows
+        return rows.join(self._table, self._shared(rows), "semi").select(rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._table, self._shared(rows), "anti").select(rows.columns)
+
+    def _shared(self, rows: DataFrame) -> list[str]:
+        return [name for name in self._table.columns if name in rows.columns]
 
 
 def lookup_join(

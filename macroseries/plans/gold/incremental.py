@@ -10,7 +10,7 @@ from macroseries.functions.dates import month_start
 from macroseries.kinds import FX, KINDS, MARKET
 from macroseries.operators.asof import history_for
 from macroseries.operators.evaluation import side_by_side
-from macroseries.operators.skew import broadcast_if_small, rows_with_keys
+from macroseries.operators.skew import Keys, broadcast_if_small
 from macroseries.operators.windows import LONG_FRAME, in_date_order, so_far, whole
 from macroseries.plans.gold.daily import publish_daily_fact, with_daily_measures
 from macroseries.plans.gold.monthly import align_months, build_monthly_fact, with_monthly_measures
@@ -75,7 +75,7 @@ def update_monthly_fact(lake: Lake, observations: DataFrame) -> None:
     silver = lake.silver.read(lake.silver.partitions_of(places))
     listed = broadcast_if_small(months)
     aligned = align_months(silver.withColumn(key[1], month_start("obs_date")).join(listed, key))
-    stored = rows_with_keys(lake.monthly_fact.read(), months.select(*MARKET).distinct())
+    stored = Keys(months.select(*MARKET).distinct()).matching(lake.monthly_fact.read())
     others = stored.join(listed, key, "left_anti").select(aligned.columns)
     current = with_monthly_measures(others.union(aligned)).select(stored.columns)
     lake.monthly_fact.upsert(checkpoint(current.exceptAll(stored)), [*key, "seq"])
@@ -104,11 +104,10 @@ def republish_series(lake: Lake, series: DataFrame) -> None:
     def republish(
         table: ParquetTable, build: Callable[[DataFrame], DataFrame], own_series: DataFrame
     ) -> None:
-        markets = own_series.select(*MARKET).distinct()
         if not table.is_written():
             table.overwrite(build(silver))
-        elif not own_series.isEmpty():
-            table.replace(markets, build(lake.of_markets(silver, markets)))
+        elif markets := Keys(own_series.select(*MARKET, lake.bucket())):
+            table.replace(markets, build(markets.matching(silver)))
 
     targets = [
         (lake.daily_fact, _build_daily_fact, of_kind(series, FX)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.kinds import SERIES
+from macroseries.operators.skew import Keys
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode_registered, unnest
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -16,7 +17,7 @@ def replace_series(lake: Lake, decoded: DataFrame) -> None:
     Only partitions in which a row differs are rewritten. Follow it with `record_standing`.
     """
     rows = unnest(decoded, "observations", *SERIES, "snapshot_date")
-    lake.silver.replace(decoded.select(*SERIES, lake.bucket()), lake.with_partition(rows))
+    lake.silver.replace(Keys(decoded.select(*SERIES, lake.bucket())), lake.with_partition(rows))
 
 
 def record_standing(lake: Lake, decoded: DataFrame) -> None:

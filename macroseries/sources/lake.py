@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.kinds import MONTHLY_KIND_NAMES
-from macroseries.operators.skew import rows_with_keys
 from macroseries.sources import fact_columns, files
 from macroseries.sources.inputs import (
     SCHEMAS,
@@ -179,11 +178,6 @@ class Lake:
         folders = {"bucket": self.bucket(), "year": F.year("obs_date"), "quarter": quarter}
         return rows.withColumns(folders)
 
-    def of_markets(self, silver: DataFrame, markets: DataFrame) -> DataFrame:
-        """The rows of some markets, read from their buckets alone."""
-        buckets = markets.select(self.bucket()).distinct()
-        return rows_with_keys(rows_with_keys(silver, buckets), markets)
-
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
         path = f"{self.root}/{name}"

@@ -9,14 +9,14 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroseries.operators.skew import broadcast_if_small, rows_with_keys
+from macroseries.operators.skew import Keys, broadcast_if_small
 from macroseries.sources import files
 from macroseries.sources.sql_names import SqlName
 from macroseries.sources.workspace import cached
@@ -150,24 +150,23 @@ class ParquetTable:
 
         self.rewrite(rows, merge)
 
-    def replace(self, owners: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows that match a row of `owners` in its columns.
+    def replace(self, owners: Keys, rows: DataFrame) -> None:
+        """Put `rows` in place of all stored rows of the `owners`. Neither may repeat a row.
 
-        Only partitions in which the two differ are rewritten. Neither may repeat a row.
+        Only partitions in which the two differ are rewritten. Equal rows cancel out of a 64-bit
+        checksum, so finding those partitions shuffles no rows.
         """
-
-        def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(broadcast_if_small(owners), owners.columns, "anti").unionByName(new)
-
         rows = rows.select(self._columns)
-        if not self._recover():
-            self.overwrite(swap(self.read(), rows))
+        if not self.is_written():
+            self.overwrite(owners.others(self.read()).unionByName(rows))
             return
+        checksum = F.bit_xor(F.xxhash64(*self._columns, *map(F.isnull, self._columns)))
         with cached(rows):
-            both = rows_with_keys(self.read(), owners).union(rows)
-            unmatched = both.groupBy(self._columns).count().where(F.col("count") == 1)
-            partitions = self.partitions_of(unmatched)
-            self.rewrite(partitions, partial(swap, new=rows.where(self._lies_in(partitions))))
+            both = owners.matching(self.read()).union(rows)
+            compared = both.groupBy(*self.partition_by).agg((checksum != 0).alias("differs"))
+            partitions = self.partitions_of(compared.where("differs"))
+            new = rows.where(self._lies_in(partitions))
+            self.rewrite(partitions, lambda stored: owners.others(stored).union(new))
 
     @cached_property
     def _struct(self) -> StructType:

@@ -10,7 +10,7 @@ from macroseries.functions.arithmetic import round_half_away
 from macroseries.functions.dates import calendar_date, hour_start, month_start
 from macroseries.functions.parsing import is_malformed, is_missing
 from macroseries.operators.evaluation import side_by_side
-from macroseries.operators.skew import broadcast_if_small, lookup_join, rows_with_keys
+from macroseries.operators.skew import Keys, lookup_join
 from macroseries.plans.feed.records import OBSERVATION, latest_records, typed_records, valid_records
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
@@ -74,8 +74,7 @@ class MonthlyTotals(CleanFeed):
         key = ["series_id", "month_start"]
         touched = winners.select(key).distinct()
         stored = self.observations.read(self.observations.partitions_of(touched))
-        stored = rows_with_keys(stored, touched.select("series_id").distinct())
-        current = _latest_by_month(stored.join(broadcast_if_small(touched), key, "semi"))
+        current = _latest_by_month(Keys(touched).matching(stored))
         totals = current.groupBy(key).agg(
             F.count("*").alias("days"),
             round_half_away(F.avg("value"), 4).alias("mean_value"),

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from macroseries.operators.skew import Keys
 from macroseries.sources.lake import MARKETS_PER_BUCKET, Lake
 from macroseries.sources.snapshot_files import list_files, with_payloads, write_files
 from macroseries.sources.tables import ParquetTable
@@ -74,7 +75,7 @@ def test_a_reader_held_across_two_upserts_loses_no_row(spark, table, monkeypatch
 def test_replacing_rewrites_only_partitions_that_differ(spark, table):
     before = data_files(table.folder())
     owners = frame(spark, [(1,), (2,), (4,)], "key bigint")
-    table.replace(owners, frame(spark, [FIRST[0], (2, None, 2)], SCHEMA))
+    table.replace(Keys(owners), frame(spark, [FIRST[0], (2, None, 2)], SCHEMA))
     assert tuples(table.read()) == [FIRST[0], (2, None, 2), FIRST[2]]
     assert {name[:6] for name in before & data_files(table.folder())} == {"part=1"}
 
