@@ -1,6 +1,6 @@
 """Intermediate tables in shared storage, which cut lineage and outlive any executor."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from macroseries.sources import files
 from macroseries.sources.workspace import new_run_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing will read the shuffle files behind a written table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies in memory several times over, on both sides of the pipe to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table. Nothing will read the shuffle files behind it again, so they are freed."""
-    with _releasing_shuffles(rows.sparkSession):
+    """Write a new table, and free the space that computing it took."""
+    with _settings(rows.sparkSession, _WHILE_WRITING):
         rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
 
 
