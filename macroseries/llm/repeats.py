@@ -22,7 +22,6 @@ from macroseries.llm.scratch import Scratch
 from macroseries.llm.suffix_index import IndexLayout, SuffixIndex
 from macroseries.operators.skew import heavy_keys
 
-_SHARD_TEXT_BYTES = 8 << 20
 _FRAMES_AT_ONCE = 1 << 17
 # Fills a frame beyond the ends of its text. It is no byte of UTF-8 and matches nothing.
 _BLANK = 0xFF
@@ -48,21 +47,26 @@ _CUT = pa.struct(
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 50, batches: int = 4, whole_characters: bool = False
+    docs: DataFrame,
+    min_bytes: int = 50,
+    batches: int = 4,
+    whole_characters: bool = False,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add `removed`, the maximal repeated spans of UTF-8 bytes, and `kept`, the remaining bytes.
 
     A byte is removed if it lies in a string of `min_bytes` that a document with a smaller id also
     has. Strings are judged on the input and never cross documents. With `whole_characters`, a
     character goes if any of its bytes does. The documents enter a new index in `batches` ranges of
-    ids, whose number does not change the result.
+    ids, and it has a shard for every `shard_bytes` of text, for which a task needs about fifteen
+    times that much memory. Neither changes the result.
 
     Every input row is returned. Rows that share an id remove nothing from each other, and a row
     without an id neither loses bytes nor takes any from others.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeats")
-    shards = max(count_blocks(docs, _SHARD_TEXT_BYTES), 4 * spark.sparkContext.defaultParallelism)
+    shards = _enough_shards(docs, count_blocks(docs, shard_bytes))
     index = SuffixIndex(spark, scratch.folder("index"), IndexLayout(shards, min_bytes))
     *earlier, last = _id_ranges(docs, batches)
     for batch in earlier:
@@ -89,8 +93,14 @@ def cut_matches(
 ) -> DataFrame:
     """`cut_repeats` for documents that are all in an index already, given its `matches`."""
     scratch = Scratch(docs.sparkSession, "repeats")
-    findings = scratch.store("frames", _cut_frames(docs, matches, layout))
-    spans = scratch.store("spans", _repeated_spans(findings, layout, scratch))
+    shards = _enough_shards(docs, math.ceil(matches.count() / _FRAMES_AT_ONCE))
+    findings = scratch.store("frames", _cut_frames(docs, matches, layout, shards))
+    blocks = findings.select("shard", "block").dropna().repartitionById(shards, "shard")
+    judged = blocks.groupBy("shard").applyInArrow(
+        lambda shard: _judge_frames(shard, layout), findings.schema
+    )
+    verdicts = scratch.store("verdicts", judged)
+    spans = scratch.store("spans", _repeated_spans(findings.union(verdicts)))
     scratch.drop("frames", "verdicts")
 
     @F.arrow_udf(from_arrow_schema(pa.schema(_CUT)))
@@ -108,6 +118,10 @@ def cut_matches(
     return result.withColumns({"removed": found["removed"], "kept": found["kept"]}).drop(name)
 
 
+def _enough_shards(docs: DataFrame, by_size: int) -> int:
+    return max(by_size, docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
     """All documents that have an id, in up to `count` batches of about equally many."""
     shares = [n / count for n in range(1, count)]
@@ -116,10 +130,8 @@ def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
     return [docs.where(~low & high) for low, high in pairwise([*bounds, F.lit(True)])]
 
 
-def _cut_frames(docs: DataFrame, matches: DataFrame, layout: IndexLayout) -> DataFrame:
+def _cut_frames(docs: DataFrame, matches: DataFrame, layout: IndexLayout, shards: int) -> DataFrame:
     """The frames around all matches, in blocks by shard, and what their own task could settle."""
-    context = docs.sparkSession.sparkContext
-    shards = max(math.ceil(matches.count() / _FRAMES_AT_ONCE), 4 * context.defaultParallelism)
     heavy = heavy_keys(matches, ["head_hash"])
     crowded = np.array([] if heavy is None else heavy.toArrow()["head_hash"], np.int32)
     positions = matches.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
@@ -237,13 +249,9 @@ def _judge_frames(shard: pa.Table, layout: IndexLayout) -> pa.Table:
     return pa.Table.from_batches([verdicts.filter(after > 0)])
 
 
-def _repeated_spans(findings: DataFrame, layout: IndexLayout, scratch: Scratch) -> DataFrame:
+def _repeated_spans(findings: DataFrame) -> DataFrame:
     """Each text's repeated `spans`, which may overlap, by `doc_id` and `checksum`."""
-    shards = findings.where(F.col("block").isNotNull()).select("shard", "block").groupBy("shard")
-    judged = shards.applyInArrow(lambda shard: _judge_frames(shard, layout), findings.schema)
-    columns = ["doc_id", "place", "before", "after"]
-    verdicts = scratch.store("verdicts", judged.select(*columns))
-    verdicts = verdicts.union(findings.select(*columns).dropna())
+    verdicts = findings.select("doc_id", "place", "before", "after").dropna()
     echoes = findings.select("doc_id", "place", "echo_at").dropna()
     echoed = verdicts.join(echoes.select("doc_id", "place").distinct(), ["doc_id", "place"])
     reaches = echoed.groupBy("doc_id", "place").agg(

@@ -139,7 +139,8 @@ class SuffixIndex:
         for height, number in self.levels.items():
             level = self._read(self._steps[number - 1], True)
             blocks = blocks.union(level.select("shard", "block", F.lit(height)))
-        return blocks.groupBy("shard").applyInArrow(
+        shards = blocks.repartitionById(layout.shards, "shard").groupBy("shard")
+        return shards.applyInArrow(
             lambda shard: _scan_and_merge(shard, layout, carried), from_arrow_schema(_STEP_SCHEMA)
         )
 
