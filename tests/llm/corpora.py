@@ -4,6 +4,7 @@ import random
 from collections.abc import Sequence
 
 import pyarrow.parquet as pq
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from tests.support import frame
 
 TEXT_SCHEMA = "doc_id bigint, text string"
 
+repeatable = settings(deadline=None, database=None, derandomize=True)
+
 # Takes the plans that huge and skewed inputs would take.
 AS_IF_HUGE = {
     HEAVY_KEY_ROWS_SETTING: 5,

@@ -13,7 +13,15 @@ from tokenizers import Tokenizer
 from macroseries.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
 from macroseries.llm.queries import PACKING_TOKENIZER, packed_pieces
 from macroseries.llm.token_ids import Encoder, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, documents, prose, row_tuples, sample_rows, with_clutter
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    repeatable,
+    row_tuples,
+    sample_rows,
+    with_clutter,
+)
 
 PATH = tokenizer_file(PACKING_TOKENIZER)
 
@@ -61,6 +69,7 @@ def test_costs_vary_far_less_than_in_arrival_order():
     assert np.var(list(balanced.values())) < 0.6 * np.var(arriving)
 
 
+@repeatable
 @given(st.lists(st.integers(1, 60)), st.integers(1, 20))
 def test_any_lengths_fill_the_fewest_sequences(lengths, capacity):
     plan = list(balance(lengths, capacity, AttentionCost()))

@@ -20,6 +20,7 @@ from tests.llm.corpora import (
     in_order,
     least_reachable,
     prose,
+    repeatable,
     row_tuples,
     sample_rows,
     with_clutter,
@@ -96,6 +97,7 @@ def test_shingles_hash_as_in_sql(spark):
     assert hashes.view(np.int64)[0] == spark.range(1).select(F.xxhash64(F.lit("tö b c"))).first()[0]
 
 
+@repeatable
 @given(
     values=st.sets(st.integers(-64, 255), min_size=1),
     probes=st.lists(st.integers(-64, 255)),
