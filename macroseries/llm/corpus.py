@@ -40,6 +40,14 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
     return math.ceil((total or 1) / block_bytes)
 
 
+def sample_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to `size` rows, chosen by a hash of their distinct `key` and so the same in every run."""
+    lot = F.xxhash64(key)
+    # Thinning first keeps the tasks together from sending many times `size` rows to the last one.
+    stride = max(rows.count() // (2 * size), 1)
+    return rows.where(F.pmod(lot, F.lit(stride)) == 0).orderBy(lot).limit(size)
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with a new `text`, and with `n_chars` to match if they have that column."""
     rewritten = docs.withColumn("text", text)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroseries.llm.corpus import sample_by_hash
 from macroseries.llm.links import unite, with_components
 from macroseries.llm.scratch import Scratch
 from macroseries.llm.unit_vectors import Crowds, as_matrix, by_length, unit_vectors
@@ -107,7 +108,7 @@ def group_near_vectors(
     classes = scratch.store("classes", classes)
 
     calibration = Calibration.for_recall(threshold, recall, classes.count() / cell_size, seed)
-    sample = classes.orderBy("digest").limit(_CROWD_SAMPLE).select("embedding").toArrow()
+    sample = sample_by_hash(classes, "id", _CROWD_SAMPLE).select("embedding").toArrow()
     crowds = Crowds.in_sample(sample["embedding"].combine_chunks(), threshold)
     placed = scratch.store("placed", _place(classes, calibration, crowds))
     tiles = _tiles(placed, cell_size).groupBy("round", "cell", "low", "high")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.llm.buffers import text_ranges
-from macroseries.llm.corpus import document_id, spare_name, whole_text
+from macroseries.llm.corpus import document_id, sample_by_hash, spare_name, whole_text
 from macroseries.llm.folding import fold_words
 from macroseries.llm.scratch import Scratch
 
@@ -106,7 +106,7 @@ class Lexicon:
         """
         known = labels.select(document_id(), (F.col("toxic") == 1).alias("toxic")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        sample = F.broadcast(sample_by_hash(known, "doc_id", max_examples))
         texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
         scratch = Scratch(docs.sparkSession, "lexicon")
         examples = scratch.store("examples", texts.join(sample, "doc_id").drop("doc_id").distinct())
