@@ -111,11 +111,12 @@ class KneserNeyModel:
         blocks = max(count_blocks(docs, block_bytes), cores)
         rows = docs.select(F.struct(*keep).alias("row"), compressed(_marked(order)).alias("text"))
         rows = rows.withColumn("block", F.pmod(F.hash("row", "text"), F.lit(blocks)))
-        dealt = rows.repartition("block").groupBy("block", "row", "text")
+        dealt = rows.repartitionById(blocks, "block").groupBy("block", "row", "text")
         dealt = dealt.agg(F.count("*").alias("copies")).groupBy("block")
         found = dealt.applyInArrow(list_grams, "gram long, block int").join(self.counts, "gram")
         schema = StructType([rows.schema["row"]]).add("copies", "long").add("perplexity", "double")
-        scored = dealt.cogroup(found.groupBy("block")).applyInArrow(score_block, schema)
+        returned = found.repartitionById(blocks, "block").groupBy("block")
+        scored = dealt.cogroup(returned).applyInArrow(score_block, schema)
         repeated = scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
         return repeated.select("row.*", "perplexity")
 
