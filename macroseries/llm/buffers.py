@@ -38,13 +38,13 @@ def at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
 def row_ranges(lengths: np.ndarray | pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows whose lengths add up to `limit` plus at most one row.
 
-    Arrow would hold on to the memory that work on a range has freed, so it is handed back.
+    Arrow would hold on to the memory that the work has freed, so it is handed back at the end.
     """
     blocks = offsets_of(lengths)[:-1] // limit
     firsts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
     for first, end in pairwise([*firsts, len(blocks)]):
         yield slice(first, end)
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 def text_ranges(texts: pa.Array, limit: int) -> Iterator[slice]:

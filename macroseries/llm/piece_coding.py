@@ -7,6 +7,7 @@ rare ones reach their documents through a join, so no frequent word is ever a jo
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from macroseries.llm.lattice import segment_words
 from macroseries.llm.piece_model import MAX_WORD_BYTES, SPACE_SIGN, PieceModel
 from macroseries.llm.scratch import Scratch
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 18
 
 
@@ -75,10 +76,14 @@ class Speller:
 
 
 class FrequentWords:
-    """The most used words of a lexicon with their ids, broadcast to every task."""
+    """Up to `count` of a lexicon's most used words with their ids, broadcast to every task."""
 
     def __init__(self, lexicon: DataFrame, count: int, cut: WordCutter) -> None:
-        top = lexicon.orderBy(F.desc("uses"), "word").limit(count).select("word", "ids")
+        # A histogram finds the cut. Sorting would send every task's best words to a single one.
+        level = F.floor(8 * F.log2("uses"))
+        sizes = sorted(lexicon.groupBy(level).count().collect(), reverse=True)
+        fitting = sum(words <= count for words in accumulate(size for _, size in sizes))
+        top = lexicon.where(level.isin([each for each, _ in sizes[:fitting]])).drop("uses")
         self._table = lexicon.sparkSession.sparkContext.broadcast(top.toArrow().combine_chunks())
         self._cut = cut
 
