@@ -47,6 +47,7 @@ _MIN_LIFT = 8
 # Each term is taken to have been seen this much in clean text, which keeps rare terms light. A
 # stem starts from more doubt, since it also matches words that no example had.
 _WORD_PRIOR, _STEM_PRIOR = 1.0, 4.0
+# The load of any text while fitting, so that a toxic label without a telling term is no surprise.
 _UNEXPLAINED_LOAD = 0.002
 # Stopping early leaves weight on all telling terms, where convergence would favour just a few.
 _FITTING_STEPS = 15
