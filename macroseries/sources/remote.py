@@ -133,23 +133,25 @@ class LiveSource:
             for batch in batches:
                 for start in range(0, len(batch), _REQUESTS_PER_BATCH):
                     requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                    logs = pool.map(lambda request: list(self._attempts(**request)), requests)
-                    attempts = [attempt for log in logs for attempt in log]
+                    attempts = list(self._send_in_waves(pool, requests))
                     yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
 
-    def _attempts(self, series_id: int, request_url: str | None) -> Iterator[dict]:
-        wait_ms = TIMEOUT_MS
-        for attempt in range(MAX_ATTEMPTS if request_url else 1):
-            # A source that failed needs time to recover; a timeout has been waited for already.
-            if wait_ms < TIMEOUT_MS:
-                time.sleep(self.retry_pause * attempt)
-            requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-            status, body = self._answer(request_url)
-            wait_ms = math.ceil((time.monotonic() - started) * 1000)
-            values = (series_id, attempt, requested_at, status, wait_ms, body)
-            yield dict(zip(_ATTEMPT_SCHEMA.names, values))
-            if wait_ms <= TIMEOUT_MS and status and status < FIRST_ERROR_STATUS and _is_json(body):
-                return
+    def _send_in_waves(self, pool: ThreadPoolExecutor, requests: list[dict]) -> Iterator[dict]:
+        """Try all requests, then those that failed. Those share one pause before each retry."""
+        for number in range(MAX_ATTEMPTS):
+            if requests:
+                time.sleep(self.retry_pause * number)
+            attempts = list(pool.map(partial(self._attempt, number), requests))
+            yield from attempts
+            failed = (request for request, made in zip(requests, attempts) if not _succeeded(made))
+            requests = [request for request in failed if request["request_url"]]
+
+    def _attempt(self, number: int, request: dict) -> dict:
+        requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
+        status, body = self._answer(request["request_url"])
+        wait_ms = math.ceil((time.monotonic() - started) * 1000)
+        values = (request["series_id"], number, requested_at, status, wait_ms, body)
+        return dict(zip(_ATTEMPT_SCHEMA.names, values))
 
     def _answer(self, url: str | None) -> tuple[int | None, str | None]:
         if not url:
@@ -160,6 +162,11 @@ class LiveSource:
             return None, None
 
 
+def _succeeded(attempt: dict) -> bool:
+    accepted = (attempt["http_status"] or FIRST_ERROR_STATUS) < FIRST_ERROR_STATUS
+    return accepted and attempt["wait_ms"] <= TIMEOUT_MS and _is_json(attempt["body"])
+
+
 def _is_json(body: str | None) -> bool:
     try:
         # `int` rejects the NaN and Infinity that Python, unlike JSON, would accept.
