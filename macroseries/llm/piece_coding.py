@@ -29,6 +29,7 @@ from macroseries.llm.buffers import (
 from macroseries.llm.compression import compressed, decompress
 from macroseries.llm.corpus import spare_name, whole_text
 from macroseries.llm.lattice import segment_words
+from macroseries.llm.long_runs import RunCutter
 from macroseries.llm.piece_model import MAX_WORD_BYTES, SPACE_SIGN, PieceModel
 from macroseries.llm.scratch import Scratch
 
@@ -41,6 +42,7 @@ class WordCutter:
 
     def __init__(self, model: PieceModel) -> None:
         self._separable = model.separable_pairs()
+        self._cut_run = RunCutter(model)
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
         """Ranges of the texts, each with its words and the offset of each text among them."""
@@ -54,10 +56,8 @@ class WordCutter:
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            forced = np.arange(cuts[word], cuts[word + 1], MAX_WORD_BYTES)
-            for _ in range(3):
-                forced -= data[forced] >> 6 == 2
-            starts[forced] = True
+            start, end = cuts[word : word + 2]
+            starts[start:][self._cut_run(data[start:end].tobytes())] = True
         return starts[:-1]
 
 
@@ -120,10 +120,9 @@ def encode_pieces(
 ) -> DataFrame:
     """Replace each `text` by its piece `ids`, the same that SentencePiece itself gives.
 
-    The one exception is an unbroken run of more than 512 bytes, which is segmented in parts of
-    that size and may get other pieces at their ends. It still decodes to the same text.
+    That holds for words of any length, and an empty text has no ids. Every row is returned, also a
+    repeated one or one without an id.
 
-    An empty text has no ids. Every row is returned, also a repeated one or one without an id.
     `frequent_words` bounds what is broadcast and does not change the result. With `decode`, the
     ids are turned back into the column `decoded` within the same task, to check the round trip.
     """

@@ -1,5 +1,6 @@
 """A SentencePiece vocabulary as a table of pieces whose scores add up along a segmentation."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -10,10 +11,11 @@ from sentencepiece import SentencePieceProcessor
 
 # SentencePiece writes a space as this sign. Here pieces hold plain spaces.
 SPACE_SIGN = "▁"
+# Folding a lattice takes time in the square of its word's length.
 MAX_WORD_BYTES = 512
-
 # The log-probability of a character that has to be spelt in bytes: below that of any piece.
-_UNKNOWN_SCORE = -100.0
+UNKNOWN_SCORE = -100.0
+
 _NORMALISATION_PROBE = " Aﬁ  b\t"
 
 
@@ -49,6 +51,14 @@ class PieceModel:
             is_bpe=all(score.is_integer() for score in scores),
         )
 
+    def weights(self) -> dict[str, float]:
+        """Each piece's score. BPE's are set so far apart that a place in a word can break ties."""
+        scores = dict(zip(self.pieces, self.scores, strict=True))
+        if not self.is_bpe:
+            return scores
+        ranks = {score: n for n, score in enumerate(sorted(set(self.scores)), 1)}
+        return {piece: 2.0 * MAX_WORD_BYTES * ranks[score] for piece, score in scores.items()}
+
     def table(self) -> pa.Table:
         """Each `piece` of several characters, with its `id` and what it `gains` over them.
 
@@ -56,14 +66,13 @@ class PieceModel:
         builds it, greater for an earlier merge and then for one further left. BPE is greedy in
         just that order, so its segmentation is the one whose sorted gains compare greatest.
         """
-        scores = dict(zip(self.pieces, self.scores, strict=True))
-        ranks = {score: n for n, score in enumerate(sorted(set(self.scores)))}
-        merges = {piece: 2.0 * MAX_WORD_BYTES * (ranks[s] + 1) for piece, s in scores.items()}
+        weights = self.weights()
 
         def gains(piece: str) -> list[float] | None:
             if self.is_bpe:
-                return _merge_gains(piece, merges)
-            return [scores[piece] - sum(scores.get(each, _UNKNOWN_SCORE) for each in piece)]
+                cuts, found = merge_greedily(piece, weights)
+                return found if len(cuts) == 2 else None
+            return [weights[piece] - sum(weights.get(each, UNKNOWN_SCORE) for each in piece)]
 
         rows = [
             {"piece": piece, "id": n, "gains": gains(piece)}
@@ -88,18 +97,15 @@ class PieceModel:
         return separable.ravel()
 
 
-def _merge_gains(piece: str, gains: dict[str, float]) -> list[float] | None:
-    """The gains of the merges that join a piece's characters, or None if they never end in it."""
-    cuts, found = list(range(len(piece) + 1)), []
-    while len(cuts) > 2:
-        merges = [
-            (gains[piece[start:end]] - start, middle)
-            for start, middle, end in zip(cuts, cuts[1:], cuts[2:], strict=False)
-            if piece[start:end] in gains
-        ]
-        if not merges:
-            return None
+def merge_greedily(text: str, gains: Mapping[str, float]) -> tuple[list[int], list[float]]:
+    """BPE on a short text: the cuts that remain, both ends included, and each merge's gain."""
+    cuts, found = list(range(len(text) + 1)), []
+    while merges := [
+        (gains[text[start:end]] - start, middle)
+        for start, middle, end in zip(cuts, cuts[1:], cuts[2:], strict=False)
+        if text[start:end] in gains
+    ]:
         gain, middle = max(merges)
         found.append(gain)
         cuts.remove(middle)
-    return found
+    return cuts, found

@@ -1,13 +1,15 @@
 import random
 from functools import cache
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from macroseries.llm.lattice import segment_words
+from macroseries.llm.long_runs import RunCutter
 from macroseries.llm.piece_coding import decode_pieces, encode_pieces
-from macroseries.llm.piece_model import PieceModel
+from macroseries.llm.piece_model import MAX_WORD_BYTES, PieceModel
 from macroseries.llm.queries import PIECE_MODEL, piece_round_trip
 from macroseries.llm.token_ids import tokenizer_file
 from tests.llm.corpora import (
@@ -59,10 +61,25 @@ def test_odd_rows_and_every_kind_of_piece(spark, model, library, frequent, sessi
     )
 
 
-def test_endless_words_still_decode_exactly(spark, model):
-    rows = list(enumerate(["a" * 100_000, "é" * 3001, " " * 2000, prose(0, 900).replace(" ", "")]))
+def test_endless_words_get_the_ids_of_sentencepiece_and_decode_again(spark, model, library):
+    texts = ["a" * 100_000, "é" * 3001, " " * 2000, prose(0, 900).replace(" ", "")]
+    texts += [prose(1, 900).replace(" ", "").replace(".", ""), "ст" * 700]
+    texts += [f"a rule {unit * n} ends" for unit in ["-", "=", "ha"] for n in (511, 512, 1031)]
+    rows = list(enumerate(texts))
     encoded = encode_pieces(documents(spark, rows), model)
-    assert row_tuples(encoded.select("doc_id", decode_pieces("ids", model))) == rows
+    found = row_tuples(encoded.select("doc_id", "ids", decode_pieces("ids", model)))
+    assert found == in_order((doc_id, library.encode(text), text) for doc_id, text in rows)
+
+
+@pytest.mark.parametrize("letters", ["ab", "etaoin", " ", "-=", "-= *", "остан", "é🜲e"])
+def test_a_long_run_is_cut_into_short_parts_and_only_between_pieces(model, library, letters):
+    draw, cut = random.Random(letters), RunCutter(model)
+    for repeats in (1, 3, 40):
+        text = "".join(draw.choice(letters) * draw.randint(1, repeats) for _ in range(900))
+        spelt = model.spellings().take(library.encode(text)).to_pylist()
+        cuts = sorted(cut(f" {text}".encode()))
+        assert set(cuts) <= set(accumulate(map(len, spelt)))
+        assert all(0 < end - start <= MAX_WORD_BYTES for start, end in pairwise([0, *cuts]))
 
 
 def test_ids_that_spell_nothing(spark, model, library):
@@ -93,3 +110,10 @@ def test_a_unigram_model_gets_the_likeliest_of_all_segmentations(spark):
     for word, ids in segmented.collect():
         assert "".join(pieces[n] for n in ids) == word
         assert sum(scores[pieces[n]] for n in ids) == pytest.approx(best(word))
+
+
+def test_a_unigram_model_keeps_its_likeliest_segmentation_of_an_endless_word(spark):
+    pieces, scores = [" ", "a", "aaa"], [-1.0, -2.5, -1.5]
+    unigram = PieceModel([*pieces, *[""] * 256], [*scores, *[0.0] * 256], len(pieces), False)
+    encoded = encode_pieces(documents(spark, [(1, "aaa" * 1000)]), unigram)
+    assert encoded.first().ids == [0, *[2] * 1000]
