@@ -12,6 +12,7 @@ the recall that is asked for.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import Self
 
@@ -31,6 +32,7 @@ _PROJECTIONS = 32
 _WINDOW_RADII = 1.75
 # The vectors in which crowds are looked for. One that is missed costs time, and loses no link.
 _CROWD_SAMPLE = 3000
+_CELL = ["round", "cell"]
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ def group_near_vectors(
     recall: float = 0.999,
     cell_size: int = 1024,
     seed: int = 0,
+    rounds_at_once: int = 2,
 ) -> DataFrame:
     """Link the rows of `vec_id` and `embedding` whose cosine is at least `threshold`.
 
@@ -97,7 +100,12 @@ def group_near_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows that share an id are one vector, the least of
     their usable ones. Rows without an id give one row that links with nothing.
+
+    Every round shuffles all distinct vectors. `rounds_at_once` bounds how many such copies lie on
+    disk together, and does not change the result.
     """
+    if min(cell_size, rounds_at_once) < 1:
+        raise ValueError("A cell needs a vector, and at least one round must run at a time.")
     scratch = Scratch(vectors.sparkSession, "embeddings")
     usable = F.when(F.col("vec_id").isNotNull() & _is_usable("embedding"), F.col("embedding"))
     by_id = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -106,25 +114,25 @@ def group_near_vectors(
     classes = rows.dropna().groupBy("digest", "embedding")
     classes = classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = scratch.store("classes", classes)
+    digests = scratch.store("digests", rows.drop("embedding"))
+    scratch.drop("rows")
 
     calibration = Calibration.for_recall(threshold, recall, classes.count() / cell_size, seed)
     sample = sample_by_hash(classes, "id", _CROWD_SAMPLE).select("embedding").toArrow()
     crowds = Crowds.in_sample(sample["embedding"].combine_chunks(), threshold)
     placed = scratch.store("placed", _place(classes, calibration, crowds))
-    tiles = _tiles(placed, cell_size).groupBy("round", "cell", "low", "high")
-    found = tiles.applyInArrow(
-        lambda tile: _link_tile(tile, calibration), "id long, root long, n_links long"
-    )
-    found = scratch.store("found", found.union(_link_crowds(placed)))
-    scratch.drop("placed")
+    scratch.drop("classes")
+    found = _link_cells(placed, calibration, cell_size, rounds_at_once, scratch)
+    found = found.union(_link_crowds(placed))
 
-    own_copies = classes.where(F.col("copies") > 1).select("id", F.col("copies") - 1)
+    own_copies = placed.where(F.col("copies") > 1).select("id", F.col("copies") - 1)
     counts = found.select("id", "n_links").union(own_copies)
     counts = counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = with_components(counts, "id", found.select("id", "root"), scratch)
-    linked = scratch.store("linked", linked.join(classes.select("id", "digest"), "id").drop("id"))
+    linked = scratch.store("linked", linked.join(placed.select("id", "digest"), "id").drop("id"))
+    scratch.drop("placed")
     component = F.coalesce("component_id", "vec_id")
-    return lookup_join(rows, linked, ["digest"], "left").select(
+    return lookup_join(digests, linked, ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -150,7 +158,7 @@ def _place(classes: DataFrame, calibration: Calibration, crowds: Crowds) -> Data
         return pa.StructArray.from_arrays(columns, ["cells", "crowd"])
 
     placed = classes.withColumn("place", place("embedding"))
-    return placed.select("id", "copies", "embedding", "place.*")
+    return placed.select(*classes.columns, "place.*")
 
 
 def _link_crowds(placed: DataFrame) -> DataFrame:
@@ -161,25 +169,45 @@ def _link_crowds(placed: DataFrame) -> DataFrame:
     return lookup_join(members, crowds, ["crowd"]).select("id", "root", others)
 
 
-def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
-    """Each distinct vector in its cell of every round.
+def _link_cells(
+    placed: DataFrame, calibration: Calibration, cell_size: int, at_once: int, scratch: Scratch
+) -> DataFrame:
+    """The links of all tiles. Those of a few rounds are stored before the next ones start."""
+    members = placed.drop("digest").select("*", F.posexplode("cells").alias(*_CELL))
+    tiles = _tiles(members, scratch.store("splits", _split_cells(members, cell_size)))
+    waves = []
+    for first in range(0, calibration.rounds, at_once):
+        wave = tiles.where(F.col("round").between(first, first + at_once - 1))
+        wave = wave.withColumn("cells", F.slice("cells", 1, first + at_once))
+        found = wave.groupBy(*_CELL, "low", "high").applyInArrow(
+            lambda tile: _link_tile(tile, calibration), "id long, root long, n_links long"
+        )
+        waves.append(scratch.store(f"found-{first}", found))
+    return reduce(DataFrame.union, waves)
 
-    An overfull cell is dealt into parts, and a tile holds two of them, `low` and `high`. The cell's
-    largest crowd gets parts of its own that never meet each other, so the tiles grow only in
-    proportion to it.
-    """
-    cell = ["round", "cell"]
-    members = placed.select("*", F.posexplode("cells").alias(*cell))
+
+def _split_cells(members: DataFrame, cell_size: int) -> DataFrame:
+    """For each overfull cell, its `largest` crowd and the parts that this and the rest need."""
     crowd_size = F.when(F.col("crowd") >= 0, F.col("count"))
     largest = F.zeroifnull(F.max(crowd_size))
-    sizes = members.groupBy(*cell, "crowd").count().groupBy(cell)
+    sizes = members.groupBy(*_CELL, "crowd").count().groupBy(_CELL)
     splits = sizes.agg(
         F.sum("count").alias("size"),
         F.max(F.when(F.col("crowd") >= 0, F.struct("count", "crowd")))["crowd"].alias("largest"),
         F.ceil((F.sum("count") - largest) / cell_size).alias("mixed_parts"),
         F.ceil(largest / cell_size).alias("crowd_parts"),
     )
-    dealt = lookup_join(members, splits.where(F.col("size") > 2 * cell_size), cell, "left")
+    return splits.where(F.col("size") > 2 * cell_size)
+
+
+def _tiles(members: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each member of a cell in the tiles in which it is compared.
+
+    An overfull cell is dealt into parts, and a tile holds two of them, `low` and `high`. The cell's
+    largest crowd gets parts of its own that never meet each other, so the tiles grow only in
+    proportion to it.
+    """
+    dealt = lookup_join(members, splits, _CELL, "left")
     mixed, own = F.coalesce("mixed_parts", F.lit(1)), F.zeroifnull("crowd_parts")
     in_largest, lot = F.col("crowd") == F.col("largest"), F.xxhash64("id")
     part = F.when(in_largest, mixed + F.pmod(lot, own)).otherwise(F.pmod(lot, mixed))

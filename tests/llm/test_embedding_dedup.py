@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -74,6 +75,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, recall, l
     assert len(linked) >= least * 1000
 
 
+def test_the_links_do_not_depend_on_how_many_rounds_run_at_once(spark):
+    draw = np.random.default_rng(3)
+    firsts = unit(draw.standard_normal((200, 32)))
+    rows = list(enumerate(np.vstack([firsts, at_cosine(firsts, 0.951, draw)]).tolist()))
+    search = partial(group_near_vectors, vectors_of(spark, rows), recall=0.9, cell_size=50)
+    assert row_tuples(search(rounds_at_once=1)) == row_tuples(search(rounds_at_once=100))
+    with pytest.raises(ValueError, match="at least one round"):
+        search(rounds_at_once=0)
+
+
 def test_a_crowd_far_too_large_to_compare_is_counted_exactly(spark):
     # Comparing these would take some twenty billion pairs.
     jitter = [F.lit(1.0), *(F.rand(seed) / 20 for seed in range(7))]
