@@ -8,12 +8,15 @@ series can never stop the rest.
 import json
 import math
 import time
+from bisect import insort
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
+from operator import attrgetter
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
@@ -129,22 +132,29 @@ class LiveSource:
     def _send_all(
         self, connections: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """Send the requests in waves. While a wave's failures pause, the next waves go out.
+
+        Retries that are due come before new requests, so only the latest failures are held.
+        """
+        unsent = (
+            batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
+            for batch in batches
+            for start in range(0, len(batch), _REQUESTS_PER_BATCH)
+        )
+        paused: list[_Wave] = []
         with ThreadPoolExecutor(connections) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                    attempts = list(self._send_in_waves(pool, requests))
-                    yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
-
-    def _send_in_waves(self, pool: ThreadPoolExecutor, requests: list[dict]) -> Iterator[dict]:
-        """Try all requests, then those that failed. Those share one pause before each retry."""
-        for number in range(MAX_ATTEMPTS):
-            if requests:
-                time.sleep(self.retry_pause * number)
-            attempts = list(pool.map(partial(self._attempt, number), requests))
-            yield from attempts
-            failed = (request for request, made in zip(requests, attempts) if not _succeeded(made))
-            requests = [request for request in failed if request["request_url"]]
+            while wave := _next_wave(unsent, paused):
+                time.sleep(max(wave.due - time.monotonic(), 0))
+                attempts = list(pool.map(partial(self._attempt, wave.number), wave.requests))
+                failed = [
+                    request
+                    for request, made in zip(wave.requests, attempts)
+                    if request["request_url"] and not _succeeded(made)
+                ]
+                if failed and (number := wave.number + 1) < MAX_ATTEMPTS:
+                    retry = _Wave(time.monotonic() + self.retry_pause * number, number, failed)
+                    insort(paused, retry, key=attrgetter("due"))
+                yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
 
     def _attempt(self, number: int, request: dict) -> dict:
         requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
@@ -162,6 +172,22 @@ class LiveSource:
             return None, None
 
 
+class _Wave(NamedTuple):
+    """Requests whose attempt `number` may be made once the monotonic clock reaches `due`."""
+
+    due: float
+    number: int
+    requests: list[dict]
+
+
+def _next_wave(unsent: Iterator[list[dict]], paused: list[_Wave]) -> _Wave | None:
+    """Take a retry that is due, else new requests, else the retry that is due soonest."""
+    now = time.monotonic()
+    if (not paused or paused[0].due > now) and (requests := next(unsent, None)):
+        return _Wave(now, 0, requests)
+    return paused.pop(0) if paused else None
+
+
 def _succeeded(attempt: dict) -> bool:
     accepted = (attempt["http_status"] or FIRST_ERROR_STATUS) < FIRST_ERROR_STATUS
     return accepted and attempt["wait_ms"] <= TIMEOUT_MS and _is_json(attempt["body"])

@@ -82,6 +82,20 @@ def test_a_refused_connection_is_followed_by_a_pause(spark):
     assert (third - second).total_seconds() >= 0.2
 
 
+def test_requests_go_out_while_failed_ones_pause(spark):
+    def transport(url, timeout):
+        raise ConnectionRefusedError
+
+    requests = spark.range(1000).selectExpr("id AS series_id", "'anywhere' AS request_url")
+    attempts = LiveSource(RUN_AT, transport, connections=4)(requests)
+    times = [at for _, at in tuples(attempts, "series_id", "requested_at")]
+    assert len(times) == 3000
+    assert max(times[::3]) < min(times[1::3])
+    for first, second, third in zip(times[::3], times[1::3], times[2::3]):
+        assert (second - first).total_seconds() >= 1
+        assert (third - second).total_seconds() >= 2
+
+
 def test_the_live_source_keeps_within_its_connections(spark, lake):
     def transport(url, timeout):
         opened = time.time()
