@@ -1,6 +1,7 @@
 """Control over where, how often and alongside what Spark does costly work."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+TASK_ROWS_SETTING = "spark.macroseries.taskRows"
+
+_DEFAULT_TASK_ROWS = 500_000
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly `columns` so that each is computed once per row.
@@ -32,6 +37,24 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if splits < 2 * cores else rows
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks it takes to work through `count` narrow rows in bounded memory."""
+    return math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
+def shuffle_by(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+    """Bring the rows of each key together, in tasks that do not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and series take many times those in every sort and
+    aggregation. Give an upper bound as `count` where the rows are costly to count.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, rows.count() if count is None else count)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the last tasks of one leave no core idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.arithmetic import growth_factor
 from macroseries.functions.dates import calendar_date, month_start
 from macroseries.kinds import FX, INFLATION, MARKET, RATE
+from macroseries.operators.evaluation import shuffle_by
 from macroseries.operators.long_series import with_position
 from macroseries.operators.resample import if_kind
 from macroseries.operators.skew import lookup_join
@@ -30,7 +31,7 @@ def restate(payments: DataFrame, silver: DataFrame) -> DataFrame:
     The factors are worked out once per market and day, so the ledger itself only meets a lookup.
     """
     day = [*MARKET, "paid_on"]
-    factors = checkpoint(_factors(payments.select(*day).distinct(), silver))
+    factors = checkpoint(_factors(payments.select(*day), silver))
     amount = F.col("amount")
     return lookup_join(payments, factors, day, "left").select(
         *payments.columns,
@@ -42,10 +43,10 @@ def restate(payments: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _factors(days: DataFrame, silver: DataFrame) -> DataFrame:
-    asked = days.withColumnRenamed("paid_on", "obs_date")
+    asked = days.distinct().withColumnRenamed("paid_on", "obs_date")
+    dated = silver.unionByName(asked, allowMissingColumns=True)
     timeline = (
-        silver.unionByName(asked, allowMissingColumns=True)
-        .repartition(*MARKET)
+        shuffle_by(dated, MARKET, silver.count() + days.count())
         .groupBy(*MARKET, "obs_date")
         .agg(
             *(F.max(if_kind(kind, "value")).alias(kind.name) for kind in (FX, RATE, INFLATION)),
