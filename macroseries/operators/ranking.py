@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.columns import ColumnOrName
+from macroseries.operators.skew import broadcast_if_small
+from macroseries.sources.workspace import checkpoint
 
 
 def top_rows(
@@ -25,6 +27,15 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return _ranked(rows, keys, order).where(F.col("_rank") == 1).drop("_rank")
 
 
+def first_wide_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each small group, computed now. Only the ranking columns are shuffled."""
+    stored = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    beaten = checkpoint(_ranked(stored, keys, order).where(F.col("_rank") > 1).select("_row"))
+    return stored.join(broadcast_if_small(beaten), "_row", "left_anti").drop("_row")
+
+
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], count: int, date: str = "obs_date"
 ) -> DataFrame:

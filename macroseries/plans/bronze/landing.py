@@ -10,6 +10,7 @@ from macroseries.functions.dates import calendar_date
 from macroseries.functions.payloads import array_length
 from macroseries.operators.evaluation import evaluate_once
 from macroseries.operators.ranking import first_row
+from macroseries.operators.skew import broadcast_if_small
 from macroseries.plans.bronze.fetching import recorded_source
 from macroseries.plans.bronze.snapshots import SNAPSHOT
 from macroseries.sources.inputs import read_table
@@ -60,13 +61,15 @@ def land_newer(
     """
     stored = lake.bronze.read(lake.bronze.partitions_of(snapshots))
     known = stored.select(*SNAPSHOT, F.col("modified_at").alias("known_at"))
-    newer = snapshots.join(known, SNAPSHOT, "left").where(
+    newer = snapshots.join(broadcast_if_small(known), SNAPSHOT, "left").where(
         F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at"))
     )
+    # Asked before the checkpoint, this reads no payload.
+    if newer.isEmpty():
+        return
     new = checkpoint(first_row(newer, SNAPSHOT, [F.desc("modified_at"), "object_key"]))
-    if not new.isEmpty():
-        with cached(complete(new).withColumn("origin", F.lit(origin))) as whole:
-            lake.bronze.upsert(whole, SNAPSHOT)
+    with cached(complete(new).withColumn("origin", F.lit(origin))) as whole:
+        lake.bronze.upsert(whole, SNAPSHOT)
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from macroseries.plans.gold.daily import publish_daily_fact, with_daily_measures
 from macroseries.plans.gold.monthly import align_months, build_monthly_fact, with_monthly_measures
 from macroseries.plans.silver.loading import staged_rows, update_staging
 from macroseries.plans.silver.upsert import latest_by_market, merge_observations
-from macroseries.sources.inputs import of_kind, read_series, read_table
+from macroseries.sources.inputs import SERIES_PARTITIONS, of_kind, read_series, read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.tables import ParquetTable
 from macroseries.sources.workspace import checkpoint
@@ -104,10 +104,11 @@ def republish_series(lake: Lake, series: DataFrame) -> None:
     def republish(
         table: ParquetTable, build: Callable[[DataFrame], DataFrame], own_series: DataFrame
     ) -> None:
+        recluster = table.partition_by != SERIES_PARTITIONS or not lake.silver.is_written()
         if not table.is_written():
-            table.overwrite(build(silver))
+            table.overwrite(build(silver), recluster)
         elif markets := Keys(own_series.select(*MARKET, lake.bucket())):
-            table.replace(markets, build(markets.matching(silver)))
+            table.replace(markets, build(markets.matching(silver)), recluster)
 
     targets = [
         (lake.daily_fact, _build_daily_fact, of_kind(series, FX)),

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in the folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text to `path`, creating the folders above it."""
     file_system, location = _locate(spark, path)

@@ -21,6 +21,13 @@ from macroseries.sources import files
 from macroseries.sources.sql_names import SqlName
 from macroseries.sources.workspace import cached
 
+COMPRESSION = "zstd"
+# From this share of a table's bytes on, a replacement writes the whole table once.
+_NEARLY_ALL = 0.9
+# Rows that are carried over unshuffled lie in files apart from the new ones. Every so many
+# versions all rows are clustered anew, which bounds the files of a partition.
+_RECLUSTER_EVERY = 4
+
 
 class _State(NamedTuple):
     """How often a table was written whole, and what its last rewrite has yet to copy in."""
@@ -99,10 +106,11 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame, recluster: bool = True) -> None:
         """Replace the whole table. Partitions that `rows` lack disappear.
 
-        Without `recluster` there is no shuffle, and every task writes a file to each partition.
+        Without `recluster` there is no shuffle, and every task writes a file to each partition
+        that it has rows of. That suits rows which are read from a table of the same layout.
         """
         version = self._recover() + 1
-        writer = self._writer(self._clustered(rows) if recluster else rows)
+        writer = self._writer(self._clustered(rows) if recluster else rows.select(self._columns))
         writer.option("partitionOverwriteMode", "static")
         writer.parquet(self._folder(version), mode="overwrite")
         self._mark_complete(version)
@@ -150,11 +158,13 @@ class ParquetTable:
 
         self.rewrite(rows, merge)
 
-    def replace(self, owners: Keys, rows: DataFrame) -> None:
+    def replace(self, owners: Keys, rows: DataFrame, recluster: bool = True) -> None:
         """Put `rows` in place of all stored rows of the `owners`. Neither may repeat a row.
 
         Only partitions in which the two differ are rewritten. Equal rows cancel out of a 64-bit
-        checksum, so finding those partitions shuffles no rows.
+        checksum, so finding those partitions shuffles no rows. If they are nearly all of the
+        table, it is written once as a new version instead of twice in place. The other owners'
+        rows are then not shuffled, and without `recluster` neither are `rows`.
         """
         rows = rows.select(self._columns)
         if not self.is_written():
@@ -165,8 +175,14 @@ class ParquetTable:
             both = owners.matching(self.read()).union(rows)
             compared = both.groupBy(*self.partition_by).agg((checksum != 0).alias("differs"))
             partitions = self.partitions_of(compared.where("differs"))
-            new = rows.where(self._lies_in(partitions))
-            self.rewrite(partitions, lambda stored: owners.others(stored).union(new))
+            if not self._is_nearly_all(partitions):
+                new = rows.where(self._lies_in(partitions))
+                self.rewrite(partitions, lambda stored: owners.others(stored).union(new))
+            elif self._recover() % _RECLUSTER_EVERY:
+                new = self._clustered(rows) if recluster else rows
+                self.overwrite(owners.others(self.read()).union(new), recluster=False)
+            else:
+                self.overwrite(owners.others(self.read()).union(rows))
 
     @cached_property
     def _struct(self) -> StructType:
@@ -234,6 +250,12 @@ class ParquetTable:
         if self.sql_name:
             self.sql_name.point_to(self.spark, self.folder(), self._struct)
 
+    def _is_nearly_all(self, partitions: Sequence[str]) -> bool:
+        folder = self.folder()
+        present = self._present(folder, partitions)
+        touched = sum(files.size(self.spark, f"{folder}/{name}") for name in present)
+        return bool(present) and touched >= _NEARLY_ALL * files.size(self.spark, folder)
+
     def _lies_in(self, partitions: Sequence[str]) -> Column:
         parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
         return F.concat_ws("/", *parts).isin(*partitions)
@@ -245,7 +267,8 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by, *self.sort_by)
         options = {"parquet.block.size": self.row_group_bytes} if self.row_group_bytes else {}
-        return ordered.write.partitionBy(*self.partition_by).options(**options)
+        writer = ordered.write.partitionBy(*self.partition_by)
+        return writer.options(compression=COMPRESSION, **options)
 
     def _present(self, root: str, partitions: Sequence[str]) -> list[str]:
         return [name for name in partitions if files.exists(self.spark, f"{root}/{name}")]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from macroseries.operators.evaluation import spread
 from macroseries.sources.inputs import SCHEMAS, read_table
 from macroseries.sources.lake import Lake
-from macroseries.sources.tables import ParquetTable
+from macroseries.sources.tables import COMPRESSION, ParquetTable
 
 
 class StreamJob(ABC):
@@ -81,6 +81,6 @@ def replay(
     stretch = (last - first) // deliveries + 1
     for start in range(first, last + 1, stretch):
         delivery = log.where(arrival.between(start, min(start + stretch - 1, last)))
-        spread(delivery).write.mode("append").parquet(inbox)
+        spread(delivery).write.mode("append").parquet(inbox, compression=COMPRESSION)
         follow(job, inbox).awaitTermination()
     return job.result()

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from macroseries.kinds import SERIES
 from macroseries.operators.evaluation import spread
-from macroseries.operators.ranking import first_row
+from macroseries.operators.ranking import first_wide_row
+from macroseries.operators.skew import broadcast_if_small
 from macroseries.plans.bronze.landing import land_newer
 from macroseries.plans.bronze.snapshots import USABLE_STATES, decode, recency
 from macroseries.plans.gold.incremental import republish_series
 from macroseries.plans.silver.cleaning import record_standing, replace_series
 from macroseries.sources.inputs import SERIES_PARTITIONS, read_table
 from macroseries.sources.lake import Lake
-from macroseries.sources.workspace import checkpoint
 from macroseries.streaming.runner import StreamJob, replay
 
 
@@ -46,15 +46,14 @@ class SnapshotRefresh(StreamJob):
         standing = standing.agg(F.max(recency()).alias("standing"))
         newer = (
             spread(batch)
-            .join(self._series, "series_id")
-            .join(standing, "series_id", "left")
+            .join(broadcast_if_small(self._series.join(standing, "series_id", "left")), "series_id")
             .where(F.col("standing").isNull() | (recency() > F.col("standing")))
         )
         usable = decode(newer).where(F.col("status").isin(USABLE_STATES))
-        winners = checkpoint(
-            first_row(usable, ["series_id"], [recency().desc()]).select(
-                "series_id", *SERIES, "snapshot_date", "modified_at", "observations"
-            )
+        winners = first_wide_row(
+            usable.select("series_id", *SERIES, "snapshot_date", "modified_at", "observations"),
+            ["series_id"],
+            [recency().desc()],
         )
         if winners.isEmpty():
             return

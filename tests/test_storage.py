@@ -80,6 +80,32 @@ def test_replacing_rewrites_only_partitions_that_differ(spark, table):
     assert {name[:6] for name in before & data_files(table.folder())} == {"part=1"}
 
 
+def test_replacing_rows_of_every_partition_writes_once_and_keeps_files_few(
+    spark, tmp_path, monkeypatch
+):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, ["part"], sort_by=["key"])
+    values = dict.fromkeys(range(5), "old")
+
+    def rows(keys):
+        return [(key, values[key], part) for key in keys for part in (1, 2)]
+
+    table.overwrite(frame(spark, rows(values), SCHEMA))
+    monkeypatch.setattr(ParquetTable, "_publish", lambda *_: pytest.fail("Written twice."))
+    for key in range(4):
+        values[key] = "new"
+        table.replace(Keys(frame(spark, [(key,)], "key bigint")), frame(spark, rows([key]), SCHEMA))
+        assert tuples(table.read()) == rows(values)
+    assert len(data_files(table.folder())) == 2
+
+
+def test_a_stopped_replacement_of_every_partition_keeps_the_old_rows(spark, table, monkeypatch):
+    changed = frame(spark, [(key, "new", part) for key, _, part in FIRST], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(ParquetTable, "_mark_complete", interrupt)
+        table.replace(Keys(changed.select("key")), changed)
+    assert tuples(table.read()) == FIRST
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
     with pytest.raises(Exception, match="out of disk"):
         table.rewrite(["part=2"], lambda stored: stored.where("raise_error('out of disk') IS NULL"))
