@@ -16,7 +16,7 @@ from macroseries.plans.bronze.snapshots import SNAPSHOT
 from macroseries.sources.inputs import read_table
 from macroseries.sources.lake import Lake
 from macroseries.sources.remote import attempt_outcome
-from macroseries.sources.workspace import cached, checkpoint
+from macroseries.sources.workspace import checkpoint
 
 
 def answer_of_each_day(attempts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def land_newer(
     if newer.isEmpty():
         return
     new = checkpoint(first_row(newer, SNAPSHOT, [F.desc("modified_at"), "object_key"]))
-    with cached(complete(new).withColumn("origin", F.lit(origin))) as whole:
-        lake.bronze.upsert(whole, SNAPSHOT)
+    whole = complete(new).withColumn("origin", F.lit(origin))
+    lake.bronze.upsert(whole, SNAPSHOT, outline=new)
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from macroseries.functions import payloads
 from macroseries.functions.columns import ColumnOrName, bind
-from macroseries.operators.evaluation import evaluate_once, spread
+from macroseries.operators.evaluation import evaluate_once, tasks_for
 from macroseries.operators.skew import broadcast_rows
 from macroseries.sources.inputs import read_table
 
 SNAPSHOT = ["series_id", "snapshot_date"]
 # A snapshot in one of these states replaces its series in silver, in the second case by nothing.
 USABLE_STATES = ["ok", "no_valid_record"]
+# In sizing a task, a payload counts as this many narrow rows.
+_ROWS_PER_PAYLOAD = 250
 
 
 def recency() -> Column:
@@ -23,12 +25,19 @@ def recency() -> Column:
     )
 
 
+def spread_snapshots(snapshots: DataFrame, count: int) -> DataFrame:
+    """Share `count` snapshots among all cores, in tasks that do not grow with their number."""
+    spark = snapshots.sparkSession
+    tasks = max(tasks_for(spark, count * _ROWS_PER_PAYLOAD), spark.sparkContext.defaultParallelism)
+    return snapshots.repartition(tasks, *SNAPSHOT)
+
+
 def newest_snapshots(snapshots: DataFrame, series: DataFrame | None = None) -> DataFrame:
     """The newest snapshot of each series, or only of `series`, whose columns are then added.
 
     The winners are chosen from three narrow columns, and payloads are read only from their days.
     Days with few winners, such as those of series that have gone stale, get them by broadcast as
-    far as the limit allows. The other days' payloads are shuffled once, and none is ever sorted.
+    far as the limit allows. No payload is shuffled more than once, and none is ever sorted.
     """
     winners = snapshots.groupBy("series_id").agg(
         F.max(recency())["snapshot_date"].alias("snapshot_date")
@@ -43,7 +52,9 @@ def newest_snapshots(snapshots: DataFrame, series: DataFrame | None = None) -> D
         on_those_days = F.col("snapshot_date").isin([day for _, day in some_days])
         scan = snapshots.where(on_those_days)
         found = scan.join(winners.where(on_those_days).hint(strategy), SNAPSHOT)
-        return spread(found, scan) if strategy == "broadcast" else found
+        if strategy != "broadcast":
+            return found
+        return spread_snapshots(found, sum(count for count, _ in some_days))
 
     return fetch(days[:sparse], "broadcast").union(fetch(days[sparse:], "shuffle_hash"))
 

@@ -11,6 +11,7 @@ from macroseries.plans.bronze.snapshots import (
     USABLE_STATES,
     all_records,
     decode,
+    spread_snapshots,
     unnest,
 )
 from macroseries.plans.silver.cleaning import clean
@@ -44,7 +45,7 @@ def import_tree(lake: Lake, root: str, registry: DataFrame) -> DataFrame:
         "modified_at",
     )
     report = lake.write_report("imported_files", located)
-    land_newer(lake, report.dropna(), "imported", lambda new: with_payloads(spread(new), root))
+    land_newer(lake, report.dropna(), "imported", lambda new: _opened(new, root))
     return report
 
 
@@ -61,13 +62,17 @@ def import_files(lake: Lake, root: str) -> DataFrame:
     listed = lake.save("bronze/listed", list_files(lake.spark, root).withColumns(location))
     understood = F.col("series_id").isNotNull() & F.col("snapshot_date").isNotNull()
     lake.write_report("unknown_paths", listed.where(~understood).select("object_key"))
-    decoded = decode(with_payloads(spread(listed.where(understood)), root))
+    decoded = decode(_opened(listed.where(understood), root))
     stored = lake.save("bronze/records", decoded.drop("observations", "records"))
     unreadable = stored.where(F.col("dates").isNull()).select(*SNAPSHOT, "status")
     lake.write_report("unreadable_files", unreadable)
     return unnest(stored, all_records(), *SNAPSHOT)
 
 
+def _opened(listed: DataFrame, root: str) -> DataFrame:
+    return with_payloads(spread_snapshots(listed, listed.count()), root)
+
+
 def _part(layout: str, group: int) -> Column:
     return F.regexp_extract("object_key", layout, group)
 

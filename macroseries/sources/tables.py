@@ -149,14 +149,20 @@ class ParquetTable:
         self._copy_in(state)
         files.remove_own_folder(self.spark, f"{self.path}/{state.pending}")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add `rows` in place of stored rows with the same `keys`, which fix a row's partition."""
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+    ) -> None:
+        """Add `rows` in place of stored rows with the same `keys`, which fix a row's partition.
+
+        Given an `outline` that holds their keys and partition columns, `rows` are computed once.
+        """
+        outline = rows if outline is None else outline
 
         def merge(stored: DataFrame) -> DataFrame:
-            kept = stored.join(broadcast_if_small(rows.select(*keys)), list(keys), "left_anti")
+            kept = stored.join(broadcast_if_small(outline.select(*keys)), list(keys), "left_anti")
             return kept.unionByName(rows.select(self._columns))
 
-        self.rewrite(rows, merge)
+        self.rewrite(outline, merge)
 
     def replace(self, owners: Keys, rows: DataFrame, recluster: bool = True) -> None:
         """Put `rows` in place of all stored rows of the `owners`. Neither may repeat a row.

@@ -1,13 +1,16 @@
 """A larger table must get more tasks, not larger ones. All rows here are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from macroseries.operators.evaluation import TASK_ROWS_SETTING
 from macroseries.plans.analysis import ledger
+from macroseries.plans.bronze import trees
+from macroseries.plans.bronze.snapshots import newest_snapshots
+from macroseries.sources.snapshot_files import with_payloads, write_files
 from macroseries.sources.workspace import checkpoint
-from tests.support import LONG_SCHEMA, frame, settings, tuples
+from tests.support import LONG_SCHEMA, frame, registry_of, settings, tuples
 
 TASK_ROWS = 500
 DAY = date(2024, 1, 2)
@@ -32,3 +35,21 @@ def test_the_factors_of_a_ledger_are_worked_out_in_bounded_tasks(spark, tasks, m
     payments = frame(spark, [(1, DAY, 10.0)] * 2, "market_id bigint, paid_on date, amount double")
     assert tuples(ledger.restate(payments, silver), "foreign_amount") == [(2.5,)] * 2
     assert stored[0].rdd.getNumPartitions() >= tasks
+
+
+def test_files_are_read_and_decoded_in_bounded_tasks(spark, tasks, lake, tmp_path, monkeypatch):
+    readers = []
+
+    def noting(listed, root):
+        readers.append(listed.rdd.getNumPartitions())
+        return with_payloads(listed, root)
+
+    monkeypatch.setattr(trees, "with_payloads", noting)
+    ids, root = range(2 * tasks), str(tmp_path / "tree")
+    rows = [(f"bronze/fx_{n}/fx_{n}_{DAY}.json", n, DAY, datetime(2024, 1, 2), "[]") for n in ids]
+    write_files(frame(spark, rows, "bronze_snapshots"), root)
+    trees.import_tree(lake, root, registry_of(spark, "fx", ids))
+    newest = newest_snapshots(lake.bronze.read())
+    assert tuples(newest, "series_id", "payload") == [(n, "[]") for n in ids]
+    assert readers == [tasks]
+    assert newest.rdd.getNumPartitions() == tasks
