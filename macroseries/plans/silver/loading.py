@@ -26,7 +26,8 @@ def reload_staging(lake: Lake) -> dict[str, int]:
 
     def load(kind: SeriesKind) -> int:
         table = lake.staging.table(kind)
-        table.overwrite(staged_rows(silver, kind))
+        # Stored silver already lies in the folders of staging.
+        table.overwrite(staged_rows(silver, kind), recluster=not lake.silver.is_written())
         return table.read().count()
 
     loads = [partial(load, kind) for kind in KINDS]

@@ -11,9 +11,12 @@ from macroseries.operators.skew import BROADCAST_ROWS_SETTING
 from macroseries.plans.bronze.snapshots import decode_registered
 from macroseries.plans.gold.daily import with_daily_measures
 from macroseries.plans.gold.monthly import build_monthly_fact
+from macroseries.plans.silver.loading import reload_staging
+from macroseries.plans.silver.upsert import merge_observations
 from macroseries.sources.inputs import read_series, read_silver
 from macroseries.sources.lake import BRONZE_SCHEMA
-from tests.support import frame, physical_plan, registry_of, settings, tuples
+from macroseries.sources.tables import ParquetTable
+from tests.support import LONG_SCHEMA, frame, physical_plan, registry_of, settings, tuples
 
 SHUFFLES = {
     0: ["request_plan"],
@@ -58,6 +61,21 @@ def test_the_monthly_fact_needs_no_join(spark, sample_dir):
     assert [count(node, plan) for node in ("Exchange", r"\w+Join", "Window")] == [2, 0, 1]
 
 
+def test_stored_silver_reaches_staging_without_a_shuffle(spark, lake, monkeypatch):
+    rows = [(market, "fx", date(2024, month, 2), 5.0) for market in range(4) for month in (1, 7)]
+    merge_observations(lake, frame(spark, rows, LONG_SCHEMA))
+    plans, writer = [], ParquetTable._writer
+
+    def noting(table, written):
+        plans.append(physical_plan(written))
+        return writer(table, written)
+
+    monkeypatch.setattr(ParquetTable, "_writer", noting)
+    reload_staging(lake)
+    assert [count("Exchange", plan) for plan in plans] == [0] * 4
+    assert tuples(lake.staging.read_long()) == rows
+
+
 def test_payloads_and_feed_texts_are_parsed_once(spark, sample_dir):
     jobs = catalog.jobs()
     assert count("from_json", physical_plan(jobs["layer_reconciliation"](spark, sample_dir))) == 1
