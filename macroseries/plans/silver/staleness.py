@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions.dates import days_between
 from macroseries.kinds import FX, MARKET, MONTHLY_KIND_NAMES, SERIES
+from macroseries.operators.evaluation import shuffle_by
 from macroseries.operators.windows import in_date_order, whole, with_previous, with_run_number
 from macroseries.plans.bronze.fetching import DEFAULT_RUN_DAY
 from macroseries.sources.inputs import read_series, read_silver, read_table
@@ -51,7 +52,7 @@ def find_frozen_spells(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
     window = in_date_order(MARKET)
     moved = F.col("value") != F.col("previous_value")
     return (
-        with_run_number(with_previous(quotes, MARKET), window, moved)
+        with_run_number(with_previous(shuffle_by(quotes, MARKET), MARKET), window, moved)
         .withColumn("is_last", F.col("obs_date") == F.max("obs_date").over(whole(window)))
         .groupBy(*MARKET, "run")
         .agg(

@@ -8,9 +8,10 @@ from macroseries.operators.evaluation import TASK_ROWS_SETTING
 from macroseries.plans.analysis import ledger
 from macroseries.plans.bronze import trees
 from macroseries.plans.bronze.snapshots import newest_snapshots
+from macroseries.plans.silver.staleness import find_frozen_spells
 from macroseries.sources.snapshot_files import with_payloads, write_files
 from macroseries.sources.workspace import checkpoint
-from tests.support import LONG_SCHEMA, frame, registry_of, settings, tuples
+from tests.support import LONG_SCHEMA, SERIES_SCHEMA, frame, registry_of, settings, tuples
 
 TASK_ROWS = 500
 DAY = date(2024, 1, 2)
@@ -53,3 +54,11 @@ def test_files_are_read_and_decoded_in_bounded_tasks(spark, tasks, lake, tmp_pat
     assert tuples(newest, "series_id", "payload") == [(n, "[]") for n in ids]
     assert readers == [tasks]
     assert newest.rdd.getNumPartitions() == tasks
+
+
+def test_frozen_spells_are_found_in_bounded_tasks(spark, tasks):
+    markets = range(tasks * TASK_ROWS // 5)
+    quotes = [(market, date(2024, 1, day), 5.0) for market in markets for day in range(1, 6)]
+    spells = find_frozen_spells(frame(spark, quotes, SERIES_SCHEMA))
+    assert spells.rdd.getNumPartitions() == tasks
+    assert tuples(spells, "market_id", "quotes") == [(market, 5) for market in markets]
