@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from macroseries.operators.evaluation import shuffle_by
 from macroseries.operators.skew import heavy_key_rows, heavy_keys, split_by_keys
 from macroseries.operators.windows import so_far, whole
 from macroseries.sources.workspace import checkpoint
@@ -45,14 +46,14 @@ def per_series(
 ) -> DataFrame:
     """Run `job(rows, windows)` over a log, handing it the kind of windows that each series needs.
 
-    Series of ordinary size are shuffled by `keys` just once; the job's groupings and windows then
-    reuse that partitioning.
+    Series of ordinary size are shuffled by `keys` just once, into tasks of bounded size; the
+    job's groupings and windows then reuse that partitioning.
     """
     heavy = heavy_keys(log, keys)
     if heavy is None:
-        return job(log.repartition(*keys), whole_series_windows)
+        return job(shuffle_by(log, keys), whole_series_windows)
     light_rows, heavy_rows = split_by_keys(log, heavy)
-    light_result = job(light_rows.repartition(*keys), whole_series_windows)
+    light_result = job(shuffle_by(light_rows, keys, log.count()), whole_series_windows)
     return light_result.unionByName(job(heavy_rows, blockwise_windows))
 
 

@@ -8,6 +8,7 @@ from macroseries.operators.evaluation import TASK_ROWS_SETTING
 from macroseries.plans.analysis import ledger
 from macroseries.plans.bronze import trees
 from macroseries.plans.bronze.snapshots import newest_snapshots
+from macroseries.plans.feed.revisions import versions
 from macroseries.plans.silver.staleness import find_frozen_spells
 from macroseries.sources.snapshot_files import with_payloads, write_files
 from macroseries.sources.workspace import checkpoint
@@ -62,3 +63,11 @@ def test_frozen_spells_are_found_in_bounded_tasks(spark, tasks):
     spells = find_frozen_spells(frame(spark, quotes, SERIES_SCHEMA))
     assert spells.rdd.getNumPartitions() == tasks
     assert tuples(spells, "market_id", "quotes") == [(market, 5) for market in markets]
+
+
+def test_versions_are_found_in_bounded_tasks(spark, tasks):
+    ids = range(tasks * TASK_ROWS)
+    records = [(n, n // 2, datetime(2024, 1, 3, n % 2), "02/01/2024", "5") for n in ids]
+    history = versions(frame(spark, records, "observation_feed"))
+    assert history.rdd.getNumPartitions() == tasks
+    assert tuples(history, "series_id", "deliveries") == [(n // 2, 2) for n in ids[::2]]
