@@ -26,15 +26,22 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Share rows among all cores if their scan has under two splits each, else leave them be.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan's rows among all cores if its splits would leave most idle, else leave them be.
 
     JSON compresses twentyfold, so a file that Spark sees as one small split can hold minutes of
-    parsing. Give the `scan` where the rows are more than one, so that nothing has to be run.
+    parsing. A split can also be empty, so where there are few their rows are counted.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits < 2 * cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
+    if splits >= 2 * cores:
+        return scan
+    if 2 * splits >= cores:
+        by_split = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+        sizes = [count for _, count in by_split.collect()]
+        if max(sizes, default=0) * cores <= 2 * sum(sizes):
+            return scan
+    return scan.repartition(cores)
 
 
 def tasks_for(spark: SparkSession, count: int) -> int:

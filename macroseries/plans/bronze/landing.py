@@ -25,7 +25,7 @@ def answer_of_each_day(attempts: DataFrame, registry: DataFrame) -> DataFrame:
     dated = judged.withColumn("snapshot_date", calendar_date("requested_at"))
     preference = [F.col("outcome") != "ok", F.desc("requested_at"), F.desc("response_id")]
     codes = registry.select("series_id", "series_code")
-    return first_row(dated, SNAPSHOT, preference).join(codes, "series_id")
+    return first_row(dated, SNAPSHOT, preference).join(broadcast_if_small(codes), "series_id")
 
 
 def land(lake: Lake, attempts: DataFrame, registry: DataFrame) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from macroseries import catalog
 from macroseries.kinds import FX
+from macroseries.operators.evaluation import spread
 from macroseries.operators.skew import BROADCAST_ROWS_SETTING
 from macroseries.plans.bronze.snapshots import decode_registered
 from macroseries.plans.gold.daily import with_daily_measures
@@ -76,6 +77,13 @@ def test_stored_silver_reaches_staging_without_a_shuffle(spark, lake, monkeypatc
     assert tuples(lake.staging.read_long()) == rows
 
 
+def test_rows_are_spread_only_if_their_splits_are_uneven(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(100 * cores, numPartitions=cores)
+    assert count("Exchange", physical_plan(spread(even))) == 0
+    assert count("Exchange", physical_plan(spread(even.where("id < 100")))) == (cores > 2)
+
+
 def test_payloads_and_feed_texts_are_parsed_once(spark, sample_dir):
     jobs = catalog.jobs()
     assert count("from_json", physical_plan(jobs["layer_reconciliation"](spark, sample_dir))) == 1
