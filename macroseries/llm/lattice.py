@@ -1,13 +1,21 @@
 """The best segmentation of each word into pieces, as a join and a fold."""
 
-import json
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroseries.llm.piece_model import PieceModel
+from macroseries.llm.buffers import byte_view, cut_words, offsets_of, row_ranges
+from macroseries.llm.piece_model import MAX_WORD_BYTES, PieceModel
 from macroseries.operators.skew import broadcast_if_small
 
+# An edge is one number, which is cheap to group: its start, and in the low bits its piece's id.
+_ID_BITS = 32
+_STEPS_AT_ONCE = 1 << 15
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece `ids` of each `word` to distinct rows. Words must not be empty.
@@ -17,70 +25,125 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     over one character is always possible and gains nothing, so it needs no edge. Words that come
     partitioned by `word` are not shuffled again.
     """
-    pieces = broadcast_if_small(words.sparkSession.createDataFrame(model.table()))
-    longest = max(map(len, model.pieces))
+    table = model.table()
+    fold = _LatticeFold(model, table)
+
+    @F.arrow_udf("array<int>")
+    def best_path(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, edges in batches:
+            steps = pc.add(edges.value_lengths(), pc.binary_length(texts))
+            for rows in row_ranges(steps, _STEPS_AT_ONCE):
+                yield fold(texts[rows], edges[rows])
+
+    pieces = broadcast_if_small(words.sparkSession.createDataFrame(table.select(["piece", "id"])))
+    longest, length = max(map(len, model.pieces)), F.greatest(F.length("word"), F.lit(2))
     # Spark groups the edges by sorting them, which costs little if they come in order.
-    ordered = words.sortWithinPartitions(*words.columns)
-    ends = ordered.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    starts = F.sequence(F.greatest(F.col("end") - longest, F.lit(0)), F.col("end") - 1)
+    ordered = words.where(F.col("word").isNotNull()).sortWithinPartitions(*words.columns)
+    ends = ordered.withColumn("end", F.explode(F.sequence(F.lit(2), length)))
+    starts = F.sequence(F.greatest(F.col("end") - longest, F.lit(0)), F.col("end") - 2)
     substrings = ends.withColumn("start", F.explode(starts)).withColumn(
         "piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
     )
-    # The first character stays in any case, so that a word without edges is not lost.
+    # The first substring stays in any case, so that a word without edges is not lost.
     is_edge = F.col("id").isNotNull()
-    matches = substrings.join(pieces, "piece", "left").where(is_edge | (F.col("end") == 1))
-    edges = F.collect_list(F.when(is_edge, F.struct("start", "end", "id", "gains")))
+    matches = substrings.join(pieces, "piece", "left").where(is_edge | (F.col("end") == 2))
+    edges = F.collect_list(F.shiftleft(F.col("start").cast("long"), _ID_BITS) + F.col("id"))
     lattices = matches.groupBy(*words.columns).agg(edges.alias("edges"))
-    return lattices.withColumn("ids", _best_path(F.col("edges"), model)).drop("edges")
-
+    return lattices.withColumn("ids", best_path("word", "edges")).drop("edges")
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """The ids on the best path. Each position keeps its best score, and the last edge of that."""
 
-    def step(score: Column, start: Column, end: Column, piece_id: Column) -> Column:
-        fields = {"score": score, "start": start, "end": end, "id": piece_id}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+class _LatticeFold:
+    """Gives the ids on the best paths of many words at once, from the edges of each."""
 
-    def extend(score: Column, edge: Column) -> Column:
+    def __init__(self, model: PieceModel, table: pa.Table) -> None:
+        known = {piece: n for n, piece in enumerate(model.pieces) if len(piece) == 1}
+        self._characters = pa.array(list(known), pa.large_binary())
+        self._character_ids = pa.array(list(known.values()), pa.int32())
+        self._first_byte_id, self._is_bpe = np.int32(model.first_byte_id), model.is_bpe
+        self._sizes = np.array([len(piece) for piece in model.pieces], np.int16)
+        gains = table["gains"].combine_chunks()
         if model.is_bpe:
-            gains = F.transform(edge.gains, lambda gain: gain - edge.start)
-            raised = F.sort_array(F.flatten(F.array(score, gains)), asc=False)
-        else:
-            raised = F.array(score[0] + edge.gains[0])
-        return step(raised, edge.start, edge.end, edge.id)
-
-    def advance(best: Column, end: Column) -> Column:
-        winner = F.aggregate(
-            F.filter(edges, lambda edge: edge.end == end),
-            best[end - 1],
-            lambda leader, edge: F.greatest(leader, extend(best[edge.start].score, edge)),
-        )
-        return F.array_append(best, winner)
-
-    def trace_back(best: Column) -> Column:
-        def earlier(ends: Column, end: Column) -> Column:
-            last = best[ends[0]]
-            is_start = F.when(last.end == ends[0], last.start).otherwise(ends[0] - 1) == end
-            return F.when(is_start, F.array_prepend(ends, end)).otherwise(ends)
-
-        def ids(end: Column) -> Column:
-            alone = _character_ids(F.substring("word", end, 1), model)
-            return F.when(best[end].end == end, F.array(best[end].id)).otherwise(alone)
-
-        length = F.size(best) - 1
-        path = F.aggregate(F.sequence(length, F.lit(1)), F.array(length), earlier)
-        return F.flatten(F.transform(path, ids))
-
-    origin = step(F.array(F.lit(0.0)), *[F.lit(0)] * 3)
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(origin), advance, trace_back)
-
-
-def _character_ids(character: Column, model: PieceModel) -> Column:
-    """The character's own piece, or else the ids of its bytes."""
-    known = {piece: n for n, piece in enumerate(model.pieces) if len(piece) == 1}
-    ids = F.from_json(F.lit(json.dumps([[n] for n in known.values()])), "array<array<int>>")
-    spelt = F.transform(
-        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
-        lambda digits: F.conv(digits, 16, 10).cast("int") + model.first_byte_id,
-    )
-    return F.coalesce(F.get(ids, F.instr(F.lit("".join(known)), character) - 1), spelt)
+            gains = pa.array(map(_set_apart, gains.to_pylist()), pa.list_(pa.int64()))
+        self._gains = gains.take(pc.index_in(np.arange(len(model.pieces)), table["id"]))
+
+    def __call__(self, words: pa.Array, edges: pa.Array) -> pa.ListArray:
+        characters, offsets = cut_words(words, lambda data: data & 0xC0 != 0x80)
+        owners = np.arange(len(words)).repeat(edges.value_lengths())
+        starts, ids = np.divmod(edges.flatten().to_numpy(), 1 << _ID_BITS)
+        firsts, sizes = offsets[owners] + starts, self._sizes[ids]
+        order = np.argsort((firsts << _ID_BITS) + sizes)
+        starts, ids, firsts, sizes = (column[order] for column in (starts, ids, firsts, sizes))
+        lasts, gains = firsts + sizes - 1, self._gains.take(ids)
+        scores = _merge_bits(gains, owners, starts) if self._is_bpe else gains.flatten().to_numpy()
+        won = _best_edges(firsts, lasts, scores, offsets)
+
+        # The last step to a character is the edge that won there, or else the character alone.
+        alone = self._character_ids.take(pc.index_in(characters, self._characters))
+        step_ids, step_sizes = alone.fill_null(-1).to_numpy().copy(), np.ones(len(alone), int)
+        step_ids[lasts[won]], step_sizes[lasts[won]] = ids[won], sizes[won]
+        on_path = _trace_back(step_sizes, offsets)
+
+        # A character without a piece gets an id for each of its bytes.
+        data, bounds = byte_view(characters)
+        spelt = step_ids.repeat(np.diff(bounds))
+        kept = on_path.repeat(np.diff(bounds)) & (spelt < 0)
+        kept[bounds[:-1]] = on_path
+        spelt = np.where(spelt < 0, data + self._first_byte_id, spelt)
+        return pa.ListArray.from_arrays(offsets_of(kept)[bounds[offsets]], spelt[kept])
+
+
+def _set_apart(gains: list[float]) -> list[int]:
+    """A BPE piece's gains on a finer scale, where equal ones lie just below each other."""
+    return [int(gain) * MAX_WORD_BYTES - gains[:n].count(gain) for n, gain in enumerate(gains)]
+
+
+def _merge_bits(gains: pa.ListArray, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each BPE edge's score: one bit for each of its merges, ranked by gain within the word.
+
+    A bit outweighs all lower ones together, so sums of these compare as sorted lists of gains do.
+    Where a word has more merges than 64 bits hold, the scores are integers of any length.
+    """
+    merges = gains.value_lengths().to_numpy()
+    words = owners.repeat(merges)
+    values = gains.flatten().to_numpy() - (starts * MAX_WORD_BYTES).repeat(merges)
+    values -= values.min(initial=0)
+    floors = np.arange(owners.max(initial=0) + 1) * (values.max(initial=0) + 1)
+    distinct, ranks = np.unique(floors[words] + values, return_inverse=True)
+    ranks -= np.searchsorted(distinct, floors)[words]
+    width = int(ranks.max(initial=0)) + 1
+    bits = np.array([1 << rank for rank in range(width)], np.uint64 if width <= 64 else object)
+    return np.add.reduceat(bits[ranks], offsets_of(merges)[:-1])
+
+
+def _best_edges(
+    firsts: np.ndarray, lasts: np.ndarray, scores: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """Viterbi's recursion: whether each edge ends the best path up to its last character.
+
+    `firsts`, `lasts` and the words' `offsets` count the characters of all words, end to end. Of
+    equally good paths, the one whose last edge is listed later wins.
+    """
+    lengths = np.diff(offsets)
+    places = np.arange(offsets[-1]) - offsets[:-1].repeat(lengths)
+    # The spare score at -1 is that of the empty path before each word.
+    best, last_edge = np.zeros(len(places) + 1, scores.dtype), np.full(len(places), -1)
+    before, ends = np.where(places[firsts] > 0, firsts - 1, -1), places[lasts]
+    for place in range(1, lengths.max()):
+        here, edges = offsets[:-1][lengths > place] + place, np.flatnonzero(ends == place)
+        reached = best[before[edges]] + scores[edges]
+        best[here] = best[here - 1]
+        np.maximum.at(best, lasts[edges], reached)
+        last_edge[here] = np.where(best[here] == best[here - 1], last_edge[here - 1], -1)
+        winners = edges[reached == best[lasts[edges]]]
+        np.maximum.at(last_edge, lasts[winners], winners)
+    return last_edge[lasts] == np.arange(len(lasts))
+
+
+def _trace_back(step_sizes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a step of its word's best path ends with each character."""
+    on_path, firsts, at = np.zeros(len(step_sizes), bool), offsets[:-1], offsets[1:] - 1
+    while (unfinished := at >= firsts).any():
+        firsts, at = firsts[unfinished], at[unfinished]
+        on_path[at] = True
+        at -= step_sizes[at]
+    return on_path

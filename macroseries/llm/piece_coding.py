@@ -6,7 +6,7 @@ rare ones reach their documents through a join, so no frequent word is ever a jo
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -32,6 +32,7 @@ from macroseries.llm.lattice import segment_words
 from macroseries.llm.long_runs import RunCutter
 from macroseries.llm.piece_model import MAX_WORD_BYTES, SPACE_SIGN, PieceModel
 from macroseries.llm.scratch import Scratch
+from macroseries.llm.word_index import WordIndex
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 18
@@ -91,7 +92,7 @@ class FrequentWords:
         """Each other `word` in rows of `key` and `text`, with its `place` in that text."""
         for batch in batches:
             for rows, words, offsets in self._cut(batch["text"]):
-                rare = np.flatnonzero(self._slots(words) < 0)
+                rare = np.flatnonzero(self._index(words) < 0)
                 texts = np.searchsorted(offsets, rare, "right") - 1
                 yield pa.record_batch(
                     {
@@ -105,14 +106,14 @@ class FrequentWords:
         """The ids of successive ranges of texts, given those of each one's rare words in order."""
         known = self._table.value["ids"].combine_chunks()
         for rows, words, offsets in self._cut(texts):
-            slots = self._slots(words)
+            slots = self._index(words)
             slots[slots < 0] = len(known) + np.arange((slots < 0).sum())
             entries = pa.concat_arrays([known, rare_ids[rows].flatten().cast(known.type)])
             yield join_lists(entries.take(slots), offsets)
 
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        slots = pc.index_in(words, self._table.value["word"].cast(pa.large_binary()))
-        return slots.fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+    @cached_property
+    def _index(self) -> WordIndex:
+        return WordIndex(self._table.value["word"].combine_chunks())
 
 
 def encode_pieces(

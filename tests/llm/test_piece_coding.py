@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     sample_rows,
     with_clutter,
 )
-from tests.support import frame, settings
+from tests.support import frame, physical_plan, settings
 
 PATH = tokenizer_file(PIECE_MODEL)
 
@@ -82,6 +82,43 @@ def test_a_long_run_is_cut_into_short_parts_and_only_between_pieces(model, libra
         assert all(0 < end - start <= MAX_WORD_BYTES for start, end in pairwise([0, *cuts]))
 
 
+def test_lattices_are_joined_without_gains_and_folded_in_batches(spark, model, library):
+    segmented = segment_words(frame(spark, [(" unsegmented",)], "word string"), model)
+    plan = physical_plan(segmented)
+    assert "BroadcastHashJoin" in plan
+    # A fold over columns is interpreted edge by edge, and needs the gains copied to every edge.
+    assert "ArrowEvalPython" in plan
+    assert "gains" not in plan
+    assert segmented.first().ids == library.encode("unsegmented")
+
+
+@pytest.mark.parametrize("longest", [6, 250])
+def test_words_with_few_or_hundreds_of_merges_get_their_exact_ids(spark, model, library, longest):
+    draw = random.Random(longest)
+    texts = {"a" * n for n in range(1, longest)} | {" " * n for n in range(1, longest)}
+    for letters in ["etaoin", "-= *", "остан", "é🜲e"]:
+        texts |= {"".join(draw.choices(letters, k=draw.randint(1, longest))) for _ in range(100)}
+    words = frame(spark, [(f" {text}",) for text in texts], "word string")
+    found = dict(segment_words(words, model).collect())
+    assert found == {f" {text}": library.encode(text) for text in texts}
+
+
+@pytest.mark.parametrize("is_bpe", [False, True])
+@pytest.mark.parametrize("pieces", [["a"], ["a", "bb"]])
+def test_words_without_any_edge_are_spelt_by_characters_and_bytes(spark, pieces, is_bpe):
+    small = PieceModel([*[""] * 256, *pieces], [-1.0] * (256 + len(pieces)), 0, is_bpe)
+    words = frame(spark, [("a",), ("é",), ("aéa",)], "word string")
+    found = dict(segment_words(words, small).collect())
+    assert found == {"a": [256], "é": [0xC3, 0xA9], "aéa": [256, 0xC3, 0xA9, 256]}
+
+
+def test_of_equally_likely_paths_the_one_whose_last_long_piece_starts_later_wins(spark):
+    pieces, scores = ["a", "aaa"], [-2.5, -1.5]
+    unigram = PieceModel([*pieces, *[""] * 256], [*scores, *[0.0] * 256], len(pieces), False)
+    words = frame(spark, [("a" * 4,), ("a" * 8,)], "word string")
+    assert dict(segment_words(words, unigram).collect()) == {"a" * 4: [0, 1], "a" * 8: [0, 0, 1, 1]}
+
+
 def test_ids_that_spell_nothing(spark, model, library):
     lists = [None, [], [1, *library.encode("a b"), None, -1, 10**6, 2], [model.first_byte_id + 255]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
